@@ -27,6 +27,8 @@ UPDATES_SCHEMA = (
     "update_id BIGINT, changed_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, cancelled BOOLEAN, "
     + TEXT_SCHEMA
 )
+ACCEPTED_TABLE = "accepted_updates"
+QUARANTINE_TABLE = "quarantined_updates"
 
 # Which of two updates is the newer one. When they arrived doesn't matter.
 RECENCY = ("changed_at", "update_id")
@@ -52,7 +54,7 @@ def extract_states(raw: DataFrame) -> DataFrame:
 
 
 def quarantine(updates: DataFrame, folder: str) -> DataFrame:
-    """Store each update once, in `accepted_updates` or `quarantined_updates`, and list the faults."""
+    """Store each update once, as accepted or in quarantine, and list the faults."""
     faults = (
         F.when(
             test,
@@ -65,8 +67,8 @@ def quarantine(updates: DataFrame, folder: str) -> DataFrame:
         for name, problem, test in _faults()
     )
     checked = materialize(updates.distinct().withColumn("faults", F.array_compact(F.array(*faults))))
-    store(checked.where("size(faults) = 0").drop("faults"), folder, "accepted_updates")
-    held = store(checked.where("size(faults) > 0"), folder, "quarantined_updates")
+    store(checked.where("size(faults) = 0").drop("faults"), folder, ACCEPTED_TABLE)
+    held = store(checked.where("size(faults) > 0"), folder, QUARANTINE_TABLE)
     return held.select("update_id", F.inline("faults"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.attendance.records import IDS, parse
 from starmart.graph import model
+from starmart.operators.constraints import MissingColumnsError
 from starmart.plans.stages import concurrently, stage
 from starmart.sources.csv_files import read_csv
 from starmart.sources.datasets import store
@@ -48,6 +49,21 @@ class GraphStore:
         )
 
 
+def read_sessions(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The session list as text. Its module may be headed `module_name` or just `module`."""
+    columns = ["session_id", "instructor", "module_name"]
+    try:
+        return read_csv(spark, csv_path, columns)
+    except MissingColumnsError as error:
+        if error.missing != ["module_name"]:
+            raise
+        return read_csv(spark, csv_path, ["session_id", "instructor", "module"]).toDF(*columns)
+
+
+def read_attendance(spark: SparkSession, csv_path: str) -> DataFrame:
+    return read_csv(spark, csv_path, IDS)
+
+
 def load_attendance_graph(
     spark: SparkSession, students_csv: str, sessions_csv: str, attendance_csv: str, folder: str
 ) -> DataFrame:
@@ -56,8 +72,8 @@ def load_attendance_graph(
         lists = concurrently(
             spark,
             lambda: read_csv(spark, students_csv, ["student_id"]),
-            lambda: read_csv(spark, sessions_csv, ["session_id", "instructor", "module_name"]),
-            lambda: read_csv(spark, attendance_csv, IDS),
+            lambda: read_sessions(spark, sessions_csv),
+            lambda: read_attendance(spark, attendance_csv),
         )
     graph = GraphStore(spark, folder)
     graph.load(*map(parse, lists))

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from starmart.warehouse.columns import EXPERIENCE, HAS_DIPLOMA, PROGRESS
 
 TRAITS = ("subscriptions", "mean_progress", "diploma_rate", "experience")
 
+_ROUNDING_NOISE = 1e-12
+
 
 def student_traits(rows: DataFrame) -> DataFrame:
     """The four traits per student name. Unknown experience is the median over all rows."""
@@ -37,16 +40,16 @@ def student_segments(rows: DataFrame, segments: int = 6, starts: int = 3) -> Dat
     Students with equal traits are one weighted point. The best of several seeded starts is kept.
     """
     students = Checkpoint(student_traits(rows), **{name: F.stddev_pop(name) for name in TRAITS})
-    if students["subscriptions"] is None:
+    varying = [name for name in TRAITS if (students[name] or 0) > _ROUNDING_NOISE]
+    if not varying:
         return students.rows.withColumn("segment", F.lit(0))
 
-    position = F.array(*(F.col(name) / (students[name] or 1.0) for name in TRAITS))
-    placed = students.rows.withColumn("features", position)
-    points = materialize(placed.groupBy("features").count())
+    position = array_to_vector(F.array(*(F.col(name) / students[name] for name in varying)))
+    points = materialize(students.rows.groupBy(*TRAITS).count()).withColumn("features", position)
     searches = (
         KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=40, tol=0.01)
         for seed in range(starts)
     )
     models = concurrently(rows.sparkSession, *(partial(search.fit, points) for search in searches))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(placed).drop("features")
+    return best.transform(students.rows.withColumn("features", position)).drop("features")

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmart.sources.folders import OwnedFolder
 
@@ -73,19 +73,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Checkpoint:
-    """Materialized rows with aggregates that are measured during the write, for loops to test.
+    """Materialized rows together with a few aggregates of them, such as a loop's stopping test.
 
     `advance` frees the step before, so a loop of any length holds two steps at most.
     """
 
     def __init__(self, rows: DataFrame, **measures: Column):
         spark = rows.sparkSession
-        observation = Observation()
-        observed = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
         self._measures = measures
         self._folder = OwnedFolder(spark, scratch_path(spark, "step"))
-        self.rows = _write_and_reopen(observed, f"{self._folder.path}/rows")
-        self._measured = observation.get
+        self.rows = _write_and_reopen(rows, f"{self._folder.path}/rows")
+        self._measured = dict(zip(measures, self.rows.agg(*measures.values()).collect()[0]))
 
     def __getitem__(self, measure: str) -> Any:
         return self._measured[measure]

@@ -1,6 +1,5 @@
 """CSV files with a header: reading them whatever their size and encoding, and exact exports."""
 
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
@@ -17,6 +16,7 @@ from starmart.operators.constraints import MissingColumnsError, require_names
 from starmart.operators.ordering import number_rows
 from starmart.operators.projection import union_all
 from starmart.plans.checkpoints import materialize
+from starmart.sources.folders import without_wildcards
 
 LARGE_FILE_BYTES = 256 * 1024 * 1024
 
@@ -90,8 +90,8 @@ def _files_by_layout(spark: SparkSession, path: str, large: int) -> dict[_Layout
     )
     files = defaultdict(list)
     for uri, is_large, utf8, has_quoted_breaks in sorted(findings.collect()):
-        without_wildcards = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
-        files[_Layout(utf8, is_large, is_large and has_quoted_breaks)].append(without_wildcards)
+        layout = _Layout(utf8, is_large, needs_stitching=is_large and has_quoted_breaks)
+        files[layout].append(without_wildcards(unquote(uri)))
     return files
 
 
@@ -107,17 +107,13 @@ def _located(scan: DataFrame, *columns: str) -> DataFrame:
 def _read_files(
     spark: SparkSession, files: list[str], layout: _Layout, columns: Sequence[str]
 ) -> DataFrame:
-    scan = spark.read.options(**_DIALECT).csv(
-        files,
-        header=True,
-        enforceSchema=False,
-        multiLine=not layout.large,
-        encoding="UTF-8" if layout.utf8 else "ISO-8859-1",
-    )
-    require_names(scan.columns, columns, files[0])
+    options = {**_DIALECT, "header": True, "encoding": "UTF-8" if layout.utf8 else "ISO-8859-1"}
+    header = spark.read.csv(files[0], **options).schema
+    require_names(header.names, columns, files[0])
     if layout.needs_stitching:
-        records = _stitched_fields(spark, files, layout, scan.columns, columns)
+        records = _stitched_fields(spark, files, layout, header.names, columns)
     else:
+        scan = spark.read.csv(files, header, enforceSchema=False, multiLine=not layout.large, **options)
         records = _located(scan, *columns)
     if layout.utf8:
         return records

@@ -1,8 +1,9 @@
 """Declared tables in a relational database, written and read in parallel over JDBC."""
 
 import logging
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -33,6 +34,23 @@ def session_settings(spark: SparkSession) -> dict[str, str]:
     return {name: value for name, value in values.items() if value is not None}
 
 
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[dict[str, str]]:
+    """Settings for a throwaway Derby database inside this process, which other machines can't see."""
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    _connect(spark, f"{url};create=true").close()
+    try:
+        yield {"url": url, "user": "starmart", "password": "", "schema": "star"}
+    finally:
+        # Derby reports a successful drop as an exception.
+        with suppress(Py4JJavaError):
+            _connect(spark, f"{url};drop=true")
+
+
+def _connect(spark: SparkSession, url: str, *account: str):
+    return spark._jvm.java.sql.DriverManager.getConnection(url, *account)
+
+
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
@@ -136,8 +154,7 @@ class Database:
     @contextmanager
     def _transaction(self) -> Iterator:
         """A JDBC statement for what Spark's writer can't say, such as key constraints."""
-        manager = self.spark._jvm.java.sql.DriverManager
-        with closing(manager.getConnection(self.url, self.user, self.password)) as connection:
+        with closing(_connect(self.spark, self.url, self.user, self.password)) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection.createStatement()

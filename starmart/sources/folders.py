@@ -1,8 +1,15 @@
 """The few folder operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """Escape a path for Spark's readers, which take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -10,7 +17,7 @@ def _open(spark: SparkSession, path: str):
 
 def finished_outputs(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders directly under `parent` that a Spark write has completed."""
-    files, markers = _open(spark, f"{parent}/*/_SUCCESS")
+    files, markers = _open(spark, f"{without_wildcards(parent)}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in files.globStatus(markers) or ()]
 
 

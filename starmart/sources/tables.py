@@ -61,10 +61,17 @@ def replace_table(rows: DataFrame, schema: str, table: Table) -> None:
 
     Naming the path lets a rerun replace the files of a run that stopped before it registered them.
     """
-    location = rows.sparkSession.catalog.getDatabase(schema).locationUri
     writer = table.conform(rows).write.format("parquet").mode("overwrite")
-    writer.option("path", f"{location}/{table.name}").saveAsTable(f"{schema}.{table.name}")
+    writer.option("path", _location(rows.sparkSession, schema, table)).saveAsTable(f"{schema}.{table.name}")
 
 
 def read_table(spark: SparkSession, schema: str, table: Table) -> DataFrame:
-    return spark.table(f"{schema}.{table.name}")
+    """Read a stored table whole. Without a metastore, a new session finds it by its folder."""
+    if spark.catalog.tableExists(f"{schema}.{table.name}"):
+        return spark.table(f"{schema}.{table.name}")
+    create_schema(spark, schema)
+    return spark.read.parquet(_location(spark, schema, table))
+
+
+def _location(spark: SparkSession, schema: str, table: Table) -> str:
+    return f"{spark.catalog.getDatabase(schema).locationUri}/{table.name}"

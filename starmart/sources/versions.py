@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.joins import absent_rows, lookup
 from starmart.plans.checkpoints import materialize
-from starmart.sources.folders import finished_outputs
+from starmart.sources.folders import finished_outputs, without_wildcards
 
 _VERSION = "version"
 
@@ -55,7 +55,7 @@ class AppendTable:
         if not versions:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions))
+        return reader.parquet(*(without_wildcards(self._folder(version)) for version in versions))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_VERSION}={version}"

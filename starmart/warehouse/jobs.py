@@ -26,7 +26,8 @@ STATISTICS_TABLE = "fill_statistics"
 
 def read_extract(spark: SparkSession, csv_path: str) -> DataFrame:
     """The 19 subscription columns of a CSV extract as text, with `row_no` giving their order."""
-    records = read_csv(spark, csv_path, list(HEADERS.values()), order=ROW_NO)
+    with stage("extract"):
+        records = read_csv(spark, csv_path, list(HEADERS.values()), order=ROW_NO)
     return project_rename(records, {ROW_NO: ROW_NO, **{h: name for name, h in HEADERS.items()}})
 
 
@@ -80,41 +81,58 @@ def refresh_star(
     extra_date_formats: Sequence[str] = (),
 ) -> Star:
     """Rebuild the star in `schema` from a CSV extract. Bad input leaves the old tables in place."""
-    with stage("extract"):
-        raw = read_extract(spark, csv_path)
-    star = prepare_star(raw, whole_keys, extra_date_formats)
+    star = prepare_star(read_extract(spark, csv_path), whole_keys, extra_date_formats)
     store_star(star, schema)
     return star
 
 
 def export_flat_csv(
-    spark: SparkSession, csv_path: str, schema: str, export_dir: str, whole_keys: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    schema: str,
+    export_dir: str,
+    whole_keys: bool = False,
+    extra_date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Refresh the star, export it as one flat CSV data set and return that as read back."""
-    flat = flatten_star(refresh_star(spark, csv_path, schema, whole_keys))
+    flat = flatten_star(refresh_star(spark, csv_path, schema, whole_keys, extra_date_formats))
     with stage("export"):
         return read_export(spark, write_csv(flat, export_dir, FLAT_TABLE), flat.schema)
 
 
-def export_star_tables(spark: SparkSession, schema: str, export_dir: str) -> DataFrame:
-    """Export each stored table as CSV under its own name, and total what the files hold."""
-
+def _export_tables(spark: SparkSession, read: Callable[[Table], DataFrame], export_dir: str) -> DataFrame:
     def export(table: Table) -> DataFrame:
-        path = write_csv(tables.read_table(spark, schema, table), export_dir, table.name)
-        return read_export(spark, path, table.ddl)
+        return read_export(spark, write_csv(read(table), export_dir, table.name), table.ddl)
 
     with stage("export"):
         exported = concurrently(spark, *(partial(export, table) for table in STAR_TABLES))
     return column_totals(dict(zip(STAR_TABLES, exported)))
 
 
+def export_star_tables(spark: SparkSession, schema: str, export_dir: str) -> DataFrame:
+    """Export each stored table as CSV under its own name, and total what the files hold."""
+    return _export_tables(spark, partial(tables.read_table, spark, schema), export_dir)
+
+
+def export_database_tables(
+    spark: SparkSession, settings: Mapping[str, str | None], export_dir: str
+) -> DataFrame:
+    """Like `export_star_tables`, for a star that is kept in a database."""
+    with stage("configure"):
+        database = Database.from_settings(spark, settings)
+    return _export_tables(spark, database.read, export_dir)
+
+
 def load_star_database(
-    raw: DataFrame, settings: Mapping[str, str | None], whole_keys: bool = False
+    raw: DataFrame,
+    settings: Mapping[str, str | None],
+    whole_keys: bool = False,
+    extra_date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Rebuild the star in a database with declared keys, and total what it then holds."""
     with stage("configure"):
         database = Database.from_settings(raw.sparkSession, settings)
-    star = prepare_star(raw, whole_keys)
+    star = prepare_star(raw, whole_keys, extra_date_formats)
     with stage("load"):
         database.reset(STAR_TABLES)
         _load_in_waves(star, database.insert)

@@ -1,23 +1,17 @@
 """The star's tables and jobs over a data set folder. What they store goes to scratch space."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.checkpoints import scratch_path
-from starmart.sources.database import session_settings
+from starmart.sources.database import embedded_database, session_settings
 from starmart.sources.datasets import load
 from starmart.sources.tables import read_table, scratch_schema
 from starmart.warehouse import cleaning, jobs, star
 from starmart.warehouse.columns import PROFILE, typed
 from starmart.warehouse.schema import DIM_STUDENT, FACT_SUBSCRIPTION
 
-# Derby inside this process, which has no accounts. Executors elsewhere can't see it.
-EMBEDDED_DATABASE = {
-    "url": "jdbc:derby:memory:starmart;create=true",
-    "user": "starmart",
-    "password": "",
-    "schema": "star",
-}
-
 
 def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "raw_subscriptions")
@@ -91,5 +85,6 @@ def load_star_database(spark: SparkSession, data_dir: str) -> DataFrame:
     The database is the one in the session's `spark.starmart.database.*` settings or, if there are
     none, an embedded one.
     """
-    settings = session_settings(spark) or EMBEDDED_DATABASE
-    return jobs.load_star_database(_extract(spark, data_dir), settings)
+    configured = session_settings(spark)
+    with nullcontext(configured) if configured else embedded_database(spark) as settings:
+        return jobs.load_star_database(_extract(spark, data_dir), settings)

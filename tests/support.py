@@ -3,11 +3,18 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from starmart.definitions import expand
+from starmart.plans.stages import concurrently
 
 TABLES = (
     "raw_subscriptions",
@@ -66,3 +73,35 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_table(rows.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table())
+
+
+def rows_of(sql: str, data_dir: str) -> list[tuple]:
+    """Run SQL that may select from the raw tables and from any of the library's definitions."""
+    return duckdb_over(data_dir).sql(expand(sql)).fetchall()
+
+
+def on_each(spark: SparkSession, data_sets: Sequence[str], check: Callable[[str], None]) -> None:
+    """Run one check on several data sets at once, and say which of them failed it."""
+
+    def named(data_dir: str) -> None:
+        try:
+            check(data_dir)
+        except Exception as error:
+            raise AssertionError(f"on {data_dir}: {error}") from error
+
+    concurrently(spark, *(partial(named, data_dir) for data_dir in data_sets))
+
+
+@contextmanager
+def stopping_at_write(path_part: str) -> Iterator[None]:
+    """Make a job stop in a Parquet write to a matching path, leaving files but no success marker."""
+    write = DataFrameWriter.parquet
+
+    def stopping(writer: DataFrameWriter, path: str) -> None:
+        if path_part not in path:
+            return write(writer, path)
+        write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), path)
+        raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(DataFrameWriter, "parquet", stopping):
+        yield
