@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.attendance.records import attended_with, listed
 from starmart.operators.itemsets import frequent_itemsets, weighted_baskets
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup_id
 from starmart.operators.projection import union_all
 
 
@@ -21,7 +21,7 @@ def module_coverage(students: DataFrame, sessions: DataFrame, attendance: DataFr
         .agg((F.count("instructor") == 0).alias("unstaffed"))
     )
     programme = (
-        lookup(offered, staffing, ["session_id"])
+        lookup_id(offered, staffing, "session_id", "left")
         .groupBy("module_name")
         .agg(F.count("session_id").alias("session_count"), F.count_if("unstaffed").alias("unstaffed"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.attendance.records import listed, with_modules
 from starmart.functions import fields
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup_id
 from starmart.operators.projection import filter_equals
 
 
@@ -56,7 +56,7 @@ def unique_students_per_module(sessions: DataFrame, attendance: DataFrame) -> Da
 
 def students_without_attendance(students: DataFrame, attendance: DataFrame) -> DataFrame:
     """Students once if they have no record, and otherwise once per record without a session."""
-    never_seen = lookup(students, listed(attendance, "student_id"), ["student_id"], "left_anti")
+    never_seen = lookup_id(students, listed(attendance, "student_id"), "student_id", "left_anti")
     seen_nowhere = students.join(attendance.where("session_id IS NULL"), "student_id")
     columns = ("student_name", "student_id")
     return never_seen.select(*columns).union(seen_nowhere.select(*columns))

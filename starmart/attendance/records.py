@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import parse_ids
-from starmart.operators.joins import lookup, match_endpoints
+from starmart.operators.joins import lookup_id, match_endpoints
 from starmart.operators.projection import filter_valid_keys
 from starmart.sources.datasets import load_all
 
@@ -50,13 +50,12 @@ def attended(students: DataFrame, sessions: DataFrame, attendance: DataFrame) ->
 def attended_with(students: DataFrame, details: DataFrame, attendance: DataFrame) -> DataFrame:
     """The distinct pairs of listed students, joined to each row of `details` for their session."""
     pairs = match_endpoints(listed(attendance, *IDS), student_id=students)
-    return lookup(pairs, details, ["session_id"], "inner")
+    return lookup_id(pairs, details, "session_id")
 
 
 def with_modules(check_ins: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each check-in to a listed session, once per module of that session, null included."""
-    modules = filter_valid_keys(sessions.select("session_id", "module_name"), ["session_id"])
-    return lookup(check_ins, modules.distinct(), ["session_id"], "inner")
+    return lookup_id(check_ins, sessions.select("session_id", "module_name").distinct(), "session_id")
 
 
 def name_links(students: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ MISSING_MARKERS = (
     "#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_DECIMAL = r"[ \t]*[+-]?[0-9]+(?:\.[0-9]+)?[ \t]*"
+_DECIMAL = r"[ \t]*[+-]?\d+(?:\.\d+)?[ \t]*"
 _ISO_DATE = r"(?:19|20)\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?"
 _MONTH_FIRST_DATE = r"(\d\d?)/(\d\d?)/((?:19|20)\d\d)"
 
@@ -36,9 +36,14 @@ def number(column: str) -> Column:
 
 
 def identifier(column: str) -> Column:
-    """A 64-bit id. The fraction is cut off as text, which keeps 19-digit ids exact."""
+    """A 64-bit id. The fraction is cut off as text, which keeps 19-digit ids exact.
+
+    Nearly all ids are written plainly, and those skip the pattern.
+    """
+    plain = f"try_cast(`{column}` AS BIGINT)"
     return F.expr(f"""
-        CASE WHEN {_matches(column, _DECIMAL)}
+        CASE WHEN string({plain}) = `{column}` THEN {plain}
+             WHEN {_matches(column, _DECIMAL)}
              THEN try_cast(substring_index(`{column}`, '.', 1) AS BIGINT) END""")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import moment
 from starmart.models.features import AGE_AT_START, Features, clamped
 from starmart.operators.projection import union_all
+from starmart.plans.checkpoints import materialize
 from starmart.warehouse.columns import EXPERIENCE, ROW_NO, START
 
 _LONGEST_CAREER = 60
@@ -25,7 +26,9 @@ def impute_experience(rows: DataFrame, started_before: str) -> DataFrame:
     The estimate is piecewise linear in age, fitted in one pass over the rows that have a value and
     started before the given day. One blank row of no experience stands in when there are none.
     """
-    rows = rows.selectExpr("*", f"{AGE_AT_START} AS age")
+    rows = materialize(
+        rows.selectExpr(ROW_NO, EXPERIENCE, START, *_FEATURES.categories, f"{AGE_AT_START} AS age")
+    )
     known = rows.where(F.col(EXPERIENCE).isNotNull() & (F.col(START) < moment(started_before)))
     training = union_all(
         [

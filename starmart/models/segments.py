@@ -7,7 +7,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.cleaning import fill_nulls
 from starmart.operators.statistics import fill_statistics
 from starmart.plans.checkpoints import Checkpoint, materialize
 from starmart.plans.stages import concurrently
@@ -20,18 +19,17 @@ _ROUNDING_NOISE = 1e-12
 
 def student_traits(rows: DataFrame) -> DataFrame:
     """The four traits per student name. Unknown experience is the median over all rows."""
-    traits = (
+    (median,) = fill_statistics(rows, medians=[EXPERIENCE]).first()
+    return (
         rows.where("student IS NOT NULL")
         .groupBy("student")
         .agg(
             F.count("*").alias("subscriptions"),
             F.avg(PROGRESS).alias("mean_progress"),
             F.avg(HAS_DIPLOMA).alias("diploma_rate"),
-            F.max(EXPERIENCE).alias(EXPERIENCE),
+            F.coalesce(F.max(EXPERIENCE), F.lit(median or 0.0)).alias("experience"),
         )
     )
-    filled = fill_nulls(traits, fill_statistics(rows, medians=[EXPERIENCE]))
-    return filled.fillna({EXPERIENCE: 0.0}).toDF("student", *TRAITS)
 
 
 def student_segments(rows: DataFrame, segments: int = 6, starts: int = 3) -> DataFrame:

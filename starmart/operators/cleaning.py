@@ -1,6 +1,6 @@
 """Typing text columns and filling their gaps."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -72,16 +72,24 @@ def flag_to_int(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.coalesce(strictly(fields.flag)(column), F.lit(0)))
 
 
-def fill_nulls(rows: DataFrame, statistics: DataFrame) -> DataFrame:
-    """Replace nulls by the value of the same column in the one row of `statistics`."""
-    fills = {
-        column: moment(value.isoformat()) if isinstance(value, datetime) else F.lit(value)
-        for column, value in statistics.collect()[0].asDict().items()
-        if column in rows.columns
-    }
-    return rows.withColumns({column: F.coalesce(column, fill) for column, fill in fills.items()})
+def fill_nulls(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Like `fillna`, but a value may be a timestamp without a zone, or None to fill nothing."""
 
+    def literal(value: object) -> Column:
+        return moment(value.isoformat()) if isinstance(value, datetime) else F.lit(value)
 
-def impute(rows: DataFrame, medians: Sequence[str] = (), modes: Sequence[str] = ()) -> DataFrame:
-    """Fill numbers and timestamps with their exact median, and text with its most frequent value."""
-    return fill_nulls(rows, fill_statistics(rows, medians, modes))
+    return rows.withColumns({name: F.coalesce(name, literal(value)) for name, value in values.items()})
+
+
+def impute(
+    rows: DataFrame, medians: Sequence[str] = (), modes: Sequence[str] = (), required: Sequence[str] = ()
+) -> DataFrame:
+    """Fill numbers and timestamps with their exact median, and text with its most frequent value.
+
+    A column without any value stays null, unless it is `required`, which is then an error.
+    """
+    values = fill_statistics(rows, medians, modes).collect()[0].asDict()
+    valueless = [name for name in required if values[name] is None]
+    if valueless and not rows.isEmpty():
+        raise ValueError(f"missing in every row: {', '.join(valueless)}")
+    return fill_nulls(rows, values)

@@ -7,7 +7,7 @@ a constant factor per level, so even a very long chain needs only a logarithmic
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, lookup_id
 from starmart.plans.checkpoints import Checkpoint, materialize
 
 
@@ -18,7 +18,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the vertices in `column` that have a row in the (vertex, label) table `labels`."""
     return (
-        lookup(rows, labels.toDF(column, "_label"), [column])
+        lookup_id(rows, labels.toDF(column, "_label"), column, "left")
         .withColumn(column, F.coalesce("_label", column))
         .drop("_label")
     )
@@ -55,4 +55,4 @@ def components_by_shared_key(members: DataFrame, links: DataFrame) -> DataFrame:
     components = labels.groupBy("label").agg(
         F.min("vertex").alias("component_id"), F.count("*").alias("component_size")
     )
-    return lookup(labels, components, ["label"]).drop("label").withColumnRenamed("vertex", "member")
+    return lookup_id(labels, components, "label").drop("label").withColumnRenamed("vertex", "member")

@@ -2,6 +2,10 @@
 
 None of them forces a broadcast. Spark broadcasts a lookup table that it measures to be small and
 otherwise shuffles both sides, where adaptive execution splits the partition of a hot key.
+
+It won't split a partition that the join shares with an aggregation on the same key, such as the
+one that made the lookup table distinct. The joins here compare expressions of their keys, so their
+partitions are always their own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,11 +21,7 @@ def lookup(
     how: str = "left",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Join on equally named `keys`, null matching null, and keep the keys of `rows`.
-
-    This is also the join for hot keys. Spark won't split a partition that a neighbouring
-    aggregation on the same key shares with the join, and a null-safe join never shares one.
-    """
+    """Join on equally named `keys`, null matching null, and keep the keys of `rows`."""
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     if condition is not None:
@@ -29,6 +29,13 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def lookup_id(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on one integer id, null matching nothing, which Spark hashes and sorts fastest."""
+    other = f"_lookup_{key}"
+    matches = F.expr(f"~`{key}` = ~`{other}`")
+    return rows.join(table.withColumnRenamed(key, other), matches, how).drop(other)
+
+
 def lookup_key(rows: DataFrame, dimension: DataFrame, on: Sequence[str], key: str) -> DataFrame:
     """Add the surrogate `key` of the dimension rows that agree `on` a natural key.
 
@@ -53,9 +60,9 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> DataFram
 
 
 def match_endpoints(rows: DataFrame, **listings: DataFrame) -> DataFrame:
-    """Keep the rows whose value in each named column occurs in that column of its listing."""
+    """Keep the rows whose id in each named column occurs in that column of its listing."""
     for column, listing in listings.items():
-        rows = lookup(rows, listing.select(column).dropna().distinct(), [column], "left_semi")
+        rows = lookup_id(rows, listing.select(column).distinct(), column)
     return rows
 
 

@@ -102,9 +102,10 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals:
     `totals` are aggregates over all of the key's rows, which add or replace columns. As an
     aggregation, this reduces a hot key before the shuffle.
     """
-    rest = [name for name in rows.columns if name not in {*keys, *order, *totals}]
+    carried = [*order, *(name for name in rows.columns if name not in {*keys, *order, *totals})]
     grouped = rows.groupBy(*keys).agg(
-        F.max(F.struct(*order, *rest)).alias("_last"),
+        F.expr(f"max(struct(`{'`, `'.join(carried)}`)) AS _last"),
         *(total.alias(name) for name, total in totals.items()),
     )
-    return grouped.select(*keys, "_last.*", *totals).select(*dict.fromkeys([*rows.columns, *totals]))
+    names = dict.fromkeys([*rows.columns, *totals])
+    return grouped.selectExpr(*(f"_last.`{name}`" if name in carried else f"`{name}`" for name in names))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 def project_rename(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Keep the columns that are keys of `names`, in that order, under their new names."""
-    return rows.select(*names).toDF(*names.values())
+    return rows.selectExpr(*(f"`{old}` AS `{new}`" for old, new in names.items()))
 
 
 def project_if_present(

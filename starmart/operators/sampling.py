@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import lookup
 from starmart.plans.checkpoints import materialize
 
-_BAND_BITS = 16
+_BAND_BITS = 12
 
 
 def stratified_sample(

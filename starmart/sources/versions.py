@@ -42,12 +42,12 @@ class AppendTable:
         """Write a version, by default the next one, unless it exists. Return it as stored."""
         version = self.next_version() if version is None else version
         if version not in self.versions():
-            rows.select(*self.columns).write.mode("overwrite").parquet(self._folder(version))
+            rows.selectExpr(*self.columns).write.mode("overwrite").parquet(self._folder(version))
         return self.scan([version]).drop(_VERSION)
 
     def append_absent(self, rows: DataFrame) -> DataFrame:
         """Append the distinct rows that the table lacks, and return them."""
-        return self.append(absent_rows(rows.select(*self.columns), self.read()))
+        return self.append(absent_rows(rows.selectExpr(*self.columns), self.read()))
 
     def scan(self, versions: Sequence[int]) -> DataFrame:
         """The rows of these versions, each with its version's number."""
@@ -89,13 +89,13 @@ class KeyedTable:
         if len(versions) > 1:
             newest = F.max(_VERSION).over(Window.partitionBy(*self.keys))
             rows = rows.withColumn("_newest", newest).where(F.col(_VERSION) == F.col("_newest"))
-        return rows.select(*self._log.columns)
+        return rows.drop(_VERSION, "_newest")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the only rows of their keys."""
         version = self._log.next_version() if version is None else version
-        rows = rows.select(*self._log.columns)
-        if version % self.full_every == 0:
+        rows = rows.selectExpr(*self._log.columns)
+        if version > 0 and version % self.full_every == 0:
             replaced = rows.select(*self.keys)
             rows = rows.union(lookup(self.read(before=version), replaced, self.keys, "left_anti"))
         self._log.append(rows, version)
@@ -109,7 +109,7 @@ class KeyedTable:
         """Replace the touched keys by what `combine` makes of their stored rows and `changes`."""
         version = self._log.next_version() if version is None else version
         stored = self.read(before=version, touched=changes)
-        self.replace(combine(stored.union(changes.select(*stored.columns))), version)
+        self.replace(combine(stored.union(changes.selectExpr(*self._log.columns))), version)
 
     def add(self, amounts: DataFrame, version: int | None = None) -> None:
         """Add to a table of totals, in which every column but the keys is a sum."""

@@ -44,8 +44,8 @@ def extract_statistics(raw: DataFrame) -> DataFrame:
 
 def fill_from(rows: DataFrame, statistics: DataFrame) -> DataFrame:
     """Fill typed rows from stored `extract_statistics`, so that a later load fills alike."""
-    by_column = {statistic: column for column, statistic in STATISTIC_NAMES.items()}
-    return cleaning.fill_nulls(rows, project_rename(statistics, by_column))
+    stored = statistics.first()
+    return cleaning.fill_nulls(rows, {column: stored[name] for column, name in STATISTIC_NAMES.items()})
 
 
 def fill_gaps(rows: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
@@ -67,12 +67,7 @@ def read_strictly(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> Dat
 
 def fill_strictly(rows: DataFrame) -> DataFrame:
     """Fill all gaps, and fail if gender or industry has no value to fill them with."""
-    filled = fill_gaps(rows)
-    for any_row in filled.select(*MODE_FILLED).take(1):
-        unfilled = [name for name in MODE_FILLED if any_row[name] is None]
-        if unfilled:
-            raise ValueError(f"missing in every row: {', '.join(unfilled)}")
-    return filled
+    return cleaning.impute(rows, MEDIAN_FILLED, MODE_FILLED, required=MODE_FILLED)
 
 
 def clean_subscriptions(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> DataFrame:

@@ -71,7 +71,7 @@ def typed(raw: DataFrame) -> DataFrame:
 
 def zero_unknown_measures(rows: DataFrame) -> DataFrame:
     """Count unknown progress as none, and an unknown diploma flag as no diploma."""
-    return rows.withColumns({name: F.zeroifnull(name) for name in MEASURES})
+    return rows.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in MEASURES})
 
 
 def measured(raw: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from starmart.sources.datasets import store
 from starmart.sources.tables import Table
 from starmart.warehouse.cleaning import extract_statistics, fill_strictly, read_strictly
 from starmart.warehouse.columns import COLUMNS, HEADERS, ROW_NO
-from starmart.warehouse.reconcile import column_totals, table_totals
+from starmart.warehouse.reconcile import broken_keys, column_totals, table_totals
 from starmart.warehouse.schema import LOAD_WAVES, STAR_TABLES
-from starmart.warehouse.star import Star, build_star, flatten_star, key_violations
+from starmart.warehouse.star import Star, build_star, flatten_star
 
 FLAT_TABLE = "flat_subscriptions"
 STATISTICS_TABLE = "fill_statistics"
@@ -48,15 +48,15 @@ def prepare_star(
 
 def check_keys(star: Star) -> None:
     """Fail, naming every key concerned, unless all primary and foreign keys hold."""
-    broken = key_violations(star).groupBy("key").count().collect()
+    broken = broken_keys(star.by_table())
     if broken:
-        found = ", ".join(f"{key} ({values} values)" for key, values in sorted(broken))
+        found = ", ".join(f"{key} ({values} values)" for key, values in sorted(broken.items()))
         raise ValueError(f"broken keys: {found}")
 
 
 def _load_in_waves(star: Star, write: Callable[[DataFrame, Table], None]) -> None:
     for wave in LOAD_WAVES:
-        writes = (partial(write, star.rows_of(table), table) for table in wave)
+        writes = (partial(write, star.by_table()[table], table) for table in wave)
         concurrently(star.fact_subscription.sparkSession, *writes)
 
 

@@ -3,9 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starmart.operators.constraints import foreign_key_violations, primary_key_violations
 from starmart.operators.dimensions import (
     date_parts,
     dimension,
@@ -14,7 +12,7 @@ from starmart.operators.dimensions import (
 )
 from starmart.operators.joins import join_dimension, lookup_key, lookup_roles
 from starmart.operators.ordering import number_rows
-from starmart.operators.projection import project_if_present, project_rename, union_all
+from starmart.operators.projection import project_if_present, project_rename
 from starmart.plans.stages import concurrently
 from starmart.sources.tables import Table
 from starmart.warehouse.columns import (
@@ -59,8 +57,8 @@ class Star(NamedTuple):
     dim_time: DataFrame
     fact_subscription: DataFrame
 
-    def rows_of(self, table: Table) -> DataFrame:
-        return getattr(self, table.name)
+    def by_table(self) -> dict[Table, DataFrame]:
+        return {table: getattr(self, table.name) for table in STAR_TABLES}
 
 
 def dim_student(clean: DataFrame) -> DataFrame:
@@ -125,19 +123,6 @@ def build_star(clean: DataFrame, whole_keys: bool = False) -> Star:
     return Star(students, instructors, offerings, times, facts.drop(ROW_NO))
 
 
-def key_violations(star: Star) -> DataFrame:
-    """Every value that breaks one of the five primary keys or six foreign keys."""
-    findings = {}
-    for table in STAR_TABLES:
-        rows = star.rows_of(table)
-        findings[f"{table.name}.{table.key}"] = primary_key_violations(rows, table.key)
-        for column, parent in table.foreign_keys.items():
-            findings[f"{table.name}.{column}"] = foreign_key_violations(
-                rows, column, star.rows_of(parent), parent.key
-            )
-    return union_all(found.select(F.lit(key).alias("key"), "*") for key, found in findings.items())
-
-
 def flatten_star(star: Star, with_instructor: bool = False) -> DataFrame:
     """One row per fact with the attributes of its student, offering and three dates.
 
