@@ -28,7 +28,7 @@ def top_students(students: DataFrame, attendance: DataFrame, k: int = 3) -> Data
     records = attendance.groupBy("student_id").agg(F.count("*").alias("records"))
     listings = students.groupBy("student_id", "student_name").agg(F.count("*").alias("listings"))
     return (
-        listings.join(records, "student_id")
+        lookup_id(listings, records, "student_id")
         .groupBy("student_name")
         .agg(F.sum(F.col("listings") * F.col("records")).alias("session_count"))
         .orderBy(F.desc("session_count"), "student_name")

@@ -38,20 +38,18 @@ def dashboard_cube(rows: DataFrame) -> DataFrame:
 
     `rolled_up` has a bit set for each column that is summed over: 8, 4, 2 and 1 in that order.
     """
-    per_student = cells_by(
-        rows,
-        "country",
-        "industry",
-        F.col(HAS_DIPLOMA).alias("has_diploma"),
-        F.year(START).alias("start_year"),
-        "student",
-    )
-    cube = per_student.cube("country", "industry", "has_diploma", "start_year").agg(
-        *outcomes_of_cells(),
-        F.count_distinct("student").alias("unique_students"),
-        F.grouping_id().cast("int").alias("rolled_up"),
+    weights = {"country": 8, "industry": 4, "has_diploma": 2, "start_year": 1}
+    labelled = rows.withColumns({"has_diploma": F.col(HAS_DIPLOMA), "start_year": F.year(START)})
+    # `cube` would shuffle sixteen copies of every student's cells to count them once. Exploding keeps
+    # the partitioning by student, so that only the totals are shuffled.
+    return (
+        cells_by(labelled, "student", *weights)
+        .repartition("student")
+        .selectExpr("*", f"explode(sequence(0, {sum(weights.values())})) AS rolled_up")
+        .withColumns({name: F.expr(f"IF(rolled_up & {w} = 0, {name}, NULL)") for name, w in weights.items()})
+        .groupBy("rolled_up", *weights)
+        .agg(*outcomes_of_cells(), F.count_distinct("student").alias("unique_students"))
     )
-    return cube.select("rolled_up", *cube.columns[:-1])
 
 
 def refresh_cube(raw: DataFrame, folder: str) -> DataFrame:

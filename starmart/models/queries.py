@@ -1,4 +1,4 @@
-"""The models over a data set folder, each trained on its earlier part so that it can be judged."""
+"""The models over a data set folder, each trained on its earlier part and scoring the rest."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -31,7 +31,8 @@ def strictly(reader: Reader) -> Reader:
 def infer_types(rows: DataFrame) -> DataFrame:
     """Make missing markers null, and convert each text column whose values all fit one type.
 
-    The types tried are bigint, double and boolean. All rows are examined, in a single pass.
+    The types tried are bigint, double and boolean. All rows are examined, in a single pass, and a
+    column without any value stays text.
     """
 
     def readings(column: str) -> list[Column]:
@@ -44,7 +45,7 @@ def infer_types(rows: DataFrame) -> DataFrame:
     fitting = rows.agg(*(F.array(*map(F.count, tried)) for tried in options.values())).first()
     return rows.withColumns(
         {
-            column: tried[counts.index(max(counts))]
+            column: tried[counts.index(max(counts)) if any(counts) else -1]
             for (column, tried), counts in zip(options.items(), fitting)
         }
     )

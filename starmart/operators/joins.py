@@ -69,4 +69,5 @@ def match_endpoints(rows: DataFrame, **listings: DataFrame) -> DataFrame:
 def absent_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows of `incoming` that `stored` lacks, compared on the incoming columns."""
     columns = incoming.columns
-    return lookup(incoming.distinct(), stored.select(*columns), columns, "left_anti")
+    both = incoming.selectExpr("*", "false AS _stored").union(stored.select(*columns, F.lit(True)))
+    return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")

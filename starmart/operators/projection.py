@@ -41,9 +41,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over all shuffle partitions, by `keys` or evenly, before they are multiplied.
-
-    Adaptive execution sizes tasks by what they read, and would give few rows to few tasks.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal a table of few files out over all cores, before a step that multiplies its rows."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if len(stored.inputFiles()) < cores else stored

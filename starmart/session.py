@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A refresh compiles more stages than the default cache holds, and loops repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and looking for them slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 
 REQUIRED_SETTINGS = ("url", "user", "password", "schema")
 
+_PREFIX = "spark.starmart.database"
 _SQL_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -30,13 +31,15 @@ _INSERT_ATTEMPTS = 3
 def session_settings(spark: SparkSession) -> dict[str, str]:
     """The connection settings that the session has under `spark.starmart.database.`."""
     names = (*REQUIRED_SETTINGS, "connections")
-    values = {name: spark.conf.get(f"spark.starmart.database.{name}", None) for name in names}
+    values = {name: spark.conf.get(f"{_PREFIX}.{name}", None) for name in names}
     return {name: value for name, value in values.items() if value is not None}
 
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[dict[str, str]]:
     """Settings for a throwaway Derby database inside this process, which other machines can't see."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"a cluster needs a database: set {', '.join(REQUIRED_SETTINGS)} under {_PREFIX}")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     _connect(spark, f"{url};create=true").close()
     try:

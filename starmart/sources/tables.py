@@ -1,11 +1,12 @@
 """Declared tables, and storing them in a schema of Spark's catalog."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.checkpoints import scratch_path
+from starmart.sources.folders import finished_outputs
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,17 +53,22 @@ def scratch_schema(spark: SparkSession) -> str:
     return schema
 
 
-def drop_table(spark: SparkSession, schema: str, table: Table) -> None:
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": f"{schema}.{table.name}"})
-
-
 def replace_table(rows: DataFrame, schema: str, table: Table) -> None:
     """Store `rows` as the declared table.
 
     Naming the path lets a rerun replace the files of a run that stopped before it registered them.
     """
-    writer = table.conform(rows).write.format("parquet").mode("overwrite")
-    writer.option("path", _location(rows.sparkSession, schema, table)).saveAsTable(f"{schema}.{table.name}")
+    path = f"{_location(rows.sparkSession, schema)}/{table.name}"
+    table.conform(rows).write.saveAsTable(f"{schema}.{table.name}", "parquet", "overwrite", path=path)
+
+
+def reset_schema(spark: SparkSession, schema: str, tables: Sequence[Table]) -> None:
+    """Empty those of `tables`, listed parents first, that the schema holds. Others are kept."""
+    create_schema(spark, schema)
+    stored = finished_outputs(spark, _location(spark, schema))
+    for table in reversed(tables):
+        if table.name in stored:
+            replace_table(spark.createDataFrame([], table.ddl).limit(0), schema, table)
 
 
 def read_table(spark: SparkSession, schema: str, table: Table) -> DataFrame:
@@ -70,8 +76,8 @@ def read_table(spark: SparkSession, schema: str, table: Table) -> DataFrame:
     if spark.catalog.tableExists(f"{schema}.{table.name}"):
         return spark.table(f"{schema}.{table.name}")
     create_schema(spark, schema)
-    return spark.read.parquet(_location(spark, schema, table))
+    return spark.read.parquet(f"{_location(spark, schema)}/{table.name}")
 
 
-def _location(spark: SparkSession, schema: str, table: Table) -> str:
-    return f"{spark.catalog.getDatabase(schema).locationUri}/{table.name}"
+def _location(spark: SparkSession, schema: str) -> str:
+    return spark.catalog.getDatabase(schema).locationUri

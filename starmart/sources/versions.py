@@ -20,10 +20,11 @@ _VERSION = "version"
 class AppendTable:
     """A table whose rows are those of all its versions together."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.partition_by = partition_by
         self.columns = StructType.fromDDL(schema).names
 
     def versions(self, before: int | None = None) -> list[int]:
@@ -42,7 +43,8 @@ class AppendTable:
         """Write a version, by default the next one, unless it exists. Return it as stored."""
         version = self.next_version() if version is None else version
         if version not in self.versions():
-            rows.selectExpr(*self.columns).write.mode("overwrite").parquet(self._folder(version))
+            writer = rows.selectExpr(*self.columns).write.partitionBy(*self.partition_by)
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(version))
         return self.scan([version]).drop(_VERSION)
 
     def append_absent(self, rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.attendance.records import CHECK_IN, IDS, complete, parse, with_modules
+from starmart.attendance.records import CHECK_IN, IDS, complete, listed, parse, with_modules
 from starmart.functions.dates import day_of
 from starmart.operators.intervals import merge_intervals
 from starmart.operators.joins import match_endpoints
@@ -26,7 +26,7 @@ class AttendedEdges(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, students: DataFrame, sessions: DataFrame):
         super().__init__(spark, folder)
-        self._listings = {"student_id": students, "session_id": sessions}
+        self._listings = {key: materialize(listed(rows, key)) for key, rows in zip(IDS, (students, sessions))}
         schema = (
             "student_id BIGINT, session_id BIGINT, "
             "first_check_in TIMESTAMP_NTZ, last_check_in TIMESTAMP_NTZ"
@@ -56,7 +56,7 @@ class DailyModuleAttendance(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, sessions: DataFrame):
         super().__init__(spark, folder)
-        self._sessions = sessions
+        self._sessions = materialize(sessions.select("session_id", "module_name"))
         self._history = check_in_history(spark, folder)
         schema = "check_in_day DATE, module_name STRING, check_ins BIGINT, unique_students BIGINT"
         self._counts = KeyedTable(spark, f"{folder}/counts", schema, ["check_in_day", "module_name"])

@@ -1,7 +1,6 @@
 """What all streaming jobs share: the source, the batch loop and the memory of earlier events."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,25 +57,32 @@ class StreamJob(ABC):
 
 
 class EventHistory:
-    """Every distinct event so far, stored with its day so that readers skip all other days.
+    """Every distinct event so far, laid out by time so that reading some days skips the others.
 
     Days are counted from 1970-01-01. The calendar bounds how many a batch can touch.
     """
 
+    _DAYS_PER_PARTITION = 128
+
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
-        self._table = AppendTable(spark, path, f"{schema}, day INT")
+        self._table = AppendTable(spark, path, f"{schema}, day INT, period INT", partition_by=["period"])
         self._day = F.unix_date(day_of(time_column))
 
     def days_of(self, events: DataFrame) -> set[int]:
         return {day for (day,) in events.select(self._day).distinct().collect()}
 
-    def on_days(self, days: Iterable[int], before: int | None = None) -> DataFrame:
+    def on_days(self, days: set[int], before: int | None = None) -> DataFrame:
         """The events of these days, optionally just those stored `before` a version."""
-        listed = ", ".join(map(str, sorted(days)))
-        return self._table.read(before).where(f"day IN ({listed})" if listed else "false").drop("day")
+        periods = {day // self._DAYS_PER_PARTITION for day in days}
+        wanted = f"{_one_of('period', periods)} AND {_one_of('day', days)}"
+        return self._table.read(before).where(wanted).drop("day", "period")
 
     def add(self, events: DataFrame, version: int) -> DataFrame:
         """Store the events that no earlier version has, once each, and return them."""
         new = absent_rows(events, self.on_days(self.days_of(events), before=version))
-        by_day = new.withColumn("day", self._day).sortWithinPartitions("day")
-        return self._table.append(by_day, version).drop("day")
+        dated = new.withColumns({"day": self._day, "period": F.floor(self._day / self._DAYS_PER_PARTITION)})
+        return self._table.append(dated.sortWithinPartitions("period", "day"), version).drop("day", "period")
+
+
+def _one_of(column: str, numbers: set[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false"

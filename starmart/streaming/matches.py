@@ -58,7 +58,7 @@ class UpdatesWithCheckIns(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, students: DataFrame, lookback: int = 14):
         super().__init__(spark, folder)
-        self._links = name_links(students)
+        self._links = materialize(name_links(students))
         self._lookback = lookback
         self._check_ins = check_in_history(spark, folder)
         self._updates = EventHistory(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import absent_rows
 from starmart.plans.checkpoints import materialize
 from starmart.rosters.files import check_headers, read_records
 from starmart.sources.versions import AppendTable, KeyedTable
@@ -13,8 +14,8 @@ from starmart.warehouse.columns import HAS_DIPLOMA, PROGRESS, TEXT_SCHEMA, measu
 class RosterTotals(StreamJob):
     """Running totals per country and track over all different roster files.
 
-    `files` lists each different file once, with the headers it lacks if it was refused, and
-    `records` is the raw table of the accepted ones.
+    `files` lists every file with the digest of its bytes and any headers it lacks. `records` is the
+    raw table of the accepted ones, without those that were only sent again.
     """
 
     _GROUP = ("country", "track_name")
@@ -24,8 +25,8 @@ class RosterTotals(StreamJob):
         self.files = AppendTable(
             spark,
             f"{folder}/files",
-            "digest STRING, file_id BIGINT, file_name STRING, encoding STRING, accepted BOOLEAN, "
-            "missing_required ARRAY<STRING>, missing_other ARRAY<STRING>",
+            "digest STRING, file_id BIGINT, file_name STRING, encoding STRING, has_bom BOOLEAN, "
+            "missing_required ARRAY<STRING>, missing_other ARRAY<STRING>, accepted BOOLEAN",
         )
         self.records = AppendTable(
             spark, f"{folder}/records", f"file_id BIGINT, record_no BIGINT, {TEXT_SCHEMA}"
@@ -39,14 +40,13 @@ class RosterTotals(StreamJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        first_copy = F.min(F.struct("received_at", "file_id", "file_name", "file_bytes"))
-        new = materialize(
-            batch.groupBy(F.sha2("file_bytes", 256).alias("digest"))
-            .agg(first_copy.alias("file"))
-            .join(self.files.read(before=version), "digest", "left_anti")
-            .select("digest", "file.*")
-        )
-        self.files.append(check_headers(new, keep=("digest", "file_id", "file_name")), version)
+        arrivals = batch.withColumn("digest", F.sha2("file_bytes", 256))
+        earlier = self.files.read(before=version)
+        report = check_headers(arrivals, keep=("digest", "file_id", "file_name"))
+        self.files.append(absent_rows(materialize(report), earlier), version)
+
+        first_copy = F.min(F.struct("received_at", "file_id", "file_bytes")).alias("file")
+        new = arrivals.groupBy("digest").agg(first_copy).join(earlier, "digest", "left_anti").select("file.*")
         records = self.records.append(read_records(new), version)
         totals = measured(records).groupBy(*self._GROUP).agg(
             F.count("*").alias("record_count"),

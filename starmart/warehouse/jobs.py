@@ -63,13 +63,11 @@ def _load_in_waves(star: Star, write: Callable[[DataFrame, Table], None]) -> Non
 def store_star(star: Star, schema: str) -> None:
     """Replace the five tables of a catalog schema, dimensions first.
 
-    The old tables are unregistered beforehand, so nobody can join old facts to new dimensions.
+    The old tables are emptied beforehand, so a stop never leaves old facts beside new dimensions.
     """
     spark = star.fact_subscription.sparkSession
     with stage("load"):
-        tables.create_schema(spark, schema)
-        for table in reversed(STAR_TABLES):
-            tables.drop_table(spark, schema, table)
+        tables.reset_schema(spark, schema, STAR_TABLES)
         _load_in_waves(star, lambda rows, table: tables.replace_table(rows, schema, table))
 
 

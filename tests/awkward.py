@@ -127,9 +127,10 @@ def _lists(rng: random.Random) -> tuple[list, list, list]:
     students += [("12", "Student 0"), ("20", "Student 8 "), ("90", None), ("91", "NA"), (None, "Alice")]
     students += students[5:9]
 
-    modules, instructors = ["SQL", "Python", "Git", "NA", "", None, *FAR_LETTERS], ["Kim", "12", "NA", None]
+    modules = ["SQL", "Python", "Git", "NA", "", None, *FAR_LETTERS]
+    instructors = ["Kim", "12", "NA", None, *ODD_TEXT]
     sessions = [
-        (spelled(i), _date_text(rng, date(2024, 5, 1)), rng.choice(instructors + ODD_TEXT), rng.choice(modules))
+        (spelled(i), _date_text(rng, date(2024, 5, 1)), rng.choice(instructors), rng.choice(modules))
         for i in [*range(60), *range(0, 60, 7)]
     ]
 

@@ -70,5 +70,5 @@ def data_sets(awkward_data, empty_data) -> list[str]:
 
 @pytest.fixture(scope="session")
 def larger_data() -> str:
-    """Enough rows to judge the quality of an estimate."""
+    """Enough rows to measure the quality of an estimate."""
     return sample_data("sf0.01")

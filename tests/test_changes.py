@@ -26,7 +26,7 @@ def test_late_older_updates_neither_overwrite_nor_revive(raw_and_feed, awkward_d
     assert_matches_sql(current.select(*duckdb_over(awkward_data).sql(sql).columns), sql, awkward_data)
 
 
-def test_extending_the_dimension_in_steps_keeps_keys_and_doubles_nothing(raw_and_feed, awkward_data, tmp_path):
+def test_extending_in_steps_keeps_keys_and_doubles_nothing(raw_and_feed, awkward_data, tmp_path):
     raw, feed = raw_and_feed
     with stopping_at_write("version=1"), pytest.raises(InterruptedError):
         students.extend_dim_student(raw, feed, str(tmp_path))

@@ -14,7 +14,8 @@ READINGS = {
     fields.number: {
         " +2.50\t": 2.5,
         "-3": -3.0,
-        **dict.fromkeys(["1e3", ".5", "5.", "5d", "NaN", "Infinity", "2,5", "5\n", "\N{ARABIC-INDIC DIGIT FIVE}"]),
+        **dict.fromkeys(["1e3", ".5", "5.", "5d", "NaN", "Infinity", "2,5", "5\n"]),
+        "\N{ARABIC-INDIC DIGIT FIVE}": None,
     },
     fields.identifier: {
         **dict.fromkeys([" 7 ", "007", "+7", "7.7", "\t7", "0" * 40 + "7", "7." + "9" * 40], 7),

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starmart.attendance.records import load_lists, parse
+from starmart.attendance.records import IDS, load_lists, parse
 from starmart.graph import jobs, model, network, queries
 from starmart.plans.stages import StageError
 from tests import brute_force
@@ -52,7 +52,7 @@ def test_a_load_that_stopped_among_the_edges_is_completed_by_a_rerun(spark, tmp_
 
 def test_a_merge_adds_only_absent_edges_between_stored_nodes(spark, tmp_path, load):
     load()
-    delivery = spark.createDataFrame([("1", "10"), ("2", "10"), ("02", "10"), ("9", "10")], ["student_id", "session_id"])
+    delivery = spark.createDataFrame([("1", "10"), ("2", "10"), ("02", "10"), ("9", "10")], IDS)
     for _ in range(2):
         merged = jobs.merge_attended_edges(parse(delivery), str(tmp_path))
         assert bag(merged) == Counter([(1, 10, False), (1, 11, False), (2, 10, True)])

@@ -14,7 +14,7 @@ from starmart.operators.itemsets import frequent_itemsets, weighted_baskets
 from starmart.operators.neighbours import Bipartite, Neighbours
 from starmart.operators.similarity import jaccard_pairs, overlapping_pairs
 from tests import brute_force
-from tests.support import bag
+from tests.support import bag, executed_plan
 
 
 def frame(spark, pairs):
@@ -63,17 +63,26 @@ def test_frequent_itemsets_stop_at_the_size_limit(spark):
     for size, level in enumerate(frequent_itemsets(baskets, max_size=3, min_holders=7), start=1):
         owned = brute_force.groups_of(pairs).values()
         counts = Counter(items for own in owned for items in combinations(sorted(own), size))
-        assert {tuple(items): n for items, n in level.collect()} == {i: n for i, n in counts.items() if n >= 7}
+        frequent = {items: n for items, n in counts.items() if n >= 7}
+        assert {tuple(items): n for items, n in level.collect()} == frequent
 
 
 def test_a_hub_sends_from_many_tasks(spark, many_partitions, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    graph = Neighbours(frame(spark, [(0, i) for i in range(2000)]), list_size=20)
-    sent = graph.send(graph.degrees).select("vertex", F.spark_partition_id()).collect()
+    with Neighbours(frame(spark, [(0, i) for i in range(2000)]), list_size=20) as graph:
+        sent = graph.send(graph.degrees).select("vertex", F.spark_partition_id()).collect()
     assert sorted(vertex for vertex, _ in sent) == list(range(2000))
     assert max(Counter(task for _, task in sent).values()) < 500
 
 
+def test_sending_shuffles_the_values_but_not_the_edges(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with Neighbours(frame(spark, memberships(50, 1))) as graph:
+        plan = executed_plan(graph.send(graph.degrees))
+    join_to_edges = plan[plan.index("Join") : plan.index("InMemoryTableScan")]
+    assert "Exchange" not in join_to_edges
+
+
 def test_components_follow_a_long_chain_and_leave_loners_alone(spark):
     chain = [(member, member + step) for member in range(500) for step in (0, 1)]
     star = [(member, -1) for member in range(1000, 1500)]
@@ -86,7 +95,8 @@ def test_components_follow_a_long_chain_and_leave_loners_alone(spark):
 def test_the_nearest_source_wins_and_then_the_lowest(spark):
     chain = [(member, member + step) for member in range(9) for step in (0, 1)]
     sources = spark.createDataFrame([(0,), (6,), (99,)], "id BIGINT")
-    found = bipartite.nearest_sources(Bipartite.of(frame(spark, [*chain, (50, 50)])), sources)
+    with Bipartite.of(frame(spark, [*chain, (50, 50)])) as graph:
+        found = bipartite.nearest_sources(graph, sources)
     reached = {vertex: (hops, source) for vertex, hops, source in found.collect()}
     assert reached == brute_force.nearest_sources([0, 6, 99], chain)
     assert (reached[3], reached[4], reached[99]) == ((3, 0), (2, 6), (0, 99))
@@ -95,7 +105,8 @@ def test_the_nearest_source_wins_and_then_the_lowest(spark):
 def test_peeling_cascades_along_a_tail(spark):
     square = [(a, b) for a in (0, -1) for b in (0, -1)]
     tail = [(i, i + 1) for i in range(4)] + [(i, i) for i in range(1, 4)]
-    found = bipartite.core(Bipartite.of(frame(spark, square + tail), list_size=2), min_degree=2)
+    with Bipartite.of(frame(spark, square + tail), list_size=2) as graph:
+        found = bipartite.core(graph, min_degree=2)
     assert bag(found) == Counter((side, vertex, 2) for side in (True, False) for vertex in (0, -1))
 
 
@@ -103,7 +114,8 @@ def test_pagerank_keeps_to_a_tight_tolerance_with_hubs_and_chains(spark):
     edges = memberships(200, 1) | {(1000 + i, 1000 + i + step) for i in range(30) for step in (0, 1)}
     sided = [((True, a), (False, b)) for a, b in edges]
     exact = brute_force.pagerank(sorted({end for edge in sided for end in edge}), sided, damping=0.7)
-    found = bipartite.pagerank(Bipartite.of(frame(spark, edges), list_size=16), damping=0.7, tolerance=1e-3)
+    with Bipartite.of(frame(spark, edges), list_size=16) as graph:
+        found = bipartite.pagerank(graph, damping=0.7, tolerance=1e-3)
     assert {(row.is_left, row.vertex): row.rank / len(exact) for row in found.collect()} == pytest.approx(
         {vertex: score for vertex, (_, score) in exact.items()}, rel=1e-3
     )
@@ -111,6 +123,7 @@ def test_pagerank_keeps_to_a_tight_tolerance_with_hubs_and_chains(spark):
 
 def test_cliques_with_a_bridge_and_a_lone_pair_are_separate_communities(spark):
     links = [*combinations(range(6), 2), *combinations(range(6, 12), 2), (5, 6), (20, 21)]
-    found = label_communities(Neighbours.undirected(frame(spark, links)))
+    with Neighbours.undirected(frame(spark, links)) as graph:
+        found = label_communities(graph)
     members = brute_force.groups_of(found.select("community_id", "vertex").collect())
     assert members == {0: set(range(6)), 6: set(range(6, 12)), 20: {20, 21}}

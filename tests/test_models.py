@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.attendance.records import load_parsed
 from starmart.models import experience, forecast, outcomes, queries, recommendations, segments
 from starmart.sources.datasets import load
-from starmart.warehouse.columns import END, EXPERIENCE, HAS_DIPLOMA, PROGRESS, START, measured
+from starmart.warehouse.columns import END, EXPERIENCE, HAS_DIPLOMA, MEASURES, PROGRESS, START, measured
 from tests.brute_force import area_under_roc, groups_of
 from tests.support import bag, on_each, rows_of, sample_data
 
@@ -24,7 +24,7 @@ def rows(spark, awkward_data):
     return measured(load(spark, awkward_data, "raw_subscriptions"))
 
 
-def judged_rows(data: str) -> set[int]:
+def final_rows(data: str) -> set[int]:
     """The subscriptions whose outcome was final when the extract was taken."""
     return {n for (n,) in rows_of(f"SELECT row_no FROM typed_extract WHERE {END} < '2024-11-01'", data)}
 
@@ -44,14 +44,14 @@ def test_every_untrained_row_gets_a_chance_of_a_diploma(spark, data_sets):
 
 
 def test_diploma_chances_rank_later_graduates_first(spark, larger_data):
-    judged = judged_rows(larger_data)
-    found = [row for row in queries.predict_diploma(spark, larger_data).collect() if row.row_no in judged]
+    final = final_rows(larger_data)
+    found = [row for row in queries.predict_diploma(spark, larger_data).collect() if row.row_no in final]
     chances = ([row.probability for row in found if row.has_diploma == flag] for flag in (1, 0))
     assert area_under_roc(*chances) >= 0.65
 
 
 def test_the_stored_diploma_model_scores_alike_and_never_saw_later_outcomes(rows, tmp_path):
-    reversed_later = rows.withColumns({m: F.expr(f"IF({ENDED}, {m}, 1 - {m})") for m in (PROGRESS, HAS_DIPLOMA)})
+    reversed_later = rows.withColumns({m: F.expr(f"IF({ENDED}, {m}, 1 - {m})") for m in MEASURES})
     outcomes.train_diploma_model(reversed_later, CUT, str(tmp_path))
     stored = outcomes.load_diploma_model(str(tmp_path))
     rescored = last_column(outcomes.score_diploma(stored, reversed_later.where(f"NOT {ENDED}")))
@@ -77,9 +77,9 @@ def test_every_linked_row_gets_its_early_sessions_and_a_progress(spark, data_set
 
 
 def test_early_attendance_predicts_progress_better_than_the_mean(spark, larger_data):
-    judged = judged_rows(larger_data)
+    final = final_rows(larger_data)
     found = queries.predict_progress_from_attendance(spark, larger_data).collect()
-    actual, predicted = np.array([row[2:] for row in found if row.row_no in judged]).T
+    actual, predicted = np.array([row[2:] for row in found if row.row_no in final]).T
     ((mean,),) = rows_of(f"SELECT avg({PROGRESS}) FROM {LINKED} AND {ENDED}", larger_data)
     assert np.linalg.norm(actual - predicted) <= 0.86 * np.linalg.norm(actual - mean)
 
@@ -105,8 +105,8 @@ def test_estimated_experience_beats_the_median_on_later_rows(spark, larger_data)
 
 def test_later_experience_does_not_influence_the_estimates(rows):
     altered = rows.withColumn(EXPERIENCE, F.expr(f"IF({STARTED}, {EXPERIENCE}, 50)"))
-    first, second = (last_column(experience.impute_experience(r, CUT).drop("filled")) for r in (rows, altered))
-    assert first == pytest.approx(second)
+    first, second = (experience.impute_experience(given, CUT).drop("filled") for given in (rows, altered))
+    assert last_column(first) == pytest.approx(last_column(second))
 
 
 def distances_to_means(found) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,7 +168,9 @@ def test_every_student_gets_five_new_modules_if_that_many_exist(spark, data_sets
         known = set().union(*history.values())
         found = queries.recommend_modules(spark, data).collect()
         assert sorted(row[:2] for row in found) == sorted(
-            (student, position + 1) for student, own in history.items() for position in range(len(known - own))[:5]
+            (student, position + 1)
+            for student, own in history.items()
+            for position in range(min(5, len(known - own)))
         )
         assert len({(row.student_id, row.module_name) for row in found}) == len(found)
         assert all(row.module_name in known - history[row.student_id] for row in found)
@@ -180,7 +182,8 @@ def test_recommendations_beat_popularity_without_seeing_later_check_ins(spark, l
     history, later = modules_taken(larger_data, "<"), modules_taken(larger_data, ">=")
     audiences = Counter(module for own in history.values() for module in own)
     popular = sorted(audiences, key=lambda module: (-audiences[module], module))
-    baseline = sum(len(later[s].intersection([m for m in popular if m not in own][:5])) for s, own in history.items())
+    by_popularity = {s: [module for module in popular if module not in own][:5] for s, own in history.items()}
+    baseline = sum(len(later[student].intersection(modules)) for student, modules in by_popularity.items())
     found = bag(queries.recommend_modules(spark, larger_data))
     assert sum(module in later[student] for student, _, module in found) >= 1.1 * baseline
 
@@ -205,7 +208,8 @@ def test_every_country_with_a_history_gets_twelve_months(spark, data_sets):
 
 def test_the_forecast_beats_last_years_average_without_seeing_the_year(spark):
     data = sample_data("sf0.1")
-    last_year = Counter(c for (c,) in rows_of(f"SELECT country FROM typed_extract WHERE year({START}) = 2023", data))
+    starts = rows_of(f"SELECT country FROM typed_extract WHERE year({START}) = 2023", data)
+    last_year = Counter(country for (country,) in starts)
     found = sorted(queries.forecast_subscriptions(spark, data).collect())
     naive_error = sum(abs(row.actual - last_year[row.country] / 12) for row in found)
     assert sum(abs(row.actual - row.forecast) for row in found) <= 0.9 * naive_error

@@ -16,7 +16,7 @@ from starmart.operators.intervals import count_distinct_in_ranges, merge_interva
 from starmart.operators.joins import absent_rows, lookup_key, match_endpoints
 from starmart.operators.sampling import stratified_sample
 from starmart.operators.statistics import fill_statistics
-from tests.support import bag
+from tests.support import bag, executed_plan
 
 
 def day(number: int) -> date:
@@ -86,11 +86,12 @@ def test_one_error_names_every_missing_column(spark):
 
 
 def test_natural_keys_match_nulls_and_multiply_but_endpoints_do_neither(spark):
-    rows = spark.createDataFrame([("a",), ("b",), (None,)], "name STRING")
-    table = spark.createDataFrame([("a", 1), ("a", 2), (None, 3)], "name STRING, id INT")
-    assert bag(lookup_key(rows, table, ["name"], "id")) == Counter([("a", 1), ("a", 2), ("b", None), (None, 3)])
-    assert match_endpoints(rows, name=table).collect() == [("a",)]
-    assert absent_rows(rows.union(rows), table).collect() == [("b",)]
+    rows = spark.createDataFrame([(0,), (8,), (None,)], "name BIGINT")
+    table = spark.createDataFrame([(0, 1), (0, 2), (None, 3)], "name BIGINT, id INT")
+    keyed = lookup_key(rows, table, ["name"], "id")
+    assert bag(keyed) == Counter([(0, 1), (0, 2), (8, None), (None, 3)])
+    assert match_endpoints(rows, name=table).collect() == [(0,)]
+    assert absent_rows(rows.union(rows), table).collect() == [(8,)]
 
 
 def test_a_hot_key_is_split_when_the_lookup_table_cannot_be_broadcast(spark, configure):
@@ -105,13 +106,12 @@ def test_a_hot_key_is_split_when_the_lookup_table_cannot_be_broadcast(spark, con
     )
     rows = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
     counts = match_endpoints(rows, key=spark.range(50_000).toDF("key")).groupBy("key").agg(F.max("text"))
-    counts.collect()
-    assert "skew=true" in counts._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in executed_plan(counts)
 
 
 def test_intervals_chain_up_to_the_gap_even_past_a_nested_one(spark):
-    spans = [(0, 20), (2, 3), (22, 22), (22, 23), (26, 27)]
-    rows = spark.createDataFrame([(None, day(a), day(b), 1) for a, b in spans], "k INT, a DATE, b DATE, n INT")
+    spans = [(None, day(a), day(b), 1) for a, b in [(0, 20), (2, 3), (22, 22), (22, 23), (26, 27)]]
+    rows = spark.createDataFrame(spans, "k INT, a DATE, b DATE, n INT")
     merged = merge_intervals(rows, ["k"], "a", "b", gap_days=2, sums=["n"])
     assert bag(merged) == Counter([(None, day(0), day(23), 4), (None, day(26), day(27), 1)])
 
@@ -136,7 +136,8 @@ def test_items_in_a_range_count_once_however_often_they_recur(spark):
 def test_a_sample_has_exact_quotas_is_repeatable_and_ignores_position(spark):
     sizes = {"lone": 1, None: 21, "even": 40, "hot": 300_000}
     rows = spark.range(sum(sizes.values())).selectExpr(
-        "id", "CASE WHEN id < 1 THEN 'lone' WHEN id < 22 THEN NULL WHEN id < 62 THEN 'even' ELSE 'hot' END AS s"
+        "id",
+        "CASE WHEN id < 1 THEN 'lone' WHEN id < 22 THEN NULL WHEN id < 62 THEN 'even' ELSE 'hot' END AS s",
     )
     sample = bag(stratified_sample(rows, "s", "id", one_in=20))
     assert Counter((s, weight) for _, s, weight in sample) == {

@@ -55,7 +55,8 @@ def test_rolling_reach(spark, data_sets):
         assert [row.reach_day for row in found] == calendar
         for day, *estimates in found:
             for span, estimate in zip((1, 7, 28), estimates):
-                assert close(estimate, len(set().union(*(seen.get(day - timedelta(n), ()) for n in range(span)))))
+                students = set().union(*(seen.get(day - timedelta(n), ()) for n in range(span)))
+                assert close(estimate, len(students))
 
     on_each(spark, data_sets, check)
 
@@ -74,7 +75,8 @@ def test_quantiles(spark, data_sets):
         found = queries.approx_fill_quantiles(spark, data).collect()
         assert len(found) == 25
         for name, value in {EXPERIENCE: EXPERIENCE, **{d: f"epoch({d})" for d in DATES}}.items():
-            values = sorted(v for (v,) in rows_of(f"SELECT {value} FROM typed_extract", data) if v is not None)
+            column = rows_of(f"SELECT {value} FROM typed_extract WHERE {name} IS NOT NULL", data)
+            values = sorted(v for (v,) in column)
             own = sorted(row[1:] for row in found if row.column_name == name)
             assert [row[:2] for row in own] == [(percent, len(values)) for percent in (5, 25, 50, 75, 95)]
             for percent, size, estimate in own:

@@ -108,7 +108,7 @@ def roster_totals(data: str) -> pa.Table:
             for name, value in zip(["row_no", *COLUMNS], [file_no, *record]):
                 records[name].append(value)
     connection = duckdb_over(data)
-    connection.from_arrow(pa.table(records)).create_view("raw_subscriptions")
+    connection.register("raw_subscriptions", pa.table(records))
     totals = """
         SELECT country, track_name, count(*) AS record_count, count(DISTINCT row_no) AS file_count,
                sum(subscription_has_diploma)::BIGINT AS diplomas, avg(subscription_progress) AS mean_progress
@@ -122,7 +122,7 @@ def test_roster_totals(spark, awkward_data, tmp_path, arriving):
     assert_same_table(totals, roster_totals(awkward_data))
     assert job.records.read().count() == sum(totals["record_count"].to_pylist())
     listed = job.files.read().collect()
-    assert len(listed) == len(rows_of("SELECT DISTINCT file_bytes FROM subscription_files", awkward_data))
+    assert len(listed) == len(rows_of("SELECT file_id FROM subscription_files", awkward_data))
     assert {(row.accepted, bool(row.missing_required + row.missing_other)) for row in listed} == {
         (True, False),
         (False, True),

@@ -79,7 +79,7 @@ def test_the_stored_tables_have_their_declared_types(spark, star, schema):
 
 
 def test_a_rerun_replaces_files_that_the_catalog_has_forgotten(spark, saved, star, schema, tmp_path):
-    tables.drop_table(spark, schema, FACT_SUBSCRIPTION)
+    spark.sql(f"DROP TABLE {schema}.fact_subscription")
     assert stored_facts(spark, schema) == FACTS
     flat = jobs.export_flat_csv(spark, saved(EXTRACT, "cp1252"), schema, str(tmp_path))
     assert stored_facts(spark, schema) == FACTS
@@ -87,6 +87,16 @@ def test_a_rerun_replaces_files_that_the_catalog_has_forgotten(spark, saved, sta
     assert len(flat.columns) == 26
 
 
+def test_a_stopped_load_leaves_no_old_facts_and_a_rerun_completes_it(spark, star, schema):
+    failing = star._replace(dim_time=star.dim_time.where("raise_error('stopped by the test') IS NULL"))
+    with pytest.raises(StageError, match="'load'"):
+        jobs.store_star(failing, schema)
+    assert not stored_facts(spark, schema)
+    jobs.store_star(star, schema)
+    assert stored_facts(spark, schema) == FACTS
+    assert bag(tables.read_table(spark, schema, DIM_TIME)) == bag(star.dim_time)
+
+
 @pytest.mark.parametrize(
     ("text", "stage", "complaint"),
     [
@@ -99,7 +109,7 @@ def test_a_rerun_replaces_files_that_the_catalog_has_forgotten(spark, saved, sta
     ],
     ids=["no file", "absent columns", "progress", "flag", "experience", "no industry"],
 )
-def test_bad_input_names_its_stage_and_leaves_the_old_star(spark, saved, star, schema, text, stage, complaint):
+def test_bad_input_names_its_stage_and_keeps_the_star(spark, saved, star, schema, text, stage, complaint):
     with pytest.raises(StageError, match=complaint) as raised:
         jobs.refresh_star(spark, saved(text) if text else saved("") + ".absent", schema)
     assert raised.value.stage == stage
