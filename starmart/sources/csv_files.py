@@ -23,6 +23,7 @@ LARGE_FILE_BYTES = 256 * 1024 * 1024
 # With a Unicode noncharacter as the null marker, an empty field is null and "" stays empty text.
 _DIALECT = {"escape": '"', "nullValue": chr(0xFDD0)}
 _LOCATION = ("_file", "_split", "_row")
+_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 class _Layout(NamedTuple):
@@ -121,7 +122,7 @@ def _read_files(
 
 
 def _in_file_order(located: DataFrame, name: str) -> DataFrame:
-    """Turn each row's file, split and position into one number, without a shuffle of the rows."""
+    """Turn each row's file, split and position into one number, from a summary row per input split."""
     located = materialize(located)
     splits = sorted(located.groupBy("_file", "_split").agg(F.min("_row"), F.max("_row")).collect())
     starts = accumulate((last - first + 1 for _, _, first, last in splits), initial=1)
@@ -132,8 +133,9 @@ def _in_file_order(located: DataFrame, name: str) -> DataFrame:
         ],
         pa.schema({"_file": pa.string(), "_split": pa.int64(), "_shift": pa.int64()}),
     )
-    # One row per input split.
-    per_split = F.broadcast(located.sparkSession.createDataFrame(shifts))
+    per_split = located.sparkSession.createDataFrame(shifts)
+    if shifts.nbytes <= _MAX_BROADCAST_BYTES:
+        per_split = F.broadcast(per_split)
     return (
         located.join(per_split, ["_file", "_split"])
         .withColumn(name, F.col("_row") + F.col("_shift"))
@@ -184,10 +186,8 @@ def _stitched_fields(
         .select(*_LOCATION, F.from_csv("value", by_position, _DIALECT).alias("record"))
         .select(*_LOCATION, *(F.col(f"record.field{header.index(c)}").alias(c) for c in columns))
     )
-    # One row per file.
-    first_records = F.broadcast(
-        records.groupBy("_file").agg(F.min(F.struct(*_LOCATION)).alias("at")).select("at.*")
-    )
-    for found in records.join(first_records, list(_LOCATION), "left_semi").collect():
+    first_record = F.min(F.struct(*_LOCATION, *columns)).alias("first")
+    headers = materialize(records.groupBy("_file").agg(first_record).select("first.*"))
+    for found in headers.collect():
         require_names((c for c in columns if found[c] == c), columns, found["_file"])
-    return records.join(first_records, list(_LOCATION), "left_anti")
+    return records.join(headers, list(_LOCATION), "left_anti")

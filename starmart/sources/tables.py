@@ -1,5 +1,6 @@
 """Declared tables, and storing them in a schema of Spark's catalog."""
 
+import atexit
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -46,10 +47,16 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
 
 
 def scratch_schema(spark: SparkSession) -> str:
-    """Create a schema with an unused name whose tables are kept in scratch space."""
+    """Create a schema with an unused name in scratch space. It is dropped when the process ends."""
     location = scratch_path(spark, "scratch")
     schema = location.rpartition("/")[2]
     create_schema(spark, schema, location)
+
+    @atexit.register
+    def unregister() -> None:
+        if SparkSession.getActiveSession() is not None:
+            spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+
     return schema
 
 

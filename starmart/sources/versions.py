@@ -15,6 +15,11 @@ from starmart.plans.checkpoints import materialize
 from starmart.sources.folders import finished_outputs, without_wildcards
 
 _VERSION = "version"
+# Whatever the cluster's defaults, a write replaces all of an unfinished version and marks its end.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 class AppendTable:
@@ -44,7 +49,7 @@ class AppendTable:
         version = self.next_version() if version is None else version
         if version not in self.versions():
             writer = rows.selectExpr(*self.columns).write.partitionBy(*self.partition_by)
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(version))
+            writer.mode("overwrite").options(**_WRITE_OPTIONS).parquet(self._folder(version))
         return self.scan([version]).drop(_VERSION)
 
     def append_absent(self, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """One Spark session for all tests, and the data sets that they share."""
 
+import sys
+
 import pytest
 
 from starmart.session import build_session
@@ -7,7 +9,10 @@ from tests import awkward
 from tests.support import sample_data
 
 # Tests run thousands of tiny plans, for which the JVM's quick compiler is the faster one.
-QUICK_START = "-Xms2g -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_START = "-Xms2g -Xmn512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    # Hadoop starts a process to set the permissions of every local file.
+    QUICK_START += " -Djdk.lang.Process.launchMechanism=vfork"
 
 
 @pytest.fixture(scope="session")

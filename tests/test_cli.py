@@ -7,9 +7,8 @@ from starmart.definitions import definition
 from starmart.graph.jobs import GraphStore
 from starmart.sources.datasets import load
 from starmart.streaming.updates import CountryKpis
+from tests.handmade import EXTRACT, LISTS
 from tests.support import assert_matches_sql
-from tests.test_graph import LISTS
-from tests.test_warehouse import EXTRACT
 
 
 def run(command: str) -> int:

@@ -10,13 +10,9 @@ from starmart.attendance.records import IDS, load_lists, parse
 from starmart.graph import jobs, model, network, queries
 from starmart.plans.stages import StageError
 from tests import brute_force
+from tests.handmade import LISTS
 from tests.support import bag, on_each, rows_of, stopping_at_write
 
-LISTS = {
-    "students": "student_id,name\n1,Alice\n2,Bob\n3,Cleo\n",
-    "sessions": 'session_id,date,instructor,module\n10,2024-01-01, Kim,NA\n11,,"",\nx,,Lee,SQL\n',
-    "attendance": 'student_id,session_id\n1,10\n1,10\n" 1 ",11.0\n2,99\n9,10\nx,10\n3,\n',
-}
 EDGES = Counter(
     [
         ("ATTENDED", "1", "10"),

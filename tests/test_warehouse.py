@@ -11,20 +11,11 @@ from starmart.sources import tables
 from starmart.sources.database import Database, embedded_database
 from starmart.warehouse import jobs
 from starmart.warehouse.cleaning import extract_statistics
-from starmart.warehouse.columns import HEADERS
 from starmart.warehouse.schema import DIM_STUDENT, DIM_TIME, FACT_SUBSCRIPTION, STAR_TABLES
 from starmart.warehouse.star import flatten_star
+from tests.handmade import EXTRACT
 from tests.support import bag
 
-WEB = "G1,S1,Web,North,TN,Full,Kim,kim@example.com,MSc"
-DATA = "G2,S2,Data,South,MA,Part,Lee,,BSc"
-EXTRACT = f"""{",".join(HEADERS.values())}
-Ana,F,1990-01-01,2,IT,{WEB},2024-01-01,2024-03-01,2024-03-10,100%,True
-Bo,M,1992-01-01,4,Retail,{WEB},2024-01-01,2024-03-01,,50%,False
-Cy,,,,,{DATA},2024-02-01,2024-04-01,,,
-Ana,F,1/1/1990,2.0,IT,{DATA},2024-02-01,2024-04-01,2024-04-10,87.5%,True
-Zo\N{LATIN SMALL LETTER E WITH ACUTE},M,1994-01-01,8,NA,{DATA},not a date,,,12.5%,False
-"""
 FACTS = Counter(
     [
         (1, 1, 1, 1, 4, 7, 1.0, 1),
