@@ -7,20 +7,22 @@ from starmart.attendance.records import listed, with_modules
 from starmart.functions import fields
 from starmart.operators.joins import lookup_id
 from starmart.operators.projection import filter_equals
+from starmart.plans.checkpoints import materialize
 
 
 def sessions_of_student(
     students: DataFrame, sessions: DataFrame, attendance: DataFrame, name: str
 ) -> DataFrame:
-    """The session and its date for every attendance record of every student with this name."""
-    dated = sessions.select(
+    """The session and its date for every attendance record of every student with this name.
+
+    Spark can't tell how few rows a name selects. Once they are written down it sees their size and
+    broadcasts them, so that the large tables are only scanned.
+    """
+    named = materialize(filter_equals(students, "student_name", name).select("student_id"))
+    visits = materialize(attendance.join(named, "student_id").select("session_id"))
+    return sessions.join(visits, "session_id").select(
         "session_id", fields.timestamp("session_date").cast("date").alias("session_date")
     )
-    return (
-        attendance.join(filter_equals(students, "student_name", name), "student_id")
-        .join(dated, "session_id")
-        .select("session_id", "session_date")
-    )
 
 
 def top_students(students: DataFrame, attendance: DataFrame, k: int = 3) -> DataFrame:

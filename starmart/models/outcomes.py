@@ -31,6 +31,8 @@ _WITH_EARLY_ATTENDANCE = replace(
 
 # A ridge penalty that fades as data grows: rare categories stay near zero, common ones are free.
 _PRIOR_PRECISION = 4.0
+# Each is a pass over the training rows, and further ones move the loss only in its fourth decimal.
+_PASSES = 16
 
 
 def _ended_before(day: str) -> Column:
@@ -50,8 +52,7 @@ def _fit_share(rows: DataFrame, features: Features, share: str) -> PipelineModel
         weightCol="weight",
         regParam=_PRIOR_PRECISION / training["size"],
         standardization=False,
-        maxIter=30,
-        tol=1e-4,
+        maxIter=_PASSES,
         probabilityCol="chances",
     )
     return Pipeline(stages=[*features.stages(), regression]).fit(training.rows)

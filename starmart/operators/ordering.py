@@ -103,9 +103,9 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals:
     aggregation, this reduces a hot key before the shuffle.
     """
     carried = [*order, *(name for name in rows.columns if name not in {*keys, *order, *totals})]
+    fields = ", ".join(f"`{name}`" for name in carried)
     grouped = rows.groupBy(*keys).agg(
-        F.expr(f"max(struct(`{'`, `'.join(carried)}`)) AS _last"),
-        *(total.alias(name) for name, total in totals.items()),
+        F.expr(f"max(struct({fields})) AS _last"), *(total.alias(name) for name, total in totals.items())
     )
     names = dict.fromkeys([*rows.columns, *totals])
     return grouped.selectExpr(*(f"_last.`{name}`" if name in carried else f"`{name}`" for name in names))

@@ -24,6 +24,8 @@ LARGE_FILE_BYTES = 256 * 1024 * 1024
 _DIALECT = {"escape": '"', "nullValue": chr(0xFDD0)}
 _LOCATION = ("_file", "_split", "_row")
 _MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+# A longer record can only come from broken quoting, which fails the read.
+_MAX_RECORD_LINES = 1_000_000
 
 
 class _Layout(NamedTuple):
@@ -151,9 +153,11 @@ def _stitched_records(lines: DataFrame) -> DataFrame:
     """
     numbered = _in_file_order(lines, "line")
     borders = number_rows(numbered.where(_has_unpaired_quote("value")).select("line"), ["line"], "n")
+    first, last = F.min("line"), F.max("line")
+    plausible = F.when(last - first < _MAX_RECORD_LINES, F.sequence(first, last))
     spans = (
         borders.groupBy(F.expr("(n + 1) DIV 2").alias("span"))
-        .agg(F.sequence(F.min("line"), F.max("line")).alias("lines"))
+        .agg(plausible.otherwise(F.raise_error("a quote is opened but not closed")).alias("lines"))
         .select("span", F.explode("lines").alias("line"))
     )
     marked = numbered.join(materialize(spans), "line", "left")
@@ -187,7 +191,7 @@ def _stitched_fields(
         .select(*_LOCATION, *(F.col(f"record.field{header.index(c)}").alias(c) for c in columns))
     )
     first_record = F.min(F.struct(*_LOCATION, *columns)).alias("first")
-    headers = materialize(records.groupBy("_file").agg(first_record).select("first.*"))
+    headers = materialize(records.where("_split = 0").groupBy("_file").agg(first_record).select("first.*"))
     for found in headers.collect():
         require_names((c for c in columns if found[c] == c), columns, found["_file"])
     return records.join(headers, list(_LOCATION), "left_anti")

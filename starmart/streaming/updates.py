@@ -49,15 +49,20 @@ class CountryKpis(StreamJob):
     """Subscriptions, mean progress and diploma rate per country, starting from an extract.
 
     A batch takes back what its subscriptions counted for and adds what they count for now. Progress
-    is totalled as a decimal, so that taking back leaves no rounding error behind.
+    is totalled as a decimal, so that taking back leaves no rounding error behind. Absurdly large values
+    are totalled apart, where they can't overflow it and block the stream.
     """
 
     _DECIMAL = "DECIMAL(38, 15)"
+    _FITS = f"abs({PROGRESS}) < 1e9"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._subscriptions = SubscriptionStore(spark, folder)
-        schema = f"country STRING, subscriptions BIGINT, progress {self._DECIMAL}, diplomas BIGINT"
+        schema = (
+            "country STRING, subscriptions BIGINT, "
+            f"progress {self._DECIMAL}, outsized_progress DOUBLE, diplomas BIGINT"
+        )
         self._totals = KeyedTable(spark, f"{folder}/totals", schema, ["country"])
 
     def seed(self, raw: DataFrame) -> None:
@@ -78,7 +83,7 @@ class CountryKpis(StreamJob):
             .selectExpr(
                 "country",
                 "subscriptions",
-                "double(progress) / subscriptions AS mean_progress",
+                "(double(progress) + outsized_progress) / subscriptions AS mean_progress",
                 "diplomas / subscriptions AS diploma_rate",
             )
         )
@@ -87,6 +92,7 @@ class CountryKpis(StreamJob):
         return subscriptions.selectExpr(
             "country",
             f"{sign}1L AS subscriptions",
-            f"CAST({sign}{PROGRESS} AS {self._DECIMAL}) AS progress",
+            f"CAST(IF({self._FITS}, {sign}{PROGRESS}, 0) AS {self._DECIMAL}) AS progress",
+            f"IF({self._FITS}, 0, {sign}{PROGRESS}) AS outsized_progress",
             f"bigint({sign}{HAS_DIPLOMA}) AS diplomas",
         )

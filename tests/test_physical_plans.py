@@ -39,7 +39,7 @@ def test_only_the_columns_in_use_are_read_and_parsed(plan_of):
 
 
 def test_a_students_name_is_pushed_into_the_scan(plan_of):
-    assert "EqualTo(student_name,Alice)" in plan_of("sessions_of_student")
+    assert "EqualTo(student_name,Alice)" in plan_of("students_named")
 
 
 def test_the_top_students_are_found_without_a_full_sort(plan_of):

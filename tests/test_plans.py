@@ -24,12 +24,15 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert files and all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    cluster = mock.Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+def test_only_a_local_session_gets_a_temporary_checkpoint_folder():
+    session = mock.Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once()
 
 
 def test_a_scope_frees_what_its_threads_wrote_and_nothing_else(spark):

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import defaultdict
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from starmart.streaming.job import file_stream
 from starmart.streaming.matches import UpdatesWithCheckIns
 from starmart.streaming.rosters import RosterTotals
 from starmart.streaming.updates import CountryKpis, SubscriptionState
-from starmart.warehouse.columns import COLUMNS
+from starmart.warehouse.columns import COLUMNS, PROGRESS
 from tests.brute_force import parse_roster
 from tests.support import assert_matches_sql, assert_same_table, duckdb_over, rows_of, stopping_at_write
 
@@ -93,6 +94,30 @@ def test_country_kpis(spark, awkward_data, tmp_path, updates):
     assert_matches_sql(job.result(), definition("country_kpis"), awkward_data)
 
 
+def test_an_absurd_progress_is_counted_and_then_taken_back_exactly(spark, tmp_path):
+    def update(update_id: int, student: str, progress: str):
+        given = {"update_id": update_id, "student": student, "group_name": "G", PROGRESS: progress}
+        return spark.createDataFrame([given | {"changed_at": datetime(2025, 1, update_id)}], UPDATES_SCHEMA)
+
+    job = CountryKpis(spark, str(tmp_path))
+    job.apply(update(1, "Ana", "10%").union(update(2, "Bo", "1" + "0" * 42)), version=1)
+    assert job.result().first().mean_progress == pytest.approx(5e39)
+    job.apply(update(3, "Bo", "30%"), version=2)
+    assert job.result().collect() == [(None, 2, 0.2, 0.0)]
+
+
+def test_a_late_check_in_joins_two_spells_exactly_two_weeks_away(spark, tmp_path):
+    def on_days(*days: int):
+        rows = [("1", "2", datetime(2025, 3, day), None) for day in days]
+        return spark.createDataFrame(rows, ATTENDANCE_SCHEMA)
+
+    job = StudySpells(spark, str(tmp_path))
+    job.apply(on_days(1, 29), version=1)
+    assert job.result().count() == 2
+    job.apply(on_days(15, 29), version=2)
+    assert job.result().collect() == [(1, datetime(2025, 3, 1), datetime(2025, 3, 29), 3)]
+
+
 def test_updates_with_check_ins(spark, awkward_data, tmp_path, updates, check_ins, many_partitions):
     students, _, _ = load_lists(spark, awkward_data)
     job = UpdatesWithCheckIns(spark, str(tmp_path), students)
