@@ -29,12 +29,12 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick and convert the columns. Integers are rounded, as a database does on insert."""
-        values = (
-            f"round(`{name}`)" if kind == "int" else f"`{name}`"
-            for name, kind in self.columns.items()
-        )
-        casts = (f"CAST({value} AS {kind})" for value, kind in zip(values, self.columns.values()))
-        return rows.selectExpr(*casts).toDF(*self.columns)
+
+        def converted(name: str, kind: str) -> str:
+            value = f"round(`{name}`)" if kind == "int" else f"`{name}`"
+            return f"CAST({value} AS {kind}) AS `{name}`"
+
+        return rows.selectExpr(*(converted(name, kind) for name, kind in self.columns.items()))
 
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
