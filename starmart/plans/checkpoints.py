@@ -62,14 +62,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_reopen(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, and return them without their lineage."""
-    return _write_and_reopen(rows, scratch_path(rows.sparkSession, "rows"))
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute `rows` now, once, and return them without their lineage. `options` go to the writer."""
+    return _write_and_reopen(rows, scratch_path(rows.sparkSession, "rows"), **options)
 
 
 class Checkpoint:
