@@ -8,7 +8,9 @@ BYTE_ORDER_MARK = "\ufeff"
 # Windows-1252 differs from ISO-8859-1, which every JVM has, only in the bytes 0x80 to 0x9F.
 _HIGH_CONTROLS = bytes(range(0x80, 0xA0))
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_QUOTED_TEXT}"'
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\r]*+'
 FIELD_PATTERN = rf"(?:{_QUOTED})?(?:[^,\r\n]++|\r(?!\n))*+"
 RECORD_PATTERN = rf"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
 
@@ -33,10 +35,21 @@ def has_byte_order_mark(content: Column) -> Column:
 
 
 def decode(content: Column) -> Column:
-    """Bytes as UTF-8 or, if they aren't that, as Windows-1252, less a leading byte order mark."""
+    """Bytes as UTF-8 less a leading byte order mark or, if they aren't that, wholly as Windows-1252."""
     skipped = F.when(has_byte_order_mark(content), len(BYTE_ORDER_MARK.encode())).otherwise(0)
-    body = F.substr(content, skipped + 1)
-    return F.when(is_utf8(content), body.cast("string")).otherwise(decode_cp1252(body))
+    return F.when(is_utf8(content), F.substr(content, skipped + 1).cast("string")).otherwise(decode_cp1252(content))
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves a quoted field open. A quote in mid-field is text."""
+    return line.contains('"') & ~line.rlike(rf"\A{_CLOSED_FIELD}(?:[,\r]{_CLOSED_FIELD})*+\z")
+
+
+def split_at_carriage_returns(text: Column) -> Column:
+    """An array of the non-empty records in text whose line feeds are all quoted."""
+    pattern = rf"(?!\r|\z){_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+"
+    is_one = (text != "") & ~text.contains("\r")
+    return F.when(is_one, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
 def split_records(csv: Column) -> Column:
@@ -50,11 +63,12 @@ def first_record(csv: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """An array of the fields of one record, with their quotes taken off."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD_PATTERN})"), 1)
-    return F.transform(written, _unquote)
+    """An array of the fields of one record, with their quotes taken off. A bare empty one is null."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD_PATTERN})"), 1)
+    return F.transform(F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ",")), _unquote)
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
+    inside = F.replace(F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})"', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).when(field != "", field)

@@ -1,39 +1,27 @@
-"""CSV files with a header: reading them whatever their size and encoding, and exact exports."""
+"""CSV files with a header: reading them whatever their size and encoding, and exact exports.
 
-from collections import defaultdict
-from collections.abc import Sequence
-from itertools import accumulate
-from typing import NamedTuple
-from urllib.parse import unquote
+Spark's own reader either misreads quoted line breaks or gives a whole file to one task. Here files
+are divided like plain text. A first pass sums up what each split does to the quoting, which tells
+every split whether it begins inside a quoted field, and the second pass forms the records.
+"""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions import csv_text
-from starmart.operators.constraints import MissingColumnsError, require_names
-from starmart.operators.ordering import number_rows
-from starmart.operators.projection import union_all
-from starmart.plans.checkpoints import materialize
-from starmart.sources.folders import without_wildcards
-
-LARGE_FILE_BYTES = 256 * 1024 * 1024
+from starmart.operators.constraints import MissingColumnsError
+from starmart.plans.checkpoints import Checkpoint
 
 # With a Unicode noncharacter as the null marker, an empty field is null and "" stays empty text.
 _DIALECT = {"escape": '"', "nullValue": chr(0xFDD0)}
-_LOCATION = ("_file", "_split", "_row")
-_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
-# A longer record can only come from broken quoting, which fails the read.
-_MAX_RECORD_LINES = 1_000_000
-
-
-class _Layout(NamedTuple):
-    """What decides how a file is read."""
-
-    utf8: bool
-    large: bool
-    needs_stitching: bool
+# Summaries of this many splits, over 100 TB of input, take a few hundred megabytes.
+_BROADCAST_SPLITS = 1_000_000
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_OF_FILE = ("utf8", "header_line", "positions")
 
 
 def read_csv(
@@ -41,24 +29,38 @@ def read_csv(
     path: str,
     columns: Sequence[str],
     order: str | None = None,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read the named columns, as text, from a file or a folder of files with the same header.
+    """Read the named columns, as text, from a file or a folder of files, each by its own header.
+
+    A file is read as UTF-8, with or without a byte order mark, or else as Windows-1252. Records end
+    in LF, CRLF or CR, in any mix, and are those that Python's `csv` module finds. Empty lines are
+    skipped, a bare empty field is null, and a quote that is never closed is an error.
 
-    A file is read as UTF-8, with or without a byte order mark, or else wholly as Windows-1252.
-    Files over `large_file_bytes` are divided among tasks even if their fields hold line breaks.
-    `order` names an extra column that rises, with gaps, by file name and position in the file.
+    `aliases` gives another header that a column may go by. `order` names an extra column that
+    rises, with gaps, by file name and position in the file.
     """
-    parts = [
-        _read_files(spark, files, layout, columns)
-        for layout, files in _files_by_layout(spark, path, large_file_bytes).items()
-    ]
-    if not parts:
-        raise MissingColumnsError(columns, path)
-    records = union_all(parts)
-    if order is None:
-        return records.select(*columns)
-    return _in_file_order(records, order).select(order, *columns)
+    lines = _lines(spark, path)
+    spellings = [(name, (aliases or {}).get(name, name)) for name in columns]
+    splits = _with_positions(_survey(lines), spellings)
+    if splits["unclosed"]:
+        raise ValueError(f"a quote is opened but never closed in {splits['unclosed']}")
+    if splits["broken_headers"]:
+        headers = _whole_lines(lines, splits).where("line = header_line").selectExpr("header_line", "value AS header")
+        splits = _with_positions(splits.rows.drop("header").join(headers, "header_line"), spellings)
+    if splits["incomplete"] or not splits["count"]:
+        file, positions = splits["incomplete"] or (path, [0] * len(columns))
+        raise MissingColumnsError([name for name, found in zip(columns, positions) if not found], file)
+
+    records = F.transform(csv_text.split_at_carriage_returns(F.col("text")), csv_text.split_fields)
+    place = [f"line * {splits['records_per_line']} + record_no AS `{order}`"] if order else []
+    return (
+        _whole_lines(lines, splits)
+        .withColumn("text", _decoded("value"))
+        .select("line", *_OF_FILE, F.posexplode(records).alias("record_no", "fields"))
+        .where("line != header_line OR record_no > 0")
+        .selectExpr(*place, *(f"get(fields, positions[{i}] - 1) AS `{name}`" for i, name in enumerate(columns)))
+    )
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
@@ -79,119 +81,128 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.options(**_DIALECT).csv(path, schema=schema, header=True, multiLine=True)
 
 
-def _has_unpaired_quote(line: str) -> Column:
-    return F.expr(f"(octet_length({line}) - octet_length(replace({line}, '\"'))) % 2 = 1")
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file, split, row, value) for the text between line feeds, still undecoded."""
+    # By default splits follow the number of live cores, and both passes must see the same ones.
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS row",
+        "value",
+    )
 
 
-def _files_by_layout(spark: SparkSession, path: str, large: int) -> dict[_Layout, list[str]]:
-    """Inspect all lines in one parallel pass. Like a file listing, it gives one row per file."""
-    findings = (
-        spark.read.text(path)
-        .where("value != ''")
-        .groupBy("_metadata.file_path", F.col("_metadata.file_size") > large)
-        .agg(F.bool_and(F.is_valid_utf8("value")), F.bool_or(_has_unpaired_quote("value")))
-    )
-    files = defaultdict(list)
-    for uri, is_large, utf8, has_quoted_breaks in sorted(findings.collect()):
-        layout = _Layout(utf8, is_large, needs_stitching=is_large and has_quoted_breaks)
-        files[layout].append(without_wildcards(unquote(uri)))
-    return files
-
-
-def _located(scan: DataFrame, *columns: str) -> DataFrame:
-    location = (
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id(),
-    )
-    return scan.select(*(part.alias(name) for part, name in zip(location, _LOCATION)), *columns)
+def _decoded(column: str) -> Column:
+    text = F.when(F.col("utf8"), F.col(column)).otherwise(csv_text.decode_cp1252(F.col(column)))
+    return F.rtrim(text, F.lit("\r"))
 
 
-def _read_files(
-    spark: SparkSession, files: list[str], layout: _Layout, columns: Sequence[str]
-) -> DataFrame:
-    options = {**_DIALECT, "header": True, "encoding": "UTF-8" if layout.utf8 else "ISO-8859-1"}
-    header = spark.read.csv(files[0], **options).schema
-    require_names(header.names, columns, files[0])
-    if layout.needs_stitching:
-        records = _stitched_fields(spark, files, layout, header.names, columns)
-    else:
-        scan = spark.read.csv(files, header, enforceSchema=False, multiLine=not layout.large, **options)
-        records = _located(scan, *columns)
-    if layout.utf8:
-        return records
-    return records.withColumns({c: csv_text.latin1_as_cp1252(F.col(c)) for c in columns})
-
-
-def _in_file_order(located: DataFrame, name: str) -> DataFrame:
-    """Turn each row's file, split and position into one number, from a summary row per input split."""
-    located = materialize(located)
-    splits = sorted(located.groupBy("_file", "_split").agg(F.min("_row"), F.max("_row")).collect())
-    starts = accumulate((last - first + 1 for _, _, first, last in splits), initial=1)
-    shifts = pa.Table.from_pylist(
-        [
-            {"_file": file, "_split": split, "_shift": start - first}
-            for (file, split, first, _), start in zip(splits, starts)
-        ],
-        pa.schema({"_file": pa.string(), "_split": pa.int64(), "_shift": pa.int64()}),
-    )
-    per_split = located.sparkSession.createDataFrame(shifts)
-    if shifts.nbytes <= _MAX_BROADCAST_BYTES:
-        per_split = F.broadcast(per_split)
+def _with_effects(lines: DataFrame) -> DataFrame:
+    """Add whether a line ends inside quotes if it begins outside (`opens`) or inside (`stays`)."""
+    line = F.col("value")
+    stays = ~line.contains('"') | csv_text.ends_inside_quotes(F.concat(F.lit('"'), line))
+    return lines.withColumns({"opens": csv_text.ends_inside_quotes(line), "stays": stays})
+
+
+def _with_quoting(pieces: DataFrame, in_order: WindowSpec, at_first: Column) -> DataFrame:
+    """Add whether each line or split `begins_inside` and `ends_inside` quotes, given its effects.
+
+    That is decided by the last piece that ends alike either way, and the flips that followed it.
+    """
+    flipped = F.count_if(F.expr("opens AND NOT stays")).over(in_order) % 2 == 1
+    decided = F.last(F.expr("IF(opens = stays, opens != flipped, NULL)"), ignorenulls=True).over(in_order)
     return (
-        located.join(per_split, ["_file", "_split"])
-        .withColumn(name, F.col("_row") + F.col("_shift"))
-        .drop("_shift")
+        pieces.withColumn("flipped", flipped)
+        .withColumn("ends_inside", F.coalesce(decided, at_first) != F.col("flipped"))
+        .withColumn("begins_inside", F.coalesce(F.lag("ends_inside").over(in_order), at_first))
     )
 
 
-def _stitched_records(lines: DataFrame) -> DataFrame:
-    """Join the lines that a quoted line break has separated.
+def _survey(lines: DataFrame) -> DataFrame:
+    """One row per split, with what it needs to know about its file and the splits before it.
 
-    Spark's multi-line reader gives a whole file to one task. Here, lines with an odd number of
-    quotes open and close a record in turn, so numbering those few tells which lines belong together.
+    Adding `shift` to a row gives its line number, and `continues` is the line whose record the split
+    begins in, if any.
     """
-    numbered = _in_file_order(lines, "line")
-    borders = number_rows(numbered.where(_has_unpaired_quote("value")).select("line"), ["line"], "n")
-    first, last = F.min("line"), F.max("line")
-    plausible = F.when(last - first < _MAX_RECORD_LINES, F.sequence(first, last))
-    spans = (
-        borders.groupBy(F.expr("(n + 1) DIV 2").alias("span"))
-        .agg(plausible.otherwise(F.raise_error("a quote is opened but not closed")).alias("lines"))
-        .select("span", F.explode("lines").alias("line"))
-    )
-    marked = numbered.join(materialize(spans), "line", "left")
-    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
-    joined = (
-        marked.where("span IS NOT NULL")
-        .groupBy("span")
-        .agg(F.min(F.struct(*_LOCATION)).alias("at"), F.array_join(in_order, "\n").alias("value"))
+
+    def open_record(at_first: str) -> str:
+        step = "IF(IF(began IS NULL, turn.opens, turn.stays), coalesce(began, turn.row), NULL)"
+        return f"aggregate(turns, {at_first}, (began, turn) -> {step})"
+
+    splits = (
+        _with_effects(lines)
+        .selectExpr("*", r"octet_length(value) - octet_length(replace(value, '\r')) AS returns")
+        .groupBy("file", "split")
+        .agg(
+            F.expr("min(row) AS first_row"),
+            F.expr("count(*) AS lines"),
+            F.expr("max(returns) AS returns"),
+            F.expr("bool_or(opens) AS breaks"),
+            F.expr("bool_and(is_valid_utf8(value)) AS utf8"),
+            F.expr("min(IF(octet_length(value) > returns, struct(row, value), NULL)) AS first_filled"),
+            F.expr("sort_array(collect_list(IF(opens OR NOT stays, struct(row, opens, stays), NULL))) AS turns"),
+        )
+        .selectExpr("* EXCEPT (turns)", f"{open_record('bigint(NULL)')} AS fresh", f"{open_record('-1L')} AS carried")
+        .selectExpr(
+            "*",
+            "fresh IS NOT NULL AS opens",
+            "carried IS NOT NULL AS stays",
+            "sum(lines) OVER (ORDER BY file, split) - lines - first_row AS shift",
+        )
     )
-    checked = F.when(F.col("value").rlike(rf"\A{csv_text.RECORD_PATTERN}\z"), F.col("value"))
-    complaint = F.raise_error(F.concat(F.lit("a quote stands outside a field in "), "at._file"))
+    earlier = "PARTITION BY file ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    left_open = "IF(begins_inside, nullif(carried, -1), fresh) + shift"
+    header = "IF(first_filled IS NULL, NULL, struct(first_filled.row + shift AS line, first_filled.value))"
     return (
-        marked.where("span IS NULL")
-        .select(*_LOCATION, "value")
-        .union(joined.select("at.*", checked.otherwise(complaint)))
-        .withColumn("value", F.regexp_replace("value", r"\r\z", ""))
-        .where("value != ''")
+        _with_quoting(splits, Window.partitionBy("file").orderBy("split"), F.lit(False))
+        .selectExpr(
+            *("file", "split", "shift", "returns", "breaks", "first_row + shift AS first_line"),
+            f"IF(begins_inside, max({left_open}) OVER ({earlier}), NULL) AS continues",
+            "max_by(ends_inside, split) OVER (PARTITION BY file) AS unclosed",
+            "bool_and(utf8) OVER (PARTITION BY file) AS utf8",
+            f"min({header}) OVER (PARTITION BY file) AS header",
+        )
+        .where("header IS NOT NULL")
+        .selectExpr("* EXCEPT (header)", "header.line AS header_line", "header.value AS header")
     )
 
 
-def _stitched_fields(
-    spark: SparkSession, files: list[str], layout: _Layout, header: list[str], columns: Sequence[str]
-) -> DataFrame:
-    lines = _located(spark.read.text(files, lineSep="\n"), "value")
-    if not layout.utf8:
-        lines = lines.withColumn("value", F.decode(F.col("value").cast("binary"), "ISO-8859-1"))
-    by_position = ", ".join(f"field{i} STRING" for i in range(len(header)))
-    records = materialize(
-        _stitched_records(lines)
-        .select(*_LOCATION, F.from_csv("value", by_position, _DIALECT).alias("record"))
-        .select(*_LOCATION, *(F.col(f"record.field{header.index(c)}").alias(c) for c in columns))
+def _with_positions(splits: DataFrame, spellings: Sequence[tuple[str, str]]) -> Checkpoint:
+    """Store the splits with the position of each column in their header, from 1, or 0 if absent."""
+    names = csv_text.split_fields(F.get(csv_text.split_at_carriage_returns(_decoded("header")), 0))
+
+    def position(spelt: Column) -> Column:
+        own, other = (F.array_position("names", spelt[i]).cast("int") for i in range(2))
+        return F.when(own > 0, own).otherwise(other)
+
+    wanted = F.from_json(F.lit(json.dumps(spellings)), "array<array<string>>")
+    return Checkpoint(
+        splits.withColumn("names", names).withColumn("positions", F.transform(wanted, position)).drop("names"),
+        count=F.count("*"),
+        breaks=F.bool_or("breaks"),
+        records_per_line=F.expr("max(returns) + 1"),
+        unclosed=F.expr("min(IF(unclosed, file, NULL))"),
+        broken_headers=F.bool_or(csv_text.ends_inside_quotes(F.col("header"))),
+        incomplete=F.expr("min(IF(array_contains(positions, 0), struct(file, positions), NULL))"),
+    )
+
+
+def _whole_lines(lines: DataFrame, splits: Checkpoint) -> DataFrame:
+    """The numbered lines, with those that a quoted line feed has separated joined again."""
+    summaries = F.broadcast(splits.rows) if splits["count"] <= _BROADCAST_SPLITS else splits.rows
+    lines = lines.join(summaries, ["file", "split"]).selectExpr(
+        "row + shift AS line", "value", "first_line", "continues", *_OF_FILE
+    )
+    if not splits["breaks"]:
+        return lines
+    in_split = Window.partitionBy("first_line").orderBy("line")
+    began = F.coalesce(F.max(F.expr("IF(begins_inside, NULL, line)")).over(in_split), "continues")
+    lines = _with_quoting(_with_effects(lines), in_split, F.isnotnull("continues")).withColumn("began", began)
+    joined = (
+        lines.where("begins_inside OR ends_inside")
+        .groupBy("began", *_OF_FILE)
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line, value))).value, '\n')"))
     )
-    first_record = F.min(F.struct(*_LOCATION, *columns)).alias("first")
-    headers = materialize(records.where("_split = 0").groupBy("_file").agg(first_record).select("first.*"))
-    for found in headers.collect():
-        require_names((c for c in columns if found[c] == c), columns, found["_file"])
-    return records.join(headers, list(_LOCATION), "left_anti")
+    return lines.where("NOT (begins_inside OR ends_inside)").select("line", *_OF_FILE, "value").union(joined)

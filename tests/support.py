@@ -29,6 +29,8 @@ TABLES = (
 
 
 def sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -53,6 +55,20 @@ def executed_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows all shuffles of a plan write together."""
+
+    def below(node) -> int:
+        written = node.metrics().get("shuffleRecordsWritten")
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = (node.children().apply(i) for i in range(node.children().size()))
+        return (written.get().value() if written.isDefined() else 0) + sum(map(below, children))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -2,14 +2,13 @@
 
 import csv
 import io
+import random
 from datetime import datetime
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from starmart.operators.constraints import MissingColumnsError
-from starmart.sources.csv_files import LARGE_FILE_BYTES, read_csv, read_export, write_csv
+from starmart.sources.csv_files import read_csv, read_export, write_csv
 from tests.awkward import ODD_TEXT
 from tests.support import bag
 
@@ -23,12 +22,12 @@ def as_csv(records, line_end: str = "\n", header=("id", "unused", "text")) -> st
     return text.getvalue()
 
 
-@pytest.fixture(params=[LARGE_FILE_BYTES, 0], ids=["small files", "large files"])
+@pytest.fixture(params=["128m", "97"], ids=["whole files", "many splits"])
 def read_in_order(spark, configure, request):
-    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    configure({"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.maxPartitionNum": "6"})
 
     def read(path) -> list[tuple]:
-        rows = read_csv(spark, str(path), ["id", "text"], "row_no", large_file_bytes=request.param).collect()
+        rows = read_csv(spark, str(path), ["id", "text"], "row_no").collect()
         assert len({row.row_no for row in rows}) == len(rows)
         return [row[1:] for row in sorted(rows)]
 
@@ -51,18 +50,46 @@ def test_short_records_are_padded_and_empty_text_differs_from_null(read_in_order
     assert read_in_order(tmp_path / "a.csv") == expected
 
 
-def test_a_file_with_another_header_is_refused_rather_than_misread(read_in_order, tmp_path):
+def test_each_file_goes_by_its_own_header_and_is_named_if_it_lacks_a_column(read_in_order, tmp_path):
     (tmp_path / "a.csv").write_text(as_csv(RECORDS[1:9]))
-    (tmp_path / "b.csv").write_text(as_csv(RECORDS[1:9], header=("text", "unused", "id")))
-    with pytest.raises((PySparkException, MissingColumnsError, Py4JJavaError), match=r"[ab]\.csv"):
+    (tmp_path / "b.csv").write_text(as_csv(RECORDS[1:9], header=("text", "un\nused", "id")))
+    assert read_in_order(tmp_path) == RECORDS[1:9] + [record[::-1] for record in RECORDS[1:9]]
+    (tmp_path / "c.csv").write_text("id,Text\n")
+    with pytest.raises(MissingColumnsError, match=r"c\.csv lacks the columns text"):
         read_in_order(tmp_path)
 
 
-def test_stray_quotes_are_text_in_a_small_file_and_never_swallow_rows_of_a_large_one(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('id,text\n1,5" disk\n2,plain\n3,3" disk\n')
-    assert read_csv(spark, str(tmp_path), ["text"]).collect() == [('5" disk',), ("plain",), ('3" disk',)]
-    with pytest.raises(PySparkException, match="quote"):
-        read_csv(spark, str(tmp_path), ["text"], large_file_bytes=0)
+def test_records_are_those_of_pythons_reader(read_in_order, tmp_path):
+    draw = random.Random(0)
+    parts = ["a", "bc", " ", ",", ",", '"', '"', '""', "\n", "\n", "\r\n", "\r"]
+    texts = [
+        "id,text\r\n1,a\n2,c\n",
+        "id,text\n1,a\r\n2,c\r\n",
+        'id,text\r\n1,"a\r\nb"\r\n',
+        'id,text\n1,5" disk\n2,plain\n3,3" disk\n',
+        "id,text\n1,a\rb\n",
+        "\r\n\nid,text\n   \n1,a",
+        'id,text\r1,a\r2,"b\rc"\r3,d\r',
+        'id,text\n1,"' + "long\n" * 500 + '"\n2,b\n',
+        # The last line closes any quote that the noise has left open.
+        *("id,text\n" + "".join(draw.choices(parts, k=600)) + '\nz"\n' for _ in range(12)),
+    ]
+    expected = []
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number:02}.csv").write_bytes(text.encode())
+        expected += [(*record, "")[:2] for record in csv.reader(io.StringIO(text, newline="")) if record][1:]
+    assert [(key or "", text or "") for key, text in read_in_order(tmp_path)] == expected
+
+
+def test_an_unclosed_quote_is_an_error_that_names_the_file(read_in_order, tmp_path):
+    (tmp_path / "a.csv").write_text('id,text\n1,a\n2,"b\n' + "3,c\n" * 100)
+    with pytest.raises(ValueError, match=r"never closed in .*a\.csv"):
+        read_in_order(tmp_path)
+
+
+def test_a_record_may_have_over_a_million_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('text\n"' + "\n" * 1_000_001 + '"\n')
+    assert read_csv(spark, str(tmp_path), ["text"]).selectExpr("length(text)").collect() == [(1_000_001,)]
 
 
 def test_an_empty_file_lacks_every_column(spark, tmp_path):
