@@ -4,11 +4,14 @@ Each function takes the name of a string column and gives null where the text do
 casts accept far more than these forms ("1e3", "yes", "2023-05"), so a pattern guards every cast.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import from_epoch_seconds
+
 # What spreadsheets and data frame libraries write for "no value".
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
@@ -16,6 +19,7 @@ MISSING_MARKERS = (
 )
 
 _DECIMAL = r"[ \t]*[+-]?\d+(?:\.\d+)?[ \t]*"
+_FLOATING = r"[ \t]*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?[ \t]*"
 _ISO_DATE = r"(?:19|20)\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?"
 _MONTH_FIRST_DATE = r"(\d\d?)/(\d\d?)/((?:19|20)\d\d)"
 
@@ -35,6 +39,11 @@ def number(column: str) -> Column:
     return F.expr(f"CASE WHEN {_matches(column, _DECIMAL)} THEN try_cast(`{column}` AS DOUBLE) END")
 
 
+def floating_point(column: str) -> Column:
+    """A number in any form that programs write, such as ".5", "5." or "1.0E-4"."""
+    return F.expr(f"CASE WHEN {_matches(column, _FLOATING)} THEN try_cast(`{column}` AS DOUBLE) END")
+
+
 def identifier(column: str) -> Column:
     """A 64-bit id. The fraction is cut off as text, which keeps 19-digit ids exact.
 
@@ -64,7 +73,7 @@ def flag(column: str) -> Column:
 def timestamp(column: str, extra_formats: Sequence[str] = ()) -> Column:
     """An ISO date, ISO date and time or M/d/yyyy date of the years 1900 to 2099, without a zone.
 
-    `extra_formats` are Spark datetime patterns, tried in order on text of any other form.
+    `extra_formats` are Spark datetime patterns, tried in order where those forms fail.
     """
     standard = F.expr(f"""
         try_cast(
@@ -72,8 +81,16 @@ def timestamp(column: str, extra_formats: Sequence[str] = ()) -> Column:
                  WHEN {_matches(column, _MONTH_FIRST_DATE)}
                  THEN regexp_replace(`{column}`, r'{_MONTH_FIRST_DATE}', '$3-$1-$2') END
             AS TIMESTAMP_NTZ)""")
-    others = [
-        F.try_to_timestamp(column, F.lit(pattern)).cast("timestamp_ntz")
-        for pattern in extra_formats
-    ]
+    others = [_by_pattern(column, pattern) for pattern in extra_formats]
     return F.coalesce(standard, *others) if others else standard
+
+
+def _by_pattern(column: str, pattern: str) -> Column:
+    # Reading the text as UTC keeps the session's daylight saving gaps from moving it.
+    instant = F.try_to_timestamp(F.concat(column, F.lit(" Z")), F.lit(f"{pattern} X"))
+    earliest, too_late = (F.expr(f"TIMESTAMP '{year}-01-01 00:00:00Z'") for year in (1900, 2100))
+    fits = (instant >= earliest) & (instant < too_late)
+    if re.fullmatch(r"[dMy]+\W[dMy]+\W[dMy]+", pattern):
+        # Spark would take a day or month with any number of leading zeros.
+        fits &= ~F.col(column).rlike(r"(?<!\d)0\d\d")
+    return F.when(fits, from_epoch_seconds(F.unix_micros(instant).cast("decimal(19, 0)") / 1_000_000))

@@ -37,7 +37,7 @@ def infer_types(rows: DataFrame) -> DataFrame:
 
     def readings(column: str) -> list[Column]:
         whole = F.when(~F.col(column).contains("."), fields.identifier(column))
-        return [whole, fields.number(column), fields.flag(column) == 1, fields.text(column)]
+        return [whole, fields.floating_point(column), fields.flag(column) == 1, fields.text(column)]
 
     options = {column: readings(column) for column, kind in rows.dtypes if kind == "string"}
     if not options:
