@@ -30,9 +30,20 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     """Add a leading column that numbers the rows without gaps. `order` must have no ties."""
     slices = _sorted_slices(rows, order)
     sizes = dict(slices.groupBy("_slice").count().collect())
+    return slices.select((_slice_start(sizes, first) + F.col("_place")).alias(name), *rows.columns)
+
+
+def reserve_numbers(rows: DataFrame, order: Sequence[str], name: str, count: Column) -> tuple[DataFrame, int]:
+    """Like `number_rows`, where each row takes `count` numbers and gets the first. Also gives the total."""
+    slices = _sorted_slices(rows, order)
+    sizes = dict(slices.groupBy("_slice").agg(F.sum(count)).collect())
+    taken = F.sum(count).over(Window.partitionBy("_slice").orderBy("_place")) - count
+    return slices.select((_slice_start(sizes, 1) + taken).alias(name), *rows.columns), sum(sizes.values())
+
+
+def _slice_start(sizes: dict[int, int], first: int) -> Column:
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=first)
-    listed = ", ".join(f"{start}L" for start in starts)
-    return slices.select(F.expr(f"array({listed})[_slice] + _place").alias(name), *rows.columns)
+    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_slice]")
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,11 @@ from starmart.operators.dimensions import (
     distinct_first_seen,
     union_distinct_values,
 )
+from starmart.operators.fanout import Matches, numbered_matches
 from starmart.operators.joins import join_dimension, lookup_key, lookup_roles
 from starmart.operators.ordering import number_rows
 from starmart.operators.projection import project_if_present, project_rename
+from starmart.plans.checkpoints import materialize
 from starmart.plans.stages import concurrently
 from starmart.sources.tables import Table
 from starmart.warehouse.columns import (
@@ -25,6 +27,7 @@ from starmart.warehouse.columns import (
     PROFILE,
     ROW_NO,
     START,
+    SUBSCRIPTION,
 )
 from starmart.warehouse.schema import FACT_SUBSCRIPTION, STAR_TABLES
 
@@ -49,7 +52,7 @@ FLAT_ORDER = (
 
 
 class Star(NamedTuple):
-    """The five tables before they are stored, with experience still holding its fraction."""
+    """The five tables. Experience holds its fraction until they are stored."""
 
     dim_student: DataFrame
     dim_instructor: DataFrame
@@ -108,19 +111,17 @@ def build_star(clean: DataFrame, whole_keys: bool = False) -> Star:
     )
 
     facts = lookup_roles(clean, times, "date", "time_id", TIME_KEYS)
+    own = [ROW_NO, *TIME_KEYS.values(), *MEASURES]
     if whole_keys:
         staffed = join_dimension(offerings, instructors, "instructor_id")
         facts = lookup_key(facts, staffed, [*OFFERING, *INSTRUCTOR], "course_offering_id")
         facts = lookup_key(facts, students, PROFILE, "student_id")
+        facts = number_rows(facts.select(*own, "course_offering_id", "student_id"), [ROW_NO], "subscription_id")
     else:
-        facts = lookup_key(facts, offerings, ["group_name"], "course_offering_id")
-        facts = lookup_key(facts, students, ["student"], "student_id")
-    facts = number_rows(
-        facts.select(ROW_NO, *FACT_SUBSCRIPTION.foreign_keys, *MEASURES),
-        [ROW_NO, "course_offering_id", "student_id"],
-        "subscription_id",
-    )
-    return Star(students, instructors, offerings, times, facts.drop(ROW_NO))
+        by_name = [Matches(offerings, "group_name", "course_offering_id"), Matches(students, "student", "student_id")]
+        facts = numbered_matches(facts.select(*own, *SUBSCRIPTION), ROW_NO, by_name, "subscription_id")
+        facts = materialize(facts.drop(ROW_NO, *SUBSCRIPTION))
+    return Star(students, instructors, offerings, times, facts.select(*FACT_SUBSCRIPTION.columns))
 
 
 def flatten_star(star: Star, with_instructor: bool = False) -> DataFrame:
