@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from starmart.operators.cleaning import parse_ids
 from starmart.operators.joins import lookup_id, match_endpoints
 from starmart.operators.projection import filter_valid_keys
+from starmart.sources.csv_files import read_csv
 from starmart.sources.datasets import load_all
 
 IDS = ("student_id", "session_id")
+SHORT_HEADERS = {"student_name": "name", "session_date": "date", "module_name": "module"}
 CHECK_IN = (*IDS, "checked_in_at")
 ATTENDANCE_SCHEMA = (
     "student_id STRING, session_id STRING, checked_in_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ"
@@ -23,6 +25,11 @@ def parse(rows: DataFrame) -> DataFrame:
     return parse_ids(rows, [name for name in IDS if name in rows.columns])
 
 
+def read_list(spark: SparkSession, csv_path: str, *columns: str) -> DataFrame:
+    """These columns of a list that is kept as CSV, parsed. Its headers may be the short ones."""
+    return parse(read_csv(spark, csv_path, columns, aliases=SHORT_HEADERS))
+
+
 def load_parsed(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     return [parse(rows) for rows in load_all(spark, data_dir, *tables)]
 

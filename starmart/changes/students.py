@@ -14,6 +14,7 @@ from starmart.operators.ordering import (
     running,
     sum_before,
 )
+from starmart.plans.checkpoints import scratch_scope
 from starmart.sources.datasets import load, store
 from starmart.sources.versions import AppendTable
 from starmart.warehouse.cleaning import fill_from
@@ -33,7 +34,7 @@ class StudentDimension:
 
     def seed(self, raw: DataFrame) -> None:
         """Store the extract's fill statistics and dimension, unless that has been done."""
-        if not self._table.versions():
+        if not self._table.next_version():
             filled = fill_from(typed(raw), store_fill_statistics(raw, self._folder))
             profiles = DIM_STUDENT.conform(dim_student(filled))
             self._table.append(profiles.withColumn("added", F.lit(False)))
@@ -56,8 +57,9 @@ class StudentDimension:
 def extend_dim_student(raw: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
     """Extend the dimension in `folder`, which starts from the extract, and return all of it."""
     students = StudentDimension(raw.sparkSession, folder)
-    students.seed(raw)
-    students.extend(updates)
+    with scratch_scope(raw.sparkSession):
+        students.seed(raw)
+        students.extend(updates)
     return students.read()
 
 
@@ -89,4 +91,5 @@ def profile_history(updates: DataFrame) -> DataFrame:
 
 def store_profile_history(updates: DataFrame, folder: str) -> DataFrame:
     """Rebuild the stored history from all updates, and return it."""
-    return store(profile_history(updates), folder, "student_profile_history")
+    with scratch_scope(updates.sparkSession):
+        return store(profile_history(updates), folder, "student_profile_history")

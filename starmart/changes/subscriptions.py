@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.changes.updates import RECENCY, extract_states, usable_updates
 from starmart.operators.ordering import latest
+from starmart.plans.checkpoints import materialize, scratch_scope
 from starmart.sources.versions import KeyedTable
 from starmart.warehouse.columns import SUBSCRIPTION, TYPED_SCHEMA, zero_unknown_measures
 
@@ -28,19 +29,30 @@ class SubscriptionStore:
         }
         self._table.replace(extract_states(raw).withColumns(untouched), version=0)
 
-    def merge(self, updates: DataFrame, version: int | None = None) -> None:
-        """Apply `usable_updates`. Their order doesn't matter, nor does applying one again."""
-        self._table.merge(updates, lambda rows: latest(rows, SUBSCRIPTION, RECENCY), version)
+    def merge(self, updates: DataFrame, version: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """Apply `usable_updates`, and return the subscriptions they name as they were and as they are.
 
-    def current(self, before: int | None = None, touched: DataFrame | None = None) -> DataFrame:
-        """The subscriptions that aren't cancelled. The arguments are those of `KeyedTable.read`."""
-        live = self._table.read(before, touched).where("NOT cancelled").drop("cancelled")
-        return zero_unknown_measures(live)
+        The updates' order doesn't matter, nor does applying one again. The store is read once.
+        """
+        version = self._table.next_version() if version is None else version
+        updates = materialize(updates.select(*self._table.columns))
+        old = materialize(self._table.read(before=version, touched=updates))
+        new = self._table.replace(latest(old.union(updates), SUBSCRIPTION, RECENCY), version)
+        return _live(old), _live(new)
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The subscriptions that aren't cancelled, now or `before` a version was written."""
+        return _live(self._table.read(before))
+
+
+def _live(subscriptions: DataFrame) -> DataFrame:
+    return zero_unknown_measures(subscriptions.where("NOT cancelled").drop("cancelled"))
 
 
 def upsert_subscriptions(raw: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
     """Merge updates into the store in `folder`, which starts from the extract, and return it."""
     subscriptions = SubscriptionStore(raw.sparkSession, folder)
-    subscriptions.seed(raw)
-    subscriptions.merge(usable_updates(updates))
+    with scratch_scope(raw.sparkSession):
+        subscriptions.seed(raw)
+        subscriptions.merge(usable_updates(updates))
     return subscriptions.current()

@@ -10,7 +10,7 @@ from starmart.functions import fields
 from starmart.operators.cleaning import is_unreadable
 from starmart.operators.ordering import latest
 from starmart.operators.projection import filter_valid_keys
-from starmart.plans.checkpoints import materialize
+from starmart.plans.checkpoints import materialize, scratch_scope
 from starmart.sources.datasets import store
 from starmart.warehouse.columns import (
     COLUMNS,
@@ -66,9 +66,10 @@ def quarantine(updates: DataFrame, folder: str) -> DataFrame:
         )
         for name, problem, test in _faults()
     )
-    checked = materialize(updates.distinct().withColumn("faults", F.array_compact(F.array(*faults))))
-    store(checked.where("size(faults) = 0").drop("faults"), folder, ACCEPTED_TABLE)
-    held = store(checked.where("size(faults) > 0"), folder, QUARANTINE_TABLE)
+    with scratch_scope(updates.sparkSession):
+        checked = materialize(updates.distinct().withColumn("faults", F.array_compact(F.array(*faults))))
+        store(checked.where("size(faults) = 0").drop("faults"), folder, ACCEPTED_TABLE)
+        held = store(checked.where("size(faults) > 0"), folder, QUARANTINE_TABLE)
     return held.select("update_id", F.inline("faults"))
 
 

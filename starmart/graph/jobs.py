@@ -1,90 +1,86 @@
 """Loading the stored graph. Loads only add what is absent, so any of them can be repeated."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.attendance.records import IDS, parse
+from starmart.attendance.records import IDS, read_list
 from starmart.graph import model
-from starmart.operators.constraints import MissingColumnsError
+from starmart.operators.joins import absent_rows, rows_with_keys
+from starmart.plans.checkpoints import Checkpoint, materialize, scratch_scope
 from starmart.plans.stages import concurrently, stage
-from starmart.sources.csv_files import read_csv
 from starmart.sources.datasets import store
 from starmart.sources.versions import AppendTable
 
 
 class GraphStore:
-    """The `nodes` and `edges` tables under a folder. Each load adds a version to them."""
+    """The `nodes` and `edges` tables under a folder. Each load adds a version to them.
+
+    An edge's `delivery` names the merge that brought it, and is null if a load did.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self.nodes = AppendTable(spark, f"{folder}/nodes", model.NODES_SCHEMA)
-        self.edges = AppendTable(spark, f"{folder}/edges", model.EDGES_SCHEMA)
+        self.edges = AppendTable(spark, f"{folder}/edges", f"{model.EDGES_SCHEMA}, delivery STRING", ["edge_type"])
 
     def load(self, students: DataFrame, sessions: DataFrame, attendance: DataFrame) -> None:
         """Add the nodes of three parsed lists and then their edges, so that no edge dangles."""
-        with stage("nodes"):
-            self.nodes.append_absent(model.graph_nodes(students, sessions))
-        with stage("edges"):
-            self.edges.append_absent(model.graph_edges(students, sessions, attendance))
-
-    def merge_attendance(self, attendance: DataFrame) -> None:
-        """Add the edges of a later, parsed delivery whose ends are stored nodes."""
-        students, sessions = (
-            self.nodes.read().where(f"node_label = '{label}'").selectExpr(
-                f"try_cast(node_id AS BIGINT) AS {key}"
-            )
-            for label, key in zip(model.ENDPOINTS["ATTENDED"], IDS)
-        )
-        with stage("edges"):
-            self.edges.append_absent(model.edges_attended(students, sessions, attendance))
-
-    def attended(self, since_version: int) -> DataFrame:
-        """The stored ATTENDED edges. `added` marks those of `since_version` or a later one."""
-        return (
-            self.edges.scan(self.edges.versions())
-            .where("edge_type = 'ATTENDED'")
-            .selectExpr(
-                "bigint(src) AS student_id",
-                "try_cast(dst AS BIGINT) AS session_id",
-                f"version >= {since_version} AS added",
+        with scratch_scope(self._spark):
+            with stage("nodes"):
+                self.nodes.append(self.nodes.lacking(model.graph_nodes(students, sessions)))
+            with stage("edges"):
+                new = self.edges.lacking(model.graph_edges(students, sessions, attendance))
+                self.edges.append(new.selectExpr("*", "string(NULL) AS delivery"))
+
+    def merge_attendance(self, attendance: DataFrame) -> str:
+        """Add the edges of a later, parsed delivery whose ends are stored nodes, and return its name.
+
+        The name is a fingerprint of its edges, so a delivery that is merged again keeps it.
+        """
+        with scratch_scope(self._spark), stage("edges"):
+            pairs = materialize(attendance.select(*IDS))
+            ends = (self._known(label, pairs, key) for label, key in zip(model.ENDPOINTS["ATTENDED"], IDS))
+            edges = Checkpoint(
+                model.edges_attended(*ends, pairs),
+                name=F.expr("concat_ws('-', count(*), hex(bit_xor(xxhash64(src, dst))))"),
             )
-        )
-
+            self.edges.append(absent_rows(edges.rows, self.edges.read()).withColumn("delivery", F.lit(edges["name"])))
+        return edges["name"]
 
-def read_sessions(spark: SparkSession, csv_path: str) -> DataFrame:
-    """The session list as text. Its module may be headed `module_name` or just `module`."""
-    columns = ["session_id", "instructor", "module_name"]
-    try:
-        return read_csv(spark, csv_path, columns)
-    except MissingColumnsError as error:
-        if error.missing != ["module_name"]:
-            raise
-        return read_csv(spark, csv_path, ["session_id", "instructor", "module"]).toDF(*columns)
+    def attended(self, delivery: str) -> DataFrame:
+        """The stored ATTENDED edges. `added` marks those that this delivery brought."""
+        added = F.col("delivery").eqNullSafe(delivery).alias("added")
+        ends = (F.col(end).try_cast("bigint").alias(key) for end, key in zip(("src", "dst"), IDS))
+        return self.edges.read().where("edge_type = 'ATTENDED'").select(*ends, added)
 
-
-def read_attendance(spark: SparkSession, csv_path: str) -> DataFrame:
-    return read_csv(spark, csv_path, IDS)
+    def _known(self, label: str, rows: DataFrame, key: str) -> DataFrame:
+        """The ids in a column of `rows` that are stored nodes with this label."""
+        labelled = self.nodes.read().where(F.col("node_label") == label)
+        found = rows_with_keys(labelled, rows.selectExpr(f"string({key}) AS node_id"))
+        return found.selectExpr(f"try_cast(node_id AS BIGINT) AS {key}")
 
 
 def load_attendance_graph(
     spark: SparkSession, students_csv: str, sessions_csv: str, attendance_csv: str, folder: str
 ) -> DataFrame:
     """Load three CSV inputs into the graph under `folder`, and return all its edges."""
-    with stage("extract"):
-        lists = concurrently(
-            spark,
-            lambda: read_csv(spark, students_csv, ["student_id"]),
-            lambda: read_sessions(spark, sessions_csv),
-            lambda: read_attendance(spark, attendance_csv),
-        )
     graph = GraphStore(spark, folder)
-    graph.load(*map(parse, lists))
-    return graph.edges.read()
+    with scratch_scope(spark):
+        with stage("extract"):
+            lists = concurrently(
+                spark,
+                lambda: materialize(read_list(spark, students_csv, "student_id")),
+                lambda: materialize(read_list(spark, sessions_csv, "session_id", "instructor", "module_name")),
+                lambda: read_list(spark, attendance_csv, *IDS),
+            )
+        graph.load(*lists)
+    return graph.edges.read().drop("delivery")
 
 
 def merge_attended_edges(delivery: DataFrame, folder: str) -> DataFrame:
-    """Merge parsed attendance into a stored graph, marking the edges its first load didn't have."""
+    """Merge parsed attendance into a stored graph, marking the edges that it brought."""
     graph = GraphStore(delivery.sparkSession, folder)
-    graph.merge_attendance(delivery)
-    return graph.attended(since_version=1)
+    return graph.attended(graph.merge_attendance(delivery))
 
 
 def store_rejects(

@@ -1,6 +1,6 @@
 """Joins against lookup tables whose size is not known in advance.
 
-None of them forces a broadcast. Spark broadcasts a lookup table that it measures to be small and
+Nothing is broadcast unmeasured. Spark broadcasts a lookup table that it measures to be small and
 otherwise shuffles both sides, where adaptive execution splits the partition of a hot key.
 
 It won't split a partition that the join shares with an aggregation on the same key, such as the
@@ -13,6 +13,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_KEY_COLUMN = 32
+
 
 def lookup(
     rows: DataFrame,
@@ -66,8 +69,22 @@ def match_endpoints(rows: DataFrame, **listings: DataFrame) -> DataFrame:
     return rows
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that agree with a row of `keys` on its columns, null matching null.
+
+    `keys` is read twice, so it should be cheap to read. Unless it is too large to broadcast, the
+    table is only scanned and never shuffled. The range of the first column, a number or a text, goes
+    into that scan, so a table that is clustered by it skips the files outside.
+    """
+    lead = F.col(keys.columns[0])
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in keys.dtypes if kind == "string"]
+    row_bytes = F.expr(" + ".join([str(_BYTES_PER_KEY_COLUMN * len(keys.columns)), *texts]))
+    size, lowest, highest = keys.agg(F.zeroifnull(F.sum(row_bytes)), F.min(lead), F.max(lead)).first()
+    wanted = F.broadcast(keys) if size <= _BROADCAST_BYTES else keys.distinct()
+    return lookup(stored.where(lead.between(lowest, highest) | lead.isNull()), wanted, keys.columns, "left_semi")
+
+
 def absent_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows of `incoming` that `stored` lacks, compared on the incoming columns."""
+    """The rows of `incoming` that `stored` lacks, compared on the incoming columns. Repeats stay."""
     columns = incoming.columns
-    both = incoming.selectExpr("*", "false AS _stored").union(stored.select(*columns, F.lit(True)))
-    return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
+    return lookup(incoming, rows_with_keys(stored.select(*columns), incoming), columns, "left_anti")

@@ -15,12 +15,18 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def finished_outputs(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders directly under `parent` that a Spark write has completed."""
-    files, markers = _open(spark, f"{without_wildcards(parent)}/*/_SUCCESS")
+def finished_outputs(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
+    """Names of the folders directly under `parent` that match and that a Spark write has completed."""
+    files, markers = _open(spark, f"{without_wildcards(parent)}/{pattern}/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in files.globStatus(markers) or ()]
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Make `folder` count as a finished output, in one step."""
+    files, marker = _open(spark, f"{folder}/_SUCCESS")
+    files.create(marker, False).close()
+
+
 class OwnedFolder:
     """A folder that this process has created, and which it may therefore remove."""
 

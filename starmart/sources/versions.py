@@ -2,6 +2,10 @@
 
 A version counts once Spark has marked its folder complete. A write that stopped half-way is
 invisible, and repeating a write that did finish changes nothing. One job writes a table at a time.
+
+Every so many versions are compacted into a span, together with the earlier spans that are no longer.
+A row is thus rewritten a logarithmic number of times, and a reader opens as few folders. Whatever
+a finished span covers is no longer read and may be expired.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.joins import absent_rows, lookup
+from starmart.operators.joins import absent_rows, lookup, rows_with_keys
+from starmart.operators.projection import union_all
 from starmart.plans.checkpoints import materialize
 from starmart.sources.folders import finished_outputs, without_wildcards
 
@@ -23,89 +28,116 @@ _WRITE_OPTIONS = {
 
 
 class AppendTable:
-    """A table whose rows are those of all its versions together."""
+    """A table whose rows are those of all its versions together. Versions are numbered without gaps."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = (), compact_every: int = 16
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.compact_every = compact_every
         self.columns = StructType.fromDDL(schema).names
 
-    def versions(self, before: int | None = None) -> list[int]:
-        folders = finished_outputs(self.spark, self.path)
-        numbers = (int(folder.removeprefix(f"{_VERSION}=")) for folder in folders)
-        return sorted(number for number in numbers if before is None or number < before)
-
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+        return max((part.stop for part in self._parts()), default=0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was `before` a version was written."""
-        return self.scan(self.versions(before)).drop(_VERSION)
+        return self._scan(self._parts(before)).drop(_VERSION)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write a version, by default the next one, unless it exists. Return it as stored."""
-        version = self.next_version() if version is None else version
-        if version not in self.versions():
-            writer = rows.selectExpr(*self.columns).write.partitionBy(*self.partition_by)
-            writer.mode("overwrite").options(**_WRITE_OPTIONS).parquet(self._folder(version))
-        return self.scan([version]).drop(_VERSION)
-
-    def append_absent(self, rows: DataFrame) -> DataFrame:
-        """Append the distinct rows that the table lacks, and return them."""
-        return self.append(absent_rows(rows.selectExpr(*self.columns), self.read()))
-
-    def scan(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of these versions, each with its version's number."""
+        parts = self._parts()
+        following = parts[-1].stop if parts else 0
+        version = following if version is None else version
+        if version > max(following, 1):
+            raise ValueError(f"{self.path} has no version {version - 1}")
+        own = range(version, version + 1)
+        if version >= following:
+            self._compact(parts)
+            self._write(rows.selectExpr(*self.columns), own)
+        return self._scan([own]).drop(_VERSION)
+
+    def lacking(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Those of `rows` that the table doesn't have, compared on their columns."""
+        return absent_rows(materialize(rows), self.read(before)) if self._parts(before) else rows
+
+    def _parts(self, before: int | None = None) -> list[range]:
+        """The fewest finished spans and single versions that make up the table, oldest first."""
+        borders = (name.split("-") for name in finished_outputs(self.spark, f"{self.path}/spans"))
+        spans = [range(int(first), int(last) + 1) for first, last in borders if before is None or int(last) < before]
+        parts = []
+        for span in sorted(spans, key=lambda span: (span.start, -span.stop)):
+            if not parts or span.start >= parts[-1].stop:
+                parts.append(span)
+
+        first = parts[-1].stop if parts else 0
+        candidates = ",".join(map(str, range(first, first + self.compact_every + 1)))
+        names = finished_outputs(self.spark, self.path, f"{_VERSION}={{{candidates}}}")
+        numbers = sorted(int(name.removeprefix(f"{_VERSION}=")) for name in names)
+        return parts + [range(number, number + 1) for number in numbers if before is None or number < before]
+
+    def _compact(self, parts: list[range]) -> None:
+        merged = [part for part in parts if len(part) == 1]
+        if len(merged) < self.compact_every:
+            return
+        for span in reversed(parts[: -len(merged)]):
+            if len(span) > sum(map(len, merged)):
+                break
+            merged.insert(0, span)
+        self._write(self._compacted(merged), range(merged[0].start, merged[-1].stop))
+
+    def _compacted(self, parts: Sequence[range]) -> DataFrame:
+        return self._clustered(self._scan(parts))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        order = [*self.partition_by, *self._leading(), F.xxhash64(*self.columns)]
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+    def _leading(self) -> Sequence[str]:
+        """The columns by which compacted rows are sorted."""
+        return self.columns[:1]
+
+    def _write(self, rows: DataFrame, part: range) -> None:
+        writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
+        writer.options(**_WRITE_OPTIONS).parquet(self._folder(part))
+
+    def _scan(self, parts: Sequence[range]) -> DataFrame:
+        """The rows of these parts, each with its version's number."""
         schema = f"{self.schema}, {_VERSION} BIGINT"
-        if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(without_wildcards(self._folder(version)) for version in versions))
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_VERSION}={version}"
+        def scan(base: str, some: Sequence[range]) -> DataFrame:
+            folders = (without_wildcards(self._folder(part)) for part in some)
+            return self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
 
+        scans = [scan(self._folder(part), [part]) for part in parts if len(part) > 1]
+        if singles := [part for part in parts if len(part) == 1]:
+            scans.append(scan(self.path, singles))
+        return union_all(scans or [self.spark.createDataFrame([], schema).limit(0)]).select(*self.columns, _VERSION)
 
-class KeyedTable:
-    """A table in which a version replaces all rows of the keys that it holds.
+    def _folder(self, part: range) -> str:
+        return f"{self.path}/{_VERSION}={part[0]}" if len(part) == 1 else f"{self.path}/spans/{part[0]}-{part[-1]}"
 
-    A change writes only the keys it touches. Every `full_every`-th version holds the whole table,
-    which bounds what a reader has to merge; older folders may then be expired.
-    """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], full_every: int = 16
-    ):
-        self._log = AppendTable(spark, path, schema)
-        self.keys = list(keys)
-        self.full_every = full_every
+class KeyedTable(AppendTable):
+    """A table in which a version replaces all rows of the keys that it holds."""
 
-    def versions(self) -> list[int]:
-        return self._log.versions()
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16):
+        super().__init__(spark, path, schema, compact_every=compact_every)
+        self.keys = list(keys)
 
     def read(self, before: int | None = None, touched: DataFrame | None = None) -> DataFrame:
         """The current rows, or those `before` a version, optionally just for the `touched` keys."""
-        versions = self._log.versions(before)
-        last_full = max((v for v in versions if v % self.full_every == 0), default=0)
-        versions = [version for version in versions if version >= last_full]
-        rows = self._log.scan(versions)
-        if touched is not None:
-            rows = lookup(rows, touched.select(*self.keys).distinct(), self.keys, "left_semi")
-        if len(versions) > 1:
-            newest = F.max(_VERSION).over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("_newest", newest).where(F.col(_VERSION) == F.col("_newest"))
-        return rows.drop(_VERSION, "_newest")
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make `rows` the only rows of their keys."""
-        version = self._log.next_version() if version is None else version
-        rows = rows.selectExpr(*self._log.columns)
-        if version > 0 and version % self.full_every == 0:
-            replaced = rows.select(*self.keys)
-            rows = rows.union(lookup(self.read(before=version), replaced, self.keys, "left_anti"))
-        self._log.append(rows, version)
+        parts = self._parts(before)
+        if touched is None or not parts:
+            return self._current(parts).drop(_VERSION)
+        return self._newest(rows_with_keys(self._scan(parts), touched.select(*self.keys)), parts).drop(_VERSION)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Make `rows` the only rows of their keys, and return them as stored."""
+        return self.append(rows.sortWithinPartitions(*self.keys), version)
 
     def merge(
         self,
@@ -114,15 +146,35 @@ class KeyedTable:
         version: int | None = None,
     ) -> None:
         """Replace the touched keys by what `combine` makes of their stored rows and `changes`."""
-        version = self._log.next_version() if version is None else version
+        version = self.next_version() if version is None else version
         stored = self.read(before=version, touched=changes)
-        self.replace(combine(stored.union(changes.selectExpr(*self._log.columns))), version)
+        self.replace(combine(stored.union(changes.selectExpr(*self.columns))), version)
 
     def add(self, amounts: DataFrame, version: int | None = None) -> None:
         """Add to a table of totals, in which every column but the keys is a sum."""
-        sums = [F.sum(name).alias(name) for name in self._log.columns if name not in self.keys]
+        sums = [F.sum(name).alias(name) for name in self.columns if name not in self.keys]
 
         def totals(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*self.keys).agg(*sums)
 
         self.merge(materialize(totals(amounts)), totals, version)
+
+    def _current(self, parts: Sequence[range]) -> DataFrame:
+        """The oldest part, which is the bulk of the table, only has the later keys taken out."""
+        if len(parts) <= 1:
+            return self._scan(parts)
+        later = self._scan(parts[1:])
+        unchanged = lookup(self._scan(parts[:1]), later.select(*self.keys), self.keys, "left_anti")
+        return unchanged.union(self._newest(later, parts[1:]))
+
+    def _newest(self, rows: DataFrame, parts: Sequence[range]) -> DataFrame:
+        if len(parts) == 1:
+            return rows
+        newest = F.max(_VERSION).over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_newest", newest).where(F.col(_VERSION) == F.col("_newest")).drop("_newest")
+
+    def _compacted(self, parts: Sequence[range]) -> DataFrame:
+        return self._clustered(self._current(parts))
+
+    def _leading(self) -> Sequence[str]:
+        return self.keys

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import day_of
 from starmart.operators.joins import absent_rows
-from starmart.plans.checkpoints import scratch_scope
+from starmart.plans.checkpoints import materialize, scratch_scope
 from starmart.sources.versions import AppendTable
 
 
@@ -65,7 +65,7 @@ class EventHistory:
     _DAYS_PER_PARTITION = 128
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
-        self._table = AppendTable(spark, path, f"{schema}, day INT, period INT", partition_by=["period"])
+        self._table = AppendTable(spark, path, f"day INT, {schema}, period INT", partition_by=["period"])
         self._day = F.unix_date(day_of(time_column))
 
     def days_of(self, events: DataFrame) -> set[int]:
@@ -79,7 +79,10 @@ class EventHistory:
 
     def add(self, events: DataFrame, version: int) -> DataFrame:
         """Store the events that no earlier version has, once each, and return them."""
-        new = absent_rows(events, self.on_days(self.days_of(events), before=version))
+        new = events.distinct()
+        if self._table.next_version():
+            new = materialize(new)
+            new = absent_rows(new, self.on_days(self.days_of(new), before=version))
         dated = new.withColumns({"day": self._day, "period": F.floor(self._day / self._DAYS_PER_PARTITION)})
         return self._table.append(dated.sortWithinPartitions("period", "day"), version).drop("day", "period")
 

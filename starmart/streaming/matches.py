@@ -96,4 +96,4 @@ class UpdatesWithCheckIns(StreamJob):
     def _linked_updates(self, batch: DataFrame) -> DataFrame:
         updates = zero_unknown_measures(usable_updates(batch.drop(*IDS))).where("NOT cancelled")
         linked = lookup(updates, self._links, ["student"], "inner")
-        return materialize(linked.select("update_id", "student_id", PROGRESS, "changed_at"))
+        return linked.select("update_id", "student_id", PROGRESS, "changed_at")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import absent_rows
+from starmart.operators.joins import lookup, rows_with_keys
 from starmart.plans.checkpoints import materialize
 from starmart.rosters.files import check_headers, read_records
 from starmart.sources.versions import AppendTable, KeyedTable
@@ -18,6 +18,7 @@ class RosterTotals(StreamJob):
     raw table of the accepted ones, without those that were only sent again.
     """
 
+    _FILE = ("digest", "file_id", "file_name")
     _GROUP = ("country", "track_name")
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,9 +42,9 @@ class RosterTotals(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         arrivals = batch.withColumn("digest", F.sha2("file_bytes", 256))
-        earlier = self.files.read(before=version)
-        report = check_headers(arrivals, keep=("digest", "file_id", "file_name"))
-        self.files.append(absent_rows(materialize(report), earlier), version)
+        report = materialize(check_headers(arrivals, keep=self._FILE).distinct())
+        earlier = materialize(rows_with_keys(self.files.read(before=version), report.select("digest")))
+        self.files.append(lookup(report, earlier, self._FILE, "left_anti"), version)
 
         first_copy = F.min(F.struct("received_at", "file_id", "file_bytes")).alias("file")
         new = arrivals.groupBy("digest").agg(first_copy).join(earlier, "digest", "left_anti").select("file.*")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starmart.changes.subscriptions import SubscriptionStore
 from starmart.changes.updates import RECENCY, usable_updates
 from starmart.operators.ordering import latest
-from starmart.plans.checkpoints import materialize
 from starmart.sources.versions import KeyedTable
 from starmart.streaming.job import EventHistory, StreamJob
 from starmart.warehouse.columns import (
@@ -34,7 +33,7 @@ class SubscriptionState(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         updates = zero_unknown_measures(usable_updates(batch))
-        events = materialize(updates.select(*SUBSCRIPTION, *RECENCY, *MEASURES, "cancelled"))
+        events = updates.select(*SUBSCRIPTION, *RECENCY, *MEASURES, "cancelled")
         self._states.merge(
             self._history.add(events, version).selectExpr("*", "1L AS update_count"),
             lambda rows: latest(rows, SUBSCRIPTION, RECENCY, update_count=F.sum("update_count")),
@@ -71,9 +70,7 @@ class CountryKpis(StreamJob):
         self._totals.add(self._counted(self._subscriptions.current(before=1), "+"), version=0)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        updates = materialize(usable_updates(batch))
-        self._subscriptions.merge(updates, version)
-        old, new = (self._subscriptions.current(v, touched=updates) for v in (version, version + 1))
+        old, new = self._subscriptions.merge(usable_updates(batch), version)
         self._totals.add(self._counted(old, "-").union(self._counted(new, "+")), version)
 
     def result(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import cleaning, ordering
 from starmart.operators.constraints import MissingColumnsError, require_columns
+from starmart.operators.fanout import Matches, numbered_matches
 from starmart.operators.intervals import count_distinct_in_ranges, merge_intervals
 from starmart.operators.joins import absent_rows, lookup_key, match_endpoints
 from starmart.operators.sampling import stratified_sample
@@ -91,7 +92,7 @@ def test_natural_keys_match_nulls_and_multiply_but_endpoints_do_neither(spark):
     keyed = lookup_key(rows, table, ["name"], "id")
     assert bag(keyed) == Counter([(0, 1), (0, 2), (8, None), (None, 3)])
     assert match_endpoints(rows, name=table).collect() == [(0,)]
-    assert absent_rows(rows.union(rows), table).collect() == [(8,)]
+    assert absent_rows(rows, table).collect() == [(8,)]
 
 
 def test_a_hot_key_is_split_when_the_lookup_table_cannot_be_broadcast(spark, configure):
@@ -148,3 +149,28 @@ def test_a_sample_has_exact_quotas_is_repeatable_and_ignores_position(spark):
     }
     assert statistics.mean(row[0] for row in sample) == pytest.approx(150_000, rel=0.02)
     assert sample == bag(stratified_sample(rows.repartition(3), "s", "id", one_in=20))
+
+
+def test_doubles_are_inferred_in_every_form_that_programs_write(spark):
+    rows = spark.createDataFrame([("1.0E-4",), (".5",), ("5.",), ("-2e3",)], "value STRING")
+    assert cleaning.infer_types(rows).collect() == [(1e-4,), (0.5,), (5.0,), (-2000.0,)]
+
+
+def test_multiplied_rows_are_numbered_as_if_they_were_sorted(spark, many_partitions):
+    left = spark.range(700).selectExpr("IF(id % 7 = 0, 'few', NULL) AS a", "1000 - id AS left_id")
+    right = spark.range(300).selectExpr("string(int(id < 2)) AS b", "id * 3 AS right_id")
+    rows = spark.createDataFrame([(9, None, "0"), (2, "few", "1"), (5, None, "1")], "row_no LONG, a STRING, b STRING")
+    found = numbered_matches(rows, "row_no", [Matches(left, "a", "left_id"), Matches(right, "b", "right_id")], "n")
+    joined = lookup_key(lookup_key(rows, left, ["a"], "left_id"), right, ["b"], "right_id")
+    expected = joined.selectExpr("bigint(row_number() OVER (ORDER BY row_no, left_id, right_id)) AS n", "*")
+    assert found.toArrow().sort_by("n").to_pydict() == expected.toArrow().to_pydict()
+
+
+def test_no_task_makes_much_of_a_hot_names_output(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(20_000).selectExpr("id AS row_no", "IF(id < 2000, NULL, string(id)) AS name")
+    profiles = rows.withColumnRenamed("row_no", "profile_id")
+    facts = numbered_matches(rows, "row_no", [Matches(profiles, "name", "profile_id")], "n")
+    by_task = [count for _, count in facts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 2000**2 + 18_000
+    assert max(by_task) <= 1.2 * sum(by_task) / spark.sparkContext.defaultParallelism

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from starmart.plans.checkpoints import Checkpoint, materialize, scratch_scope, shared_folder
 from starmart.plans.stages import StageError, concurrently, stage
 from starmart.sources.folders import OwnedFolder
-from starmart.sources.versions import KeyedTable
-from tests.support import bag, stopping_at_write
+from starmart.sources.versions import AppendTable, KeyedTable
+from tests.support import bag, executed_plan, rows_shuffled, stopping_at_write
 
 
 def files_of(rows) -> list[Path]:
@@ -60,18 +60,44 @@ def test_the_innermost_stage_is_named():
         raise ValueError("no")
 
 
-def test_a_keyed_table_counts_each_version_once_and_reads_from_the_last_full_one(spark, tmp_path):
+def folders_of(rows) -> set[str]:
+    return {file.parent.name for file in files_of(rows)}
+
+
+def test_a_keyed_table_counts_each_version_once_and_is_compacted(spark, tmp_path):
     schema = "key STRING, total BIGINT"
-    table = KeyedTable(spark, str(tmp_path / "totals [new]"), schema, ["key"], full_every=3)
+    table = KeyedTable(spark, str(tmp_path / "totals [new]"), schema, ["key"], compact_every=2)
     assert table.read().count() == 0
     for version, key in enumerate(["first", None, "third", None, "last"]):
         amounts = spark.createDataFrame([(key, 1), ("all", 1)], schema)
-        if version == 3:
-            with stopping_at_write("version=3"), pytest.raises(InterruptedError):
+        if version >= 3:
+            with stopping_at_write(["version=3", "spans/0-3"][version - 3]), pytest.raises(InterruptedError):
                 table.add(amounts, version)
-            assert table.versions() == [0, 1, 2]
+            assert table.next_version() == version
             table.add(amounts, version)
         table.add(amounts, version)
     assert bag(table.read()) == Counter([("first", 1), (None, 2), ("third", 1), ("last", 1), ("all", 5)])
     assert bag(table.read(before=2)) == Counter([("first", 1), (None, 1), ("all", 2)])
-    assert {file.parent.name for file in files_of(table.read())} == {"version=3", "version=4"}
+    assert folders_of(table.read()) == {"0-3", "version=4"}
+
+
+def test_a_long_history_is_read_from_a_few_folders(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id BIGINT, odd BIGINT", ["odd"], compact_every=2)
+    for version in range(1, 8):
+        table.append(spark.sql(f"SELECT {version}L AS id, {version % 2}L AS odd"), version)
+    assert sorted(table.read().collect()) == [(n, n % 2) for n in range(1, 8)]
+    assert sorted(table.read(before=4).collect()) == [(1, 1), (2, 0), (3, 1)]
+    assert {file.parents[1].name for file in files_of(table.read())} == {"1-4", "5-6", "version=7"}
+
+
+def test_a_small_delivery_does_not_shuffle_the_stored_table(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"])
+    table.replace(spark.range(50_000))
+    table.replace(spark.range(40_000, 90_000))
+    delivery = spark.range(89_998, 90_001)
+    lacking = AppendTable(spark, str(tmp_path), "id BIGINT").lacking(delivery)
+    for rows, expected in ((table.read(touched=delivery), [89_998, 89_999]), (lacking, [90_000])):
+        assert sorted(row.id for row in rows.collect()) == expected
+        assert rows_shuffled(rows) < 10
+        assert "GreaterThanOrEqual(id,89998)" in executed_plan(rows)

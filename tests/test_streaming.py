@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from starmart.changes.updates import UPDATES_SCHEMA
 from starmart.definitions import definition, expand
 from starmart.rosters.files import FILES_SCHEMA
 from starmart.sources.datasets import load
+from starmart.sources.versions import KeyedTable
 from starmart.streaming.check_ins import AttendedEdges, DailyModuleAttendance, StudySpells
 from starmart.streaming.job import file_stream
 from starmart.streaming.matches import UpdatesWithCheckIns
@@ -106,6 +108,14 @@ def test_an_absurd_progress_is_counted_and_then_taken_back_exactly(spark, tmp_pa
     assert job.result().collect() == [(None, 2, 0.2, 0.0)]
 
 
+def test_a_batch_reads_each_table_of_its_state_once(spark, awkward_data, tmp_path):
+    job = CountryKpis(spark, str(tmp_path))
+    job.seed(load(spark, awkward_data, "raw_subscriptions"))
+    with mock.patch.object(KeyedTable, "read", autospec=True, side_effect=KeyedTable.read) as read:
+        job.apply(load(spark, awkward_data, "subscription_updates"), version=1)
+    assert [Path(call.args[0].path).name for call in read.call_args_list] == ["subscriptions", "totals"]
+
+
 def test_a_late_check_in_joins_two_spells_exactly_two_weeks_away(spark, tmp_path):
     def on_days(*days: int):
         rows = [("1", "2", datetime(2025, 3, day), None) for day in days]
