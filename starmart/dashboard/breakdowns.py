@@ -1,5 +1,7 @@
 """Outcomes broken down by who the students are, and by where and from whom they learn."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,9 +54,9 @@ def dashboard_cube(rows: DataFrame) -> DataFrame:
     )
 
 
-def refresh_cube(raw: DataFrame, folder: str) -> DataFrame:
+def refresh_cube(raw: DataFrame, folder: str, extra_date_formats: Sequence[str] = ()) -> DataFrame:
     """Replace the stored cube by that of an extract with its industries and starts filled."""
-    rows = fill_gaps(measured(raw), ["industry", START])
+    rows = fill_gaps(measured(raw, extra_date_formats), ["industry", START])
     return store(dashboard_cube(rows), folder, "dashboard_cube")
 
 

@@ -1,12 +1,14 @@
 """The dashboard's five charts, one by one and as a stored refresh."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.dashboard.measures import cells_by, outcomes_by, outcomes_of_cells
 from starmart.functions.dates import day_of
 from starmart.operators.projection import union_all
-from starmart.plans.checkpoints import materialize
+from starmart.plans.checkpoints import materialize, scratch_scope
 from starmart.plans.stages import stage
 from starmart.sources.datasets import store
 from starmart.warehouse.columns import HAS_DIPLOMA, START
@@ -66,13 +68,18 @@ def chart_tables(flat: DataFrame) -> DataFrame:
     )
 
 
+def store_charts(flat: DataFrame, folder: str) -> DataFrame:
+    with stage("charts"):
+        return store(chart_tables(flat), folder, "charts", partition_by=["chart"])
+
+
 def refresh_dashboard(
-    raw: DataFrame, schema: str, folder: str, whole_keys: bool = False
+    raw: DataFrame, schema: str, folder: str, whole_keys: bool = False, extra_date_formats: Sequence[str] = ()
 ) -> DataFrame:
     """Refresh the star in `schema`, then its flat rows and the chart tables in `folder`."""
-    star = prepare_star(raw, whole_keys)
-    store_star(star, schema)
-    with stage("flatten"):
-        flat = store(flatten_star(star), folder, FLAT_TABLE)
-    with stage("charts"):
-        return store(chart_tables(flat), folder, "charts", partition_by=["chart"])
+    with scratch_scope(raw.sparkSession):
+        star = prepare_star(raw, whole_keys, extra_date_formats)
+        store_star(star, schema)
+        with stage("flatten"):
+            flat = store(flatten_star(star), folder, FLAT_TABLE)
+        return store_charts(flat, folder)

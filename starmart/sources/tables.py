@@ -3,11 +3,13 @@
 import atexit
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.checkpoints import scratch_path
-from starmart.sources.folders import finished_outputs
+from starmart.plans.stages import concurrently
+from starmart.sources.folders import finished_outputs, mark_finished
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,12 +39,16 @@ class Table:
         return rows.selectExpr(*(converted(name, kind) for name, kind in self.columns.items()))
 
 
+def sql_text(text: str) -> str:
+    """A string literal, for the places where SQL takes no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create a catalog schema unless it exists, by default in the session's warehouse folder."""
     statement = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)"
     if location is not None:
-        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-        statement += f" LOCATION '{escaped}'"
+        statement += f" LOCATION {sql_text(location)}"
     spark.sql(statement, args={"schema": schema})
 
 
@@ -60,30 +66,50 @@ def scratch_schema(spark: SparkSession) -> str:
     return schema
 
 
-def replace_table(rows: DataFrame, schema: str, table: Table) -> None:
-    """Store `rows` as the declared table.
+def replace_tables(spark: SparkSession, schema: str, *waves: Mapping[Table, DataFrame]) -> None:
+    """Replace a schema's declared tables together. Each wave is written before the next.
 
-    Naming the path lets a rerun replace the files of a run that stopped before it registered them.
+    Loads alternate between two folders. The old tables stay readable until all new ones are written
+    and one marker makes the load count, so a load that stops changes nothing.
     """
-    path = f"{_location(rows.sparkSession, schema)}/{table.name}"
-    table.conform(rows).write.saveAsTable(f"{schema}.{table.name}", "parquet", "overwrite", path=path)
+    create_schema(spark, schema)
+    location, declared = _location(spark, schema), [table for wave in waves for table in wave]
+    load = _last_load(spark, location) + 1
+    if load > 1:
+        # A stop just after the last marker would have left the catalog on the folder that is now reused.
+        _register(spark, schema, declared, _folder(location, load - 1))
 
+    def write(table: Table, rows: DataFrame) -> None:
+        table.conform(rows).write.mode("overwrite").parquet(f"{_folder(location, load)}/{table.name}")
 
-def reset_schema(spark: SparkSession, schema: str, tables: Sequence[Table]) -> None:
-    """Empty those of `tables`, listed parents first, that the schema holds. Others are kept."""
-    create_schema(spark, schema)
-    stored = finished_outputs(spark, _location(spark, schema))
-    for table in reversed(tables):
-        if table.name in stored:
-            replace_table(spark.createDataFrame([], table.ddl).limit(0), schema, table)
+    for wave in waves:
+        concurrently(spark, *(partial(write, table, rows) for table, rows in wave.items()))
+    mark_finished(spark, f"{location}/loads/{load}")
+    _register(spark, schema, declared, _folder(location, load))
 
 
 def read_table(spark: SparkSession, schema: str, table: Table) -> DataFrame:
-    """Read a stored table whole. Without a metastore, a new session finds it by its folder."""
-    if spark.catalog.tableExists(f"{schema}.{table.name}"):
-        return spark.table(f"{schema}.{table.name}")
+    """A table as of the last finished load. A new session finds it even without a metastore."""
     create_schema(spark, schema)
-    return spark.read.parquet(f"{_location(spark, schema)}/{table.name}")
+    location = _location(spark, schema)
+    return spark.read.schema(table.ddl).parquet(f"{_folder(location, _last_load(spark, location))}/{table.name}")
+
+
+def _register(spark: SparkSession, schema: str, tables: Sequence[Table], folder: str) -> None:
+    for table in tables:
+        name, path = f"{schema}.{table.name}", sql_text(f"{folder}/{table.name}")
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {path}")
+        else:
+            spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION {path}")
+
+
+def _last_load(spark: SparkSession, location: str) -> int:
+    return max(map(int, finished_outputs(spark, f"{location}/loads")), default=0)
+
+
+def _folder(location: str, load: int) -> str:
+    return f"{location}/{'odd' if load % 2 else 'even'}"
 
 
 def _location(spark: SparkSession, schema: str) -> str:

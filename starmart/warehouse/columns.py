@@ -1,5 +1,8 @@
 """The 19 columns of a subscription record, and how each is read."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,9 +67,15 @@ TEXT_SCHEMA = ", ".join(f"{name} STRING" for name in COLUMNS)
 TYPED_SCHEMA = ", ".join(f"{name} {_TYPES.get(name, 'STRING')}" for name in COLUMNS)
 
 
-def typed(raw: DataFrame) -> DataFrame:
+def dashboard_header(column: str) -> str:
+    """The header under which dashboards know a column, such as StartTimeID for start_time_id."""
+    return HEADERS.get(column) or "".join("ID" if word == "id" else word.title() for word in column.split("_"))
+
+
+def typed(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> DataFrame:
     """Read the subscription columns. Missing and unreadable values become null."""
-    return raw.withColumns({name: READERS.get(name, fields.text)(name) for name in COLUMNS})
+    readers = READERS | dict.fromkeys(DATES, partial(fields.timestamp, extra_formats=extra_date_formats))
+    return raw.withColumns({name: readers.get(name, fields.text)(name) for name in COLUMNS})
 
 
 def zero_unknown_measures(rows: DataFrame) -> DataFrame:
@@ -74,6 +83,6 @@ def zero_unknown_measures(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in MEASURES})
 
 
-def measured(raw: DataFrame) -> DataFrame:
+def measured(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> DataFrame:
     """Rows as reports read them: typed, with both measures known and nothing else filled."""
-    return zero_unknown_measures(typed(raw))
+    return zero_unknown_measures(typed(raw, extra_date_formats))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.constraints import require_columns
 from starmart.operators.projection import project_rename
-from starmart.plans.checkpoints import materialize
+from starmart.plans.checkpoints import materialize, scratch_scope
 from starmart.plans.stages import concurrently, stage
 from starmart.sources import tables
 from starmart.sources.csv_files import read_csv, read_export, write_csv
@@ -15,9 +15,9 @@ from starmart.sources.database import Database
 from starmart.sources.datasets import store
 from starmart.sources.tables import Table
 from starmart.warehouse.cleaning import extract_statistics, fill_strictly, read_strictly
-from starmart.warehouse.columns import COLUMNS, HEADERS, ROW_NO
+from starmart.warehouse.columns import COLUMNS, HEADERS, ROW_NO, dashboard_header
 from starmart.warehouse.reconcile import broken_keys, column_totals, table_totals
-from starmart.warehouse.schema import LOAD_WAVES, STAR_TABLES
+from starmart.warehouse.schema import FACT_SUBSCRIPTION, LOAD_WAVES, STAR_TABLES
 from starmart.warehouse.star import Star, build_star, flatten_star
 
 FLAT_TABLE = "flat_subscriptions"
@@ -54,21 +54,30 @@ def check_keys(star: Star) -> None:
         raise ValueError(f"broken keys: {found}")
 
 
-def _load_in_waves(star: Star, write: Callable[[DataFrame, Table], None]) -> None:
-    for wave in LOAD_WAVES:
-        writes = (partial(write, star.by_table()[table], table) for table in wave)
-        concurrently(star.fact_subscription.sparkSession, *writes)
+def store_star(star: Star, schema: str) -> None:
+    """Replace the five tables of a catalog schema, dimensions first. Until then the old star stays."""
+    dimensions = star.by_table()
+    facts = {FACT_SUBSCRIPTION: dimensions.pop(FACT_SUBSCRIPTION)}
+    with stage("load"):
+        tables.replace_tables(star.fact_subscription.sparkSession, schema, dimensions, facts)
 
 
-def store_star(star: Star, schema: str) -> None:
-    """Replace the five tables of a catalog schema, dimensions first.
+def read_star(spark: SparkSession, schema: str) -> Star:
+    return Star(**{table.name: tables.read_table(spark, schema, table) for table in STAR_TABLES})
 
-    The old tables are emptied beforehand, so a stop never leaves old facts beside new dimensions.
-    """
-    spark = star.fact_subscription.sparkSession
+
+def insert_star(star: Star, database: Database) -> None:
+    """Replace the five tables of a database, each after those that it refers to."""
     with stage("load"):
-        tables.reset_schema(spark, schema, STAR_TABLES)
-        _load_in_waves(star, lambda rows, table: tables.replace_table(rows, schema, table))
+        database.reset(STAR_TABLES)
+        for wave in LOAD_WAVES:
+            concurrently(database.spark, *(partial(database.insert, star.by_table()[table], table) for table in wave))
+
+
+def load_star(raw: DataFrame, schema: str, whole_keys: bool = False) -> None:
+    """Rebuild the star in `schema` from an extract that is a table already."""
+    with scratch_scope(raw.sparkSession):
+        store_star(prepare_star(raw, whole_keys), schema)
 
 
 def refresh_star(
@@ -77,11 +86,18 @@ def refresh_star(
     schema: str,
     whole_keys: bool = False,
     extra_date_formats: Sequence[str] = (),
-) -> Star:
-    """Rebuild the star in `schema` from a CSV extract. Bad input leaves the old tables in place."""
-    star = prepare_star(read_extract(spark, csv_path), whole_keys, extra_date_formats)
-    store_star(star, schema)
-    return star
+) -> None:
+    """Rebuild the star in `schema` from a CSV extract. Any failure leaves the old tables in place."""
+    with scratch_scope(spark):
+        store_star(prepare_star(read_extract(spark, csv_path), whole_keys, extra_date_formats), schema)
+
+
+def export(rows: DataFrame, export_dir: str, name: str, dashboard_headers: bool = False) -> DataFrame:
+    """Export rows as CSV, optionally under the headers that dashboards read, and read them back."""
+    if dashboard_headers:
+        rows = rows.toDF(*map(dashboard_header, rows.columns))
+    with stage("export"):
+        return read_export(rows.sparkSession, write_csv(rows, export_dir, name), rows.schema)
 
 
 def export_flat_csv(
@@ -91,34 +107,42 @@ def export_flat_csv(
     export_dir: str,
     whole_keys: bool = False,
     extra_date_formats: Sequence[str] = (),
+    dashboard_headers: bool = False,
 ) -> DataFrame:
     """Refresh the star, export it as one flat CSV data set and return that as read back."""
-    flat = flatten_star(refresh_star(spark, csv_path, schema, whole_keys, extra_date_formats))
-    with stage("export"):
-        return read_export(spark, write_csv(flat, export_dir, FLAT_TABLE), flat.schema)
+    with scratch_scope(spark):
+        star = prepare_star(read_extract(spark, csv_path), whole_keys, extra_date_formats)
+        store_star(star, schema)
+        return export(flatten_star(star), export_dir, FLAT_TABLE, dashboard_headers)
+
 
+def export_tables(
+    spark: SparkSession, read: Callable[[Table], DataFrame], export_dir: str, dashboard_headers: bool
+) -> dict[str, DataFrame]:
+    """Export each of the five tables under its own name, and give them as read back."""
 
-def _export_tables(spark: SparkSession, read: Callable[[Table], DataFrame], export_dir: str) -> DataFrame:
-    def export(table: Table) -> DataFrame:
-        return read_export(spark, write_csv(read(table), export_dir, table.name), table.ddl)
+    def dump(table: Table) -> tuple[str, DataFrame]:
+        return table.name, export(read(table), export_dir, table.name, dashboard_headers)
 
     with stage("export"):
-        exported = concurrently(spark, *(partial(export, table) for table in STAR_TABLES))
-    return column_totals(dict(zip(STAR_TABLES, exported)))
+        return dict(concurrently(spark, *(partial(dump, table) for table in STAR_TABLES)))
 
 
-def export_star_tables(spark: SparkSession, schema: str, export_dir: str) -> DataFrame:
+def export_star_tables(
+    spark: SparkSession, schema: str, export_dir: str, dashboard_headers: bool = False
+) -> DataFrame:
     """Export each stored table as CSV under its own name, and total what the files hold."""
-    return _export_tables(spark, partial(tables.read_table, spark, schema), export_dir)
+    read = partial(tables.read_table, spark, schema)
+    return column_totals(export_tables(spark, read, export_dir, dashboard_headers))
 
 
 def export_database_tables(
-    spark: SparkSession, settings: Mapping[str, str | None], export_dir: str
+    spark: SparkSession, settings: Mapping[str, str | None], export_dir: str, dashboard_headers: bool = False
 ) -> DataFrame:
     """Like `export_star_tables`, for a star that is kept in a database."""
     with stage("configure"):
         database = Database.from_settings(spark, settings)
-    return _export_tables(spark, database.read, export_dir)
+    return column_totals(export_tables(spark, database.read, export_dir, dashboard_headers))
 
 
 def load_star_database(
@@ -126,23 +150,23 @@ def load_star_database(
     settings: Mapping[str, str | None],
     whole_keys: bool = False,
     extra_date_formats: Sequence[str] = (),
+    sum_type: str = "bigint",
 ) -> DataFrame:
-    """Rebuild the star in a database with declared keys, and total what it then holds."""
+    """Rebuild the star in a database with declared keys, and give the `table_totals` of what it holds."""
     with stage("configure"):
         database = Database.from_settings(raw.sparkSession, settings)
-    star = prepare_star(raw, whole_keys, extra_date_formats)
-    with stage("load"):
-        database.reset(STAR_TABLES)
-        _load_in_waves(star, database.insert)
+    with scratch_scope(raw.sparkSession):
+        insert_star(prepare_star(raw, whole_keys, extra_date_formats), database)
     with stage("reconcile"):
-        return materialize(table_totals({table: database.read(table) for table in STAR_TABLES}))
+        return materialize(table_totals({table: database.read(table) for table in STAR_TABLES}, sum_type))
 
 
 def store_flat_table(raw: DataFrame, folder: str) -> DataFrame:
     """Store a reporting table with one row per extract row, instructor included."""
-    flat = flatten_star(prepare_star(raw, whole_keys=True), with_instructor=True)
-    with stage("load"):
-        return store(flat, folder, FLAT_TABLE)
+    with scratch_scope(raw.sparkSession):
+        flat = flatten_star(prepare_star(raw, whole_keys=True), with_instructor=True)
+        with stage("load"):
+            return store(flat, folder, FLAT_TABLE)
 
 
 def store_fill_statistics(raw: DataFrame, folder: str) -> DataFrame:

@@ -58,7 +58,7 @@ def fact_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_one_per_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts of the star whose lookups use whole keys: one per extract row."""
     schema = scratch_schema(spark)
-    jobs.store_star(jobs.prepare_star(_extract(spark, data_dir), whole_keys=True), schema)
+    jobs.load_star(_extract(spark, data_dir), schema, whole_keys=True)
     return read_table(spark, schema, FACT_SUBSCRIPTION)
 
 
@@ -75,7 +75,7 @@ def flat_with_instructor(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, export its tables as CSV and total every exported column."""
     schema = scratch_schema(spark)
-    jobs.store_star(jobs.prepare_star(_extract(spark, data_dir)), schema)
+    jobs.load_star(_extract(spark, data_dir), schema)
     return jobs.export_star_tables(spark, schema, scratch_path(spark, "export"))
 
 

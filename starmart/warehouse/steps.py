@@ -124,14 +124,14 @@ def offerings_with_instructors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student dimension, stored as a catalog table and read whole."""
     schema = tables.scratch_schema(spark)
-    tables.replace_table(queries.dim_student(spark, data_dir), schema, DIM_STUDENT)
+    tables.replace_tables(spark, schema, {DIM_STUDENT: queries.dim_student(spark, data_dir)})
     return tables.read_table(spark, schema, DIM_STUDENT)
 
 
 def stored_star_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the five tables after they are loaded into a catalog schema."""
     schema = tables.scratch_schema(spark)
-    jobs.store_star(jobs.prepare_star(_raw(spark, data_dir)), schema)
+    jobs.load_star(_raw(spark, data_dir), schema)
     return table_totals({table: tables.read_table(spark, schema, table) for table in STAR_TABLES})
 
 

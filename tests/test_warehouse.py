@@ -2,15 +2,21 @@
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
+from starmart.dashboard.publishing import FLAT_EXPORT, publish_warehouse
+from starmart.plans.checkpoints import shared_folder
 from starmart.plans.stages import StageError
 from starmart.sources import tables
 from starmart.sources.database import Database, embedded_database
+from starmart.sources.datasets import load
 from starmart.warehouse import jobs
 from starmart.warehouse.cleaning import extract_statistics
+from starmart.warehouse.reconcile import table_totals
 from starmart.warehouse.schema import DIM_STUDENT, DIM_TIME, FACT_SUBSCRIPTION, STAR_TABLES
 from starmart.warehouse.star import flatten_star
 from tests.handmade import EXTRACT
@@ -44,7 +50,8 @@ def schema(spark):
 
 @pytest.fixture(scope="module")
 def star(spark, saved, schema):
-    return jobs.refresh_star(spark, saved(EXTRACT, "utf-8-sig"), schema)
+    jobs.refresh_star(spark, saved(EXTRACT.replace("\n", "\r\n", 1), "utf-8-sig"), schema)
+    return jobs.prepare_star(jobs.read_extract(spark, saved(EXTRACT)))
 
 
 def stored_facts(spark, schema) -> Counter:
@@ -72,17 +79,25 @@ def test_the_stored_tables_have_their_declared_types(spark, star, schema):
 def test_a_rerun_replaces_files_that_the_catalog_has_forgotten(spark, saved, star, schema, tmp_path):
     spark.sql(f"DROP TABLE {schema}.fact_subscription")
     assert stored_facts(spark, schema) == FACTS
+    intermediate = set(Path(shared_folder(spark)).rglob("rows*"))
     flat = jobs.export_flat_csv(spark, saved(EXTRACT, "cp1252"), schema, str(tmp_path))
+    assert set(Path(shared_folder(spark)).rglob("rows*")) == intermediate
     assert stored_facts(spark, schema) == FACTS
     assert bag(flat) == bag(flatten_star(star))
     assert len(flat.columns) == 26
 
 
-def test_a_stopped_load_leaves_no_old_facts_and_a_rerun_completes_it(spark, star, schema):
-    failing = star._replace(dim_time=star.dim_time.where("raise_error('stopped by the test') IS NULL"))
+def test_a_stopped_load_leaves_the_old_star_readable_and_a_rerun_completes_it(spark, star, schema):
+    failing = star._replace(
+        dim_time=star.dim_time.limit(1),
+        fact_subscription=star.fact_subscription.where("raise_error('stopped by the test') IS NULL"),
+    )
     with pytest.raises(StageError, match="'load'"):
         jobs.store_star(failing, schema)
-    assert not stored_facts(spark, schema)
+    assert stored_facts(spark, schema) == bag(spark.table(f"{schema}.fact_subscription")) == FACTS
+    assert bag(spark.table(f"{schema}.dim_time")) == bag(jobs.read_star(spark, schema).dim_time) == bag(star.dim_time)
+    jobs.store_star(star._replace(fact_subscription=star.fact_subscription.limit(2)), schema)
+    assert spark.table(f"{schema}.fact_subscription").count() == 2
     jobs.store_star(star, schema)
     assert stored_facts(spark, schema) == FACTS
     assert bag(tables.read_table(spark, schema, DIM_TIME)) == bag(star.dim_time)
@@ -162,3 +177,29 @@ def test_an_insert_resumes_after_a_partial_commit_and_the_database_enforces_keys
         assert bag(database.read(DIM_TIME)) == bag(star.dim_time)
         with pytest.raises(Py4JJavaError, match="foreign key"):
             database.insert(star.fact_subscription, FACT_SUBSCRIPTION)
+
+
+def test_a_total_beyond_64_bits_is_exact_or_an_error(star):
+    huge = {FACT_SUBSCRIPTION: star.fact_subscription.selectExpr("* EXCEPT (student_id)", f"{2**62} AS student_id")}
+    others = sum(sum(fact[1:6]) - fact[2] for fact in FACTS)
+    assert table_totals(huge, "decimal(38, 0)").first().foreign_key_sum == 5 * 2**62 + others
+    with pytest.raises(PySparkException, match="does not fit bigint"):
+        table_totals(huge).collect()
+
+
+def test_one_build_is_published_alike_to_a_schema_and_a_database(spark, saved, tmp_path):
+    day_first = saved(EXTRACT.replace("not a date", "31/1/2024"))
+
+    def publish(target) -> dict:
+        report = publish_warehouse(spark, day_first, target, str(tmp_path), extra_date_formats=["d/M/yyyy"])
+        return {row[:2]: row[2:] for row in report.collect()}
+
+    report = publish(tables.scratch_schema(spark))
+    with embedded_database(spark) as settings:
+        assert publish(settings) == report
+    first_start = (datetime(2024, 1, 1) - datetime(1900, 1, 1)).days
+    assert len(report) == 57
+    assert report[FLAT_EXPORT, "SubscriptionStartDate"] == (13, 5, 5, 3, 5 * first_start + 31 + 31 + 30)
+    assert report["dim_instructor", "InstructorEmail"] == (3, 2, 1, 1, len("kim@example.com"))
+    assert report["fact_subscription", "StartTimeID"] == (4, 5, 5, 3, 9)
+    assert load(spark, str(tmp_path), "charts").where("category = '2024-01'").first().subscriptions == 3
