@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.attendance.records import listed, with_modules
+from starmart.attendance.records import with_modules
 from starmart.functions import fields
-from starmart.operators.joins import lookup_id
-from starmart.operators.projection import filter_equals
+from starmart.operators.projection import filter_equals, repeat_rows
 from starmart.plans.checkpoints import materialize
 
 
@@ -30,7 +29,7 @@ def top_students(students: DataFrame, attendance: DataFrame, k: int = 3) -> Data
     records = attendance.groupBy("student_id").agg(F.count("*").alias("records"))
     listings = students.groupBy("student_id", "student_name").agg(F.count("*").alias("listings"))
     return (
-        lookup_id(listings, records, "student_id")
+        listings.join(records, "student_id")
         .groupBy("student_name")
         .agg(F.sum(F.col("listings") * F.col("records")).alias("session_count"))
         .orderBy(F.desc("session_count"), "student_name")
@@ -58,7 +57,9 @@ def unique_students_per_module(sessions: DataFrame, attendance: DataFrame) -> Da
 
 def students_without_attendance(students: DataFrame, attendance: DataFrame) -> DataFrame:
     """Students once if they have no record, and otherwise once per record without a session."""
-    never_seen = lookup_id(students, listed(attendance, "student_id"), "student_id", "left_anti")
-    seen_nowhere = students.join(attendance.where("session_id IS NULL"), "student_id")
-    columns = ("student_name", "student_id")
-    return never_seen.select(*columns).union(seen_nowhere.select(*columns))
+    blanks = attendance.groupBy("student_id").agg(F.count_if(F.isnull("session_id")).alias("blanks"))
+    listings = students.groupBy("student_id", "student_name").agg(F.count("*").alias("listings"))
+    repeats = listings.join(blanks, "student_id", "left").selectExpr(
+        "student_name", "student_id", "listings * coalesce(blanks, 1) AS times"
+    )
+    return repeat_rows(repeats, "times")

@@ -1,0 +1,7 @@
+SELECT question, student_id, student_name, session_id, session_date, module_name,
+       coalesce(session_count, student_count, unique_students) AS total
+FROM (SELECT 1 AS question, * FROM sessions_of_student
+      UNION ALL BY NAME SELECT 2 AS question, * FROM top_students
+      UNION ALL BY NAME SELECT 3 AS question, * FROM students_per_session
+      UNION ALL BY NAME SELECT 4 AS question, * FROM unique_students_per_module
+      UNION ALL BY NAME SELECT 5 AS question, * FROM students_without_attendance)

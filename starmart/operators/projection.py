@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_REPEATS_PER_RUN = 4096
+
 
 def project_rename(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Keep the columns that are keys of `names`, in that order, under their new names."""
@@ -41,6 +43,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column `times` says, which is dropped. A large count spans many tasks."""
+    runs = rows.where(F.col(times) > 0).selectExpr("*", f"explode(sequence(1, `{times}`, {_REPEATS_PER_RUN})) AS _from")
+    copies = F.explode(F.expr(f"sequence(_from, least(_from + {_REPEATS_PER_RUN - 1}, `{times}`))"))
+    return runs.repartition(*runs.columns).withColumn("_copy", copies).drop(times, "_from", "_copy")
+
+
 def spread(stored: DataFrame) -> DataFrame:
     """Deal a table of few files out over all cores, before a step that multiplies its rows."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

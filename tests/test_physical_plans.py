@@ -50,3 +50,11 @@ def test_the_cube_shuffles_no_student_after_multiplying_the_rows(spark, awkward_
     plan = executed_plan(dashboard_cube(measured(load(spark, awkward_data, "raw_subscriptions"))))
     shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*)", plan[: plan.index("Generate")])
     assert len(shuffle_keys) == 1 and "student" not in shuffle_keys[0]
+
+
+def test_attendance_is_scanned_and_shuffled_once_for_the_questions_about_students(plan_of):
+    for name in ("top_students", "students_without_attendance"):
+        plan = plan_of(name).partition("Initial Plan")[0]
+        assert plan.count("FileScan") == 2
+        assert len(re.findall(r"Exchange hashpartitioning\(student_id#\d+L, \d+\)", plan)) == 2
+        assert "~student_id" not in plan
