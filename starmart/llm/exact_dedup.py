@@ -10,6 +10,7 @@ from starmart.llm.documents import WHITE_SPACE, identified
 from starmart.operators.joins import lookup
 from starmart.plans.checkpoints import materialize
 from starmart.sources.folders import finished_outputs
+from starmart.sources.tables import sql_text
 
 
 def text_digest(text: Column) -> Column:
@@ -73,11 +74,11 @@ class DigestIndex:
         if others := set(finished_outputs(self.spark, self.folder)) - {own}:
             raise ValueError(f"{self.folder} holds {', '.join(others)}, not an index of {self.buckets} buckets")
         name = f"{own}_{sha256(self.folder.encode()).hexdigest()[:16]}"
-        location = f"{self.folder}/{own}".replace("\\", "\\\\").replace("'", "\\'")
+        location = sql_text(f"{self.folder}/{own}")
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} (text_sha256 string, keep_id long) USING parquet
                 CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {self.buckets} BUCKETS
-                LOCATION '{location}'"""
+                LOCATION {location}"""
         )
         self.spark.catalog.refreshTable(name)
         return name

@@ -14,6 +14,8 @@ BUCKET_BITS = 21
 BUCKETS = 1 << BUCKET_BITS
 
 _MULTIPLIER = np.uint64(0xD1342543DE82EF95)
+# About one word in four hundred. Very long texts have nearly every n-gram now and then.
+_MARKING_SHARE = 2e-4
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -61,12 +63,14 @@ class Bags:
         pairs = np.bincount(self._pair_texts, by_bucket[self._pair_buckets], self._texts)
         return (self._words.sum_by_text(per_word[self._words.codes]) + pairs) / self._sizes
 
-    def members(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every distinct (text, bucket)."""
-        texts, buckets, _ = self._entries(np.ones(BUCKETS, bool))
-        keys = np.sort(texts << BUCKET_BITS | buckets)
-        keys = keys[run_starts(keys)]
-        return keys >> BUCKET_BITS, keys & BUCKETS - 1
+    def members(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every distinct (text, bucket), and whether the bucket recurs often enough to mark the text."""
+        texts, buckets, counts = self._entries(np.ones(BUCKETS, bool))
+        entries = np.sort((texts << BUCKET_BITS | buckets) << 16 | np.minimum(counts, 0xFFFF))
+        firsts = run_starts(entries >> 16)
+        keys, counts = entries[firsts] >> 16, np.add.reduceat(entries & 0xFFFF, firsts)
+        texts = keys >> BUCKET_BITS
+        return texts, keys & BUCKETS - 1, counts > np.maximum(_MARKING_SHARE * self._sizes, 1)[texts]
 
     def shares(self, chosen: np.ndarray) -> np.ndarray:
         """A matrix with the share of each bag that falls into each of the `chosen` buckets."""

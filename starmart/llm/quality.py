@@ -36,14 +36,16 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The weights of some n-gram buckets, with the calibration already applied."""
+    """The weights of some n-gram buckets, and the rising curve that turns a score into a probability."""
 
     buckets: np.ndarray
     weights: np.ndarray
     intercept: float
+    curve: tuple[np.ndarray, np.ndarray]
 
     def probability(self, words: Words) -> np.ndarray:
-        return sigmoid(Bags(words, FEATURES).mean(self.buckets, self.weights) + self.intercept)
+        scores = sigmoid(Bags(words, FEATURES).mean(self.buckets, self.weights) + self.intercept)
+        return np.interp(scores, *self.curve)
 
 
 def train_quality_model(
@@ -51,7 +53,7 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit on at most `max_examples` documents, given `labels` as (doc_id, 1 for good or 0).
 
-    Scores of examples that a fit has not seen are turned into probabilities by Platt's method.
+    Scores of examples that a fit has not seen are turned into probabilities by isotonic regression.
     Without usable labels, every text gets one half.
     """
     examples = training_set(docs, labels, FEATURES, max_examples, max_buckets)
@@ -60,10 +62,10 @@ def train_quality_model(
     unseen_scores = np.zeros(len(answers))
     for fold in range(_FOLDS):
         weights, intercept = _fit(inputs, answers, numbers[numbers % _FOLDS != fold])
-        unseen_scores[fold::_FOLDS] = inputs[fold::_FOLDS] @ weights + intercept
-    slope, shift = platt_scaling(unseen_scores, answers)
+        unseen_scores[fold::_FOLDS] = sigmoid(inputs[fold::_FOLDS] @ weights + intercept)
+    curve = calibration_curve(unseen_scores, answers)
     weights, intercept = _fit(inputs, answers, numbers)
-    return QualityModel(examples.buckets, slope * weights * examples.scales, slope * intercept + shift)
+    return QualityModel(examples.buckets, weights * examples.scales, intercept, curve)
 
 
 def _fit(inputs: np.ndarray, answers: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, float]:
@@ -78,29 +80,20 @@ def _fit(inputs: np.ndarray, answers: np.ndarray, rows: np.ndarray) -> tuple[np.
     return weights, float(intercept[0])
 
 
-def platt_scaling(scores: np.ndarray, answers: np.ndarray) -> tuple[float, float]:
-    """The slope and shift that turn scores into log odds, by Newton steps that never overshoot.
+def calibration_curve(scores: np.ndarray, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rising points of (score, share of ones), by pooling adjacent violators.
 
-    A weak prior holds them near 1 and 0 where there are hardly any examples.
+    An undecided example at either end of the scale keeps the curve away from certainty.
     """
-    ones = answers.sum()
-    targets = np.where(answers > 0, (ones + 1) / (ones + 2), 1 / (len(answers) - ones + 2))
-    design, prior = np.column_stack([scores, np.ones(len(scores))]), np.array([1.0, 0.0])
-
-    def loss(line: np.ndarray) -> float:
-        logits = design @ line
-        return (np.logaddexp(0, logits) - targets * logits).sum() + ((line - prior) ** 2).sum() / 2
-
-    line = prior
-    while True:
-        fitted = sigmoid(design @ line)
-        curvature = design.T * (fitted * (1 - fitted)) @ design + np.eye(2)
-        step = np.linalg.solve(curvature, (fitted - targets) @ design + line - prior)
-        while loss(line - step) > loss(line):
-            step /= 2
-        if np.abs(step).max() < 1e-6:
-            return float(line[0]), float(line[1])
-        line = line - step
+    distinct, places = np.unique(np.append(scores, [0, 1]), return_inverse=True)
+    counts, ones = np.bincount(places), np.bincount(places, np.append(answers, [0.5, 0.5]))
+    pools = []
+    for pool in np.column_stack([distinct * counts, ones, counts]):
+        while pools and pools[-1][1] / pools[-1][2] >= pool[1] / pool[2]:
+            pool += pools.pop()
+        pools.append(pool)
+    totals = np.array(pools)
+    return totals[:, 0] / totals[:, 2], totals[:, 1] / totals[:, 2]
 
 
 def score_quality(docs: DataFrame, model: QualityModel, limits: Thresholds = Thresholds()) -> DataFrame:

@@ -21,8 +21,8 @@ from starmart.plans.checkpoints import Checkpoint, materialize, scratch_scope
 
 # Listing every n-gram of every text takes about a hundred times the size of the texts.
 _BATCH_BYTES = 512 << 10
-# The G statistic that one bucket in ten thousand reaches by chance.
-_LEAST_EVIDENCE = 15.1
+# The G statistic that one bucket in a thousand reaches by chance.
+_LEAST_EVIDENCE = 10.8
 # A column's scale goes with this power of its G statistic.
 _EMPHASIS = 1.5
 
@@ -60,6 +60,8 @@ def training_set(
         best = (
             counts.select("bucket", evidence.alias("evidence"))
             .where(F.col("evidence") >= _LEAST_EVIDENCE)
+            .groupBy("bucket")
+            .agg(F.max("evidence").alias("evidence"))
             .orderBy(F.desc("evidence"), "bucket")
             .limit(max_buckets)
             .collect()
@@ -81,19 +83,23 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _bucket_counts(sample: DataFrame, features: Features) -> DataFrame:
-    """For each bucket, how many `texts` have it, and how many of those are `ones`."""
+    """How many `texts` have each bucket, and how many of those are `ones`.
+
+    A second row counts only the texts that the bucket marks, which shows more when labels are few.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        by_label = np.zeros((BUCKETS, 2), np.int32)
+        by_label = np.zeros((2 * BUCKETS, 2), np.int32)
         for batch in batches:
             for part in slices(batch, "text", _BATCH_BYTES):
-                texts, buckets = Bags(Words(part["text"]), features).members()
-                np.add.at(by_label.reshape(-1), 2 * buckets + part["label"].to_numpy()[texts], np.int32(1))
+                texts, buckets, marks = Bags(Words(part["text"]), features).members()
+                cells = 4 * buckets + part["label"].to_numpy()[texts]
+                np.add.at(by_label.reshape(-1), np.append(cells, cells[marks] + 2), np.int32(1))
         seen = np.flatnonzero(by_label[:, 0] | by_label[:, 1])
-        yield {"bucket": seen, "texts": by_label[seen].sum(axis=1), "ones": by_label[seen, 1]}
+        yield {"bucket": seen // 2, "marks": seen % 2, "texts": by_label[seen].sum(axis=1), "ones": by_label[seen, 1]}
 
-    partial = map_partitions(sample, count, "bucket int, texts int, ones int")
-    return partial.groupBy("bucket").agg(F.sum("texts").alias("texts"), F.sum("ones").alias("ones"))
+    partial = map_partitions(sample, count, "bucket int, marks int, texts int, ones int")
+    return partial.groupBy("bucket", "marks").agg(F.sum("texts").alias("texts"), F.sum("ones").alias("ones"))
 
 
 def _g_statistic(ones: Column, texts: Column, all_ones: int, all_texts: int) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm import queries
 from starmart.llm.ngrams import Bags, Features
-from starmart.llm.quality import platt_scaling, score_quality, train_quality_model
+from starmart.llm.quality import calibration_curve, score_quality, train_quality_model
 from starmart.llm.toxicity import score_toxicity, train_toxicity_model
-from starmart.llm.training import sigmoid, training_set
+from starmart.llm.training import training_set
 from starmart.llm.words import Words
 from starmart.sources.datasets import load, load_all, store
 from tests.llm.corpora import (
@@ -54,7 +54,7 @@ def untrained(spark):
 
 def test_scoring_and_training_see_the_same_bags():
     bags = Bags(Words(pa.array([text or "" for text in ODD_TEXTS])), Features((2, 5), word_pairs=True, plain=True))
-    texts, buckets = bags.members()
+    texts, buckets, _ = bags.members()
     chosen = np.unique(buckets)
     shares, values = bags.shares(chosen), np.random.default_rng(0).normal(size=len(chosen))
     assert np.allclose(shares @ values, bags.mean(chosen, values), atol=1e-5)
@@ -94,11 +94,11 @@ def test_quality_verdicts_and_probabilities_hold_on_unseen_labels(spark):
         assert abs(probability[band].mean() - good[band].mean()) < 0.05
 
 
-def test_platt_scaling_recovers_the_true_odds():
+def test_calibration_recovers_the_true_chances():
     random = np.random.default_rng(0)
-    scores = random.normal(0, 20, 20_000)
-    answers = random.random(len(scores)) < sigmoid(0.1 * scores - 1)
-    assert platt_scaling(scores, answers) == pytest.approx((0.1, -1), rel=0.1)
+    scores, tried = random.random(50_000), np.linspace(0.05, 0.95, 10)
+    curve = calibration_curve(scores, random.random(len(scores)) < scores**3)
+    assert np.interp(tried, *curve) == pytest.approx(tried**3, abs=0.04)
 
 
 def test_toxicity_holds_on_unseen_labels(spark):
