@@ -6,38 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import moment
-from starmart.models.features import AGE_AT_START, Features, clamped
+from starmart.models.features import AGE_AT_START, Features, Limits, clamped
 from starmart.operators.projection import union_all
 from starmart.plans.checkpoints import materialize
+from starmart.plans.stages import NotConvergedError
 from starmart.warehouse.columns import EXPERIENCE, ROW_NO, START
 
-_LONGEST_CAREER = 60
-_BENDS_AT_AGE = (15, 21, 24, 30, 45)
-_FEATURES = Features(
-    numbers=tuple(f"({clamped('age', bend, 80)} - {bend}) / 10" for bend in _BENDS_AT_AGE),
-    categories=("industry", "track_name"),
-    buckets=128,
-)
+_BENDS_AT_AGE = (21, 24, 30, 45)
+_MAX_PASSES = 1000
 
 
-def impute_experience(rows: DataFrame, started_before: str) -> DataFrame:
+def impute_experience(rows: DataFrame, started_before: str, limits: Limits = Limits()) -> DataFrame:
     """Each typed row's `observed` experience, its `estimated` one, and the two combined.
 
-    The estimate is piecewise linear in age, fitted in one pass over the rows that have a value and
+    The estimate is piecewise linear in age, fitted to the rows that have a value and
     started before the given day. One blank row of no experience stands in when there are none.
     """
+    bends = (limits.youngest, *_BENDS_AT_AGE)
+    features = Features(
+        numbers=tuple(f"({clamped('age', bend, limits.oldest)} - {bend}) / 10" for bend in bends),
+        categories=("industry", "track_name"),
+    )
     rows = materialize(
-        rows.selectExpr(ROW_NO, EXPERIENCE, START, *_FEATURES.categories, f"{AGE_AT_START} AS age")
+        rows.selectExpr(ROW_NO, EXPERIENCE, START, *features.categories, f"{AGE_AT_START} AS age")
     )
     known = rows.where(F.col(EXPERIENCE).isNotNull() & (F.col(START) < moment(started_before)))
     training = union_all(
         [
-            known.selectExpr("*", f"{clamped(EXPERIENCE, 0, _LONGEST_CAREER)} AS label"),
+            known.selectExpr("*", f"{clamped(EXPERIENCE, 0, limits.longest_career)} AS label"),
             rows.sparkSession.sql("SELECT 0D AS label"),
         ]
     )
-    regression = LinearRegression(solver="normal", regParam=0.01)
-    model = Pipeline(stages=[*_FEATURES.stages(), regression]).fit(training)
+    regression = LinearRegression(solver="l-bfgs", regParam=0.01, standardization=False, tol=1e-4, maxIter=_MAX_PASSES)
+    model = Pipeline(stages=[*features.stages(training), regression]).fit(training)
+    if model.stages[-1].summary.totalIterations >= _MAX_PASSES:
+        raise NotConvergedError("the model of experience", _MAX_PASSES)
     return (
         model.transform(rows)
         .selectExpr(ROW_NO, f"{EXPERIENCE} AS observed", "greatest(prediction, 0D) AS estimated")

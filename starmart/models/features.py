@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame
 
 from starmart.warehouse.columns import BIRTH, EXPERIENCE, START
 
@@ -15,18 +16,28 @@ def clamped(expression: str, low: float, high: float) -> str:
     return f"IF({expression} IS NULL, NULL, greatest({low}, least({high}, {expression})))"
 
 
+@dataclass(frozen=True)
+class Limits:
+    """The most that a model takes at face value. Anything beyond counts as the limit."""
+
+    youngest: float = 15
+    oldest: float = 80
+    longest_career: float = 60
+
+
 @dataclass(frozen=True)
 class Features:
     """Numbers, scaled to about 1, and categories. Any of them may be null.
 
-    Categories are hashed into `buckets`, which needs no vocabulary and admits unseen values.
+    Each category is hashed into a space of its own, which needs no vocabulary and admits unseen
+    values. The space has `room_per_value` buckets for each value of the training rows.
     """
 
     numbers: tuple[str, ...]
     categories: tuple[str, ...]
-    buckets: int = 2**14
+    room_per_value: int = 16
 
-    def stages(self) -> list[Transformer]:
+    def stages(self, training: DataFrame) -> list[Transformer]:
         """Transformers that add the `features` vector."""
         numbers = [
             part for value in self.numbers for part in (f"coalesce({value}, 0)", f"({value}) IS NULL")
@@ -34,22 +45,24 @@ class Features:
         numeric = {f"number_{i}": f"double({value})" for i, value in enumerate(numbers)}
         hashed = {f"category_{i}": f"string({value})" for i, value in enumerate(self.categories)}
         listed = ", ".join(f"{value} AS {name}" for name, value in (numeric | hashed).items())
+        sizes = training.selectExpr(*(f"approx_count_distinct({value})" for value in hashed.values())).first()
+        hashers = [
+            FeatureHasher(inputCols=[name], outputCol=f"hashed_{name}", numFeatures=self.room_per_value * size + 1)
+            for name, size in zip(hashed, sizes)
+        ]
         return [
             SQLTransformer(statement=f"SELECT *, {listed} FROM __THIS__"),
-            FeatureHasher(inputCols=list(hashed), outputCol="hashed", numFeatures=self.buckets),
-            VectorAssembler(inputCols=[*numeric, "hashed"], outputCol="features"),
+            *hashers,
+            VectorAssembler(inputCols=[*numeric, *(f"hashed_{name}" for name in hashed)], outputCol="features"),
         ]
 
 
-# What is known on the first day. The end date is left out, because leaving early could move it.
-AT_ENROLMENT = Features(
-    numbers=(f"{clamped(EXPERIENCE, 0, 30)} / 10", f"{clamped(AGE_AT_START, 15, 70)} / 20 - 1.5"),
-    categories=(
-        "track_name",
-        "product_schedule",
-        "industry",
-        "country",
-        "hackerspace",
-        "instructor_full_name",
-    ),
-)
+def at_enrolment(limits: Limits) -> Features:
+    """What is known on the first day. The end date is left out, because leaving early could move it."""
+    return Features(
+        numbers=(
+            f"{clamped(EXPERIENCE, 0, limits.longest_career)} / 10",
+            f"{clamped(AGE_AT_START, limits.youngest, limits.oldest)} / 20 - 1.5",
+        ),
+        categories=("track_name", "product_schedule", "industry", "country", "hackerspace", "instructor_full_name"),
+    )

@@ -11,19 +11,29 @@ from pyspark.sql import functions as F
 from starmart.plans.checkpoints import materialize
 from starmart.warehouse.columns import START
 
-_TREND_YEARS = 3
+_TREND_HALF_LIFE_YEARS = 2
 _SHARE_HALF_LIFE_MONTHS = 12
 
 
 def next_year(monthly: np.ndarray) -> np.ndarray:
-    """Continue monthly totals for twelve months: a line through whole years, times the season."""
-    years = len(monthly) // 12
-    if years == 0:
+    """Continue monthly totals for twelve months: a line through the years' totals, times the season.
+
+    Every month counts, and the older the less. Years without any start are taken as unrecorded.
+    """
+    monthly = np.trim_zeros(monthly, "f")
+    if len(monthly) < 12:
         return np.full(12, monthly.mean() if len(monthly) else 0.0)
-    by_year = monthly[-12 * years :].reshape(years, 12)
-    trend = np.polyfit(np.arange(years), by_year.sum(axis=1), deg=min(1, years - 1))
-    season = by_year.sum(axis=0) + 1
-    return max(np.polyval(trend, years), 0.0) * season / season.sum()
+    by_year = np.append(np.full(-len(monthly) % 12, np.nan), monthly).reshape(-1, 12)
+    years = np.flatnonzero(np.nansum(by_year, axis=1))
+    recorded, counts = ~np.isnan(by_year[years]), np.nan_to_num(by_year[years])
+    weights = 0.5 ** ((years[-1] - years) / _TREND_HALF_LIFE_YEARS)
+
+    season = (weights * recorded.all(axis=1)) @ counts + 1
+    season /= season.sum()
+    # A first year that is only partly recorded is scaled up, and trusted that much less.
+    seen = recorded @ season
+    trend = np.polyfit(years - years[-1], counts.sum(axis=1) / seen, min(1, len(years) - 1), w=(weights * seen) ** 0.5)
+    return max(np.polyval(trend, 1), 0.0) * season
 
 
 def forecast_subscriptions(rows: DataFrame, first_month: str) -> DataFrame:
@@ -35,10 +45,9 @@ def forecast_subscriptions(rows: DataFrame, first_month: str) -> DataFrame:
     )
     history = counts.where("month_no < 0")
 
-    recent = range(-12 * _TREND_YEARS, 0)
-    in_trend = history.where(F.col("month_no") >= recent.start)
-    totals = dict(in_trend.groupBy("month_no").sum("actual").collect())
-    school = next_year(np.trim_zeros(np.array([totals.get(n, 0) for n in recent], float), "f"))
+    # The calendar bounds these totals to a few thousand.
+    totals = dict(history.groupBy("month_no").sum("actual").collect())
+    school = next_year(np.array([totals.get(n, 0) for n in range(min(totals, default=0), 0)], float))
 
     weights = history.groupBy("country").agg(
         F.expr(f"sum(actual * pow(2, month_no / {_SHARE_HALF_LIFE_MONTHS})) AS weight")

@@ -1,6 +1,6 @@
 """Predicting how a subscription will end, from those that have ended. Rows must be `measured`."""
 
-from dataclasses import replace
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -11,35 +11,48 @@ from pyspark.sql import functions as F
 from starmart.attendance.engagement import linked_periods, with_sessions_attended
 from starmart.attendance.records import name_links
 from starmart.functions.dates import moment
-from starmart.models.features import AT_ENROLMENT, Features
+from starmart.models.features import Features, Limits, at_enrolment
 from starmart.operators.projection import union_all
 from starmart.plans.checkpoints import Checkpoint, materialize
+from starmart.plans.stages import NotConvergedError
 from starmart.warehouse.columns import END, HAS_DIPLOMA, PROGRESS, ROW_NO
 
 EARLY_DAYS = 28
 
 # Sessions are counted from each of these days to the end of the early period, which shows fading.
 _SESSIONS_FROM_DAY = {"early_sessions": 0, "from_week_2": 7, "from_week_3": 14, "from_week_4": 21}
-_WITH_EARLY_ATTENDANCE = replace(
-    AT_ENROLMENT,
-    numbers=(*AT_ENROLMENT.numbers, *(f"log1p({name})" for name in _SESSIONS_FROM_DAY)),
-    categories=(
-        *AT_ENROLMENT.categories,
-        *(f"concat(product_schedule, least({name}, 4))" for name in _SESSIONS_FROM_DAY),
-    ),
-)
 
 # A ridge penalty that fades as data grows: rare categories stay near zero, common ones are free.
 _PRIOR_PRECISION = 4.0
-# Each is a pass over the training rows, and further ones move the loss only in its fourth decimal.
-_PASSES = 16
+
+
+@dataclass(frozen=True)
+class Training:
+    """A fit ends when its loss changes by less than `tolerance`, and fails after `max_passes`.
+
+    Session counts up to `distinct_counts` also get an effect of their own under each schedule.
+    """
+
+    limits: Limits = Limits()
+    distinct_counts: int = 4
+    tolerance: float = 1e-4
+    max_passes: int = 1000
+
+
+def _with_early_attendance(settings: Training) -> Features:
+    known = at_enrolment(settings.limits)
+    by_schedule = (f"concat(product_schedule, least({n}, {settings.distinct_counts}))" for n in _SESSIONS_FROM_DAY)
+    return Features(
+        numbers=(*known.numbers, *(f"log1p({name})" for name in _SESSIONS_FROM_DAY)),
+        categories=(*known.categories, *by_schedule),
+    )
 
 
 def _ended_before(day: str) -> Column:
     return F.coalesce(F.col(END) < moment(day), F.lit(False))
 
 
-def _fit_share(rows: DataFrame, features: Features, share: str) -> PipelineModel:
+def _fit_share(rows: DataFrame, features: Features, share: str, settings: Training) -> PipelineModel:
     """Logistic regression on a share from 0 to 1: a row is that much a success, the rest a failure.
 
     One blank row of each kind is added, so a history that is empty or all alike still gives a model.
@@ -52,19 +65,25 @@ def _fit_share(rows: DataFrame, features: Features, share: str) -> PipelineModel
         weightCol="weight",
         regParam=_PRIOR_PRECISION / training["size"],
         standardization=False,
-        maxIter=_PASSES,
+        tol=settings.tolerance,
+        maxIter=settings.max_passes,
         probabilityCol="chances",
     )
-    return Pipeline(stages=[*features.stages(), regression]).fit(training.rows)
+    model = Pipeline(stages=[*features.stages(training.rows), regression]).fit(training.rows)
+    if model.stages[-1].summary.totalIterations >= settings.max_passes:
+        raise NotConvergedError(f"the model of {share}", settings.max_passes)
+    return model
 
 
 def _predicted_share() -> Column:
     return vector_to_array(F.col("chances"))[1]
 
 
-def train_diploma_model(rows: DataFrame, ended_before: str, folder: str) -> PipelineModel:
+def train_diploma_model(
+    rows: DataFrame, ended_before: str, folder: str, settings: Training = Training()
+) -> PipelineModel:
     """Learn the chance of a diploma from enrolment details, and store the model under `folder`."""
-    model = _fit_share(rows.where(_ended_before(ended_before)), AT_ENROLMENT, HAS_DIPLOMA)
+    model = _fit_share(rows.where(_ended_before(ended_before)), at_enrolment(settings.limits), HAS_DIPLOMA, settings)
     model.write().overwrite().save(f"{folder}/diploma_model")
     return model
 
@@ -80,14 +99,14 @@ def score_diploma(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def predict_diploma(rows: DataFrame, ended_before: str, folder: str) -> DataFrame:
+def predict_diploma(rows: DataFrame, ended_before: str, folder: str, settings: Training = Training()) -> DataFrame:
     """Train on the subscriptions that ended before a day, and score all the others."""
-    model = train_diploma_model(rows, ended_before, folder)
+    model = train_diploma_model(rows, ended_before, folder, settings)
     return score_diploma(model, rows.where(~_ended_before(ended_before)))
 
 
 def predict_progress_from_attendance(
-    rows: DataFrame, students: DataFrame, attendance: DataFrame, ended_before: str
+    rows: DataFrame, students: DataFrame, attendance: DataFrame, ended_before: str, settings: Training = Training()
 ) -> DataFrame:
     """Predict the final progress of linked subscriptions from their first four weeks.
 
@@ -111,7 +130,7 @@ def predict_progress_from_attendance(
     examples = materialize(periods.join(early, ROW_NO))
 
     ended = _ended_before(ended_before)
-    model = _fit_share(examples.where(ended), _WITH_EARLY_ATTENDANCE, PROGRESS)
+    model = _fit_share(examples.where(ended), _with_early_attendance(settings), PROGRESS, settings)
     return model.transform(examples.where(~ended)).select(
         ROW_NO,
         "early_sessions",

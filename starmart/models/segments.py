@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.statistics import fill_statistics
 from starmart.plans.checkpoints import Checkpoint, materialize
-from starmart.plans.stages import concurrently
+from starmart.plans.stages import NotConvergedError, concurrently
 from starmart.warehouse.columns import EXPERIENCE, HAS_DIPLOMA, PROGRESS
 
 TRAITS = ("subscriptions", "mean_progress", "diploma_rate", "experience")
@@ -32,10 +32,11 @@ def student_traits(rows: DataFrame) -> DataFrame:
     )
 
 
-def student_segments(rows: DataFrame, segments: int = 6, starts: int = 3) -> DataFrame:
+def student_segments(rows: DataFrame, segments: int = 6, starts: int = 3, max_steps: int = 1000) -> DataFrame:
     """Each student's traits and k-means segment, with every trait scaled by its deviation.
 
     Students with equal traits are one weighted point. The best of several seeded starts is kept.
+    Each runs until no centre moves by a hundredth of a deviation, and fails after `max_steps`.
     """
     students = Checkpoint(student_traits(rows), **{name: F.stddev_pop(name) for name in TRAITS})
     varying = [name for name in TRAITS if (students[name] or 0) > _ROUNDING_NOISE]
@@ -45,9 +46,11 @@ def student_segments(rows: DataFrame, segments: int = 6, starts: int = 3) -> Dat
     position = array_to_vector(F.array(*(F.col(name) / students[name] for name in varying)))
     points = materialize(students.rows.groupBy(*TRAITS).count()).withColumn("features", position)
     searches = (
-        KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=40, tol=0.01)
+        KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=max_steps, tol=0.01)
         for seed in range(starts)
     )
     models = concurrently(rows.sparkSession, *(partial(search.fit, points) for search in searches))
+    if any(model.summary.numIter >= max_steps for model in models):
+        raise NotConvergedError("k-means", max_steps)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(students.rows.withColumn("features", position)).drop("features")

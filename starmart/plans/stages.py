@@ -23,6 +23,13 @@ class StageError(RuntimeError):
         self.stage = stage_name
 
 
+class NotConvergedError(RuntimeError):
+    """An iteration used up its safety limit, so its result can't be trusted."""
+
+    def __init__(self, what: str, steps: int):
+        super().__init__(f"{what} did not converge in {steps} steps")
+
+
 @contextmanager
 def stage(name: str) -> Iterator[None]:
     """Log the start of a stage and put its name on any error raised inside it."""

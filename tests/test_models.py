@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from starmart.attendance.records import load_parsed
 from starmart.models import experience, forecast, outcomes, queries, recommendations, segments
+from starmart.models.features import Features
+from starmart.plans.stages import NotConvergedError
 from starmart.sources.datasets import load
 from starmart.warehouse.columns import END, EXPERIENCE, HAS_DIPLOMA, MEASURES, PROGRESS, START, measured
 from tests.brute_force import area_under_roc, groups_of
@@ -225,3 +227,24 @@ def test_the_forecast_beats_last_years_average_without_seeing_the_year(spark):
 )
 def test_short_growing_and_collapsing_histories_are_continued(monthly, expected):
     assert forecast.next_year(np.array(monthly, float)) == pytest.approx([expected] * 12)
+
+
+def test_the_oldest_months_count_too():
+    assert forecast.next_year(np.array([7.0] * 24 + [0] * 48)) == pytest.approx([7] * 12)
+    usual, busy = (forecast.next_year(np.array([first] + [10.0] * 60)) for first in (10, 500))
+    assert usual == pytest.approx([10] * 12) and busy.sum() < 0.99 * usual.sum()
+
+
+def test_fits_run_to_convergence_or_fail(rows, tmp_path):
+    losses = outcomes.train_diploma_model(rows, CUT, str(tmp_path)).stages[-1].summary.objectiveHistory
+    assert losses[-2] - losses[-1] < 1e-6
+    with pytest.raises(NotConvergedError):
+        outcomes.train_diploma_model(rows, CUT, str(tmp_path), outcomes.Training(max_passes=2))
+    with pytest.raises(NotConvergedError):
+        segments.student_segments(rows, starts=1, max_steps=1)
+
+
+def test_each_category_has_a_space_that_grows_with_its_values(spark):
+    values = spark.range(20_000).selectExpr("id AS instructor", "id % 3 AS track")
+    _, instructors, tracks, _ = Features((), ("instructor", "track")).stages(values)
+    assert instructors.getNumFeatures() > 10 * 20_000 and tracks.getNumFeatures() < 100
