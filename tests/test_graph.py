@@ -27,7 +27,7 @@ EDGES = Counter(
 @pytest.fixture
 def load(spark, tmp_path):
     for name, text in LISTS.items():
-        (tmp_path / f"{name}.csv").write_text(text)
+        (tmp_path / f"{name}.csv").write_bytes(text.replace("\n", "\r\n", 1).encode())
     paths = [str(tmp_path / f"{name}.csv") for name in LISTS]
     return lambda: jobs.load_attendance_graph(spark, *paths, str(tmp_path))
 
@@ -52,6 +52,8 @@ def test_a_merge_adds_only_absent_edges_between_stored_nodes(spark, tmp_path, lo
     for _ in range(2):
         merged = jobs.merge_attended_edges(parse(delivery), str(tmp_path))
         assert bag(merged) == Counter([(1, 10, False), (1, 11, False), (2, 10, True)])
+    merged = jobs.merge_attended_edges(spark.createDataFrame([(2, 10), (3, 11)], IDS), str(tmp_path))
+    assert bag(merged) == Counter([(1, 10, False), (1, 11, False), (2, 10, False), (3, 11, True)])
 
 
 def attended(data: str) -> list[tuple[int, int]]:
@@ -145,6 +147,11 @@ def test_communities_are_close_knit_and_do_not_depend_on_partitioning(spark, con
     found = bag(network.study_communities(classmates))
     community = {student: name for student, _, name in found}
     assert brute_force.modularity([row[:2] for row in classmates.collect()], community) >= 0.6
+    votes = {student: Counter([name]) for student, name in community.items()}
+    for a, b, _ in classmates.collect():
+        votes[a][community[b]] += 1
+        votes[b][community[a]] += 1
+    assert all(votes[student][name] == max(votes[student].values()) for student, name in community.items())
     assert max(Counter(community.values()).values()) <= 0.15 * len(community)
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert bag(network.study_communities(classmates.repartition(5))) == found

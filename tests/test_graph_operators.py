@@ -13,6 +13,7 @@ from starmart.operators.components import components_by_shared_key
 from starmart.operators.itemsets import frequent_itemsets, weighted_baskets
 from starmart.operators.neighbours import Bipartite, Neighbours
 from starmart.operators.similarity import jaccard_pairs, overlapping_pairs
+from starmart.plans.stages import NotConvergedError
 from tests import brute_force
 from tests.support import bag, executed_plan
 
@@ -125,5 +126,7 @@ def test_cliques_with_a_bridge_and_a_lone_pair_are_separate_communities(spark):
     links = [*combinations(range(6), 2), *combinations(range(6, 12), 2), (5, 6), (20, 21)]
     with Neighbours.undirected(frame(spark, links)) as graph:
         found = label_communities(graph)
+        with pytest.raises(NotConvergedError):
+            label_communities(graph, max_sweeps=1)
     members = brute_force.groups_of(found.select("community_id", "vertex").collect())
     assert members == {0: set(range(6)), 6: set(range(6, 12)), 20: {20, 21}}
