@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.attendance import engagement, modules, participation, teaching
+from starmart.attendance import engagement, linking, modules, participation, teaching
 from starmart.attendance.records import load_lists, load_parsed
 from starmart.sources.datasets import EXTRACT_ENDS, load
 from starmart.warehouse.columns import measured
@@ -41,6 +41,11 @@ def students_without_attendance(spark: SparkSession, data_dir: str) -> DataFrame
     return participation.students_without_attendance(*lists)
 
 
+def link_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscription's student id, with attendance telling namesakes apart."""
+    return linking.link_students(measured(load(spark, data_dir, "raw_subscriptions")), *load_lists(spark, data_dir))
+
+
 def instructor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instructor's sessions, modules, attendances and different students."""
     return teaching.instructor_reach(*load_lists(spark, data_dir))
