@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.changes import snapshots, students, subscriptions, updates
+from starmart.changes import snapshots, star, students, subscriptions, updates
 from starmart.plans.checkpoints import scratch_path
 from starmart.sources.datasets import load, load_all
 from starmart.warehouse.columns import DIPLOMA_DATE, END, MEASURES, START, SUBSCRIPTION
@@ -31,6 +31,11 @@ def upsert_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def update_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts after the updates are applied to all five tables, with no key renumbered."""
+    return star.update_star(*_extract_and_feed(spark, data_dir), scratch_path(spark, "star"))
+
+
 def subscription_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the updates add, remove or change against the extract."""
     return updates.change_report(*_extract_and_feed(spark, data_dir))

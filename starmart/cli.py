@@ -12,14 +12,16 @@ from datetime import date
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.attendance.records import ATTENDANCE_SCHEMA, load_parsed, parse
-from starmart.changes import snapshots, students, subscriptions, updates
+from starmart.attendance.questions import answer_questions
+from starmart.attendance.records import ATTENDANCE_SCHEMA, IDS, load_parsed, read_list
+from starmart.changes import snapshots, star, students, subscriptions, updates
 from starmart.dashboard import breakdowns, charts
+from starmart.dashboard.publishing import publish_warehouse
 from starmart.graph import jobs as graph
 from starmart.plans.stages import StageError, stage
 from starmart.rosters.files import FILES_SCHEMA, ingest
 from starmart.session import build_session
-from starmart.sources.datasets import load, store
+from starmart.sources.datasets import load, load_all, store
 from starmart.streaming.check_ins import AttendedEdges, DailyModuleAttendance, StudySpells
 from starmart.streaming.job import StreamJob, file_stream
 from starmart.streaming.matches import UpdatesWithCheckIns
@@ -65,31 +67,43 @@ def refresh_star(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export_flat(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the star and export it as one flat CSV data set."""
-    warehouse.export_flat_csv(spark, args.csv, args.schema, args.out, args.whole_keys, args.date_format)
+    warehouse.export_flat_csv(
+        spark, args.csv, args.schema, args.out, args.whole_keys, args.date_format, args.dashboard_headers
+    )
 
 
 def export_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the five stored tables as CSV, and print their control totals."""
-    _print(warehouse.export_star_tables(spark, args.schema, args.out))
+    _print(warehouse.export_star_tables(spark, args.schema, args.out, args.dashboard_headers))
 
 
 def load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the star in a relational database, and print its control totals."""
     raw = warehouse.read_extract(spark, args.csv)
-    _print(warehouse.load_star_database(raw, _connection(args), args.whole_keys, args.date_format))
+    _print(warehouse.load_star_database(raw, _connection(args), args.whole_keys, args.date_format, "decimal(38, 0)"))
 
 
 def export_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the five tables of a relational database as CSV, and print their control totals."""
-    _print(warehouse.export_database_tables(spark, _connection(args), args.out))
+    _print(warehouse.export_database_tables(spark, _connection(args), args.out, args.dashboard_headers))
 
 
 def refresh_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the star, its flat rows, the chart tables and the cube."""
     raw = warehouse.read_extract(spark, args.csv)
-    charts.refresh_dashboard(raw, args.schema, args.out, args.whole_keys)
+    charts.refresh_dashboard(raw, args.schema, args.out, args.whole_keys, args.date_format)
     with stage("cube"):
-        breakdowns.refresh_cube(raw, args.out)
+        breakdowns.refresh_cube(raw, args.out, args.date_format)
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the star in a catalog schema, with all exports and chart tables from the same build."""
+    _print(publish_warehouse(spark, args.csv, args.schema, args.out, args.whole_keys, args.date_format))
+
+
+def publish_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the star in a relational database, with all exports and chart tables from the same build."""
+    _print(publish_warehouse(spark, args.csv, _connection(args), args.out, args.whole_keys, args.date_format))
 
 
 def ingest_rosters(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,6 +126,11 @@ def apply_updates(spark: SparkSession, args: argparse.Namespace) -> None:
         snapshots.store_month_ends(accepted, args.out, args.month)
 
 
+def update_star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a data set's updates to the stored star, which starts from its extract."""
+    star.update_star(*load_all(spark, args.data, "raw_subscriptions", "subscription_updates"), args.out)
+
+
 def load_graph(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load student, session and attendance CSV files into the stored graph."""
     graph.load_attendance_graph(spark, args.students, args.sessions, args.attendance, args.out)
@@ -119,8 +138,15 @@ def load_graph(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def merge_attendance(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the edges of a later attendance CSV file to the stored graph."""
-    delivery = graph.read_attendance(spark, args.attendance)
-    graph.GraphStore(spark, args.out).merge_attendance(parse(delivery))
+    with stage("extract"):
+        delivery = read_list(spark, args.attendance, *IDS)
+    graph.GraphStore(spark, args.out).merge_attendance(delivery)
+
+
+def ask(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer the five attendance questions from the three CSV lists, and store the answers."""
+    answers = answer_questions(spark, args.students, args.sessions, args.attendance, args.student)
+    store(answers, args.out, "attendance_answers")
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,7 +165,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _print(rows: DataFrame) -> None:
-    rows.show(50, truncate=60)
+    rows.show(60, truncate=60)
 
 
 def _connection(args: argparse.Namespace) -> dict[str, str | None]:
@@ -192,10 +218,12 @@ def _parser() -> argparse.ArgumentParser:
         "--students": required("the student list as CSV"),
         "--sessions": required("the session list as CSV"),
         "--attendance": required("attendance as CSV"),
+        "--student": required("the name whose sessions are listed"),
         "--inbox": required("a folder with one subfolder of arriving files per table"),
         "--url": required("a JDBC URL"),
         "--user": required(f"the database user, whose password is read from ${PASSWORD_VARIABLE}"),
         "--whole-keys": {"action": "store_true", "help": "make exactly one fact of each row"},
+        "--dashboard-headers": {"action": "store_true", "help": "write StudentID rather than student_id"},
         "--date-format": {"action": "append", "default": [], "help": "a further date pattern"},
         "--month": {"type": date.fromisoformat, "help": "replace only this day's monthly snapshot"},
         "--every": {"help": "keep running at an interval such as '5 minutes'"},
@@ -206,15 +234,19 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         refresh_star: "--csv --schema --whole-keys --date-format",
-        export_flat: "--csv --schema --out --whole-keys --date-format",
-        export_tables: "--schema --out",
+        export_flat: "--csv --schema --out --whole-keys --date-format --dashboard-headers",
+        export_tables: "--schema --out --dashboard-headers",
         load_database: "--csv --url --user --schema --whole-keys --date-format",
-        export_database: "--url --user --schema --out",
-        refresh_dashboard: "--csv --schema --out --whole-keys",
+        export_database: "--url --user --schema --out --dashboard-headers",
+        refresh_dashboard: "--csv --schema --out --whole-keys --date-format",
+        publish: "--csv --schema --out --whole-keys --date-format",
+        publish_database: "--csv --url --user --schema --out --whole-keys --date-format",
         ingest_rosters: "--data --out",
         apply_updates: "--data --out --month",
+        update_star: "--data --out",
         load_graph: "--students --sessions --attendance --out",
         merge_attendance: "--attendance --out",
+        ask: "--students --sessions --attendance --student --out",
         stream: "job --inbox --data --out --every --files-per-batch",
         query: "name --data --store-in",
     }

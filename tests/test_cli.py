@@ -1,6 +1,7 @@
 """The command line, run in the tests' own session."""
 
 import shutil
+from datetime import date
 
 from starmart.cli import main
 from starmart.definitions import definition
@@ -26,10 +27,13 @@ def test_a_failure_names_its_stage_and_gives_a_failing_status(spark, tmp_path, c
 
 
 def test_the_dashboard_refresh_leaves_a_star_to_export(spark, tmp_path, capsys):
-    (tmp_path / "extract.csv").write_text(EXTRACT, encoding="utf-8")
-    assert run(f"refresh-dashboard --csv {tmp_path}/extract.csv --schema school --out {tmp_path}") == 0
+    (tmp_path / "extract.csv").write_text(EXTRACT.replace("not a date", "24.12.2023"), encoding="utf-8")
+    target = f"--schema school --out {tmp_path}"
+    assert run(f"refresh-dashboard --csv {tmp_path}/extract.csv {target} --date-format dd.MM.yyyy") == 0
+    assert load(spark, str(tmp_path), "charts").where("category = '2023-12'").first().subscriptions == 1
     assert load(spark, str(tmp_path), "charts").where("chart = 'total'").first().subscriptions == 5
-    assert run(f"export-tables --schema school --out {tmp_path}") == 0
+    assert run(f"export-tables {target} --dashboard-headers") == 0
+    assert next(tmp_path.glob("dim_time/*.csv")).read_text().startswith("TimeID,Date,Year,Month,Day\n")
     assert "fact_subscription" in capsys.readouterr().out
 
 
@@ -39,13 +43,26 @@ def test_updates_are_applied_to_all_their_tables(spark, awkward_data, tmp_path):
     assert_matches_sql(history, definition("student_profile_history"), awkward_data)
 
 
-def test_a_graph_is_loaded_and_extended(spark, tmp_path):
+def test_the_lists_are_loaded_extended_and_asked(spark, tmp_path):
     for name, text in (LISTS | {"later": "session_id,student_id\n11,3\n"}).items():
         (tmp_path / f"{name}.csv").write_text(text)
     lists = " ".join(f"--{name} {tmp_path}/{name}.csv" for name in LISTS)
     assert run(f"load-graph {lists} --out {tmp_path}") == 0
     assert run(f"merge-attendance --attendance {tmp_path}/later.csv --out {tmp_path}") == 0
-    assert GraphStore(spark, str(tmp_path)).attended(1).where("added").collect() == [(3, 11, True)]
+    assert GraphStore(spark, str(tmp_path)).edges.read().dropna().select("src", "dst").collect() == [("3", "11")]
+    assert run(f"ask {lists} --student Alice --out {tmp_path}") == 0
+    answers = load(spark, str(tmp_path), "attendance_answers").collect()
+    assert sorted(tuple(value for value in row if value is not None) for row in answers if row.question != 4) == [
+        *[(1, 10, date(2024, 1, 1))] * 2,
+        (1, 11),
+        (2, "Alice", 3),
+        (2, "Bob", 1),
+        (2, "Cleo", 1),
+        (3, 10, 3),
+        (3, 11, 1),
+        (5, 3, "Cleo"),
+    ]
+    assert {row.module_name: row.total for row in answers if row.question == 4} == {"NA": 2, None: 1}
 
 
 def test_a_stream_catches_up_with_its_inbox(spark, awkward_data, tmp_path):
