@@ -73,11 +73,16 @@ class AppendTable:
             if not parts or span.start >= parts[-1].stop:
                 parts.append(span)
 
-        first = parts[-1].stop if parts else 0
-        candidates = ",".join(map(str, range(first, first + self.compact_every + 1)))
+        singles = self._versions_from(parts[-1].stop if parts else 0)
+        return parts + [range(number, number + 1) for number in singles if before is None or number < before]
+
+    def _versions_from(self, first: int) -> list[int]:
+        """The finished versions from `first` on, without looking into the folders before it."""
+        last = first + self.compact_every + 1
+        candidates = ",".join(map(str, range(first, last + 1)))
         names = finished_outputs(self.spark, self.path, f"{_VERSION}={{{candidates}}}")
         numbers = sorted(int(name.removeprefix(f"{_VERSION}=")) for name in names)
-        return parts + [range(number, number + 1) for number in numbers if before is None or number < before]
+        return numbers + self._versions_from(last + 1) if last in numbers else numbers
 
     def _compact(self, parts: list[range]) -> None:
         merged = [part for part in parts if len(part) == 1]

@@ -38,9 +38,9 @@ def prepare_star(
     with stage("validate"):
         require_columns(raw, [ROW_NO, *COLUMNS])
     with stage("clean"):
-        clean = fill_strictly(materialize(read_strictly(raw, extra_date_formats)))
+        rows = materialize(read_strictly(raw, extra_date_formats))
     with stage("model"):
-        star = build_star(clean, whole_keys)
+        star = build_star(rows, stage("clean")(fill_strictly), whole_keys)
     with stage("check keys"):
         check_keys(star)
     return star

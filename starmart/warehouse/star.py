@@ -1,5 +1,7 @@
 """From cleaned subscriptions to four dimensions and a fact, and back to one flat table."""
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -94,8 +96,8 @@ def dim_time(clean: DataFrame) -> DataFrame:
     return date_parts(keyed.select("time_id", "date"), "date")
 
 
-def build_star(clean: DataFrame, whole_keys: bool = False) -> Star:
-    """Model cleaned subscriptions. `clean` is read five times, so it should be cheap to read.
+def build_star(rows: DataFrame, fill: Callable[[DataFrame], DataFrame], whole_keys: bool = False) -> Star:
+    """Model typed subscriptions, whose gaps `fill` closes. `rows` should be cheap to read repeatedly.
 
     By default a row finds its offering by group name and its student by name alone, and gives one
     fact for every pair of matches: namesakes and reused group names multiply facts. With
@@ -103,12 +105,15 @@ def build_star(clean: DataFrame, whole_keys: bool = False) -> Star:
     """
 
     def teaching() -> tuple[DataFrame, DataFrame]:
-        staff = dim_instructor(clean)
-        return staff, dim_course_offering(clean, staff, whole_keys)
+        staff = dim_instructor(rows)
+        return staff, dim_course_offering(rows, staff, whole_keys)
 
-    (instructors, offerings), students, times = concurrently(
-        clean.sparkSession, teaching, lambda: dim_student(clean), lambda: dim_time(clean)
-    )
+    def after_filling() -> list[DataFrame]:
+        filled = fill(rows)
+        return [filled, *concurrently(rows.sparkSession, partial(dim_student, filled), partial(dim_time, filled))]
+
+    # No column of an instructor or offering is ever filled, so they needn't wait for the statistics.
+    (clean, students, times), (instructors, offerings) = concurrently(rows.sparkSession, after_filling, teaching)
 
     facts = lookup_roles(clean, times, "date", "time_id", TIME_KEYS)
     own = [ROW_NO, *TIME_KEYS.values(), *MEASURES]
