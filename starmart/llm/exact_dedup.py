@@ -24,12 +24,14 @@ class DigestIndex:
 
     The table is bucketed and sorted by digest, so a delivery is merged against it bucket by bucket
     and the index itself is never shuffled. A bucket is one task's work: allow one for every ten
-    million texts that the index will ever hold. One writer at a time may add to it.
+    million texts that the index will ever hold. It is registered in the catalog's `schema`, and
+    one writer at a time may add to it.
     """
 
     spark: SparkSession
     folder: str
     buckets: int
+    schema: str = "default"
 
     def entries(self) -> DataFrame:
         """(text_sha256, keep_id). Any session can open the index by its folder and bucket count."""
@@ -73,7 +75,7 @@ class DigestIndex:
         own = f"digests_{self.buckets}"
         if others := set(finished_outputs(self.spark, self.folder)) - {own}:
             raise ValueError(f"{self.folder} holds {', '.join(others)}, not an index of {self.buckets} buckets")
-        name = f"{own}_{sha256(self.folder.encode()).hexdigest()[:16]}"
+        name = f"{self.schema}.{own}_{sha256(self.folder.encode()).hexdigest()[:16]}"
         location = sql_text(f"{self.folder}/{own}")
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} (text_sha256 string, keep_id long) USING parquet

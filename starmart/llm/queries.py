@@ -18,6 +18,7 @@ from starmart.llm.tokenizing import Vocabulary
 from starmart.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from starmart.plans.checkpoints import scratch_path
 from starmart.sources.datasets import load, load_all
+from starmart.sources.tables import scratch_schema
 
 STORAGE_TOKENIZER = "byte_bpe_50k.json"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
@@ -32,7 +33,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_digest_index(spark: SparkSession) -> DigestIndex:
     """An empty index in scratch space, with a bucket for each of the session's shuffle partitions."""
-    return DigestIndex(spark, scratch_path(spark, "index"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return DigestIndex(spark, scratch_path(spark, "index"), buckets, scratch_schema(spark))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

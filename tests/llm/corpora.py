@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "one",
     "One\tONE one",
     "  leading and trailing  \n",
-    "no\xa0break inside \x85 \x1c these",
-    "﻿é é İ ΟΔΟΣ 漢字 😀😀 \x00 nul",
+    "no\xa0break\u2003inside \x85 \x1c these",
+    "\ufeffé e\u0301 İ ΟΔΟΣ 漢字 😀😀 \x00 nul",
     "same line\nsame line\n\n \nsame line\r\nsame line",
     "it's we'll 'quoted' <|endoftext|> 12,345.60 #*$%&|<>",
     "la " * 300,

@@ -43,7 +43,7 @@ def uneven(spark):
     """A hot source, tiny ones that reach their limit, a null source and one without words."""
     draw = random.Random(0)
     docs = numbered([*ODD_TEXTS, *(prose(i, draw.choice([3, 40, 40, 300])) for i in range(120))])
-    sources = ["blank"] * 3 + draw.choices(["hot", "Z", "é", "😀", "￿", None], [60, 2, 12, 2, 9, 9], k=130)
+    sources = ["blank"] * 3 + draw.choices(["hot", "Z", "é", "😀", "\uffff", None], [60, 2, 12, 2, 9, 9], k=130)
     table = frame(spark, docs, sources)
     return docs, table, mix_sources(table, repeating_weights(5, 2, 1), block_words=32, shard_blocks=50)
 

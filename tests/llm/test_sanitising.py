@@ -58,7 +58,7 @@ def test_sample(spark, larger_data):
 
 
 def test_identifiers_in_awkward_surroundings(spark):
-    parts = "a@b.c|x.y@mail.example|@|.|-|+| |\n|😀|﻿|é|1|0|256|10.0.0.001|4111 1111 1111 1111|+1 (555) 010-0199"
+    parts = "a@b.c|x.y@mail.example|@|.|-|+| |\n|😀|\ufeff|é|1|0|256|10.0.0.001|4111 1111 1111 1111|+1 (555) 010-0199"
     draw = random.Random(0)
     mixed = ["".join(draw.choices(parts.split("|"), k=draw.randrange(1, 14))) for _ in range(600)]
     docs = numbered([*ODD_TEXTS[:-1], *mixed, "a@b.c+d@e.f", "+4222222222222", "9" * 40 + ".1.1.1"])

@@ -17,7 +17,7 @@ from starmart.llm.token_files import read_token_files, write_token_files
 from starmart.llm.tokenizing import Vocabulary
 from tests.llm.corpora import UNKEYED, by_id, frame, odd_corpus, prose, sample_corpus, token_ids
 
-FRAGMENTS = [*"aZ1.'<|\n\t\x1c\x85\xa0 　é×ΣИ̸́漢😀", " ", " ", "'ll", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ1.'<|\n\t\x1c\x85\xa0\u2003\u3000é×ΣИ\u0301\u0338漢😀", " ", " ", "'ll", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", [queries.STORAGE_TOKENIZER, queries.TRAINING_TOKENIZER])
