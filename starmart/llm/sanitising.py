@@ -43,7 +43,7 @@ def _terms(text: Column) -> Column:
     return let(own, lambda terms: F.concat(terms, F.array_distinct(F.transform(terms, generalisation))))
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_documents: int = 3, reach: int = 120) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_documents: int = 2, reach: int = 120) -> DataFrame:
     """(doc_id, spans, text) for every row: what was found, and the text without it.
 
     Identifiers become `[EMAIL]`, `[IP]`, `[CARD]` or `[PHONE]`. In the documents that have any, a
