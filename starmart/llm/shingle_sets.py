@@ -5,9 +5,9 @@ out of every intersection together, so they become one element whose weight is t
 shingle that only one document has counts towards that document's size and nothing else. What is
 left of a set is usually a handful of elements, and it still gives every overlap exactly.
 
-A circle is named by the sum of its members' scrambled ids, which can be added up batch by batch.
-So a shingle costs one entry per batch, however many documents have it. Shingles and circles are
-told apart by 64 bits.
+Each batch of documents numbers its own *parts*, the sets of its documents that hold some shingle.
+A circle is named by the sum of its parts' scrambled numbers, so a shingle costs one entry per batch
+however many documents have it. Shingles and circles are told apart by 64 bits.
 """
 
 import numpy as np
@@ -20,6 +20,7 @@ from starmart.llm.arrays import (
     binary_column,
     binary_values,
     list_column,
+    offsets_of,
     opens_run,
     ranges,
     records,
@@ -30,15 +31,15 @@ from starmart.llm.arrays import (
 from starmart.llm.batches import Columns, map_batches, map_groups
 from starmart.llm.words import Fingerprints, Words
 
-# This much text has about a million shingles, which one task counts in memory.
-TEXT_BYTES_PER_BUCKET = 6 << 20
+# This much text has about two million shingles, which one task counts in memory.
+TEXT_BYTES_PER_BUCKET = 12 << 20
 
-# A `part` is what one batch holds of a circle. Records travel packed, one row per batch and bucket.
-_RUN = np.dtype([("part", "<u8"), ("holders", "<u4"), ("shingles", "<u4")])
-_MEMBER = np.dtype([("part", "<u8"), ("doc_id", "<i8"), ("n_shingles", "<u4")])
-_ELEMENT = np.dtype([("part", "<u8"), ("circle", "<i8"), ("frequency", "<i8"), ("weight", "<i4")])
+# Records travel packed, as one row per batch and bucket.
+_HOLDING = np.dtype([("part", "<u4"), ("holders", "<u4")])
+_MEMBER = np.dtype([("part", "<u4"), ("doc_id", "<i8"), ("n_shingles", "<u4")])
+_ELEMENT = np.dtype([("circle", "<i8"), ("part", "<u4"), ("weight", "<i4"), ("frequency", "<i8")])
 
-_ELEMENTS = "array<struct<frequency: long, circle: long, weight: int>>"
+_SETS = "doc_id long, n_shingles long, elements array<struct<frequency: long, circle: long, weight: int>>"
 
 
 def shingle_sets(corpus: DataFrame, width: int, bucket_bytes: int = TEXT_BYTES_PER_BUCKET) -> DataFrame:
@@ -50,35 +51,20 @@ def shingle_sets(corpus: DataFrame, width: int, bucket_bytes: int = TEXT_BYTES_P
     postings = map_batches(
         corpus.sortWithinPartitions("doc_id"),
         lambda batch: _postings(batch, width, buckets),
-        "bucket long, shingles binary, runs binary, members binary",
+        "bucket long, batch long, shingles binary, holdings binary, members binary",
     )
-    circles = map_groups(
-        postings.groupBy("bucket"),
-        lambda group: _whole_circles(group, buckets),
-        "bucket long, elements binary, members binary",
-    )
-    shares = map_groups(circles.groupBy("bucket"), _hand_out, f"doc_id long, n_shingles long, elements {_ELEMENTS}")
-    elements = F.sort_array(F.flatten(F.collect_list("elements")))
-    return shares.groupBy("doc_id", "n_shingles").agg(elements.alias("elements"))
-
-
-def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
-
-
-def _by_part(rows: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows[np.argsort(rows["part"])]
-    return _bucket_of(rows["part"], buckets), rows
+    circles = map_groups(postings.groupBy("bucket"), _whole_circles, "batch long, elements binary, members binary")
+    return map_groups(circles.groupBy("batch"), _hand_out, _SETS)
 
 
-def _packed(**columns: tuple[np.ndarray, np.ndarray]) -> Columns:
-    """One row per bucket. Each column is given as ascending bucket numbers and their records."""
-    used = np.unique(np.concatenate([buckets[run_starts(buckets)] for buckets, _ in columns.values()]))
+def _packed(key: str, **columns: tuple[np.ndarray, np.ndarray]) -> dict[str, object]:
+    """One row per key. Each column is given as ascending keys and their records."""
+    used = np.unique(np.concatenate([keys[run_starts(keys)] for keys, _ in columns.values()]))
     cells = {
-        name: binary_column(values, np.diff(np.searchsorted(buckets, used), append=len(buckets)))
-        for name, (buckets, values) in columns.items()
+        name: binary_column(values, np.diff(np.searchsorted(keys, used), append=len(keys)))
+        for name, (keys, values) in columns.items()
     }
-    return {"bucket": used, **cells}
+    return {key: used, **cells}
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,74 +81,85 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _postings(batch: pa.RecordBatch, width: int, buckets: int) -> Columns:
+    """Deal a batch's shingles out by hash. It goes by its first doc_id, and one row lists its parts."""
     doc_ids = batch["doc_id"].to_numpy()
     hashes, owners = _shingles(batch["text"], width)
     firsts, holders = runs(hashes)
 
     # Every document is a part by itself. After these come the parts of several documents.
     shared = np.flatnonzero(holders > 1)
-    own_names = scramble(doc_ids)
-    names, samples, numbers = np.unique(
-        np.add.reduceat(own_names[owners], firsts)[shared], return_index=True, return_inverse=True
-    )
-    samples = shared[samples]
-    names = np.concatenate([own_names, names])
-    sizes = np.concatenate([np.ones(len(doc_ids), np.int64), holders[samples]])
-    texts = np.concatenate([np.arange(len(doc_ids)), owners[ranges(firsts[samples], holders[samples])]])
-    n_shingles = np.bincount(owners, minlength=len(doc_ids))
-    members = records(_MEMBER, part=np.repeat(names, sizes), doc_id=doc_ids[texts], n_shingles=n_shingles[texts])
+    signatures = np.add.reduceat(scramble(doc_ids)[owners], firsts)[shared]
+    _, samples, numbers = np.unique(signatures, return_index=True, return_inverse=True)
+    samples, own = shared[samples], np.arange(len(doc_ids))
+    texts = np.concatenate([own, owners[ranges(firsts[samples], holders[samples])]])
+    members = records(
+        _MEMBER,
+        part=np.concatenate([own, np.repeat(len(own) + np.arange(len(samples)), holders[samples])]),
+        doc_id=doc_ids[texts],
+        n_shingles=np.bincount(owners, minlength=len(own))[texts],
+    )[np.argsort(texts, kind="stable")]
 
     hashes, parts = hashes[firsts], owners[firsts]
-    parts[shared] = len(doc_ids) + numbers
-    homes = _bucket_of(hashes, buckets)
+    parts[shared] = len(own) + numbers
+    homes = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
     order = np.argsort(homes << 32 | parts)
-    hashes, parts = hashes[order], parts[order]
-    starts, lengths = runs(homes, parts)
-    part_runs = records(_RUN, part=names[parts[starts]], holders=sizes[parts[starts]], shingles=lengths)
-    return _packed(shingles=(homes, hashes), runs=(homes[starts], part_runs), members=_by_part(members, buckets))
+    rows = _packed(
+        "bucket",
+        shingles=(homes, hashes[order]),
+        holdings=(homes, records(_HOLDING, part=parts[order], holders=holders[order])),
+        members=(np.full(len(members), int(scramble(doc_ids)[0]) % buckets), members),
+    )
+    return {**rows, "batch": np.full(len(rows["bucket"]), doc_ids[0])}
 
 
-def _whole_circles(group: pa.RecordBatch, buckets: int) -> Columns:
+def _whole_circles(group: pa.RecordBatch) -> Columns:
     """Add up each shingle's parts, and tell every part which circles it belongs to."""
-    hashes, part_runs = binary_values(group["shingles"], "<u8")[0], binary_values(group["runs"], _RUN)[0]
+    group = group.sort_by("batch")
+    batches = group["batch"].to_numpy()
+    hashes, per_batch = binary_values(group["shingles"], "<u8")
+    holdings = binary_values(group["holdings"], _HOLDING)[0]
     order = np.argsort(hashes)
-    sources = np.repeat(np.arange(len(part_runs), dtype=np.int32), part_runs["shingles"])[order]
     firsts, sizes = runs(hashes[order])
-    parts = part_runs["part"][sources]
-    frequencies = np.add.reduceat(part_runs["holders"][sources], firsts, dtype=np.int64)
-    circles = np.add.reduceat(parts, firsts).view(np.int64)
+    frequencies = np.add.reduceat(holdings["holders"][order], firsts, dtype=np.int64)
 
     shared = np.flatnonzero(frequencies > 1)
+    places, sizes = order[ranges(firsts[shared], sizes[shared])], sizes[shared]
+    rows = np.repeat(np.arange(len(batches), dtype=np.int32), per_batch)[places]
+    parts = holdings["part"][places]
+    circles = np.add.reduceat(scramble(scramble(batches)[rows] + parts), offsets_of(sizes)[:-1]).view(np.int64)
     elements = records(
-        _ELEMENT,
-        part=parts[ranges(firsts[shared], sizes[shared])],
-        circle=np.repeat(circles[shared], sizes[shared]),
-        frequency=np.repeat(frequencies[shared], sizes[shared]),
-        weight=1,
+        _ELEMENT, circle=circles.repeat(sizes), part=parts, weight=1, frequency=frequencies[shared].repeat(sizes)
+    )
+    members, member_counts = binary_values(group["members"], _MEMBER)
+    return _packed(
+        "batch", elements=_add_weights(batches[rows], elements), members=(batches.repeat(member_counts), members)
     )
-    members = binary_values(group["members"], _MEMBER)[0]
-    return _packed(elements=_by_part(_add_weights(elements), buckets), members=_by_part(members, buckets))
 
 
-def _add_weights(elements: np.ndarray) -> np.ndarray:
-    """One record per (part, circle), in that order."""
-    elements = elements[np.lexsort((elements["circle"], elements["part"]))]
-    firsts = run_starts(elements["part"], elements["circle"])
+def _add_weights(batches: np.ndarray, elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One record per (batch, part, circle), in that order."""
+    order = np.lexsort((elements["circle"], elements["part"], batches))
+    batches, elements = batches[order], elements[order]
+    firsts = run_starts(batches, elements["part"], elements["circle"])
     totals = elements[firsts]
     totals["weight"] = np.add.reduceat(elements["weight"], firsts)
-    return totals
+    return batches[firsts], totals
 
 
 def _hand_out(group: pa.RecordBatch) -> Columns:
-    """Give each member of a part that part's elements."""
-    elements = _add_weights(binary_values(group["elements"], _ELEMENT)[0])
+    """Give each document of a batch the elements of all the parts that it is in."""
+    elements = binary_values(group["elements"], _ELEMENT)[0]
+    _, elements = _add_weights(np.zeros(len(elements), np.int8), elements)
     members = binary_values(group["members"], _MEMBER)[0]
     firsts = np.searchsorted(elements["part"], members["part"])
     sizes = np.searchsorted(elements["part"], members["part"], side="right") - firsts
+
     given, fields = elements[ranges(firsts, sizes)], ["frequency", "circle", "weight"]
-    listed = pa.StructArray.from_arrays([given[field].copy() for field in fields], fields)
+    order = np.lexsort((given["circle"], given["frequency"], members["doc_id"].repeat(sizes)))
+    listed = pa.StructArray.from_arrays([given[field][order] for field in fields], fields)
+    documents = run_starts(members["doc_id"])
     return {
-        "doc_id": members["doc_id"].copy(),
-        "n_shingles": members["n_shingles"].copy(),
-        "elements": list_column(listed, sizes),
+        "doc_id": members["doc_id"][documents],
+        "n_shingles": members["n_shingles"][documents],
+        "elements": list_column(listed, np.add.reduceat(sizes, documents)),
     }
