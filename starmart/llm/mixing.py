@@ -125,8 +125,9 @@ def mix_sources(
         f"words DIV source_size * blocks + (words % source_size + {block_words - 1}) DIV {block_words} AS draws",
     )
     slots = _fill_slots(_shard_counts(quotas, shard_blocks, seed), quotas, block_words, seed)
+    # Spark underrates the size of exploded rows, and would broadcast them.
     spans = (
-        lookup(slots, _pack_blocks(documents, block_words, seed), ["source", "block"], "inner")
+        lookup(slots.hint("merge"), _pack_blocks(documents, block_words, seed), ["source", "block"], "inner")
         .where("offset < words_left")
         .withColumn("length", F.expr("least(length, words_left - offset)"))
         .select("shard", "slot", "source", "epoch", "offset", "doc_id", "start", "length")
@@ -166,6 +167,11 @@ def _pack_blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame
     )
 
 
+def _tasks(rows: DataFrame) -> int:
+    """A stated number of partitions keeps Spark from merging a few rows that are about to multiply."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """(shard, source, count): a multinomial draw per shard, conditioned on the sources' totals.
 
@@ -174,7 +180,7 @@ def _shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """
     tickets = (
         quotas.selectExpr("source", "draws", f"explode(sequence(0, draws - 1, {_TICKETS_PER_ROW})) AS first")
-        .repartition("source", "first")
+        .repartition(_tasks(quotas), "source", "first")
         .selectExpr("source", f"explode(sequence(first, least(first + {_TICKETS_PER_ROW}, draws) - 1)) AS ticket")
         .withColumn("luck", F.xxhash64("source", "ticket", F.lit(seed)))
     )
@@ -184,11 +190,11 @@ def _shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
 
 def _fill_slots(counts: DataFrame, quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The block in every slot. A source's short block comes last in each of its epochs."""
-    drawn_so_far = F.sum("count").over(Window.partitionBy("source").orderBy("shard"))
+    counts = running(counts, ["source"], ["shard"], drawn=sum_before(F.col("count")))
     draws = (
-        lookup(counts.withColumn("drawn", drawn_so_far), quotas, ["source"])
-        .repartition("shard")
-        .selectExpr("*", "explode(sequence(drawn - count, drawn - 1)) AS draw")
+        lookup(counts, quotas, ["source"])
+        .repartition(_tasks(counts), "shard")
+        .selectExpr("*", "explode(sequence(drawn, drawn + count - 1)) AS draw")
         .selectExpr("*", "draw DIV blocks AS epoch", "draw % blocks AS turn")
     )
     turn, full_blocks = F.col("turn"), F.expr(f"source_size DIV {block_words}")
