@@ -51,7 +51,11 @@ class Shards:
 
     def write(self, folder: str) -> DataFrame:
         """Store one file per shard, and then the directory, in a new folder. Returns the stored rows."""
-        self.rows.repartition("shard").write.partitionBy("shard").parquet(f"{folder}/shards")
+        # Buckets are nearly consecutive numbers, so unlike a hash this gives each shard a task of its own.
+        number = "bigint(conv('1' || regexp_extract(shard, '[01]*(?=-)', 0), 2, 10)) + bigint(split(shard, '-')[1])"
+        tasks = 2 * self.directory.count()
+        dealt = self.rows.repartitionById(tasks, F.expr(f"int(({number}) % {tasks})"))
+        dealt.write.partitionBy("shard").parquet(f"{folder}/shards")
         self.directory.write.parquet(f"{folder}/directory")
         return self.rows.sparkSession.read.schema(self.rows.schema).parquet(f"{folder}/shards")
 
