@@ -19,6 +19,7 @@ Columns = Mapping[str, object]
 
 BATCH_BYTES = 4 << 20
 
+_LARGE_GROUP_BYTES = 1 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _shipped: set[str] = set()
@@ -47,6 +48,16 @@ def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _share_heap() -> None:
+    """Arrow's own allocator would keep what it has freed, out of NumPy's reach."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and shouldn't sit on their peak while the JVM needs the room."""
+    pa.system_memory_pool().release_unused()
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name]).cast(field.type) for field in schema], schema)
 
@@ -66,7 +77,9 @@ def map_partitions(
     fields = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, fields) for columns in function(batches))
+        _share_heap()
+        yield from (_record_batch(columns, fields) for columns in function(batches))
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -91,6 +104,10 @@ def map_groups(groups: GroupedData, function: Callable[[pa.RecordBatch], Columns
     fields = _prepare(groups.session, schema)
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_record_batch(function(pa.concat_batches(group.to_batches())), fields)])
+        _share_heap()
+        result = _record_batch(function(pa.concat_batches(group.to_batches())), fields)
+        if group.nbytes > _LARGE_GROUP_BYTES:
+            _return_free_memory()
+        return pa.Table.from_batches([result])
 
     return groups.applyInArrow(run, schema)

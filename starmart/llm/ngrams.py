@@ -12,6 +12,8 @@ from starmart.llm.words import Words, hash_strings
 
 BUCKET_BITS = 21
 BUCKETS = 1 << BUCKET_BITS
+# Bags take some twenty-five times the size of their texts.
+TEXT_BYTES_PER_BATCH = 1 << 20
 
 _MULTIPLIER = np.uint64(0xD1342543DE82EF95)
 # About one word in four hundred. Very long texts have nearly every n-gram now and then.

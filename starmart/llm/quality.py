@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import covered, runs, scramble
 from starmart.llm.batches import Columns, map_batches
 from starmart.llm.documents import texts
-from starmart.llm.ngrams import Bags, Features
+from starmart.llm.ngrams import TEXT_BYTES_PER_BATCH, Bags, Features
 from starmart.llm.training import minimise, sigmoid, training_set
 from starmart.llm.words import Fingerprints, Words
 
@@ -119,7 +119,8 @@ def score_quality(docs: DataFrame, model: QualityModel, limits: Thresholds = Thr
             "probability": model.probability(words),
         }
 
-    measured = map_batches(texts(docs), measure, f"doc_id long, {_MEASURES}, probability double")
+    schema = f"doc_id long, {_MEASURES}, probability double"
+    measured = map_batches(texts(docs), measure, schema, limit=TEXT_BYTES_PER_BATCH)
     size, probability = F.col("n_words"), F.col("probability")
     failed = (size < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeated_percent * size)
     kept = ~failed & (probability >= limits.keep)

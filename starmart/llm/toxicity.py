@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import Columns, map_batches
 from starmart.llm.documents import texts
-from starmart.llm.ngrams import Bags, Features
+from starmart.llm.ngrams import TEXT_BYTES_PER_BATCH, Bags, Features
 from starmart.llm.training import minimise, training_set
 from starmart.llm.words import Words
 
@@ -80,5 +80,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     def score(batch: pa.RecordBatch) -> Columns:
         return {"doc_id": batch["doc_id"], "score": model.score(Words(batch["text"]))}
 
-    scores = map_batches(texts(docs), score, "doc_id long, score double")
+    scores = map_batches(texts(docs), score, "doc_id long, score double", limit=TEXT_BYTES_PER_BATCH)
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
