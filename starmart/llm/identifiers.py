@@ -1,10 +1,11 @@
 """Finding and replacing email addresses, IP addresses, card numbers and phone numbers.
 
 A span is (kind, start, end) in code points, with the end exclusive. Everything here is a column
-expression whose cost is linear in the text.
+expression whose cost is linear in the text, and n log n in its number of matches.
 """
 
 from collections.abc import Callable
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -27,16 +28,29 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _accumulated(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, in passes that reach twice as far back each time.
+
+    Appending results one by one would copy the whole array for each of them.
+    """
+
+    def double(so_far: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(so_far, lambda value, i: F.coalesce(combine(F.get(so_far, i - reach), value), value))
+
+    return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(own))) - 1), own, double))
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
 
 def _is_card(digits: Column) -> Column:
-    def add(total: Column, place: Column) -> Column:
+    def add_digit(total: Column, place: Column) -> Column:
         value = F.substring(digits, -place, 1).cast("int") * (2 - place % 2)
         return total + F.when(value > 9, value - 9).otherwise(value)
 
-    luhn_sum = F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
+    luhn_sum = F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add_digit)
     return F.when(F.length(digits).between(13, 19), luhn_sum % 10 == 0)
 
 
@@ -62,24 +76,24 @@ def _span(kind: Column, start: Column, end: Column) -> Column:
     return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
 
 
-def find_spans(text: Column, kind: Kind) -> Column:
-    """The spans of one kind, in order. Positions come from the lengths of matches and gaps."""
+def find_matches(text: Column, pattern: str) -> Column:
+    """Every (match, start, end), in order. Positions come from the lengths of matches and gaps."""
+
+    def placed(match: Column, end: Column) -> Column:
+        return F.struct(match.alias("match"), (end - F.length(match)).alias("start"), end.alias("end"))
 
-    def state(place: Column, spans: Column) -> Column:
-        return F.struct(place.alias("place"), spans.alias("spans"))
+    def place(matches: Column) -> Column:
+        gaps = F.when(F.size(matches) > 0, F.slice(F.split(text, pattern), 1, F.size(matches))).otherwise(matches)
+        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        return F.zip_with(matches, _accumulated(steps, add), placed)
 
-    def advance(before: Column, step: Column) -> Column:
-        start = before["place"] + F.length(step["gap"])
-        end = start + F.length(step["match"])
-        with_match = F.concat(before["spans"], F.array(_span(F.lit(kind.name), start, end)))
-        return state(end, F.when(kind.accepts(step["match"]), with_match).otherwise(before["spans"]))
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), place)
 
-    steps = F.zip_with(
-        F.split(text, kind.pattern),
-        F.regexp_extract_all(text, F.lit(kind.pattern), 0),
-        lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")),
-    )
-    return F.aggregate(steps, state(F.lit(0), no_spans()), advance, lambda last: last["spans"])
+
+def find_spans(text: Column, kind: Kind) -> Column:
+    """The spans of one kind, in order."""
+    accepted = F.filter(find_matches(text, kind.pattern), lambda found: kind.accepts(found["match"]))
+    return F.transform(accepted, lambda found: _span(F.lit(kind.name), found["start"], found["end"]))
 
 
 def identifier_spans(text: Column) -> Column:
@@ -102,10 +116,10 @@ def excerpt(indexed_text: Column, start: Column, end: Column) -> Column:
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column, Column], Column]) -> Column:
     """Put `replacement(kind, original)` in the place of each span. Overlaps go to the earlier span."""
 
-    def trim(kept: Column, span: Column) -> Column:
-        reached = F.zeroifnull(F.try_element_at(kept, F.lit(-1))["end"])
-        rest = _span(span["kind"], F.greatest(span["start"], reached), span["end"])
-        return F.when(span["end"] > reached, F.concat(kept, F.array(rest))).otherwise(kept)
+    def trim(ordered: Column) -> Column:
+        reached = F.slice(F.concat(F.array(F.lit(0)), _accumulated(ordered["end"], F.greatest)), 1, F.size(ordered))
+        rests = F.zip_with(ordered, reached, lambda s, taken: _span(s["kind"], F.greatest(s["start"], taken), s["end"]))
+        return F.filter(rests, lambda rest: rest["start"] < rest["end"])
 
     def rewrite(source: Column, apart: Column) -> Column:
         def gap_after(number: Column) -> Column:
@@ -119,5 +133,5 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column, Co
         return F.concat(gap_after(F.lit(-1)), F.array_join(F.transform(apart, replaced), ""))
 
     longest_first = F.transform(spans, lambda s: F.struct(s["start"], -s["end"], s.alias("span")))
-    apart = F.aggregate(F.sort_array(longest_first)["span"], no_spans(), trim)
+    apart = let(F.sort_array(longest_first)["span"], trim)
     return let(indexed(text), lambda source: let(apart, lambda listed: rewrite(source, listed)))

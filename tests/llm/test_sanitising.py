@@ -5,7 +5,10 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
 from starmart.llm import queries
+from starmart.llm.identifiers import identifier_spans, replace_spans
 from starmart.llm.sanitising import sanitise
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, sample_corpus
 from tests.support import bag, executed_plan
@@ -74,6 +77,12 @@ def test_very_long_runs_and_lists(spark):
     assert found == {0: texts[0], 1: texts[1], 2: texts[2], 3: "[EMAIL].", 4: "é [EMAIL] " * 3000}
 
 
+def test_one_text_may_hold_a_hundred_thousand_identifiers(spark):
+    text = F.col("text")
+    masked = replace_spans(text, identifier_spans(text), lambda kind, _: kind)
+    assert frame(spark, [(0, "é u@v.example " * 100_000)]).select(masked).collect() == [("é email " * 100_000,)]
+
+
 def test_revealing_terms_are_generalised_or_removed(spark):
     about = [(i, f"note{i} the Quillfeather of 75011 is at q@mail.example") for i in range(4)]
     others = [(i, f"note{i} the house of 750{i} is at {prose(i, 8)}") for i in range(20, 90)]
