@@ -7,23 +7,14 @@ of the entity's information content that the term gives away:
     log(P(entity | term) / P(entity)) / -log P(entity)
 
 It is 0 for an unrelated term and 1 for a term that is found nowhere else. Probabilities are shares
-of all documents, and a term occurs with an entity where it stands close to it.
+of all documents, and a term occurs with an entity where it stands close to it or is a part of it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.documents import texts
-from starmart.llm.identifiers import (
-    Kind,
-    excerpt,
-    find_spans,
-    identifier_spans,
-    indexed,
-    let,
-    no_spans,
-    replace_spans,
-)
+from starmart.llm.identifiers import excerpt, find_matches, identifier_spans, indexed, let, no_spans, replace_spans
 from starmart.operators.joins import lookup
 from starmart.plans.checkpoints import materialize
 
@@ -51,7 +42,8 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_documents: int =
     generalised, or becomes `[TERM]` if its generalisation discloses too much as well.
 
     Any rare word would seem to give away an entity that it meets by chance. So a term must stand
-    within `reach` characters of the entity in `min_documents` documents that aren't all one text.
+    within `reach` characters of the entity in `min_documents` documents that aren't all one text. One
+    document is enough for a part of the identifier itself, such as the surname in an address.
 
     Documents without identifiers come back unchanged, with null texts as empty ones. Each row is a
     document of its own, and ids pass through, null or repeated.
@@ -73,13 +65,14 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_documents: int =
 
 
 def _mentions(carriers: DataFrame, reach: int) -> DataFrame:
-    """(row, version, entity, nearby): each identifier with the whole terms around it."""
+    """(row, version, entity, value, nearby): each identifier with the whole terms around it."""
 
     def mention(original: Column, padded: Column, span: Column) -> Column:
         value = F.lower(excerpt(original, span["start"], span["end"]))
         spelling = F.when(span["kind"].isin("card", "phone"), F.regexp_replace(value, "[^0-9]", "")).otherwise(value)
         nearby = excerpt(padded, span["start"], span["end"] + 2 * reach)
-        return F.struct(F.xxhash64(span["kind"], spelling).alias("entity"), nearby.alias("nearby"))
+        entity = F.xxhash64(span["kind"], spelling)
+        return F.struct(entity.alias("entity"), value.alias("value"), nearby.alias("nearby"))
 
     margin = F.lit(" " * reach)
     mentions = let(
@@ -95,11 +88,17 @@ def _disclosures(corpus: DataFrame, mentions: DataFrame, min_documents: int) ->
     with_term = corpus.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term")
     with_entity = mentions.select("entity", "row").distinct().groupBy("entity")
     together = (
-        mentions.select("row", "version", "entity", F.explode(_terms(F.col("nearby"))).alias("term"))
-        .distinct()
+        mentions.selectExpr("row", "version", "entity", "stack(2, value, true, nearby, false) AS (words, is_part)")
+        .withColumn("term", F.explode(_terms(F.col("words"))))
+        .groupBy("row", "version", "entity", "term")
+        .agg(F.bool_or("is_part").alias("is_part"))
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), (F.min("version") < F.max("version")).alias("varied"))
-        .where(F.col("varied") & (F.col("together") >= min_documents))
+        .agg(
+            F.count("*").alias("together"),
+            (F.min("version") < F.max("version")).alias("varied"),
+            F.bool_or("is_part").alias("is_part"),
+        )
+        .where(F.col("is_part") | F.col("varied") & (F.col("together") >= min_documents))
     )
     counts = lookup(together, with_term.agg(F.count("*").alias("with_term")), ["term"])
     counts = lookup(counts, with_entity.agg(F.count("*").alias("with_entity")), ["entity"])
@@ -109,19 +108,30 @@ def _disclosures(corpus: DataFrame, mentions: DataFrame, min_documents: int) ->
     return counts.select("entity", "term", F.try_divide(F.log(posterior / prior), -F.log(prior)).alias("disclosure"))
 
 
-def _rewrite(carriers: DataFrame, revealing: DataFrame) -> DataFrame:
+def _term_spans(carriers: DataFrame, revealing: DataFrame) -> DataFrame:
+    """(row, terms): the spans of revealing terms, of kind `stem` where the generalisation is safe."""
     used = carriers.select("row", F.explode(_terms(F.col("rest"))).alias("term"))
-    risks = used.join(revealing, "term", "left_semi").groupBy("row").agg(F.collect_list("term").alias("risky"))
+    affected = used.join(revealing, "term", "left_semi").select("row").distinct()
+    risky = (
+        carriers.join(affected, "row", "left_semi")
+        .select("row", F.inline(find_matches(F.col("rest"), TERM)))
+        .withColumn("term", F.lower("match"))
+        .join(revealing, "term", "left_semi")
+        .withColumn("term", generalisation(F.col("term")))
+        .join(revealing.withColumn("kind", F.lit("term")), "term", "left")
+    )
+    spans = F.collect_list(F.struct(F.coalesce("kind", F.lit("stem")).alias("kind"), "start", "end"))
+    return risky.groupBy("row").agg(F.array_sort(spans, lambda a, b: a["start"] - b["start"]).alias("terms"))
 
-    def is_risky(term: Column) -> Column:
-        return F.array_contains("risky", F.lower(term))
 
+def _rewrite(carriers: DataFrame, revealing: DataFrame) -> DataFrame:
     def replacement(kind: Column, original: Column) -> Column:
-        general = generalisation(original)
-        return F.when((kind == "term") & ~is_risky(general), general).otherwise(
-            F.concat(F.lit("["), F.upper(kind), F.lit("]"))
-        )
-
-    terms = F.when(F.isnull("risky"), no_spans()).otherwise(find_spans(F.col("rest"), Kind("term", TERM, is_risky)))
-    marked = carriers.join(risks, "row", "left").withColumn("spans", F.concat("spans", terms))
-    return marked.select("doc_id", "spans", replace_spans(F.col("text"), F.col("spans"), replacement).alias("text"))
+        label = F.concat(F.lit("["), F.upper(kind), F.lit("]"))
+        return F.when(kind == "stem", generalisation(original)).otherwise(label)
+
+    terms = F.coalesce("terms", no_spans())
+    return carriers.join(_term_spans(carriers, revealing), "row", "left").select(
+        "doc_id",
+        F.concat("spans", F.transform(terms, lambda span: span.withField("kind", F.lit("term")))).alias("spans"),
+        replace_spans(F.col("text"), F.concat("spans", terms), replacement).alias("text"),
+    )

@@ -94,6 +94,16 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert all(found[i] == (text, []) for i, text in others)
 
 
+def test_a_rare_part_of_an_identifier_reveals_it_from_a_single_document(spark):
+    between = prose(0, 100)
+    letter = (0, f"Ada Quillfeather and ZYXWELL {between} ada.quillfeather@mail.example zyxwell@mail.example")
+    others = [(i, f"Ada quit the mail example {prose(i, 8)}") for i in range(1, 70)]
+    found = by_id(sanitise(frame(spark, [letter, *others])), "text", "spans")
+    assert found[0][0] == f"Ada Qui* and [TERM] {between} [EMAIL] [EMAIL]"
+    assert [tuple(span) for span in found[0][1][2:]] == [("term", 4, 16), ("term", 21, 28)]
+    assert all(found[i] == (text, []) for i, text in others)
+
+
 def test_every_row_comes_back(spark):
     docs = [(1, "a@b.c"), (1, "a@b.c"), (None, "to a@b.c"), (None, "to  a@b.c"), (2, "to a@b.c")]
     assert bag(sanitise(frame(spark, docs)).select("doc_id", "text")) == Counter(
