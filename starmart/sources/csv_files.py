@@ -2,7 +2,8 @@
 
 Spark's own reader either misreads quoted line breaks or gives a whole file to one task. Here files
 are divided like plain text. A first pass sums up what each split does to the quoting, which tells
-every split whether it begins inside a quoted field, and the second pass forms the records.
+every split whether it begins inside a quoted field, and which lines may be part of a longer record.
+Only those lines are shuffled when the records are formed.
 """
 
 import json
@@ -20,6 +21,9 @@ from starmart.plans.checkpoints import Checkpoint
 _DIALECT = {"escape": '"', "nullValue": chr(0xFDD0)}
 # Summaries of this many splits, over 100 TB of input, take a few hundred megabytes.
 _BROADCAST_SPLITS = 1_000_000
+# Beyond either of these more lines are shuffled than need be, which gives the same records.
+_STRETCHES_PER_SPLIT = 512
+_BROADCAST_LINES = 4_000_000
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _OF_FILE = ("utf8", "header_line", "positions")
 
@@ -124,13 +128,17 @@ def _survey(lines: DataFrame) -> DataFrame:
     """One row per split, with what it needs to know about its file and the splits before it.
 
     Adding `shift` to a row gives its line number, and `continues` is the line whose record the split
-    begins in, if any.
+    begins in, if any. Every row outside the `stretches` both begins and ends outside quotes.
     """
 
+    def stretch(low: str, next_turn: str) -> str:
+        return f"struct({low} AS low, coalesce(get(turns, {next_turn}).row, first_row + lines - 1) AS high)"
+
     def open_record(at_first: str) -> str:
         step = "IF(IF(began IS NULL, turn.opens, turn.stays), coalesce(began, turn.row), NULL)"
         return f"aggregate(turns, {at_first}, (began, turn) -> {step})"
 
+    opened = f"array_compact(transform(turns, (turn, i) -> IF(turn.opens, {stretch('turn.row', 'i + 1')}, NULL)))"
     splits = (
         _with_effects(lines)
         .selectExpr("*", r"octet_length(value) - octet_length(replace(value, '\r')) AS returns")
@@ -139,12 +147,17 @@ def _survey(lines: DataFrame) -> DataFrame:
             F.expr("min(row) AS first_row"),
             F.expr("count(*) AS lines"),
             F.expr("max(returns) AS returns"),
-            F.expr("bool_or(opens) AS breaks"),
             F.expr("bool_and(is_valid_utf8(value)) AS utf8"),
             F.expr("min(IF(octet_length(value) > returns, struct(row, value), NULL)) AS first_filled"),
             F.expr("sort_array(collect_list(IF(opens OR NOT stays, struct(row, opens, stays), NULL))) AS turns"),
         )
-        .selectExpr("* EXCEPT (turns)", f"{open_record('bigint(NULL)')} AS fresh", f"{open_record('-1L')} AS carried")
+        .selectExpr(
+            "* EXCEPT (turns)",
+            f"{open_record('bigint(NULL)')} AS fresh",
+            f"{open_record('-1L')} AS carried",
+            f"{stretch('first_row', '0')} AS lead_in",
+            f"IF(size({opened}) > {_STRETCHES_PER_SPLIT}, array({stretch('first_row', '-1')}), {opened}) AS opened",
+        )
         .selectExpr(
             "*",
             "fresh IS NOT NULL AS opens",
@@ -158,7 +171,8 @@ def _survey(lines: DataFrame) -> DataFrame:
     return (
         _with_quoting(splits, Window.partitionBy("file").orderBy("split"), F.lit(False))
         .selectExpr(
-            *("file", "split", "shift", "returns", "breaks", "first_row + shift AS first_line"),
+            *("file", "split", "shift", "returns", "first_row + shift AS first_line"),
+            "IF(begins_inside, concat(array(lead_in), opened), opened) AS stretches",
             f"IF(begins_inside, max({left_open}) OVER ({earlier}), NULL) AS continues",
             "max_by(ends_inside, split) OVER (PARTITION BY file) AS unclosed",
             "bool_and(utf8) OVER (PARTITION BY file) AS utf8",
@@ -181,7 +195,7 @@ def _with_positions(splits: DataFrame, spellings: Sequence[tuple[str, str]]) ->
     return Checkpoint(
         splits.withColumn("names", names).withColumn("positions", F.transform(wanted, position)).drop("names"),
         count=F.count("*"),
-        breaks=F.bool_or("breaks"),
+        doubtful_lines=F.expr("sum(aggregate(stretches, 0L, (total, next) -> total + next.high - next.low + 1))"),
         records_per_line=F.expr("max(returns) + 1"),
         unclosed=F.expr("min(IF(unclosed, file, NULL))"),
         broken_headers=F.bool_or(csv_text.ends_inside_quotes(F.col("header"))),
@@ -195,14 +209,24 @@ def _whole_lines(lines: DataFrame, splits: Checkpoint) -> DataFrame:
     lines = lines.join(summaries, ["file", "split"]).selectExpr(
         "row + shift AS line", "value", "first_line", "continues", *_OF_FILE
     )
-    if not splits["breaks"]:
+    if not splits["doubtful_lines"]:
         return lines
+    if splits["doubtful_lines"] <= _BROADCAST_LINES:
+        stretches = splits.rows.selectExpr("shift", "inline(stretches)")
+        doubtful = F.broadcast(stretches.selectExpr("explode(sequence(low + shift, high + shift)) AS line"))
+        whole = lines.join(doubtful, "line", "left_anti")
+        parts = _with_starts(lines.join(doubtful, "line", "left_semi"))
+    else:
+        lines, is_part = _with_starts(lines), F.expr("begins_inside OR ends_inside")
+        whole, parts = lines.where(~is_part), lines.where(is_part)
+    joined = parts.groupBy("began", *_OF_FILE).agg(
+        F.expr(r"array_join(sort_array(collect_list(struct(line, value))).value, '\n')")
+    )
+    return whole.select("line", *_OF_FILE, "value").union(joined)
+
+
+def _with_starts(lines: DataFrame) -> DataFrame:
+    """Add each line's quoting, and the line in which its record `began`."""
     in_split = Window.partitionBy("first_line").orderBy("line")
     began = F.coalesce(F.max(F.expr("IF(begins_inside, NULL, line)")).over(in_split), "continues")
-    lines = _with_quoting(_with_effects(lines), in_split, F.isnotnull("continues")).withColumn("began", began)
-    joined = (
-        lines.where("begins_inside OR ends_inside")
-        .groupBy("began", *_OF_FILE)
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line, value))).value, '\n')"))
-    )
-    return lines.where("NOT (begins_inside OR ends_inside)").select("line", *_OF_FILE, "value").union(joined)
+    return _with_quoting(_with_effects(lines), in_split, F.isnotnull("continues")).withColumn("began", began)

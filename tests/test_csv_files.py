@@ -10,7 +10,7 @@ import pytest
 from starmart.operators.constraints import MissingColumnsError
 from starmart.sources.csv_files import read_csv, read_export, write_csv
 from tests.awkward import ODD_TEXT
-from tests.support import bag
+from tests.support import bag, rows_shuffled
 
 LEGACY_TEXT = ["\N{EURO SIGN} \N{EM DASH}", " a, b ", 'a "b"', "\n", '"\n\n",\n', "back\\", "NA", "#", "id"]
 RECORDS = [(str(i), LEGACY_TEXT[i % len(LEGACY_TEXT)]) for i in range(600)]
@@ -81,6 +81,21 @@ def test_records_are_those_of_pythons_reader(read_in_order, tmp_path):
     assert [(key or "", text or "") for key, text in read_in_order(tmp_path)] == expected
 
 
+def test_only_the_lines_of_broken_records_are_shuffled(spark, tmp_path):
+    records = [(str(i), "a\nb\nc" if i % 5000 == 1 else 'a, "b"') for i in range(20_000)]
+    (tmp_path / "a.csv").write_text(as_csv(records))
+    rows = read_csv(spark, str(tmp_path), ["id", "text"])
+    assert rows_shuffled(rows) <= 2 * 12
+    assert sorted(rows.collect()) == sorted(records)
+
+
+@pytest.mark.parametrize("limit", ["_STRETCHES_PER_SPLIT", "_BROADCAST_LINES"])
+def test_too_many_broken_records_to_list_are_read_alike(read_in_order, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(f"starmart.sources.csv_files.{limit}", 1)
+    (tmp_path / "a.csv").write_text(as_csv(RECORDS))
+    assert read_in_order(tmp_path) == RECORDS
+
+
 def test_an_unclosed_quote_is_an_error_that_names_the_file(read_in_order, tmp_path):
     (tmp_path / "a.csv").write_text('id,text\n1,a\n2,"b\n' + "3,c\n" * 100)
     with pytest.raises(ValueError, match=r"never closed in .*a\.csv"):
