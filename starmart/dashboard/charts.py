@@ -12,7 +12,7 @@ from starmart.plans.checkpoints import materialize, scratch_scope
 from starmart.plans.stages import stage
 from starmart.sources.datasets import store
 from starmart.warehouse.columns import HAS_DIPLOMA, START
-from starmart.warehouse.jobs import FLAT_TABLE, prepare_star, store_star
+from starmart.warehouse.jobs import FLAT_TABLE, rebuild_star
 from starmart.warehouse.star import flatten_star
 
 
@@ -78,8 +78,7 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Refresh the star in `schema`, then its flat rows and the chart tables in `folder`."""
     with scratch_scope(raw.sparkSession):
-        star = prepare_star(raw, whole_keys, extra_date_formats)
-        store_star(star, schema)
+        star = rebuild_star(raw, schema, whole_keys, extra_date_formats)
         with stage("flatten"):
             flat = store(flatten_star(star), folder, FLAT_TABLE)
         return store_charts(flat, folder)

@@ -30,12 +30,9 @@ def publish_warehouse(
     `target` is the name of a catalog schema, or the settings of a database. The six CSV exports have
     the headers that dashboards read, and the result describes each of their columns as read back.
     """
-    if isinstance(target, str):
-        load, read = partial(jobs.store_star, schema=target), partial(read_table, spark, target)
-    else:
-        with stage("configure"):
-            database = Database.from_settings(spark, target)
-        load, read = partial(jobs.insert_star, database=database), database.read
+    with stage("configure"):
+        database = None if isinstance(target, str) else Database.from_settings(spark, target)
+    read = database.read if database else partial(read_table, spark, target)
 
     def export_flat(flat: DataFrame) -> DataFrame:
         exported = jobs.export(flat, export_dir, FLAT_EXPORT, dashboard_headers=True)
@@ -43,8 +40,12 @@ def publish_warehouse(
         return exported
 
     with scratch_scope(spark):
-        star = jobs.prepare_star(jobs.read_extract(spark, csv_path), whole_keys, extra_date_formats)
-        load(star)
+        raw = jobs.read_extract(spark, csv_path)
+        if database:
+            star = jobs.prepare_star(raw, whole_keys, extra_date_formats)
+            jobs.insert_star(star, database)
+        else:
+            star = jobs.rebuild_star(raw, target, whole_keys, extra_date_formats)
         tables, flat = concurrently(
             spark,
             lambda: jobs.export_tables(spark, read, export_dir, dashboard_headers=True),

@@ -1,7 +1,7 @@
 """Declared tables, and storing them in a schema of Spark's catalog."""
 
 import atexit
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -66,11 +66,17 @@ def scratch_schema(spark: SparkSession) -> str:
     return schema
 
 
-def replace_tables(spark: SparkSession, schema: str, *waves: Mapping[Table, DataFrame]) -> None:
+def replace_tables(
+    spark: SparkSession,
+    schema: str,
+    *waves: Mapping[Table, DataFrame],
+    audit: Callable[[dict[Table, DataFrame]], None] | None = None,
+) -> None:
     """Replace a schema's declared tables together. Each wave is written before the next.
 
     Loads alternate between two folders. The old tables stay readable until all new ones are written
-    and one marker makes the load count, so a load that stops changes nothing.
+    and one marker makes the load count, so a load that stops changes nothing. `audit` sees the new
+    tables as written, and can refuse them by raising an error.
     """
     create_schema(spark, schema)
     location, declared = _location(spark, schema), [table for wave in waves for table in wave]
@@ -84,6 +90,8 @@ def replace_tables(spark: SparkSession, schema: str, *waves: Mapping[Table, Data
 
     for wave in waves:
         concurrently(spark, *(partial(write, table, rows) for table, rows in wave.items()))
+    if audit:
+        audit({table: _read(spark, _folder(location, load), table) for table in declared})
     mark_finished(spark, f"{location}/loads/{load}")
     _register(spark, schema, declared, _folder(location, load))
 
@@ -92,7 +100,11 @@ def read_table(spark: SparkSession, schema: str, table: Table) -> DataFrame:
     """A table as of the last finished load. A new session finds it even without a metastore."""
     create_schema(spark, schema)
     location = _location(spark, schema)
-    return spark.read.schema(table.ddl).parquet(f"{_folder(location, _last_load(spark, location))}/{table.name}")
+    return _read(spark, _folder(location, _last_load(spark, location)), table)
+
+
+def _read(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}")
 
 
 def _register(spark: SparkSession, schema: str, tables: Sequence[Table], folder: str) -> None:

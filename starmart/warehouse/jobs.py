@@ -31,21 +31,37 @@ def read_extract(spark: SparkSession, csv_path: str) -> DataFrame:
     return project_rename(records, {ROW_NO: ROW_NO, **{h: name for name, h in HEADERS.items()}})
 
 
-def prepare_star(
-    raw: DataFrame, whole_keys: bool = False, extra_date_formats: Sequence[str] = ()
-) -> Star:
-    """Validate, clean and model an extract and check all keys, without touching any target."""
+def _model_star(raw: DataFrame, whole_keys: bool, extra_date_formats: Sequence[str]) -> Star:
     with stage("validate"):
         require_columns(raw, [ROW_NO, *COLUMNS])
     with stage("clean"):
         rows = materialize(read_strictly(raw, extra_date_formats))
     with stage("model"):
-        star = build_star(rows, stage("clean")(fill_strictly), whole_keys)
+        return build_star(rows, stage("clean")(fill_strictly), whole_keys)
+
+
+def prepare_star(
+    raw: DataFrame, whole_keys: bool = False, extra_date_formats: Sequence[str] = ()
+) -> Star:
+    """Validate, clean and model an extract and check all keys, without touching any target."""
+    star = _model_star(raw, whole_keys, extra_date_formats)
+    if not whole_keys:
+        with stage("model"):
+            star = star._replace(fact_subscription=materialize(star.fact_subscription))
     with stage("check keys"):
         check_keys(star)
     return star
 
 
+def rebuild_star(
+    raw: DataFrame, schema: str, whole_keys: bool = False, extra_date_formats: Sequence[str] = ()
+) -> Star:
+    """Like `prepare_star` followed by `store_star`, but the facts are written only once."""
+    star = _model_star(raw, whole_keys, extra_date_formats)
+    store_star(star, schema)
+    return star._replace(fact_subscription=tables.read_table(raw.sparkSession, schema, FACT_SUBSCRIPTION))
+
+
 def check_keys(star: Star) -> None:
     """Fail, naming every key concerned, unless all primary and foreign keys hold."""
     broken = broken_keys(star.by_table())
@@ -55,11 +71,19 @@ def check_keys(star: Star) -> None:
 
 
 def store_star(star: Star, schema: str) -> None:
-    """Replace the five tables of a catalog schema, dimensions first. Until then the old star stays."""
+    """Replace the five tables of a catalog schema, dimensions first.
+
+    The old star stays until all five are written and their keys are found to hold.
+    """
+
+    @stage("check keys")
+    def audit(written: Mapping[Table, DataFrame]) -> None:
+        check_keys(Star(**{table.name: rows for table, rows in written.items()}))
+
     dimensions = star.by_table()
     facts = {FACT_SUBSCRIPTION: dimensions.pop(FACT_SUBSCRIPTION)}
     with stage("load"):
-        tables.replace_tables(star.fact_subscription.sparkSession, schema, dimensions, facts)
+        tables.replace_tables(star.fact_subscription.sparkSession, schema, dimensions, facts, audit=audit)
 
 
 def read_star(spark: SparkSession, schema: str) -> Star:
@@ -77,7 +101,7 @@ def insert_star(star: Star, database: Database) -> None:
 def load_star(raw: DataFrame, schema: str, whole_keys: bool = False) -> None:
     """Rebuild the star in `schema` from an extract that is a table already."""
     with scratch_scope(raw.sparkSession):
-        store_star(prepare_star(raw, whole_keys), schema)
+        rebuild_star(raw, schema, whole_keys)
 
 
 def refresh_star(
@@ -89,7 +113,7 @@ def refresh_star(
 ) -> None:
     """Rebuild the star in `schema` from a CSV extract. Any failure leaves the old tables in place."""
     with scratch_scope(spark):
-        store_star(prepare_star(read_extract(spark, csv_path), whole_keys, extra_date_formats), schema)
+        rebuild_star(read_extract(spark, csv_path), schema, whole_keys, extra_date_formats)
 
 
 def export(rows: DataFrame, export_dir: str, name: str, dashboard_headers: bool = False) -> DataFrame:
@@ -111,8 +135,7 @@ def export_flat_csv(
 ) -> DataFrame:
     """Refresh the star, export it as one flat CSV data set and return that as read back."""
     with scratch_scope(spark):
-        star = prepare_star(read_extract(spark, csv_path), whole_keys, extra_date_formats)
-        store_star(star, schema)
+        star = rebuild_star(read_extract(spark, csv_path), schema, whole_keys, extra_date_formats)
         return export(flatten_star(star), export_dir, FLAT_TABLE, dashboard_headers)
 
 

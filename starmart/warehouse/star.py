@@ -16,7 +16,6 @@ from starmart.operators.fanout import Matches, numbered_matches
 from starmart.operators.joins import join_dimension, lookup_key, lookup_roles
 from starmart.operators.ordering import number_rows
 from starmart.operators.projection import project_if_present, project_rename
-from starmart.plans.checkpoints import materialize
 from starmart.plans.stages import concurrently
 from starmart.sources.tables import Table
 from starmart.warehouse.columns import (
@@ -102,6 +101,8 @@ def build_star(rows: DataFrame, fill: Callable[[DataFrame], DataFrame], whole_ke
     By default a row finds its offering by group name and its student by name alone, and gives one
     fact for every pair of matches: namesakes and reused group names multiply facts. With
     `whole_keys` every attribute has to agree, and each row gives exactly one fact.
+
+    The facts are multiplied out whenever they are read, so they are best written down once.
     """
 
     def teaching() -> tuple[DataFrame, DataFrame]:
@@ -125,7 +126,6 @@ def build_star(rows: DataFrame, fill: Callable[[DataFrame], DataFrame], whole_ke
     else:
         by_name = [Matches(offerings, "group_name", "course_offering_id"), Matches(students, "student", "student_id")]
         facts = numbered_matches(facts.select(*own, *SUBSCRIPTION), ROW_NO, by_name, "subscription_id")
-        facts = materialize(facts.drop(ROW_NO, *SUBSCRIPTION))
     return Star(students, instructors, offerings, times, facts.select(*FACT_SUBSCRIPTION.columns))
 
 

@@ -103,6 +103,12 @@ def test_a_stopped_load_leaves_the_old_star_readable_and_a_rerun_completes_it(sp
     assert bag(tables.read_table(spark, schema, DIM_TIME)) == bag(star.dim_time)
 
 
+def test_tables_with_a_broken_key_never_replace_the_star(spark, star, schema):
+    with pytest.raises(StageError, match="'check keys'.*fact_subscription.diploma_time_id"):
+        jobs.store_star(star._replace(dim_time=star.dim_time.where("time_id < 8")), schema)
+    assert bag(spark.table(f"{schema}.dim_time")) == bag(jobs.read_star(spark, schema).dim_time) == bag(star.dim_time)
+
+
 @pytest.mark.parametrize(
     ("text", "stage", "complaint"),
     [
