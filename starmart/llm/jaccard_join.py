@@ -6,7 +6,9 @@
    *home*, the first profile that has it there, and a profile is sent to the homes of its prefix.
 3. A home's profiles are stored in a trie and searched for each other. A crowded home is cut into
    blocks, and each task searches one block's trie for the sets of another.
-4. A task reports counts of links and a spanning forest, never the pairs themselves.
+4. Near copies that crowd a home mostly form a *clique*, whose links are known from its size. Its
+   blocks meet only those of other profiles and not each other.
+5. A task reports counts of links and a spanning forest, never the pairs themselves.
 """
 
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import opens_run
 from starmart.llm.batches import Columns, map_groups
+from starmart.llm.cliques import clique_links, find_cliques
 from starmart.llm.documents import identified
 from starmart.llm.prefix_tree import PrefixTree, Sets
 from starmart.llm.shingle_sets import shingle_sets
@@ -54,8 +57,12 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, block_size:
             F.min("doc_id").alias("first"), F.count("*").alias("copies")
         )
     )
-    tiles = _tiles(profiles, percent, block_size).groupBy("home", "stored_block", "probing_block")
-    found = materialize(map_groups(tiles, lambda tile: _search(tile, percent), "first long, label long, links long"))
+    visits = _visits(profiles, percent)
+    cliques = find_cliques(profiles, _most_crowded_homes(visits, block_size), percent)
+    visits = visits.join(cliques.select("first", "clique"), "first", "left")
+    tiles = _tiles(profiles, visits, block_size).groupBy("home", "stored_block", "probing_block")
+    searched = map_groups(tiles, lambda tile: _search(tile, percent), "first long, label long, links long")
+    found = materialize(searched.union(clique_links(cliques)))
 
     linked = found.groupBy("first").agg(F.sum("links").alias("n_links"))
     components = smallest_reachable(found.select("first", "label")).toDF("first", "smallest")
@@ -70,8 +77,8 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, block_size:
     )
 
 
-def _tiles(profiles: DataFrame, percent: int, block_size: int) -> DataFrame:
-    """Each profile once for every pair of blocks that it takes part in, in each of its homes."""
+def _visits(profiles: DataFrame, percent: int) -> DataFrame:
+    """(first, units, home, leading): each profile in each of its homes, with the elements that lead there."""
     # An element is in the prefix if the weight from there on could still make a link.
     prefix_length = f"""aggregate(
         elements.weight,
@@ -86,15 +93,45 @@ def _tiles(profiles: DataFrame, percent: int, block_size: int) -> DataFrame:
         f"explode(slice(elements.circle, 1, {prefix_length})) AS circle",
     )
     homes = prefixes.groupBy("circle").agg(F.min("first").alias("home"))
-    visits = materialize(
+    return materialize(
         lookup_id(prefixes, homes, "circle")
         .groupBy("first", "units", "home")
         .agg(F.collect_list("circle").alias("leading"))
     )
-    crowds = visits.groupBy("home").agg(F.ceil(F.sum("units") / block_size).alias("blocks"))
+
+
+def _most_crowded_homes(visits: DataFrame, block_size: int) -> DataFrame:
+    """(first, clique): each profile's fullest home, if that has more than one block."""
+    crowds = visits.groupBy("home").agg(F.sum("units").alias("crowd")).where(F.col("crowd") > block_size)
+    fullest = F.max_by("home", F.struct("crowd", "home")).alias("clique")
+    return materialize(lookup_id(visits, crowds, "home").groupBy("first").agg(fullest))
+
+
+def _tiles(profiles: DataFrame, visits: DataFrame, block_size: int) -> DataFrame:
+    """Each profile once for every pair of blocks that it takes part in, in each of its homes.
+
+    A home's largest clique is `settled`, and has blocks of its own after the open ones.
+    """
+    crowds = (
+        visits.groupBy("home", "clique")
+        .agg(F.sum("units").alias("units"))
+        .groupBy("home")
+        .agg(F.expr("sum(units) AS crowd"), F.expr("max(IF(clique IS NULL, NULL, struct(units, clique))) AS largest"))
+        .selectExpr(
+            "home",
+            "largest.clique AS settled",
+            f"ceil(zeroifnull(largest.units) / {block_size}) AS settled_blocks",
+            f"ceil((crowd - zeroifnull(largest.units)) / {block_size}) AS open_blocks",
+        )
+    )
     return (
-        lookup_id(visits, crowds, "home")
-        .selectExpr("*", "pmod(xxhash64(first), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+        lookup_id(visits, crowds.where("open_blocks > 0"), "home")
+        .selectExpr(
+            "*",
+            """IF(clique = settled, open_blocks + pmod(xxhash64(first), settled_blocks),
+                  pmod(xxhash64(first), open_blocks)) AS block""",
+            "explode(sequence(0, open_blocks + IF(clique = settled, 0, settled_blocks) - 1)) AS other",
+        )
         .join(profiles, "first")
         .selectExpr(
             "home",
@@ -102,7 +139,7 @@ def _tiles(profiles: DataFrame, percent: int, block_size: int) -> DataFrame:
             "greatest(block, other) AS probing_block",
             "block <= other AS is_stored",
             "block >= other AS is_probe",
-            *("first", "copies", "n_shingles", "elements", "leading"),
+            *("first", "copies", "n_shingles", "elements", "leading", "clique"),
         )
     )
 
@@ -122,23 +159,32 @@ def _search(tile: pa.RecordBatch, percent: int) -> Columns:
     """For each profile with links in this tile, their number and the first profile they lead to.
 
     A pair is counted in the home of its first common element only. A profile that matches itself
-    stands for documents that link with each other.
+    stands for documents that link with each other. Pairs inside a clique are left out.
     """
     sets, weights, circles = _ranked_sets(tile)
     ids, copies = tile["first"].to_numpy(), tile["copies"].to_numpy()
     stored, probes = (np.flatnonzero(tile[role].to_numpy(False)) for role in ("is_stored", "is_probe"))
     links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    cliques = tile["clique"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    is_member = tile["clique"].is_valid().to_numpy(False)
+
+    def count(linking: np.ndarray, partners: np.ndarray) -> None:
+        links[linking] += copies[partners].sum()
+        members = partners[is_member[partners]]
+        if len(members):
+            links[linking] -= np.bincount(cliques[members], copies[members], len(ids))[cliques[linking]].astype(int)
+
     if len(stored):
         tree = PrefixTree(sets.take(stored), weights)
         leading = np.isin(circles, tile["leading"].flatten().to_numpy())
         within_block = np.array_equal(stored, probes)
         for some_stored, some_probes in tree.search(sets.take(probes), percent, leading):
             ones, others = stored[some_stored], probes[some_probes]
-            links[others] += copies[ones].sum()
+            count(others, ones)
             if within_block:
-                links[np.intersect1d(ones, others, assume_unique=True)] -= 1
+                links[np.intersect1d(ones[~is_member[ones]], others, assume_unique=True)] -= 1
             else:
-                links[ones] += copies[others].sum()
+                count(ones, others)
             joined = np.zeros(len(ids), bool)
             joined[labels[ones]] = joined[labels[others]] = True
             labels[joined[labels]] = np.flatnonzero(joined)[ids[joined].argmin()]

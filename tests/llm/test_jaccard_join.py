@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starmart.llm import queries
+from starmart.llm.batches import map_groups
 from starmart.llm.documents import identified
 from starmart.llm.jaccard_join import jaccard_join
 from starmart.llm.prefix_tree import PrefixTree, Sets
@@ -106,3 +108,25 @@ def test_components_of_long_chains(spark):
     links = spark.createDataFrame([pair for chain in chains for pair in zip(chain, chain[1:])] + [(900, 900)])
     expected = [(vertex, min(chain)) for chain in chains for vertex in chain if vertex != min(chain)]
     assert sorted(map(tuple, smallest_reachable(links).collect())) == sorted(expected)
+
+
+def edited_copies(seed: int, edits: list[int]) -> list[str]:
+    """For each number, one text of 300 words with that many of them replaced."""
+    draw, original = random.Random(seed), words(prose(seed, 300))
+    changes = [{draw.randrange(300): f"edit{draw.random()}" for _ in range(count)} for count in edits]
+    return [" ".join(changed.get(place, word) for place, word in enumerate(original)) for changed in changes]
+
+
+def test_close_copies_are_not_paired_out(spark):
+    docs = numbered(edited_copies(3, [2] * 2000))
+    with mock.patch("starmart.llm.jaccard_join.map_groups", wraps=map_groups) as search:
+        found = by_id(jaccard_join(frame(spark, docs), block_size=16), "component_id", "n_links")
+    assert found == {doc_id: (min(docs)[0], 1999) for doc_id, _ in docs}
+    assert sum(tile["count"] for tile in search.call_args.args[0].count().collect()) < len(docs)
+
+
+def test_cliques_keep_their_links_with_farther_copies(spark):
+    texts = [*edited_copies(4, [0, 1, 1, 2, 2, 3, 4, 5, 7, 9] * 12), *edited_copies(5, [1, 2, 3, 6] * 10)]
+    docs = list(enumerate([*texts, *texts[::7]]))
+    found = jaccard_join(frame(spark, docs), block_size=24)
+    assert by_id(found, *RESULT) == plain_join(docs)
