@@ -7,10 +7,10 @@ as empty, rows that share an id are one document, and an empty input gives an em
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm.documents import identified, select_documents
+from starmart.llm.documents import one_row_per_document, select_documents
 from starmart.llm.jaccard_join import jaccard_join
 from starmart.llm.queries import new_digest_index, packing_layout, standard_mix, toxicity_model
-from starmart.llm.toxicity import score_toxicity
+from starmart.llm.toxicity import harmless_rows
 from starmart.plans.checkpoints import scratch_path, scratch_scope
 from starmart.plans.stages import stage
 from starmart.sources.datasets import load, store
@@ -19,8 +19,7 @@ from starmart.sources.folders import OwnedFolder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model trained on the data set's labels finds harmless."""
-    scores = score_toxicity(identified(docs), toxicity_model(spark, sf_dir))
-    return select_documents(docs, scores.where("predicted = 0"))
+    return harmless_rows(one_row_per_document(docs), toxicity_model(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -99,6 +100,22 @@ def map_batches(
     )
 
 
+def measure_texts(
+    spark: SparkSession, text: Column, function: Callable[[pa.Array], np.ndarray], limit: int = BATCH_BYTES
+) -> Column:
+    """A number for each text, from batches of about `limit` bytes. All other columns stay in the JVM."""
+    _prepare(spark, "measure double")
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _share_heap()
+        for texts in batches:
+            parts = slices(pa.record_batch({"text": texts}), "text", limit)
+            yield pa.array(np.concatenate([function(part["text"]) for part in parts], dtype=np.float64))
+        _return_free_memory()
+
+    return F.arrow_udf(run, "double")(text)
+
+
 def map_groups(groups: GroupedData, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply `function` to each group as one batch. The caller sees to it that groups are bounded."""
     fields = _prepare(groups.session, schema)

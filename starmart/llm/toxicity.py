@@ -8,12 +8,11 @@ so misspelt insults are recognised.
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Columns, map_batches
-from starmart.llm.documents import texts
+from starmart.llm.batches import measure_texts
+from starmart.llm.documents import texts, whole_text
 from starmart.llm.ngrams import TEXT_BYTES_PER_BATCH, Bags, Features
 from starmart.llm.training import minimise, training_set
 from starmart.llm.words import Words
@@ -71,14 +70,22 @@ def train_toxicity_model(
     return ToxicityModel(examples.buckets, vectors * examples.scales[:, None], output, bias)
 
 
+def _toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
+    return measure_texts(spark, whole_text(), lambda batch: model.score(Words(batch)), TEXT_BYTES_PER_BATCH)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """(doc_id, score from 0 to 1, predicted 1 or 0) for every row, without a shuffle.
 
     Null and empty texts get the score of an empty bag. Ids pass through, null or repeated.
     """
+    scores = texts(docs).select("doc_id", _toxicity(docs.sparkSession, model).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
-    def score(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], "score": model.score(Words(batch["text"]))}
 
-    scores = map_batches(texts(docs), score, "doc_id long, score double", limit=TEXT_BYTES_PER_BATCH)
-    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+def harmless_rows(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows for which `score_toxicity` predicts 0, with all their columns unchanged.
+
+    Rows are judged as they are read, so no text is shuffled. A null text is judged as an empty one.
+    """
+    return docs.where(_toxicity(docs.sparkSession, model) < threshold)

@@ -3,11 +3,12 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from starmart.llm.queries import toxicity_scores
 from starmart.plans.checkpoints import materialize
 from tests.llm.corpora import UNKEYED, frame, odd_corpus, sample_corpus, sample_labels, words
 from tests.llm.test_jaccard_join import plain_join
 from tests.llm.test_packing import assert_packed
-from tests.support import bag
+from tests.support import bag, executed_plan
 
 
 def run_stages(spark, docs, data_dir) -> tuple[list[list[tuple]], list]:
@@ -35,6 +36,15 @@ def test_every_stage_takes_effect(spark, larger_data):
     assert sorted(corpus_pipeline.run(spark, larger_data).collect()) == sorted(packed)
 
 
+def test_toxic_documents_go_in_one_pass_without_a_shuffle(spark, larger_data):
+    docs = spark.read.parquet(f"{larger_data}/documents.parquet").selectExpr("*", "1.0 AS score", "1 AS predicted")
+    kept = corpus_pipeline.drop_toxic(spark, docs, larger_data)
+    plan = executed_plan(kept).partition("Initial Plan")[0]
+    assert "Exchange" not in plan and plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+    assert kept.dtypes == docs.dtypes
+    assert bag(kept.select("doc_id")) == bag(toxicity_scores(spark, larger_data).where("predicted = 0").select("doc_id"))
+
+
 @pytest.mark.parametrize("docs", [[*odd_corpus(), *UNKEYED], []], ids=["odd", "empty"])
 def test_every_stage_takes_odd_input(spark, larger_data, docs):
     table = frame(spark, docs)
