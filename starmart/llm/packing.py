@@ -13,7 +13,7 @@ from starmart.llm.tokenizing import Vocabulary
 from starmart.operators.ordering import number_rows
 from starmart.plans.checkpoints import materialize
 
-_SLOTS = ["length", "first", "items", "per_sequence", "sequence_id", "offset"]
+_SLOTS = ["first", "items", "per_sequence", "sequence_id", "offset"]
 
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048) -> DataFrame:
@@ -63,8 +63,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, large_share: float = 0.
     queue = pieces.select(length, luck, F.xxhash64(F.struct("*")).alias("content"), F.struct("*").alias("row"))
     queue = queue.withColumn("copy", F.monotonically_increasing_id())
     ranked = number_rows(queue, ["length", "luck", "content", "copy"], "rank", 0)
+    slots, cell_size = _slots(pieces.sparkSession, patterns, counts)
     return (
-        ranked.join(F.broadcast(_slots(pieces.sparkSession, patterns, counts)), "length")
+        ranked.withColumn("cell", F.expr(f"rank DIV {cell_size}"))
+        .join(F.broadcast(slots), "cell")
         .where("rank >= first AND rank < first + items")
         .selectExpr(
             "row.*",
@@ -74,19 +76,26 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, large_share: float = 0.
     )
 
 
-def _slots(spark: SparkSession, patterns: list[Pattern], counts: np.ndarray) -> DataFrame:
-    """One row for each run of each pattern: a range of ranks, and where its first piece goes."""
+def _slots(spark: SparkSession, patterns: list[Pattern], counts: np.ndarray) -> tuple[DataFrame, int]:
+    """Each run of each pattern as a range of ranks and where its first piece goes, and the size of a cell.
+
+    The ranks are cut into at most as many equal cells as there are runs, and a run is listed under
+    every `cell` that it touches. That at most doubles the rows, and a piece meets about two of them
+    on average, even if one length fills the gaps of thousands of patterns.
+    """
     next_rank = np.cumsum(counts) - counts
     rows, sequence_id = [], 0
     for pattern in patterns:
         offset = 0
         for length, items in pattern.runs:
-            rows.append((length, next_rank[length], pattern.bins * items, items, sequence_id, offset))
+            rows.append((next_rank[length], pattern.bins * items, items, sequence_id, offset))
             next_rank[length] += pattern.bins * items
             offset += length * items
         sequence_id += pattern.bins
     columns = np.array(rows, np.int64).reshape(-1, len(_SLOTS)).T
-    return spark.createDataFrame(pa.table(list(columns), names=_SLOTS))
+    cell_size = -(-int(counts.sum()) // len(rows)) if rows else 1
+    cells = F.expr(f"explode(sequence(first DIV {cell_size}, (first + items - 1) DIV {cell_size}))")
+    return spark.createDataFrame(pa.table(list(columns), names=_SLOTS)).withColumn("cell", cells), cell_size
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:

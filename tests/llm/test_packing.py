@@ -29,6 +29,11 @@ def assert_packed(rows, docs) -> int:
     """Check pieces and places, and return the number of sequences."""
     expected = Counter((*place, len(ids), crc32(ids)) for *place, ids in plain_pieces(docs))
     assert Counter((row.doc_id, row.piece, row.start, row.length, row.ids_crc32) for row in rows) == expected
+    return assert_gapless(rows)
+
+
+def assert_gapless(rows) -> int:
+    """Check that every sequence is filled from 0 and within its capacity, and return their number."""
     filled = defaultdict(int)
     for row in sorted(rows, key=lambda row: row.offset):
         assert row.offset == filled[row.sequence_id]
@@ -79,6 +84,13 @@ def test_every_row_is_packed(spark, many_partitions, docs):
     assert_packed(queries.packing_layout(frame(spark, docs)).collect(), docs)
 
 
+def test_one_length_may_fill_the_gaps_of_many_patterns(spark):
+    pieces = spark.range(30_000).selectExpr("id AS doc_id", "0 AS piece", "IF(id < 900, 1100 + id, 17) AS length")
+    rows = pack_pieces(pieces).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(30_000))
+    assert assert_gapless(rows) <= 1.01 * sum(row.length for row in rows) / 2048
+
+
 def test_sequences_hold_their_pieces(spark):
     docs = [*sample_corpus("sf0.001")[:20], *UNKEYED]
     pieces = cut_pieces(frame(spark, docs), Vocabulary.from_file(queries.TRAINING_TOKENIZER), 128)
