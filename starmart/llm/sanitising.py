@@ -7,7 +7,7 @@ of the entity's information content that the term gives away:
     log(P(entity | term) / P(entity)) / -log P(entity)
 
 It is 0 for an unrelated term and 1 for a term that is found nowhere else. Probabilities are shares
-of all documents, and a term occurs with an entity where it stands close to it or is a part of it.
+of all documents, and a term occurs with an entity in every document that holds both, however far apart.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -34,16 +34,16 @@ def _terms(text: Column) -> Column:
     return let(own, lambda terms: F.concat(terms, F.array_distinct(F.transform(terms, generalisation))))
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_documents: int = 2, reach: int = 120) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_documents: int = 2) -> DataFrame:
     """(doc_id, spans, text) for every row: what was found, and the text without it.
 
     Identifiers become `[EMAIL]`, `[IP]`, `[CARD]` or `[PHONE]`. In the documents that have any, a
     term is a span of kind `term` if it discloses more than `max_disclosure` of some entity. It is
     generalised, or becomes `[TERM]` if its generalisation discloses too much as well.
 
-    Any rare word would seem to give away an entity that it meets by chance. So a term must stand
-    within `reach` characters of the entity in `min_documents` documents that aren't all one text. One
-    document is enough for a part of the identifier itself, such as the surname in an address.
+    Any rare word would seem to give away an entity that it meets by chance. So a term must share
+    `min_documents` documents with the entity that aren't all one text. One document is enough for a
+    part of the identifier itself, such as the surname in an address.
 
     Documents without identifiers come back unchanged, with null texts as empty ones. Each row is a
     document of its own, and ids pass through, null or repeated.
@@ -54,58 +54,84 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_documents: int =
     carriers = materialize(
         found.where("size(spans) > 0").withColumns({"rest": blanked, "row": F.monotonically_increasing_id()})
     )
-    revealing = (
-        _disclosures(corpus, _mentions(carriers, reach), min_documents)
-        .where(F.col("disclosure") > max_disclosure)
-        .select("term")
-        .distinct()
-    )
+    revealing = _revealing_terms(corpus, carriers, max_disclosure, min_documents)
     untouched = found.where("size(spans) = 0").select("doc_id", no_spans().alias("spans"), "text")
     return _rewrite(carriers, materialize(revealing)).unionByName(untouched)
 
 
-def _mentions(carriers: DataFrame, reach: int) -> DataFrame:
-    """(row, version, entity, value, nearby): each identifier with the whole terms around it."""
+def _contents(carriers: DataFrame) -> DataFrame:
+    """(row, copies, mentions, terms) for each distinct text, where a mention is (entity, value).
 
-    def mention(original: Column, padded: Column, span: Column) -> Column:
+    An identifier may begin or end inside a term, so the pieces on either side count as terms too.
+    """
+
+    def mention(original: Column, span: Column) -> Column:
         value = F.lower(excerpt(original, span["start"], span["end"]))
         spelling = F.when(span["kind"].isin("card", "phone"), F.regexp_replace(value, "[^0-9]", "")).otherwise(value)
-        nearby = excerpt(padded, span["start"], span["end"] + 2 * reach)
-        entity = F.xxhash64(span["kind"], spelling)
-        return F.struct(entity.alias("entity"), value.alias("value"), nearby.alias("nearby"))
-
-    margin = F.lit(" " * reach)
-    mentions = let(
-        F.array(indexed(F.col("text")), indexed(F.concat(margin, "rest", margin))),
-        lambda both: F.transform("spans", lambda span: mention(both[0], both[1], span)),
+        return F.struct(F.xxhash64(span["kind"], spelling).alias("entity"), value.alias("value"))
+
+    mentions = let(indexed(F.col("text")), lambda original: F.transform("spans", lambda span: mention(original, span)))
+    versions = carriers.groupBy(F.sha2("text", 256)).agg(F.min("row").alias("row"), F.count("*").alias("copies"))
+    distinct = carriers.join(versions.select("row", "copies"), "row").withColumn("mentions", mentions)
+    terms = _terms(F.concat_ws(" ", "text", "rest", "mentions.value"))
+    return distinct.select("row", "copies", "mentions", terms.alias("terms"))
+
+
+def _revealing_terms(corpus: DataFrame, carriers: DataFrame, max_disclosure: float, min_documents: int) -> DataFrame:
+    """Each term that discloses too much of some entity, and is seen with it often enough."""
+    prior = F.col("with_entity") / corpus.count()
+
+    def reveals(together: Column) -> Column:
+        return F.try_divide(F.log(together / F.col("with_term") / prior), -F.log(prior)) > max_disclosure
+
+    contents = materialize(_contents(carriers))
+    mentions = contents.select("row", "copies", F.inline("mentions"))
+    uses = contents.select("row", F.explode("terms").alias("term"))
+    holdings = mentions.select("row", "copies", "entity").distinct()
+    with_entity = materialize(
+        holdings.groupBy("entity").agg(
+            F.sum("copies").alias("with_entity"),
+            F.count("*").alias("texts"),
+            F.struct(F.min("row").alias("first"), F.bit_xor(F.xxhash64("row")).alias("all")).alias("places"),
+        )
     )
-    rows = carriers.withColumn("version", F.xxhash64("text")).select("row", "version", F.inline(mentions))
-    return rows.withColumn("nearby", F.regexp_replace("nearby", rf"\A{TERM}|{TERM}\z", ""))
-
-
-def _disclosures(corpus: DataFrame, mentions: DataFrame, min_documents: int) -> DataFrame:
-    """(entity, term, disclosure) for the pairs that are seen often enough."""
-    with_term = corpus.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term")
-    with_entity = mentions.select("entity", "row").distinct().groupBy("entity")
-    together = (
-        mentions.selectExpr("row", "version", "entity", "stack(2, value, true, nearby, false) AS (words, is_part)")
-        .withColumn("term", F.explode(_terms(F.col("words"))))
-        .groupBy("row", "version", "entity", "term")
-        .agg(F.bool_or("is_part").alias("is_part"))
+    with_term = materialize(_term_counts(corpus, contents))
+
+    parts = (
+        mentions.select("row", "copies", "entity", F.explode(_terms(F.col("value"))).alias("term"))
+        .distinct()
         .groupBy("entity", "term")
-        .agg(
-            F.count("*").alias("together"),
-            (F.min("version") < F.max("version")).alias("varied"),
-            F.bool_or("is_part").alias("is_part"),
-        )
-        .where(F.col("is_part") | F.col("varied") & (F.col("together") >= min_documents))
+        .agg(F.sum("copies").alias("together"))
     )
-    counts = lookup(together, with_term.agg(F.count("*").alias("with_term")), ["term"])
-    counts = lookup(counts, with_entity.agg(F.count("*").alias("with_entity")), ["entity"])
+    parts = lookup(lookup(parts, with_term, ["term"]), with_entity, ["entity"]).where(reveals(F.col("together")))
 
-    prior = F.col("with_entity") / corpus.count()
-    posterior = F.col("together") / F.greatest("with_term", "together")
-    return counts.select("entity", "term", F.try_divide(F.log(posterior / prior), -F.log(prior)).alias("disclosure"))
+    # Entities that occur in just the same texts are disclosed alike, so one of them stands for all.
+    recurring = (
+        with_entity.where((F.col("texts") > 1) & (F.col("with_entity") >= min_documents))
+        .groupBy("places", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    candidates = lookup(uses, with_term.where(F.col("with_term") >= min_documents), ["term"], "inner")
+    # A pair is only counted if it would pass when the two met as often as the rarer one occurs.
+    pairs = (
+        lookup(holdings, recurring, ["entity"], "inner")
+        .join(candidates, "row")
+        .where(reveals(F.least("with_entity", "with_term")))
+        .groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+        .where((F.col("texts") > 1) & (F.col("together") >= min_documents) & reveals(F.col("together")))
+    )
+    return parts.select("term").union(pairs.select("term")).distinct()
+
+
+def _term_counts(corpus: DataFrame, contents: DataFrame) -> DataFrame:
+    """(term, with_term): how many of all documents have each term of the texts with identifiers."""
+    others = corpus.where(F.size(identifier_spans(F.col("text"))) == 0)
+    outside = others.select(F.explode(_terms(F.col("text"))), F.lit(1), F.lit(False))
+    inside = contents.select(F.explode("terms").alias("term"), "copies", F.lit(True).alias("carried"))
+    counts = inside.union(outside).groupBy("term")
+    counts = counts.agg(F.sum("copies").alias("with_term"), F.bool_or("carried").alias("carried"))
+    return counts.where("carried").drop("carried")
 
 
 def _term_spans(carriers: DataFrame, revealing: DataFrame) -> DataFrame:

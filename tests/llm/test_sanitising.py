@@ -104,6 +104,19 @@ def test_a_rare_part_of_an_identifier_reveals_it_from_a_single_document(spark):
     assert all(found[i] == (text, []) for i, text in others)
 
 
+def test_a_name_reveals_an_identifier_however_far_away(spark):
+    between = prose(0, 100)
+    far = [(i, f"Zyxwell note{i} {between} q@mail.example 10.0.0.1") for i in range(4)]
+    mostly_far = [(i, f"Vexley note{i} {between} +1 555 010 0199") for i in range(4, 8)]
+    near = [(i, f"note{i} Vexley +1 (555) 010-0199") for i in (8, 9)]
+    others = [(i, f"mail example note{i} {between}") for i in range(20, 90)]
+    found = by_id(sanitise(frame(spark, [*far, *mostly_far, *near, *others])), "text")
+    assert found[0] == f"[TERM] note0 {between} [EMAIL] [IP]"
+    assert found[4] == f"[TERM] note4 {between} [PHONE]"
+    assert found[8] == "note8 [TERM] [PHONE]"
+    assert all(found[i] == text for i, text in others)
+
+
 def test_every_row_comes_back(spark):
     docs = [(1, "a@b.c"), (1, "a@b.c"), (None, "to a@b.c"), (None, "to  a@b.c"), (2, "to a@b.c")]
     assert bag(sanitise(frame(spark, docs)).select("doc_id", "text")) == Counter(
