@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from starmart.llm.documents import texts
 from starmart.llm.identifiers import excerpt, find_matches, identifier_spans, indexed, let, no_spans, replace_spans
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, rows_with_keys
 from starmart.plans.checkpoints import materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 
 _STEM_LENGTH = 3
+# About 64 MB. More are joined by a shuffle, with the same result.
+_BROADCAST_VERSIONS = 2 << 20
 
 
 def generalisation(term: Column) -> Column:
@@ -28,24 +30,28 @@ def generalisation(term: Column) -> Column:
     return F.concat(F.substring(term, 1, _STEM_LENGTH), F.lit("*"))
 
 
+def _own_terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
+
+
 def _terms(text: Column) -> Column:
     """A text's distinct terms in lower case, and their generalisations."""
-    own = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
-    return let(own, lambda terms: F.concat(terms, F.array_distinct(F.transform(terms, generalisation))))
+    return let(_own_terms(text), lambda terms: F.concat(terms, F.array_distinct(F.transform(terms, generalisation))))
 
 
 def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_documents: int = 2) -> DataFrame:
     """(doc_id, spans, text) for every row: what was found, and the text without it.
 
-    Identifiers become `[EMAIL]`, `[IP]`, `[CARD]` or `[PHONE]`. In the documents that have any, a
-    term is a span of kind `term` if it discloses more than `max_disclosure` of some entity. It is
+    Identifiers become `[EMAIL]`, `[IP]`, `[CARD]` or `[PHONE]`. In any document, a term is a span
+    of kind `term` if it discloses more than `max_disclosure` of some entity of the corpus. It is
     generalised, or becomes `[TERM]` if its generalisation discloses too much as well.
 
     Any rare word would seem to give away an entity that it meets by chance. So a term must share
     `min_documents` documents with the entity that aren't all one text. One document is enough for a
-    part of the identifier itself, such as the surname in an address.
+    part of the identifier itself, such as the surname in an address. A text and its near copy share
+    their rare words anyway, so these two alone are no reason to change a document without identifiers.
 
-    Documents without identifiers come back unchanged, with null texts as empty ones. Each row is a
+    Documents without spans come back unchanged, with null texts as empty ones. Each row is a
     document of its own, and ids pass through, null or repeated.
     """
     corpus = texts(docs)
@@ -54,9 +60,9 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_documents: int =
     carriers = materialize(
         found.where("size(spans) > 0").withColumns({"rest": blanked, "row": F.monotonically_increasing_id()})
     )
-    revealing = _revealing_terms(corpus, carriers, max_disclosure, min_documents)
-    untouched = found.where("size(spans) = 0").select("doc_id", no_spans().alias("spans"), "text")
-    return _rewrite(carriers, materialize(revealing)).unionByName(untouched)
+    revealing = materialize(_revealing_terms(corpus, carriers, max_disclosure, min_documents))
+    others = _rewrite_others(corpus, revealing.where("everywhere").select("term"))
+    return _rewrite(carriers, revealing.select("term")).unionByName(others)
 
 
 def _contents(carriers: DataFrame) -> DataFrame:
@@ -78,7 +84,10 @@ def _contents(carriers: DataFrame) -> DataFrame:
 
 
 def _revealing_terms(corpus: DataFrame, carriers: DataFrame, max_disclosure: float, min_documents: int) -> DataFrame:
-    """Each term that discloses too much of some entity, and is seen with it often enough."""
+    """(term, everywhere) for each term that discloses too much of an entity that it meets often enough.
+
+    `everywhere` is false if they only ever meet in two texts, of which one is a near copy of the other.
+    """
     prior = F.col("with_entity") / corpus.count()
 
     def reveals(together: Column) -> Column:
@@ -113,15 +122,32 @@ def _revealing_terms(corpus: DataFrame, carriers: DataFrame, max_disclosure: flo
     )
     candidates = lookup(uses, with_term.where(F.col("with_term") >= min_documents), ["term"], "inner")
     # A pair is only counted if it would pass when the two met as often as the rarer one occurs.
-    pairs = (
+    pairs = materialize(
         lookup(holdings, recurring, ["entity"], "inner")
         .join(candidates, "row")
         .where(reveals(F.least("with_entity", "with_term")))
         .groupBy("entity", "term", "with_entity", "with_term")
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+        .agg(
+            F.sum("copies").alias("together"),
+            F.count("*").alias("texts"),
+            F.min("row").alias("first"),
+            F.max("row").alias("last"),
+        )
         .where((F.col("texts") > 1) & (F.col("together") >= min_documents) & reveals(F.col("together")))
     )
-    return parts.select("term").union(pairs.select("term")).distinct()
+    compared = _compare(pairs.where("texts = 2").select("first", "last").distinct(), carriers)
+    judged = lookup(pairs, compared, ["first", "last"]).selectExpr("term", "texts > 2 OR NOT alike AS everywhere")
+    found = judged.union(parts.select("term", F.lit(True)))
+    return found.groupBy("term").agg(F.bool_or("everywhere").alias("everywhere"))
+
+
+def _compare(couples: DataFrame, carriers: DataFrame) -> DataFrame:
+    """(first, last, alike): whether most of the terms of two rows are in both."""
+    terms = carriers.select("row", _own_terms(F.col("rest")))
+    for side in ("first", "last"):
+        couples = couples.join(terms.toDF(side, f"{side}_terms"), side)
+    shared, either = F.array_intersect("first_terms", "last_terms"), F.array_union("first_terms", "last_terms")
+    return couples.select("first", "last", (2 * F.size(shared) > F.size(either)).alias("alike"))
 
 
 def _term_counts(corpus: DataFrame, contents: DataFrame) -> DataFrame:
@@ -137,12 +163,14 @@ def _term_counts(corpus: DataFrame, contents: DataFrame) -> DataFrame:
 def _term_spans(carriers: DataFrame, revealing: DataFrame) -> DataFrame:
     """(row, terms): the spans of revealing terms, of kind `stem` where the generalisation is safe."""
     used = carriers.select("row", F.explode(_terms(F.col("rest"))).alias("term"))
-    affected = used.join(revealing, "term", "left_semi").select("row").distinct()
-    risky = (
+    affected = rows_with_keys(used, revealing).select("row").distinct()
+    matches = (
         carriers.join(affected, "row", "left_semi")
         .select("row", F.inline(find_matches(F.col("rest"), TERM)))
         .withColumn("term", F.lower("match"))
-        .join(revealing, "term", "left_semi")
+    )
+    risky = (
+        rows_with_keys(matches, revealing)
         .withColumn("term", generalisation(F.col("term")))
         .join(revealing.withColumn("kind", F.lit("term")), "term", "left")
     )
@@ -161,3 +189,19 @@ def _rewrite(carriers: DataFrame, revealing: DataFrame) -> DataFrame:
         F.concat("spans", F.transform(terms, lambda span: span.withField("kind", F.lit("term")))).alias("spans"),
         replace_spans(F.col("text"), F.concat("spans", terms), replacement).alias("text"),
     )
+
+
+def _rewrite_others(corpus: DataFrame, revealing: DataFrame) -> DataFrame:
+    """All documents without identifiers. Only those that hold a revealing term are stored and rewritten."""
+    keyed = corpus.withColumns({"version": F.xxhash64("text"), "spans": no_spans()})
+    uses = keyed.select("version", F.explode(_own_terms(F.col("text"))).alias("term"))
+    holders = materialize(rows_with_keys(uses, revealing).select("version").distinct())
+    if holders.count() <= _BROADCAST_VERSIONS:
+        holders = F.broadcast(holders)
+    touched = keyed.join(holders, "version", "left_semi")
+    touched = materialize(touched.withColumn("row", F.monotonically_increasing_id()))
+
+    no_identifier = F.size(identifier_spans(F.col("text"))) == 0
+    rewritten = _rewrite(touched.where(no_identifier).withColumn("rest", F.col("text")), revealing)
+    untouched = keyed.where(no_identifier).join(holders, "version", "left_anti")
+    return rewritten.unionByName(untouched.drop("version"))

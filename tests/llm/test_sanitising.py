@@ -117,6 +117,23 @@ def test_a_name_reveals_an_identifier_however_far_away(spark):
     assert all(found[i] == text for i, text in others)
 
 
+def test_revealing_terms_are_hidden_in_documents_without_identifiers(spark):
+    form_letters = [(i, f"Dear Zyxwell, see note{i} and write to q@mail.example") for i in range(4)]
+    unlike = [(i, f"Vexley {prose(i, 30)} +1 555 010 0199") for i in (4, 5)]
+    near_copies = [(i, f"Marzipan {prose(6, 30)} note{i} 10.0.0.1") for i in (6, 7)]
+    alone = [(8, "ask ZYXWELL"), (8, "ask ZYXWELL"), (None, "ask Vexley"), (9, "ask Kwok"), (10, "ask for Marzipan")]
+    others = [(i, "Dear all, see the note and write to mail or ask for an example") for i in range(20, 2000)]
+    result = sanitise(frame(spark, [*form_letters, *unlike, *near_copies, (11, "kwok@mail.example"), *alone, *others]))
+    rows = Counter((row.doc_id, row.text, *map(tuple, row.spans)) for row in result.collect())
+    assert {row: count for row, count in rows.items() if row[1].startswith("ask")} == {
+        (8, "ask [TERM]", ("term", 4, 11)): 2,
+        (None, "ask [TERM]", ("term", 4, 10)): 1,
+        (9, "ask [TERM]", ("term", 4, 8)): 1,
+        (10, "ask for Marzipan"): 1,
+    }
+    assert rows.total() == 14 + len(others) and all(rows[other] == 1 for other in others)
+
+
 def test_every_row_comes_back(spark):
     docs = [(1, "a@b.c"), (1, "a@b.c"), (None, "to a@b.c"), (None, "to  a@b.c"), (2, "to a@b.c")]
     assert bag(sanitise(frame(spark, docs)).select("doc_id", "text")) == Counter(
