@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from starmart.llm.arrays import offsets_of, ranges, run_starts, runs, scramble
+from starmart.llm.sparse import SparseRows
 from starmart.llm.words import Words, hash_strings
 
 BUCKET_BITS = 21
@@ -74,13 +75,15 @@ class Bags:
         texts = keys >> BUCKET_BITS
         return texts, keys & BUCKETS - 1, counts > np.maximum(_MARKING_SHARE * self._sizes, 1)[texts]
 
-    def shares(self, chosen: np.ndarray) -> np.ndarray:
+    def shares(self, chosen: np.ndarray) -> SparseRows:
         """A matrix with the share of each bag that falls into each of the `chosen` buckets."""
         columns = np.full(BUCKETS, -1, np.int32)
         columns[chosen] = np.arange(len(chosen))
         texts, buckets, counts = self._entries(columns >= 0)
-        cells = np.bincount(texts * len(chosen) + columns[buckets], counts, self._texts * len(chosen))
-        return (cells.reshape(self._texts, len(chosen)) / self._sizes[:, None]).astype(np.float32)
+        cells, places = np.unique(texts << BUCKET_BITS | columns[buckets], return_inverse=True)
+        texts = cells >> BUCKET_BITS
+        shares = (np.bincount(places, counts) / self._sizes[texts]).astype(np.float32)
+        return SparseRows(cells & BUCKETS - 1, shares, np.bincount(texts, minlength=self._texts), len(chosen))
 
     def _entries(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, bucket, count) for the wanted buckets. A text may list a bucket several times."""

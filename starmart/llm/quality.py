@@ -12,6 +12,7 @@ from starmart.llm.arrays import covered, runs, scramble
 from starmart.llm.batches import Columns, map_batches
 from starmart.llm.documents import texts
 from starmart.llm.ngrams import TEXT_BYTES_PER_BATCH, Bags, Features
+from starmart.llm.sparse import SparseRows
 from starmart.llm.training import minimise, sigmoid, training_set
 from starmart.llm.words import Fingerprints, Words
 
@@ -48,33 +49,31 @@ class QualityModel:
         return np.interp(scores, *self.curve)
 
 
-def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 6000, max_buckets: int = 1024
-) -> QualityModel:
+def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 6000) -> QualityModel:
     """Fit on at most `max_examples` documents, given `labels` as (doc_id, 1 for good or 0).
 
     Scores of examples that a fit has not seen are turned into probabilities by isotonic regression.
     Without usable labels, every text gets one half.
     """
-    examples = training_set(docs, labels, FEATURES, max_examples, max_buckets)
+    examples = training_set(docs, labels, FEATURES, max_examples)
     inputs, answers = examples.inputs, examples.labels.astype(np.float32)
     numbers = np.arange(len(answers))
     unseen_scores = np.zeros(len(answers))
     for fold in range(_FOLDS):
         weights, intercept = _fit(inputs, answers, numbers[numbers % _FOLDS != fold])
-        unseen_scores[fold::_FOLDS] = sigmoid(inputs[fold::_FOLDS] @ weights + intercept)
+        unseen_scores[fold::_FOLDS] = sigmoid(inputs.take(numbers[fold::_FOLDS]) @ weights + intercept)
     curve = calibration_curve(unseen_scores, answers)
     weights, intercept = _fit(inputs, answers, numbers)
     return QualityModel(examples.buckets, weights * examples.scales, intercept, curve)
 
 
-def _fit(inputs: np.ndarray, answers: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, float]:
-    weights, intercept = np.zeros(inputs.shape[1], np.float32), np.zeros(1, np.float32)
+def _fit(inputs: SparseRows, answers: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, float]:
+    weights, intercept = np.zeros(inputs.width, np.float32), np.zeros(1, np.float32)
 
     def gradients(batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        some = inputs[rows[batch]]
+        some = inputs.take(rows[batch])
         errors = (sigmoid(some @ weights + intercept) - answers[rows[batch]]) / len(batch)
-        return errors @ some + _PENALTY / len(rows) * weights, errors.sum()
+        return some.weighted_sum(errors) + _PENALTY / len(rows) * weights, errors.sum()
 
     minimise([weights, intercept], gradients, len(rows), steps=800, rate=0.05)
     return weights, float(intercept[0])

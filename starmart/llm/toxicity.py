@@ -46,13 +46,13 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 12000, max_buckets: int = 2048, dimensions: int = 16
+    docs: DataFrame, labels: DataFrame, max_examples: int = 12000, dimensions: int = 16
 ) -> ToxicityModel:
     """Fit on at most `max_examples` documents, given `labels` as (doc_id, 1 for toxic or 0).
 
     Only texts are looked at. Without usable labels, every text scores 0.1.
     """
-    examples = training_set(docs, labels, FEATURES, max_examples, max_buckets)
+    examples = training_set(docs, labels, FEATURES, max_examples)
     answers = np.eye(2, dtype=np.float32)[examples.labels]
     random = np.random.default_rng(0)
     vectors = np.zeros((len(examples.buckets), dimensions), np.float32)
@@ -60,11 +60,12 @@ def train_toxicity_model(
     bias = np.log(_PRIOR).astype(np.float32)
 
     def gradients(batch: np.ndarray) -> tuple[np.ndarray, ...]:
-        shares = examples.inputs[batch]
-        hidden = shares @ vectors
-        errors = (_softmax(hidden @ output + bias) - answers[batch]) / len(batch)
+        shares = examples.inputs.take(batch)
+        logits = np.column_stack([shares @ column for column in (vectors @ output).T])
+        errors = (_softmax(logits + bias) - answers[batch]) / len(batch)
+        by_bucket = np.column_stack([shares.weighted_sum(column) for column in errors.T])
         decay = _PENALTY / len(answers)
-        return shares.T @ (errors @ output.T) + decay * vectors, hidden.T @ errors + decay * output, errors.sum(0)
+        return by_bucket @ output.T + decay * vectors, vectors.T @ by_bucket + decay * output, errors.sum(0)
 
     minimise([vectors, output, bias], gradients, len(answers), steps=1000, rate=0.03)
     return ToxicityModel(examples.buckets, vectors * examples.scales[:, None], output, bias)

@@ -1,7 +1,7 @@
-"""A training matrix of bounded size for the text classifiers, and the optimiser that they share.
+"""A sparse training matrix for the text classifiers, and the optimiser that they share.
 
 Spark samples the labelled rows, hashes their whole texts and finds the buckets that tell the two
-labels apart. Only those columns of those rows are collected, however long the texts are.
+labels apart. Every such bucket is a column, and only the filled cells of those rows are collected.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import binary_column, records
+from starmart.llm.arrays import binary_column, binary_values, records
 from starmart.llm.batches import Columns, map_batches, map_partitions, slices
 from starmart.llm.documents import identified
 from starmart.llm.ngrams import BUCKETS, Bags, Features
+from starmart.llm.sparse import SparseRows
 from starmart.llm.words import Words
 from starmart.plans.checkpoints import Checkpoint, materialize, scratch_scope
 
@@ -26,12 +27,12 @@ _LEAST_EVIDENCE = 10.8
 # A column's scale goes with this power of its G statistic.
 _EMPHASIS = 1.5
 
-_CELL = np.dtype([("column", "<u2"), ("share", "<f4")])
+_CELL = np.dtype([("column", "<u4"), ("share", "<f4")])
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """`inputs[i, j]` is the share of example i's bag that falls into `buckets[j]`, times `scales[j]`.
+    """Cell (i, j) of `inputs` is the share of example i's bag in `buckets[j]`, times `scales[j]`.
 
     The scales bring the most telling columns to about 1 and the others to less, so that a penalty on
     the weights bears hardest on what may be chance. Examples are in a fixed pseudorandom order.
@@ -39,38 +40,35 @@ class TrainingSet:
 
     buckets: np.ndarray
     scales: np.ndarray
-    inputs: np.ndarray
+    inputs: SparseRows
     labels: np.ndarray
 
 
-def training_set(
-    docs: DataFrame, labels: DataFrame, features: Features, max_examples: int, max_buckets: int
-) -> TrainingSet:
+def training_set(docs: DataFrame, labels: DataFrame, features: Features, max_examples: int) -> TrainingSet:
     """Prepare at most `max_examples` documents, given `labels` as (doc_id, 0 or 1).
 
     Labels that are null, neither 0 nor 1, or without a document are ignored. Copies of a text are
     one example, and an example that has both labels counts as 1.
     """
-    if max_buckets > 1 << 16:
-        raise ValueError("at most 65,536 buckets can be trained")
     with scratch_scope(docs.sparkSession):
         sample = Checkpoint(_sample(docs, labels, max_examples), size=F.count("*"), ones=F.sum("label"))
         counts = _bucket_counts(sample.rows, features)
         evidence = _g_statistic(F.col("ones"), F.col("texts"), sample["ones"] or 0, sample["size"])
-        best = (
+        telling = (
             counts.select("bucket", evidence.alias("evidence"))
             .where(F.col("evidence") >= _LEAST_EVIDENCE)
             .groupBy("bucket")
             .agg(F.max("evidence").alias("evidence"))
-            .orderBy(F.desc("evidence"), "bucket")
-            .limit(max_buckets)
-            .collect()
+            .toArrow()
+            .sort_by([("evidence", "descending"), ("bucket", "ascending")])
         )
-        buckets = np.array([row.bucket for row in best], np.int64)
+        buckets = telling["bucket"].to_numpy().astype(np.int64)
         shares, answers = _collect_shares(sample.rows, features, buckets)
-    strength = np.array([row.evidence / best[0].evidence for row in best])
-    scales = (strength**_EMPHASIS * np.count_nonzero(shares, axis=0) / shares.sum(axis=0)).astype(np.float32)
-    shares *= scales
+    strength = telling["evidence"].to_numpy()
+    filled = np.bincount(shares.columns, minlength=len(buckets))
+    totals = shares.weighted_sum(np.ones(len(answers), np.float32))
+    scales = ((strength / strength[:1]) ** _EMPHASIS * filled / totals).astype(np.float32)
+    shares.values *= scales[shares.columns]
     return TrainingSet(buckets, scales, shares, answers)
 
 
@@ -115,22 +113,17 @@ def _g_statistic(ones: Column, texts: Column, all_ones: int, all_texts: int) ->
 
 def _collect_shares(
     sample: DataFrame, features: Features, buckets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[SparseRows, np.ndarray]:
     def vectorise(batch: pa.RecordBatch) -> Columns:
         shares = Bags(Words(batch["text"]), features).shares(buckets)
-        texts, columns = np.nonzero(shares)
-        cells = records(_CELL, column=columns, share=shares[texts, columns])
-        sizes = np.count_nonzero(shares, axis=1)
-        return {"place": batch["place"], "label": batch["label"], "cells": binary_column(cells, sizes)}
+        cells = records(_CELL, column=shares.columns, share=shares.values)
+        return {"place": batch["place"], "label": batch["label"], "cells": binary_column(cells, shares.sizes)}
 
     rows = sample.withColumn("place", F.xxhash64("text"))
     table = map_batches(rows, vectorise, "place long, label int, cells binary", limit=_BATCH_BYTES).toArrow()
-    order = np.argsort(table["place"].to_numpy())
-    shares = np.zeros((len(order), len(buckets)), np.float32)
-    for row, place in zip(shares, order):
-        cells = np.frombuffer(table["cells"][place].as_py(), _CELL)
-        row[cells["column"]] = cells["share"]
-    return shares, table["label"].to_numpy()[order]
+    table = table.sort_by("place")
+    cells, sizes = binary_values(table["cells"].combine_chunks(), _CELL)
+    return SparseRows(cells["column"].copy(), cells["share"].copy(), sizes, len(buckets)), table["label"].to_numpy()
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

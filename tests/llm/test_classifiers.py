@@ -58,16 +58,16 @@ def test_scoring_and_training_see_the_same_bags():
     chosen = np.unique(buckets)
     shares, values = bags.shares(chosen), np.random.default_rng(0).normal(size=len(chosen))
     assert np.allclose(shares @ values, bags.mean(chosen, values), atol=1e-5)
-    assert np.allclose(shares.sum(axis=1), [bool(words(text)) for text in ODD_TEXTS])
-    assert np.array_equal(np.nonzero(shares)[0], texts)
+    assert np.allclose(shares @ np.ones(len(chosen)), [bool(words(text)) for text in ODD_TEXTS])
+    assert shares.values.all() and np.array_equal(np.repeat(np.arange(len(ODD_TEXTS)), shares.sizes), texts)
 
 
 def test_training_sample_is_bounded_and_ignores_unusable_labels(spark):
     docs = frame(spark, [*((i, prose(i, 5)) for i in range(3, 40)), *UNKEYED])
     labels = labelled(spark, [(1, 0), (1, 1), (2, 0), (3, None), (4, 7), (None, 1), (99, 1)])
-    assert sorted(training_set(docs, labels, Features((3,)), 100, 10).labels) == [0, 1]
+    assert sorted(training_set(docs, labels, Features((3,)), 100).labels) == [0, 1]
     every = labelled(spark, [(i, i % 2) for i in range(40)])
-    assert len(training_set(docs, every, Features((3,)), 12, 10).labels) == 12
+    assert len(training_set(docs, every, Features((3,)), 12).labels) == 12
 
 
 def test_quality_statistics_of_the_sample(spark, larger_data):
@@ -115,6 +115,16 @@ def test_held_out_labels_have_no_effect(spark, larger_data, tmp_path):
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_rarer_toxic_words_are_learnt_beside_many_common_ones(spark):
+    # The toxic words are random letters, made up for this test.
+    insults = ["".join(letters) for letters in np.random.default_rng(0).choice(list("klmnopqrstuvwxyz"), (160, 8))]
+    common, rarer = " ".join(insults[:150]), " ".join(insults[150:])
+    docs = [(i, f"{prose(i, 30)} {common if i < 60 else rarer if i < 90 else ''}") for i in range(400)]
+    model = train_toxicity_model(frame(spark, docs), labelled(spark, [(i, int(i < 90)) for i in range(400)]))
+    new = [(1, f"{prose(900, 30)} {common}"), (2, f"{prose(900, 30)} {rarer}"), (3, prose(900, 30))]
+    assert by_id(score_toxicity(frame(spark, new), model), "predicted") == {1: 1, 2: 1, 3: 0}
+
+
 def test_unseen_misspellings_are_recognised(spark):
     # The insults are made up for this test.
     docs = [(i, f"{prose(i, 30)} {'you worthless nincompoop' if i % 4 == 0 else 'you'}") for i in range(200)]
