@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.documents import one_row_per_document, select_documents
 from starmart.llm.jaccard_join import jaccard_join
-from starmart.llm.queries import new_digest_index, packing_layout, standard_mix, toxicity_model
+from starmart.llm.packing import pack_pieces
+from starmart.llm.queries import new_digest_index, standard_mix, toxicity_model, training_pieces
 from starmart.llm.toxicity import harmless_rows
 from starmart.plans.checkpoints import scratch_path, scratch_scope
 from starmart.plans.stages import stage
@@ -38,8 +39,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row, so that a document mixed in twice is packed twice."""
-    return packing_layout(docs)
+    """Every piece of every row with its token ids and place, so a document mixed in twice is packed twice.
+
+    `join_sequences` turns the result into one row per sequence.
+    """
+    return pack_pieces(training_pieces(docs))
 
 
 STAGES = [

@@ -77,10 +77,14 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Every row's pieces, with their token ids and a checksum of them."""
+    return cut_pieces(docs, Vocabulary.from_file(TRAINING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece goes, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, Vocabulary.from_file(TRAINING_TOKENIZER))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(training_pieces(docs).drop("ids"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

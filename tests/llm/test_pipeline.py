@@ -3,11 +3,12 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from starmart.llm.packing import join_sequences
 from starmart.llm.queries import toxicity_scores
 from starmart.plans.checkpoints import materialize
 from tests.llm.corpora import UNKEYED, frame, odd_corpus, sample_corpus, sample_labels, words
 from tests.llm.test_jaccard_join import plain_join
-from tests.llm.test_packing import assert_packed
+from tests.llm.test_packing import assert_packed, plain_pieces
 from tests.support import bag, executed_plan
 
 
@@ -36,6 +37,17 @@ def test_every_stage_takes_effect(spark, larger_data):
     assert sorted(corpus_pipeline.run(spark, larger_data).collect()) == sorted(packed)
 
 
+def test_the_last_stage_holds_the_tokens_of_its_sequences(spark, larger_data):
+    docs = [*sample_corpus("sf0.001")[:20], *UNKEYED]
+    packed = corpus_pipeline.pack_sequences(spark, frame(spark, docs), larger_data)
+    sequences = {row.sequence_id: bytes(row.ids) for row in join_sequences(packed).collect()}
+    found = Counter(
+        (row.doc_id, sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)])
+        for row in packed.collect()
+    )
+    assert found == Counter((doc_id, ids.tobytes()) for doc_id, *_, ids in plain_pieces(docs))
+
+
 def test_toxic_documents_go_in_one_pass_without_a_shuffle(spark, larger_data):
     docs = spark.read.parquet(f"{larger_data}/documents.parquet").selectExpr("*", "1.0 AS score", "1 AS predicted")
     kept = corpus_pipeline.drop_toxic(spark, docs, larger_data)
