@@ -10,6 +10,7 @@ from starmart.operators.cohorts import cohort_activity
 from starmart.operators.intervals import count_distinct_in_ranges, merge_intervals
 from starmart.operators.joins import lookup
 from starmart.plans.checkpoints import materialize
+from starmart.plans.partitions import tasks_for
 from starmart.warehouse.columns import END, START
 
 
@@ -34,7 +35,7 @@ def linked_periods(subscriptions: DataFrame, links: DataFrame) -> DataFrame:
 def with_sessions_attended(periods: DataFrame, attendance: DataFrame, name: str) -> DataFrame:
     """Add how many different sessions the student checked in to from `first_day` to `last_day`."""
     visits = complete(attendance, *CHECK_IN).withColumn("day", day_of("checked_in_at"))
-    return count_distinct_in_ranges(periods, visits, "student_id", "session_id", name)
+    return count_distinct_in_ranges(periods, visits, "student_id", "session_id", name, tasks_for(attendance))
 
 
 def attendance_vs_diploma(

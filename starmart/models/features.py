@@ -2,10 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
-
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starmart.operators.projection import stack
 from starmart.warehouse.columns import BIRTH, EXPERIENCE, START
 
 AGE_AT_START = f"datediff(date({START}), date({BIRTH})) / 365.25D"
@@ -25,6 +32,55 @@ class Limits:
     longest_career: float = 60
 
 
+def _bucket(hashed: str) -> Column:
+    """The bucket of a hashed category, or -1 if it was null."""
+    return F.coalesce(F.get(F.unwrap_udt(hashed)["indices"], 0), F.lit(-1))
+
+
+class CompactAssembler(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds a sparse `features` vector with a slot for each number and each bucket used in training.
+
+    No other bucket could get a weight. MLlib's assembler would keep them all, and describe each in
+    the column's metadata, which is then sent to every task of every pass of a fit.
+    """
+
+    numbers = Param(Params._dummy(), "numbers", "the numeric columns")
+    buckets = Param(Params._dummy(), "buckets", "for each hashed column, its used buckets in ascending order")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        numbers, buckets = self.getOrDefault(self.numbers), self.getOrDefault(self.buckets)
+        used = [np.array(listed, np.int32) for listed in buckets.values()]
+        *starts, size = np.cumsum([len(numbers), *map(len, used)])
+
+        @F.arrow_udf(VectorUDT())
+        def assemble(*inputs: pa.Array) -> pa.Array:
+            columns = [column.to_numpy() for column in inputs]
+            rows, values = len(columns[0]), columns[: len(numbers)]
+            slots = [np.full(rows, slot) for slot in range(len(numbers))]
+            for column, known, start in zip(columns[len(numbers) :], used, starts):
+                first = np.searchsorted(known, column)
+                slots.append(start + first)
+                values.append(np.searchsorted(known, column, "right") - first)
+            slots, values = np.column_stack(slots).astype(np.int32), np.column_stack(values).astype(np.float64)
+            filled = values != 0
+            borders = np.append(0, np.cumsum(filled.sum(axis=1))).astype(np.int32)
+            lists = (pa.ListArray.from_arrays(borders, table[filled]) for table in (slots, values))
+            fields = [pa.array(np.zeros(rows, np.int8)), pa.array(np.full(rows, size, np.int32)), *lists]
+            return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
+
+        return dataset.withColumn("features", assemble(*numbers, *map(_bucket, buckets)))
+
+
+def _used_buckets(categories: DataFrame, hashers: list[FeatureHasher]) -> dict[str, list[int]]:
+    """The buckets that each hasher fills from its column of `categories`. Each value is hashed once."""
+    names = categories.columns
+    values = stack(categories, {name: F.col(name) for name in names}, "name", "value").distinct()
+    apart = values.select(*(F.when(F.col("name") == name, F.col("value")).alias(name) for name in names))
+    outputs = [hasher.getOutputCol() for hasher in hashers]
+    found = (F.sort_array(F.array_remove(F.collect_set(_bucket(name)), -1)).alias(name) for name in outputs)
+    return PipelineModel(hashers).transform(apart).agg(*found).first().asDict()
+
+
 @dataclass(frozen=True)
 class Features:
     """Numbers, scaled to about 1, and categories. Any of them may be null.
@@ -50,11 +106,12 @@ class Features:
             FeatureHasher(inputCols=[name], outputCol=f"hashed_{name}", numFeatures=self.room_per_value * size + 1)
             for name, size in zip(hashed, sizes)
         ]
-        return [
-            SQLTransformer(statement=f"SELECT *, {listed} FROM __THIS__"),
-            *hashers,
-            VectorAssembler(inputCols=[*numeric, *(f"hashed_{name}" for name in hashed)], outputCol="features"),
-        ]
+        inputs = SQLTransformer(statement=f"SELECT *, {listed} FROM __THIS__")
+        buckets = _used_buckets(inputs.transform(training).select(*hashed), hashers) if hashed else {}
+        assembler = CompactAssembler()
+        assembler.set(assembler.numbers, list(numeric))
+        assembler.set(assembler.buckets, buckets)
+        return [inputs, *hashers, assembler]
 
 
 def at_enrolment(limits: Limits) -> Features:

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import day_of, days, month_of, months_from
+from starmart.functions.dates import day_of, days
 from starmart.operators.joins import lookup
+from starmart.plans.partitions import tasks_for
+
+# The events of one key are reduced to daily counts in up to this many tasks.
+_LANES = 64
 
 
 def merge_intervals(
@@ -42,29 +46,34 @@ def merge_intervals(
 
 
 def count_distinct_in_ranges(
-    ranges: DataFrame, events: DataFrame, key: str, item: str, name: str
+    ranges: DataFrame, events: DataFrame, key: str, item: str, name: str, tasks: int | None = None
 ) -> DataFrame:
     """Add to each range the number of different items among its key's events in that range.
 
     Ranges run from `first_day` to `last_day` inclusive, and events have a `day`. An item counts on
     the first day it appears in a range, which the day it was last seen before tells. So ranges meet
-    daily counts, month by month, and never the events themselves.
+    daily counts, and never the events themselves. By default `tasks` follows the number of events.
     """
+    tasks = tasks or tasks_for(events)
+    before = F.lag("day").over(Window.partitionBy(key, "lane", item).orderBy("day"))
     daily = (
-        events.groupBy(key, item)
-        .agg(F.sort_array(F.collect_set("day")).alias("days"))
-        .select(key, "days", F.posexplode("days").alias("position", "day"))
-        .groupBy(key, "day", F.get("days", F.col("position") - 1).alias("seen_before"))
+        events.select(key, item, "day", F.pmod(F.xxhash64(item), F.lit(_LANES)).alias("lane"))
+        .repartition(tasks, key, "lane")
+        .withColumn("seen_before", before)
+        .where("day IS DISTINCT FROM seen_before")
+        .groupBy(key, "lane", "day", "seen_before")
         .count()
-        .withColumn("month", month_of("day"))
+        .repartition(tasks, key)
+        .groupBy(key, "day", "seen_before")
+        .agg(F.sum("count").alias("count"))
     )
     span = [key, "first_day", "last_day"]
     counts = (
         ranges.select(*span)
         .where("first_day <= last_day")
+        .repartition(tasks, key)
         .distinct()
-        .withColumn("month", F.explode(months_from(month_of("first_day"), month_of("last_day"))))
-        .join(daily, [key, "month"])
+        .join(daily, key)
         .where("day BETWEEN first_day AND last_day")
         .where("seen_before IS NULL OR seen_before < first_day")
         .groupBy(*span)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.graph import model, network
+from starmart.models.features import Features
 
 STUDENTS, CLASS_SIZE = 400, 20
 EDGES = STUDENTS * CLASS_SIZE
@@ -78,3 +79,17 @@ def test_embeddings_follow_their_formula_without_a_vector_per_edge(spark, lists)
         walk = links @ (walk / links.sum(axis=1, keepdims=True))
     wanted = total / np.linalg.norm(total, axis=1, keepdims=True)
     assert np.array([row.embedding for row in found]) == pytest.approx(wanted, abs=1e-6)
+
+
+def test_features_have_a_slot_per_used_bucket_and_none_for_unseen_values(spark):
+    rows = spark.range(1000).selectExpr("id / 10 AS age", "IF(id > 0, id, NULL) AS instructor", "id % 3 AS track")
+    for stage in Features(("age",), ("instructor", "track")).stages(rows.where("track < 2")):
+        rows = stage.transform(rows)
+    assert not rows.schema["features"].metadata
+    found = rows.collect()
+    trained = [row for row in found if row.track < 2]
+    hashed = ("hashed_category_0", "hashed_category_1")
+    used = sorted({(name, bucket) for row in trained for name in hashed for bucket in row[name].indices})
+    for row in found:
+        own = {(name, bucket) for name in hashed for bucket in row[name].indices}
+        assert row.features.toArray().tolist() == [row.age, 0, *(slot in own for slot in used)]
