@@ -9,6 +9,9 @@ from pyspark.sql import DataFrameWriter
 
 from starmart.graph import model, network
 from starmart.models.features import Features
+from starmart.models.outcomes import train_diploma_model
+from starmart.sources.datasets import load
+from starmart.warehouse.columns import measured
 
 STUDENTS, CLASS_SIZE = 400, 20
 EDGES = STUDENTS * CLASS_SIZE
@@ -93,3 +96,10 @@ def test_features_have_a_slot_per_used_bucket_and_none_for_unseen_values(spark):
     for row in found:
         own = {(name, bucket) for name in hashed for bucket in row[name].indices}
         assert row.features.toArray().tolist() == [row.age, 0, *(slot in own for slot in used)]
+
+
+def test_the_diploma_model_has_no_more_weights_than_it_saw_values(spark, awkward_data, tmp_path):
+    rows = measured(load(spark, awkward_data, "raw_subscriptions"))
+    categories = ("track_name", "product_schedule", "industry", "country", "hackerspace", "instructor_full_name")
+    values = sum(len(set(column)) for column in zip(*rows.select(*categories).collect()))
+    assert train_diploma_model(rows, "2024-01-01", str(tmp_path)).stages[-1].numFeatures <= 4 + values
