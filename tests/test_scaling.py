@@ -1,6 +1,8 @@
 """What the jobs shuffle, and whether their tasks multiply with the rows instead of growing."""
 
+from collections import Counter
 from contextlib import contextmanager
+from itertools import combinations
 from unittest import mock
 
 import numpy as np
@@ -10,8 +12,11 @@ from pyspark.sql import DataFrameWriter
 from starmart.graph import model, network
 from starmart.models.features import Features
 from starmart.models.outcomes import train_diploma_model
+from starmart.operators.communities import label_communities
+from starmart.operators.neighbours import Neighbours
 from starmart.sources.datasets import load
 from starmart.warehouse.columns import measured
+from tests.support import bag
 
 STUDENTS, CLASS_SIZE = 400, 20
 EDGES = STUDENTS * CLASS_SIZE
@@ -103,3 +108,20 @@ def test_the_diploma_model_has_no_more_weights_than_it_saw_values(spark, awkward
     categories = ("track_name", "product_schedule", "industry", "country", "hackerspace", "instructor_full_name")
     values = sum(len(set(column)) for column in zip(*rows.select(*categories).collect()))
     assert train_diploma_model(rows, "2024-01-01", str(tmp_path)).stages[-1].numFeatures <= 4 + values
+
+
+def test_a_sweep_of_labels_shuffles_about_one_row_per_vertex(spark):
+    links = [pair for first in range(0, STUDENTS, 20) for pair in combinations(range(first, first + 20), 2)]
+    with Neighbours.undirected(spark.createDataFrame(links)) as graph, writes(path_part="step_") as sweeps:
+        found = bag(label_communities(graph))
+    assert found == Counter((vertex, 19, vertex // 20 * 20) for vertex in range(STUDENTS))
+    assert max(sweeps) < 2 * STUDENTS
+
+
+def test_communities_are_the_same_when_hubs_span_several_tiles(spark, configure):
+    configure({"spark.starmart.rowsPerTask": "40"})
+    links = [(a, b) for a, b in combinations(range(30), 2) if a // 10 == b // 10 or a * b % 17 == 1]
+    with Neighbours.undirected(spark.createDataFrame(links), list_size=4) as graph:
+        found = label_communities(graph).collect()
+    degrees = Counter(end for link in links for end in link)
+    assert sorted(found) == [(vertex, degrees[vertex], vertex // 10 * 10) for vertex in range(30)]
