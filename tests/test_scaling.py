@@ -12,10 +12,12 @@ from pyspark.sql import DataFrameWriter
 from starmart.graph import model, network
 from starmart.models.features import Features
 from starmart.models.outcomes import train_diploma_model
+from starmart.operators.bipartite import pagerank
 from starmart.operators.communities import label_communities
-from starmart.operators.neighbours import Neighbours
+from starmart.operators.neighbours import Bipartite, Neighbours
 from starmart.sources.datasets import load
 from starmart.warehouse.columns import measured
+from tests import brute_force
 from tests.support import bag
 
 STUDENTS, CLASS_SIZE = 400, 20
@@ -125,3 +127,15 @@ def test_communities_are_the_same_when_hubs_span_several_tiles(spark, configure)
         found = label_communities(graph).collect()
     degrees = Counter(end for link in links for end in link)
     assert sorted(found) == [(vertex, degrees[vertex], vertex // 10 * 10) for vertex in range(30)]
+
+
+def test_a_sweep_of_ranks_shuffles_fewer_rows_than_there_are_vertices(spark):
+    edges = sorted({(a, (a * step + step) % 500) for a in range(600) for step in range(1, 3 + a % 5)})
+    with Bipartite.of(spark.createDataFrame(edges)) as graph, writes(path_part="step_") as sweeps:
+        found = pagerank(graph, damping=0.5).collect()
+    assert max(sweeps) < 100
+    sided = [((True, a), (False, b)) for a, b in edges]
+    exact = brute_force.pagerank(sorted({end for edge in sided for end in edge}), sided, damping=0.5)
+    assert {row[:2]: row.rank / len(exact) for row in found} == pytest.approx(
+        {vertex: score for vertex, (_, score) in exact.items()}, rel=0.01
+    )
