@@ -4,12 +4,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.attendance.records import IDS, listed
+from starmart.attendance.records import IDS, complete
 from starmart.functions import fields
 from starmart.functions.dates import day_of
 from starmart.operators.intervals import count_distinct_in_ranges
 from starmart.operators.joins import lookup, lookup_id
+from starmart.operators.ordering import number_rows
 from starmart.plans.checkpoints import materialize
+from starmart.plans.partitions import lookup_table, tasks_for
 from starmart.plans.stages import concurrently
 from starmart.warehouse.columns import END, ROW_NO, START
 
@@ -40,19 +42,23 @@ def link_students(rows: DataFrame, students: DataFrame, sessions: DataFrame, att
         described = (name_key("student"), name_key("instructor_full_name"), day_of(START), day_of(END))
         return materialize(rows.select(ROW_NO, *described).toDF(ROW_NO, *_COURSE))
 
-    def lessons() -> DataFrame:
+    def lessons() -> tuple[DataFrame, DataFrame]:
+        """The teachers with a number each, and attendance with that number in place of the name."""
         day = fields.timestamp("session_date").cast("date").alias("day")
-        given = materialize(sessions.select("session_id", name_key("instructor").alias("teacher"), day).distinct())
-        return materialize(lookup_id(listed(attendance, *IDS), given.dropna(), "session_id"))
+        given = materialize(sessions.select("session_id", name_key("instructor").alias("teacher"), day)).dropna()
+        teachers = number_rows(given.select("teacher").distinct(), ["teacher"], "teacher_no")
+        numbered = materialize(lookup(given, teachers, ["teacher"], "inner").drop("teacher"))
+        return teachers, materialize(lookup_id(complete(attendance, *IDS), lookup_table(numbered), "session_id"))
 
     def listed_names() -> DataFrame:
         return materialize(students.select("student_id", name_key("student_name").alias("other")).distinct()).dropna()
 
-    rows, taught, names = concurrently(rows.sparkSession, courses, lessons, listed_names)
+    rows, (teachers, taught), names = concurrently(rows.sparkSession, courses, lessons, listed_names)
     namesakes = names.groupBy(F.col("other").alias("name")).agg(
         F.expr("struct(0L AS evidence, true AS equal, count(*) AS ids, min(student_id) AS id) AS by_name")
     )
-    confirmed = _best_by_evidence(rows.select(*_COURSE).dropna().distinct(), taught, names)
+    staffed = materialize(lookup(rows.select(*_COURSE).dropna().distinct(), teachers, ["teacher"], "inner"))
+    confirmed = _best_by_evidence(staffed, taught, names)
     judged = lookup(lookup(rows, confirmed, _COURSE), namesakes, ["name"])
     return judged.withColumn("best", F.coalesce("by_evidence", "by_name")).selectExpr(
         ROW_NO,
@@ -62,27 +68,54 @@ def link_students(rows: DataFrame, students: DataFrame, sessions: DataFrame, att
     )
 
 
+def _pupils(taught: DataFrame, names: DataFrame, tasks: int) -> DataFrame:
+    """Each teacher's pupils under each of their names, with the days of their first and last lesson.
+
+    Namesakes who met a teacher only in one and the same session can't be told apart, and a session
+    for the whole school has any number of them. The lowest of their `ids` stands for them all.
+    """
+    spellings = names.repartition(tasks, "student_id").groupBy("student_id")
+    alike = ("teacher_no", "spellings", "since", "until", "session_id", "regular")
+    return (
+        taught.repartition(tasks, "student_id")
+        .groupBy("student_id", "teacher_no")
+        .agg(
+            F.min("day").alias("since"),
+            F.max("day").alias("until"),
+            F.min("session_id").alias("session_id"),
+            F.expr("IF(min(session_id) < max(session_id), student_id, NULL) AS regular"),
+        )
+        .join(spellings.agg(F.sort_array(F.collect_list("other")).alias("spellings")), "student_id")
+        .groupBy(*alike)
+        .agg(F.min("student_id").alias("student_id"), F.count("*").alias("ids"))
+        .selectExpr("teacher_no", "explode(spellings) AS other", "student_id", "ids", "since", "until")
+    )
+
+
 def _best_by_evidence(courses: DataFrame, taught: DataFrame, names: DataFrame) -> DataFrame:
     """Only an instructor's own pupils can have evidence, so names are compared within each instructor."""
-    pupils = materialize(lookup_id(taught.select("teacher", "student_id").distinct(), names, "student_id"))
-    ours, theirs = courses.select("teacher", "name").distinct(), pupils.select("teacher", "other").distinct()
-    related = _contained(ours, theirs).unionByName(_contained(theirs, ours)).distinct()
-    candidates = lookup(lookup(courses, related, ["teacher", "name"], "inner"), pupils, ["teacher", "other"], "inner")
-
-    pupil = F.concat_ws(" ", "student_id", "teacher").alias("pupil")
-    candidates = materialize(candidates.groupBy(*_COURSE, "student_id", pupil).agg(F.expr("max(name = other) equal")))
+    tasks = tasks_for(taught)
+    ours = courses.select("teacher_no", *_COURSE)
+    theirs = materialize(_pupils(taught, names, tasks))
+    related = _contained(ours, theirs).unionByName(_contained(theirs, ours).where("name != other"))
+
+    pupil = F.concat_ws(" ", "student_id", "teacher_no").alias("pupil")
+    candidates = materialize(
+        related.groupBy(*_COURSE, "teacher_no", "student_id", "ids").agg(F.expr("max(name = other) equal"))
+    )
+    ranges, lessons = candidates.select("*", pupil), taught.select("*", pupil)
     return (
-        count_distinct_in_ranges(candidates, taught.select("*", pupil), "pupil", "session_id", "evidence")
+        count_distinct_in_ranges(ranges, lessons, "pupil", "session_id", "evidence", tasks)
         .where("evidence > 0")
         .groupBy(*_COURSE, "evidence", "equal")
-        .agg(F.count("*").alias("ids"), F.min("student_id").alias("id"))
+        .agg(F.sum("ids").alias("ids"), F.min("student_id").alias("id"))
         .groupBy(*_COURSE)
         .agg(F.expr("max(struct(evidence, equal, ids, id)) AS by_evidence"))
     )
 
 
 def _contained(inner: DataFrame, outer: DataFrame) -> DataFrame:
-    """The pairs of a teacher's names, one from each table, where the second has all words of the first.
+    """A teacher's courses and pupils that overlap in time, where the outer name has all words of the inner.
 
     They meet on the inner name's first two words, so a common given name alone brings no pairs together.
     """
@@ -91,5 +124,6 @@ def _contained(inner: DataFrame, outer: DataFrame) -> DataFrame:
     from_word = f"transform(slice({many}, place + 1, size({many})), w -> concat_ws(' ', word, nullif(w, word)))"
     offers = outer.selectExpr("*", f"posexplode({many}) AS (place, word)")
     offers = offers.selectExpr(*outer.columns, f"explode({from_word}) AS opening")
-    met = lookup(openings, offers, ["teacher", "opening"], "inner")
+    overlap = F.expr("since <= last_day AND until >= first_day")
+    met = lookup(openings, offers, ["teacher_no", "opening"], "inner", overlap)
     return met.where(f"size(array_except({few}, {many})) = 0").drop("opening")

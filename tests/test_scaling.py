@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starmart.attendance.linking import link_students
 from starmart.graph import model, network
 from starmart.models.features import Features
 from starmart.models.outcomes import train_diploma_model
@@ -16,7 +17,7 @@ from starmart.operators.bipartite import pagerank
 from starmart.operators.communities import label_communities
 from starmart.operators.neighbours import Bipartite, Neighbours
 from starmart.sources.datasets import load
-from starmart.warehouse.columns import measured
+from starmart.warehouse.columns import END, START, measured
 from tests import brute_force
 from tests.support import bag
 
@@ -139,3 +140,21 @@ def test_a_sweep_of_ranks_shuffles_fewer_rows_than_there_are_vertices(spark):
     assert {row[:2]: row.rank / len(exact) for row in found} == pytest.approx(
         {vertex: score for vertex, (_, score) in exact.items()}, rel=0.01
     )
+
+
+def test_namesakes_at_one_session_are_not_paired_with_every_course(spark):
+    # The names are made up for the test.
+    ids = spark.range(200)
+    rows = ids.selectExpr(
+        "id AS row_no",
+        "'Ann' AS student",
+        "'Bo Li' AS instructor_full_name",
+        f"TIMESTAMP_NTZ '2024-01-01' AS {START}",
+        f"TIMESTAMP_NTZ '2024-03-01' + make_dt_interval(int(id)) AS {END}",
+    )
+    students = ids.selectExpr("id AS student_id", "'Ann' AS student_name")
+    sessions = spark.sql("SELECT 1L AS session_id, 'Li, Bo' AS instructor, '2024-02-01' AS session_date")
+    with writes(lambda table: table.count()) as sizes:
+        found = bag(link_students(rows, students, sessions, ids.selectExpr("id AS student_id", "1L AS session_id")))
+    assert found == Counter((row_no, None, 200, 1) for row_no in range(200))
+    assert max(sizes) <= 200
