@@ -8,11 +8,13 @@ from starmart.functions.dates import moment
 from starmart.operators.itemsets import baskets_of, frequent_itemsets
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import number_rows
-from starmart.operators.projection import spread, union_all
+from starmart.operators.projection import union_all
 from starmart.plans.checkpoints import materialize
+from starmart.plans.partitions import hashed, task_count, tasks_for
 
 # Added to a module's audience, so that what a handful of students did is weak evidence.
 _SHRINKAGE = 10
+_BROADCAST_OFFERS = 1_000_000
 
 
 def recommend_modules(
@@ -25,7 +27,7 @@ def recommend_modules(
     """
     history = complete(attendance, *CHECK_IN).where(F.col("checked_in_at") < moment(before))
     taken = complete(with_modules(history, sessions), "student_id", "module_name")
-    students = materialize(baskets_of(taken))
+    students = materialize(baskets_of(taken.repartition(tasks_for(attendance), "student_id")))
     histories = materialize(
         students.groupBy("basket").agg(F.min("holder").alias("history"), F.count("*").alias("holders"))
     )
@@ -45,29 +47,34 @@ def recommend_modules(
         .selectExpr("known", "module_name", f"both / (holders + {_SHRINKAGE}) AS score")
     )
 
-    known = spread(histories).selectExpr("history", "explode(basket) AS known")
-    enough_popular = f"explode(sequence(1L, size(basket) + {count})) AS popularity"
-    candidates = union_all(
-        [
-            known.join(affinities, "known"),
-            histories.selectExpr("history", enough_popular).join(modules, "popularity"),
-            known.selectExpr("history", "known AS module_name", "true AS taken"),
-        ]
-    )
+    # A history is offered modules for each one that it knows, and one for each of the top places.
+    offers = union_all([affinities, modules.select("module_name", "popularity")])
+    by_known = "transform(basket, name -> (name AS known, bigint(NULL) AS popularity))"
+    by_place = f"transform(sequence(1L, size(basket) + {count}), place -> (string(NULL) AS known, place AS popularity))"
+
+    # Offers multiply the rows. If they can be broadcast, a history is scored and ranked in one task.
+    history_count = histories.count()
+    reach = affinities.groupBy("known").count()
+    known = histories.selectExpr("explode(basket) AS known").groupBy("known").agg(F.count("*").alias("histories"))
+    (offered,) = known.join(reach, "known").selectExpr("zeroifnull(sum(histories * count))").first()
+    tasks = task_count(sessions.sparkSession, min(offered + history_count * count, history_count * modules.count()))
+    histories = histories.repartition(tasks, "history")
+    asked = histories.selectExpr("history", "basket", f"inline(concat({by_known}, {by_place}))")
+    if offers.count() <= _BROADCAST_OFFERS:
+        candidates = lookup(asked, F.broadcast(offers), ["known", "popularity"], "inner")
+    else:
+        candidates = lookup(asked, offers, ["known", "popularity"], "inner").repartition(tasks, "history")
     best_first = Window.partitionBy("history").orderBy(
         F.desc("score"), F.asc_nulls_last("popularity"), "module_name"
     )
     ranked = (
-        candidates.groupBy("history", "module_name")
-        .agg(
-            F.round(F.sum("score"), 9).alias("score"),
-            F.min("popularity").alias("popularity"),
-            F.bool_or("taken").alias("taken"),
-        )
-        .where("taken IS NULL")
+        candidates.where("NOT array_contains(basket, module_name)")
+        .groupBy("history", "module_name")
+        .agg(F.round(F.sum("score"), 9).alias("score"), F.min("popularity").alias("popularity"))
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
+        .groupBy("history")
+        .agg(F.collect_list(F.struct("position", "module_name")).alias("best"))
     )
-    return lookup(students, ranked.join(histories, "history"), ["basket"], "inner").selectExpr(
-        "holder AS student_id", "position", "module_name"
-    )
+    advice = hashed(materialize(ranked.join(histories, "history").select("basket", "best")), history_count)
+    return lookup(students, advice, ["basket"], "inner").selectExpr("holder AS student_id", "inline(best)")

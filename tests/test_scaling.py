@@ -1,5 +1,6 @@
 """What the jobs shuffle, and whether their tasks multiply with the rows instead of growing."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from itertools import combinations
@@ -13,6 +14,7 @@ from starmart.attendance.linking import link_students
 from starmart.graph import model, network
 from starmart.models.features import Features
 from starmart.models.outcomes import train_diploma_model
+from starmart.models.recommendations import recommend_modules
 from starmart.operators.bipartite import pagerank
 from starmart.operators.communities import label_communities
 from starmart.operators.neighbours import Bipartite, Neighbours
@@ -158,3 +160,22 @@ def test_namesakes_at_one_session_are_not_paired_with_every_course(spark):
         found = bag(link_students(rows, students, sessions, ids.selectExpr("id AS student_id", "1L AS session_id")))
     assert found == Counter((row_no, None, 200, 1) for row_no in range(200))
     assert max(sizes) <= 200
+
+
+def tasks_by(plan: str, *keys: str) -> int:
+    """The most partitions of any shuffle by exactly these keys."""
+    listed = "".join(rf"{key}#\d+L?, " for key in keys)
+    return max(map(int, re.findall(rf"hashpartitioning\({listed}(\d+)\)", plan)), default=0)
+
+
+def test_recommendations_are_ranked_without_shuffling_the_candidates(spark):
+    sessions = spark.range(40).selectExpr("id AS session_id", "format_string('m%02d', id) AS module_name")
+    histories = list(combinations(range(40), 2))
+    visits = [(student, session) for student, own in enumerate(histories) for session in own]
+    attendance = spark.createDataFrame(visits, ["student_id", "session_id"])
+    attendance = attendance.selectExpr("*", "TIMESTAMP_NTZ '2024-01-01' AS checked_in_at")
+    with writes() as counts:
+        advice = recommend_modules(sessions, attendance, "2024-07-01")
+    assert max(*counts, shuffled(advice)) < 10 * len(histories)
+    unseen = ([f"m{module:02d}" for module in range(40) if module not in own] for own in histories)
+    assert bag(advice) == Counter((student, i + 1, new[i]) for student, new in enumerate(unseen) for i in range(5))
