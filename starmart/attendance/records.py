@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.operators.cleaning import parse_ids
 from starmart.operators.joins import lookup_id, match_endpoints
 from starmart.operators.projection import filter_valid_keys
+from starmart.plans.partitions import distinct_rows, lookup_table, tasks_for
 from starmart.sources.csv_files import read_csv
 from starmart.sources.datasets import load_all
 
@@ -46,7 +47,7 @@ def complete(rows: DataFrame, *columns: str) -> DataFrame:
 
 def listed(rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct combinations of these columns in which none is null."""
-    return complete(rows, *columns).distinct()
+    return distinct_rows(complete(rows, *columns), tasks_for(rows))
 
 
 def attended(students: DataFrame, sessions: DataFrame, attendance: DataFrame) -> DataFrame:
@@ -55,14 +56,14 @@ def attended(students: DataFrame, sessions: DataFrame, attendance: DataFrame) ->
 
 
 def attended_with(students: DataFrame, details: DataFrame, attendance: DataFrame) -> DataFrame:
-    """The distinct pairs of listed students, joined to each row of `details` for their session."""
+    """The distinct pairs of listed students, joined to each distinct row of `details` for their session."""
     pairs = match_endpoints(listed(attendance, *IDS), student_id=students)
-    return lookup_id(pairs, details, "session_id")
+    return lookup_id(pairs, lookup_table(details), "session_id")
 
 
 def with_modules(check_ins: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each check-in to a listed session, once per module of that session, null included."""
-    return lookup_id(check_ins, sessions.select("session_id", "module_name").distinct(), "session_id")
+    return lookup_id(check_ins, lookup_table(sessions.select("session_id", "module_name")), "session_id")
 
 
 def name_links(students: DataFrame) -> DataFrame:

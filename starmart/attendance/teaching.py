@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.attendance.records import attended_with, listed
+from starmart.attendance.records import attended_with, complete, listed
 from starmart.operators.projection import union_all
+from starmart.plans.partitions import tasks_for
 
 
 def instructor_reach(students: DataFrame, sessions: DataFrame, attendance: DataFrame) -> DataFrame:
@@ -32,10 +33,11 @@ def student_main_instructor(
     """Who taught each student most often, ties going by name, and how many instructors they met."""
     # Every session also gets a row without an instructor, under which all of a student's sessions
     # are counted in the same pass.
-    staff = union_all([listed(sessions, "session_id", "instructor"), listed(sessions, "session_id")])
+    staff = union_all([complete(sessions, "session_id", "instructor"), complete(sessions, "session_id")])
     ranking = "IF(instructor IS NULL, NULL, struct(-count AS minus_count, instructor))"
     return (
         attended_with(students, staff, attendance)
+        .repartition(tasks_for(attendance), "student_id")
         .groupBy("student_id", "instructor")
         .count()
         .groupBy("student_id")

@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.plans.partitions import lookup_table
+
 _BROADCAST_BYTES = 64 << 20
 _BYTES_PER_KEY_COLUMN = 32
 
@@ -65,7 +67,7 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> DataFram
 def match_endpoints(rows: DataFrame, **listings: DataFrame) -> DataFrame:
     """Keep the rows whose id in each named column occurs in that column of its listing."""
     for column, listing in listings.items():
-        rows = lookup_id(rows, listing.select(column).distinct(), column)
+        rows = lookup_id(rows, lookup_table(listing.select(column)), column)
     return rows
 
 

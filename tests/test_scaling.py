@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.attendance.linking import link_students
+from starmart.attendance.teaching import student_main_instructor
 from starmart.graph import model, network
 from starmart.models.features import Features
 from starmart.models.outcomes import train_diploma_model
@@ -21,7 +22,7 @@ from starmart.operators.neighbours import Bipartite, Neighbours
 from starmart.sources.datasets import load
 from starmart.warehouse.columns import END, START, measured
 from tests import brute_force
-from tests.support import bag
+from tests.support import bag, executed_plan
 
 STUDENTS, CLASS_SIZE = 400, 20
 EDGES = STUDENTS * CLASS_SIZE
@@ -179,3 +180,9 @@ def test_recommendations_are_ranked_without_shuffling_the_candidates(spark):
     assert max(*counts, shuffled(advice)) < 10 * len(histories)
     unseen = ([f"m{module:02d}" for module in range(40) if module not in own] for own in histories)
     assert bag(advice) == Counter((student, i + 1, new[i]) for student, new in enumerate(unseen) for i in range(5))
+
+
+def test_main_instructors_are_counted_in_tasks_of_bounded_size(lists):
+    found = student_main_instructor(*lists)
+    assert tasks_by(executed_plan(found), "student_id") >= EDGES / ROWS_PER_TASK
+    assert bag(found) == Counter((n, f"i{n // CLASS_SIZE}", CLASS_SIZE, 1, 1.0) for n in range(STUDENTS))
