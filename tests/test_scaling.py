@@ -19,6 +19,7 @@ from starmart.models.recommendations import recommend_modules
 from starmart.operators.bipartite import pagerank
 from starmart.operators.communities import label_communities
 from starmart.operators.neighbours import Bipartite, Neighbours
+from starmart.operators.similarity import overlapping_pairs
 from starmart.sources.datasets import load
 from starmart.warehouse.columns import END, START, measured
 from tests import brute_force
@@ -186,3 +187,11 @@ def test_main_instructors_are_counted_in_tasks_of_bounded_size(lists):
     found = student_main_instructor(*lists)
     assert tasks_by(executed_plan(found), "student_id") >= EDGES / ROWS_PER_TASK
     assert bag(found) == Counter((n, f"i{n // CLASS_SIZE}", CLASS_SIZE, 1, 1.0) for n in range(STUDENTS))
+
+
+def test_pairs_in_small_groups_are_not_shuffled_once_per_group(lists):
+    with writes() as counts:
+        pairs = overlapping_pairs(lists[2].drop("checked_in_at"), 5)
+    assert sum(counts) + shuffled(pairs) < 6 * EDGES
+    together = ((a, b) for a, b in combinations(range(STUDENTS), 2) if a // CLASS_SIZE == b // CLASS_SIZE)
+    assert bag(pairs) == Counter((*pair, CLASS_SIZE) for pair in together)
