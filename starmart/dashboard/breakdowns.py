@@ -9,6 +9,7 @@ from starmart.dashboard.measures import cells_by, outcomes_by, outcomes_of_cells
 from starmart.functions.dates import completed_years
 from starmart.operators.joins import lookup
 from starmart.plans.checkpoints import materialize
+from starmart.plans.partitions import tasks_for
 from starmart.sources.datasets import store
 from starmart.warehouse.cleaning import fill_gaps
 from starmart.warehouse.columns import BIRTH, EXPERIENCE, HAS_DIPLOMA, START, measured
@@ -46,7 +47,7 @@ def dashboard_cube(rows: DataFrame) -> DataFrame:
     # the partitioning by student, so that only the totals are shuffled.
     return (
         cells_by(labelled, "student", *weights)
-        .repartition("student")
+        .repartition(tasks_for(rows, fan_out=2 ** len(weights)), "student")
         .selectExpr("*", f"explode(sequence(0, {sum(weights.values())})) AS rolled_up")
         .withColumns({name: F.expr(f"IF(rolled_up & {w} = 0, {name}, NULL)") for name, w in weights.items()})
         .groupBy("rolled_up", *weights)

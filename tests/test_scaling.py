@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from starmart.attendance.linking import link_students
 from starmart.attendance.teaching import student_main_instructor
+from starmart.dashboard.breakdowns import dashboard_cube
 from starmart.graph import model, network
 from starmart.models.features import Features
 from starmart.models.outcomes import train_diploma_model
@@ -195,3 +196,10 @@ def test_pairs_in_small_groups_are_not_shuffled_once_per_group(lists):
     assert sum(counts) + shuffled(pairs) < 6 * EDGES
     together = ((a, b) for a, b in combinations(range(STUDENTS), 2) if a // CLASS_SIZE == b // CLASS_SIZE)
     assert bag(pairs) == Counter((*pair, CLASS_SIZE) for pair in together)
+
+
+def test_the_cube_has_tasks_for_all_sixteen_copies_of_its_rows(spark, awkward_data):
+    rows = measured(load(spark, awkward_data, "raw_subscriptions")).limit(1).drop("student")
+    cube = dashboard_cube(rows.selectExpr("*", "explode(sequence(1, 1000)) AS student"))
+    assert tasks_by(executed_plan(cube), "student") == 16 * 1000 / ROWS_PER_TASK
+    assert bag(cube.select("rolled_up", "unique_students")) == Counter((subset, 1000) for subset in range(16))
