@@ -11,6 +11,8 @@ from starmart.plans.checkpoints import materialize
 from starmart.sources.versions import KeyedTable
 from starmart.streaming.job import EventHistory, StreamJob
 
+_BROADCAST_IDS = 2_000_000
+
 
 def check_in_history(spark: SparkSession, folder: str) -> EventHistory:
     schema = "student_id BIGINT, session_id BIGINT, checked_in_at TIMESTAMP_NTZ"
@@ -37,12 +39,22 @@ class AttendedEdges(StreamJob):
         times = parse(batch).selectExpr(
             *IDS, "checked_in_at AS first_check_in", "checked_in_at AS last_check_in"
         )
-        edges = materialize(match_endpoints(self._spanning(times), **self._listings))
-        self._edges.merge(edges, self._spanning, version)
+        self._edges.merge(self._between_listed(times), self._spanning, version)
 
     def result(self) -> DataFrame:
         return self._edges.read()
 
+    def _between_listed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose two ids are listed. Only the ids are shuffled, unless very many are unknown."""
+        kept = rows.dropna(subset=list(IDS))
+        for key, listing in self._listings.items():
+            unknown = materialize(rows.select(key).distinct().join(listing, key, "left_anti"))
+            if unknown.count() <= _BROADCAST_IDS:
+                kept = kept.join(F.broadcast(unknown), key, "left_anti")
+            else:
+                kept = materialize(match_endpoints(kept, **{key: listing}))
+        return kept
+
     @staticmethod
     def _spanning(edges: DataFrame) -> DataFrame:
         return edges.groupBy(*IDS).agg(

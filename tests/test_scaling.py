@@ -22,6 +22,7 @@ from starmart.operators.communities import label_communities
 from starmart.operators.neighbours import Bipartite, Neighbours
 from starmart.operators.similarity import overlapping_pairs
 from starmart.sources.datasets import load
+from starmart.streaming import check_ins
 from starmart.warehouse.columns import END, START, measured
 from tests import brute_force
 from tests.support import bag, executed_plan
@@ -203,3 +204,14 @@ def test_the_cube_has_tasks_for_all_sixteen_copies_of_its_rows(spark, awkward_da
     cube = dashboard_cube(rows.selectExpr("*", "explode(sequence(1, 1000)) AS student"))
     assert tasks_by(executed_plan(cube), "student") == 16 * 1000 / ROWS_PER_TASK
     assert bag(cube.select("rolled_up", "unique_students")) == Counter((subset, 1000) for subset in range(16))
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_batch_of_check_ins_is_shuffled_once_unless_many_ids_are_unknown(spark, lists, tmp_path, broadcast):
+    students, sessions, attendance = lists
+    job = check_ins.AttendedEdges(spark, str(tmp_path), students.offset(1), sessions.where("session_id != 7"))
+    batch = attendance.selectExpr("string(student_id)", "string(session_id)", "checked_in_at")
+    with mock.patch.dict(vars(check_ins), {} if broadcast else {"_BROADCAST_IDS": 0}), writes() as counts:
+        job.apply(batch, 1)
+    assert not broadcast or sum(counts) < 1.5 * EDGES
+    assert bag(job.result().drop("last_check_in")) == bag(attendance.where("student_id != 0 AND session_id != 7"))
