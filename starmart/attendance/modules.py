@@ -6,44 +6,50 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.attendance.records import attended_with, listed
+from starmart.attendance.records import attended_with, complete, listed
 from starmart.operators.itemsets import frequent_itemsets, weighted_baskets
-from starmart.operators.joins import lookup_id
 from starmart.operators.projection import union_all
+from starmart.plans.checkpoints import materialize
+from starmart.plans.partitions import distinct_rows, tasks_for
 
 
 def module_coverage(students: DataFrame, sessions: DataFrame, attendance: DataFrame) -> DataFrame:
     """Per module: sessions offered, left empty and unstaffed, and the students reached."""
-    offered = sessions.where("module_name IS NOT NULL").select("session_id", "module_name").distinct()
-    staffing = (
-        sessions.where("session_id IS NOT NULL")
+    tasks = tasks_for(sessions, attendance)
+    offered = complete(sessions, "session_id", "module_name")
+    visits = materialize(attended_with(students, offered, attendance))
+    visited = visits.select("session_id").distinct().withColumn("visited", F.lit(True))
+    per_session = (
+        union_all([sessions.select("session_id", "instructor", "module_name"), visited])
+        .where("session_id IS NOT NULL")
+        .repartition(tasks, "session_id")
         .groupBy("session_id")
-        .agg((F.count("instructor") == 0).alias("unstaffed"))
+        .agg(
+            F.collect_set("module_name").alias("modules"),
+            (F.count("visited") == 0).alias("empty"),
+            (F.count("instructor") == 0).alias("unstaffed"),
+        )
+        .selectExpr("session_id", "empty", "unstaffed", "explode(modules) AS module_name")
     )
+    without_id = complete(sessions.where("session_id IS NULL"), "module_name")
     programme = (
-        lookup_id(offered, staffing, "session_id", "left")
+        union_all([per_session, without_id])
         .groupBy("module_name")
-        .agg(F.count("session_id").alias("session_count"), F.count_if("unstaffed").alias("unstaffed"))
+        .agg(
+            F.count("session_id").alias("session_count"),
+            F.count_if("empty").alias("empty_sessions"),
+            F.count_if("unstaffed").alias("unstaffed_sessions"),
+        )
     )
     audiences = (
-        attended_with(students, offered, attendance)
+        distinct_rows(visits.select("module_name", "student_id"), tasks)
         .groupBy("module_name")
-        .agg(
-            F.count_distinct("session_id").alias("attended_sessions"),
-            F.count_distinct("student_id").alias("unique_students"),
-        )
+        .agg(F.count("*").alias("unique_students"))
     )
-    all_students = students.agg(F.count_distinct("student_id")).scalar()
+    all_students = F.lit(listed(students, "student_id").count())
     return (
         programme.join(audiences, "module_name", "left")
         .fillna(0)
-        .selectExpr(
-            "module_name",
-            "session_count",
-            "session_count - attended_sessions AS empty_sessions",
-            "unstaffed AS unstaffed_sessions",
-            "unique_students",
-        )
         .withColumn("student_share", F.try_divide("unique_students", all_students))
     )
 
@@ -51,8 +57,8 @@ def module_coverage(students: DataFrame, sessions: DataFrame, attendance: DataFr
 def _module_baskets(
     students: DataFrame, sessions: DataFrame, attendance: DataFrame
 ) -> tuple[DataFrame, int]:
-    taken = attended_with(students, listed(sessions, "session_id", "module_name"), attendance)
-    return weighted_baskets(taken.select("student_id", "module_name"))
+    taken = attended_with(students, complete(sessions, "session_id", "module_name"), attendance)
+    return weighted_baskets(taken.select("student_id", "module_name").repartition(tasks_for(attendance), "student_id"))
 
 
 def module_overlap(students: DataFrame, sessions: DataFrame, attendance: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.attendance.linking import link_students
+from starmart.attendance.modules import module_coverage
 from starmart.attendance.teaching import student_main_instructor
 from starmart.dashboard.breakdowns import dashboard_cube
 from starmart.graph import model, network
@@ -215,3 +216,9 @@ def test_a_batch_of_check_ins_is_shuffled_once_unless_many_ids_are_unknown(spark
         job.apply(batch, 1)
     assert not broadcast or sum(counts) < 1.5 * EDGES
     assert bag(job.result().drop("last_check_in")) == bag(attendance.where("student_id != 0 AND session_id != 7"))
+
+
+def test_module_audiences_are_counted_in_tasks_of_bounded_size(lists):
+    found = module_coverage(*lists)
+    assert tasks_by(executed_plan(found), "module_name", "student_id") >= EDGES / ROWS_PER_TASK
+    assert bag(found) == Counter((f"m{n}", CLASS_SIZE, 0, 0, CLASS_SIZE, 0.05) for n in range(20))
