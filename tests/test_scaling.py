@@ -222,3 +222,11 @@ def test_module_audiences_are_counted_in_tasks_of_bounded_size(lists):
     found = module_coverage(*lists)
     assert tasks_by(executed_plan(found), "module_name", "student_id") >= EDGES / ROWS_PER_TASK
     assert bag(found) == Counter((f"m{n}", CLASS_SIZE, 0, 0, CLASS_SIZE, 0.05) for n in range(20))
+
+
+def test_attendance_is_not_sorted_to_find_its_rejects(lists):
+    students, sessions, attendance = lists
+    raw = attendance.selectExpr("string(student_id)", "string(session_id)", "checked_in_at AS received_at")
+    rejects = model.rejected_attendance(students.where("student_id > 0"), sessions.where("session_id > 0"), raw)
+    assert "Sort" not in executed_plan(rejects)
+    assert bag(rejects.select("reason")) == {("unknown_student",): CLASS_SIZE, ("unknown_session",): CLASS_SIZE - 1}
