@@ -7,6 +7,7 @@ from starmart.attendance.records import IDS, read_list
 from starmart.graph import model
 from starmart.operators.joins import absent_rows, rows_with_keys
 from starmart.plans.checkpoints import Checkpoint, materialize, scratch_scope
+from starmart.plans.partitions import tasks_for
 from starmart.plans.stages import concurrently, stage
 from starmart.sources.datasets import store
 from starmart.sources.versions import AppendTable
@@ -30,6 +31,8 @@ class GraphStore:
                 self.nodes.append(self.nodes.lacking(model.graph_nodes(students, sessions)))
             with stage("edges"):
                 new = self.edges.lacking(model.graph_edges(students, sessions, attendance))
+                # A task sorts its rows by edge type in order to write them.
+                new = new.repartition(tasks_for(sessions, attendance), "src", "dst")
                 self.edges.append(new.selectExpr("*", "string(NULL) AS delivery"))
 
     def merge_attendance(self, attendance: DataFrame) -> str:
@@ -57,7 +60,7 @@ class GraphStore:
         """The ids in a column of `rows` that are stored nodes with this label."""
         labelled = self.nodes.read().where(F.col("node_label") == label)
         found = rows_with_keys(labelled, rows.selectExpr(f"string({key}) AS node_id"))
-        return found.selectExpr(f"try_cast(node_id AS BIGINT) AS {key}")
+        return materialize(found.selectExpr(f"try_cast(node_id AS BIGINT) AS {key}"))
 
 
 def load_attendance_graph(
@@ -71,7 +74,7 @@ def load_attendance_graph(
                 spark,
                 lambda: materialize(read_list(spark, students_csv, "student_id")),
                 lambda: materialize(read_list(spark, sessions_csv, "session_id", "instructor", "module_name")),
-                lambda: read_list(spark, attendance_csv, *IDS),
+                lambda: materialize(read_list(spark, attendance_csv, *IDS)),
             )
         graph.load(*lists)
     return graph.edges.read().drop("delivery")

@@ -15,6 +15,7 @@ from starmart.attendance.modules import module_coverage
 from starmart.attendance.teaching import student_main_instructor
 from starmart.dashboard.breakdowns import dashboard_cube
 from starmart.graph import model, network
+from starmart.graph.jobs import GraphStore
 from starmart.models.features import Features
 from starmart.models.outcomes import train_diploma_model
 from starmart.models.recommendations import recommend_modules
@@ -230,3 +231,12 @@ def test_attendance_is_not_sorted_to_find_its_rejects(lists):
     rejects = model.rejected_attendance(students.where("student_id > 0"), sessions.where("session_id > 0"), raw)
     assert "Sort" not in executed_plan(rejects)
     assert bag(rejects.select("reason")) == {("unknown_student",): CLASS_SIZE, ("unknown_session",): CLASS_SIZE - 1}
+
+
+def test_edges_are_matched_unsorted_and_written_in_tasks_of_bounded_size(spark, lists, tmp_path):
+    graph = GraphStore(spark, str(tmp_path))
+    with writes(executed_plan, "/edges/") as plans:
+        graph.load(*lists)
+    assert "SortMergeJoin" not in plans[0]
+    assert tasks_by(plans[0], "src", "dst") >= EDGES / ROWS_PER_TASK
+    assert bag(graph.edges.read().drop("delivery")) == bag(model.graph_edges(*lists))
