@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.plans.partitions import distinct_rows, tasks_for, totals_by
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns. `missing` names all of them."""
@@ -44,6 +46,8 @@ def foreign_key_violations(
 
     Both sides are reduced to one row per key before they meet, so hot keys don't matter.
     """
-    known = parent.select(F.col(primary_key).alias("key_value")).distinct()
-    used = _key_counts(child, foreign_key).where("key_value IS NOT NULL")
+    tasks = tasks_for(child, parent)
+    known = distinct_rows(parent.select(F.col(primary_key).alias("key_value")), tasks)
+    keys = child.select(F.col(foreign_key).alias("key_value"))
+    used = totals_by(keys, "key_value", tasks, row_count=F.lit(1)).where("key_value IS NOT NULL")
     return used.join(known, "key_value", "left_anti")

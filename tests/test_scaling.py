@@ -21,6 +21,7 @@ from starmart.models.outcomes import train_diploma_model
 from starmart.models.recommendations import recommend_modules
 from starmart.operators.bipartite import pagerank
 from starmart.operators.communities import label_communities
+from starmart.operators.constraints import foreign_key_violations
 from starmart.operators.neighbours import Bipartite, Neighbours
 from starmart.operators.similarity import overlapping_pairs
 from starmart.sources.datasets import load
@@ -240,3 +241,10 @@ def test_edges_are_matched_unsorted_and_written_in_tasks_of_bounded_size(spark,
     assert "SortMergeJoin" not in plans[0]
     assert tasks_by(plans[0], "src", "dst") >= EDGES / ROWS_PER_TASK
     assert bag(graph.edges.read().drop("delivery")) == bag(model.graph_edges(*lists))
+
+
+def test_foreign_keys_are_checked_in_tasks_of_bounded_size(lists):
+    students, _, attendance = lists
+    found = foreign_key_violations(attendance, "student_id", students.where("student_id > 1"), "student_id")
+    assert tasks_by(executed_plan(found), "key_value") >= EDGES / ROWS_PER_TASK
+    assert bag(found) == {(0, CLASS_SIZE): 1, (1, CLASS_SIZE): 1}
