@@ -1,12 +1,13 @@
 """The five basic questions. They count records rather than edges, so repeated rows count again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.attendance.records import with_modules
 from starmart.functions import fields
 from starmart.operators.projection import filter_equals, repeat_rows
 from starmart.plans.checkpoints import materialize
+from starmart.plans.partitions import distinct_rows, tasks_for, totals_by
 
 
 def sessions_of_student(
@@ -24,14 +25,19 @@ def sessions_of_student(
     )
 
 
+def _per_listing(listing: DataFrame, attendance: DataFrame, how: str, tasks: int, **amounts: Column) -> DataFrame:
+    """Each distinct row of a list whose id comes first, its `listings`, and that id's totals in attendance."""
+    key = listing.columns[0]
+    listings = listing.repartition(tasks, key).groupBy(*listing.columns).agg(F.count("*").alias("listings"))
+    return listings.join(totals_by(attendance, key, tasks, **amounts), key, how)
+
+
 def top_students(students: DataFrame, attendance: DataFrame, k: int = 3) -> DataFrame:
     """The `k` names with the most attendance records. Namesakes merge, and ties go by name."""
-    records = attendance.groupBy("student_id").agg(F.count("*").alias("records"))
-    listings = students.groupBy("student_id", "student_name").agg(F.count("*").alias("listings"))
+    tasks = tasks_for(students, attendance)
+    counted = _per_listing(students.select("student_id", "student_name"), attendance, "inner", tasks, records=F.lit(1))
     return (
-        listings.join(records, "student_id")
-        .groupBy("student_name")
-        .agg(F.sum(F.col("listings") * F.col("records")).alias("session_count"))
+        totals_by(counted, "student_name", tasks, session_count=F.col("listings") * F.col("records"))
         .orderBy(F.desc("session_count"), "student_name")
         .limit(k)
     )
@@ -39,27 +45,26 @@ def top_students(students: DataFrame, attendance: DataFrame, k: int = 3) -> Data
 
 def students_per_session(sessions: DataFrame, attendance: DataFrame) -> DataFrame:
     """Per attended session, its records with a student id, times how often it is listed."""
-    records = attendance.groupBy("session_id").agg(F.count("student_id").alias("records"))
-    listings = sessions.groupBy("session_id").agg(F.count("*").alias("listings"))
-    return listings.join(records, "session_id").selectExpr(
-        "session_id", "listings * records AS student_count"
-    )
+    records = F.isnotnull("student_id").cast("int")
+    tasks = tasks_for(sessions, attendance)
+    counted = _per_listing(sessions.select("session_id"), attendance, "inner", tasks, records=records)
+    return counted.selectExpr("session_id", "listings * records AS student_count")
 
 
 def unique_students_per_module(sessions: DataFrame, attendance: DataFrame) -> DataFrame:
     """The exact number of different student ids per module. Null is a module too."""
+    visits = with_modules(attendance, sessions).select("module_name", "student_id")
     return (
-        with_modules(attendance, sessions)
+        distinct_rows(visits, tasks_for(attendance))
         .groupBy("module_name")
-        .agg(F.count_distinct("student_id").alias("unique_students"))
+        .agg(F.count("student_id").alias("unique_students"))
     )
 
 
 def students_without_attendance(students: DataFrame, attendance: DataFrame) -> DataFrame:
     """Students once if they have no record, and otherwise once per record without a session."""
-    blanks = attendance.groupBy("student_id").agg(F.count_if(F.isnull("session_id")).alias("blanks"))
-    listings = students.groupBy("student_id", "student_name").agg(F.count("*").alias("listings"))
-    repeats = listings.join(blanks, "student_id", "left").selectExpr(
-        "student_name", "student_id", "listings * coalesce(blanks, 1) AS times"
-    )
+    blanks = F.isnull("session_id").cast("int")
+    tasks = tasks_for(students, attendance)
+    counted = _per_listing(students.select("student_id", "student_name"), attendance, "left", tasks, blanks=blanks)
+    repeats = counted.selectExpr("student_name", "student_id", "listings * coalesce(blanks, 1) AS times")
     return repeat_rows(repeats, "times")

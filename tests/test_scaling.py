@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from starmart.attendance.linking import link_students
 from starmart.attendance.modules import module_coverage
+from starmart.attendance.participation import students_per_session, top_students, unique_students_per_module
 from starmart.attendance.teaching import student_main_instructor
 from starmart.dashboard.breakdowns import dashboard_cube
 from starmart.graph import model, network
@@ -248,3 +249,14 @@ def test_foreign_keys_are_checked_in_tasks_of_bounded_size(lists):
     found = foreign_key_violations(attendance, "student_id", students.where("student_id > 1"), "student_id")
     assert tasks_by(executed_plan(found), "key_value") >= EDGES / ROWS_PER_TASK
     assert bag(found) == {(0, CLASS_SIZE): 1, (1, CLASS_SIZE): 1}
+
+
+def test_questions_are_answered_in_tasks_of_bounded_size(lists):
+    students, sessions, attendance = lists
+    for answer, keys in (
+        (top_students(students, attendance), ["student_id"]),
+        (students_per_session(sessions, attendance), ["session_id"]),
+        (unique_students_per_module(sessions, attendance), ["module_name", "student_id"]),
+    ):
+        assert tasks_by(executed_plan(answer), *keys) >= EDGES / ROWS_PER_TASK
+        assert {row[1] for row in answer.collect()} == {CLASS_SIZE}
