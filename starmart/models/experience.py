@@ -1,6 +1,5 @@
 """Estimating missing professional experience, mostly from age."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ def impute_experience(rows: DataFrame, started_before: str, limits: Limits = Lim
         ]
     )
     regression = LinearRegression(solver="l-bfgs", regParam=0.01, standardization=False, tol=1e-4, maxIter=_MAX_PASSES)
-    model = Pipeline(stages=[*features.stages(training), regression]).fit(training)
+    model = features.fit(regression, training, "label")
     if model.stages[-1].summary.totalIterations >= _MAX_PASSES:
         raise NotConvergedError("the model of experience", _MAX_PASSES)
     return (

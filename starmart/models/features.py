@@ -1,10 +1,11 @@
 """Model inputs as SQL expressions, so that a stored model carries its own feature code."""
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.projection import stack
+from starmart.plans.checkpoints import materialize, scratch_scope
 from starmart.warehouse.columns import BIRTH, EXPERIENCE, START
 
 AGE_AT_START = f"datediff(date({START}), date({BIRTH})) / 365.25D"
@@ -71,14 +73,22 @@ class CompactAssembler(Transformer, DefaultParamsReadable, DefaultParamsWritable
         return dataset.withColumn("features", assemble(*numbers, *map(_bucket, buckets)))
 
 
-def _used_buckets(categories: DataFrame, hashers: list[FeatureHasher]) -> dict[str, list[int]]:
-    """The buckets that each hasher fills from its column of `categories`. Each value is hashed once."""
-    names = categories.columns
-    values = stack(categories, {name: F.col(name) for name in names}, "name", "value").distinct()
-    apart = values.select(*(F.when(F.col("name") == name, F.col("value")).alias(name) for name in names))
+def _distinct_values(rows: DataFrame, categories: dict[str, str]) -> DataFrame:
+    """One row for each value of each category, with nulls in the columns of the other categories.
+
+    They are written out, as Spark drops a `distinct` below aggregates that ignore repeats, however
+    costly the steps between the two are.
+    """
+    cells = stack(rows, {name: F.expr(value) for name, value in categories.items()}, "name", "value")
+    values = materialize(cells.distinct())
+    return values.select(*(F.when(F.col("name") == name, F.col("value")).alias(name) for name in categories))
+
+
+def _used_buckets(values: DataFrame, hashers: list[FeatureHasher]) -> dict[str, list[int]]:
+    """The buckets that each hasher fills from its column of `values`."""
     outputs = [hasher.getOutputCol() for hasher in hashers]
     found = (F.sort_array(F.array_remove(F.collect_set(_bucket(name)), -1)).alias(name) for name in outputs)
-    return PipelineModel(hashers).transform(apart).agg(*found).first().asDict()
+    return PipelineModel(hashers).transform(values).agg(*found).first().asDict()
 
 
 @dataclass(frozen=True)
@@ -93,6 +103,11 @@ class Features:
     categories: tuple[str, ...]
     room_per_value: int = 16
 
+    def columns_read(self, rows: DataFrame) -> list[str]:
+        """The columns of `rows` that a number or a category names."""
+        words = set(re.findall(r"\w+", " ".join((*self.numbers, *self.categories)).lower()))
+        return [name for name in rows.columns if name.lower() in words]
+
     def stages(self, training: DataFrame) -> list[Transformer]:
         """Transformers that add the `features` vector."""
         numbers = [
@@ -101,18 +116,33 @@ class Features:
         numeric = {f"number_{i}": f"double({value})" for i, value in enumerate(numbers)}
         hashed = {f"category_{i}": f"string({value})" for i, value in enumerate(self.categories)}
         listed = ", ".join(f"{value} AS {name}" for name, value in (numeric | hashed).items())
-        sizes = training.selectExpr(*(f"approx_count_distinct({value})" for value in hashed.values())).first()
-        hashers = [
-            FeatureHasher(inputCols=[name], outputCol=f"hashed_{name}", numFeatures=self.room_per_value * size + 1)
-            for name, size in zip(hashed, sizes)
-        ]
         inputs = SQLTransformer(statement=f"SELECT *, {listed} FROM __THIS__")
-        buckets = _used_buckets(inputs.transform(training).select(*hashed), hashers) if hashed else {}
+        hashers, buckets = self._hashing(training, hashed) if hashed else ([], {})
         assembler = CompactAssembler()
         assembler.set(assembler.numbers, list(numeric))
         assembler.set(assembler.buckets, buckets)
         return [inputs, *hashers, assembler]
 
+    def fit(self, estimator: Estimator, training: DataFrame, *targets: str) -> PipelineModel:
+        """The `stages`, then `estimator` as fitted to the vectors and `targets` columns of `training`.
+
+        MLlib reads its input several times, so the vectors are assembled once and written out.
+        """
+        stages = self.stages(training)
+        vectors = materialize(PipelineModel(stages).transform(training).select("features", *targets))
+        return PipelineModel([*stages, estimator.fit(vectors)])
+
+    def _hashing(self, training: DataFrame, hashed: dict[str, str]) -> tuple[list[FeatureHasher], dict[str, list[int]]]:
+        """A hasher for each named category, and the buckets that the training rows fill."""
+        with scratch_scope(training.sparkSession):
+            values = _distinct_values(training, hashed)
+            sizes = values.agg(*map(F.approx_count_distinct, hashed)).first()
+            hashers = [
+                FeatureHasher(inputCols=[name], outputCol=f"hashed_{name}", numFeatures=self.room_per_value * size + 1)
+                for name, size in zip(hashed, sizes)
+            ]
+            return hashers, _used_buckets(values, hashers)
+
 
 def at_enrolment(limits: Limits) -> Features:
     """What is known on the first day. The end date is left out, because leaving early could move it."""

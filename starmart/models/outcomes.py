@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -58,7 +58,8 @@ def _fit_share(rows: DataFrame, features: Features, share: str, settings: Traini
     One blank row of each kind is added, so a history that is empty or all alike still gives a model.
     """
     success = f"greatest(0D, least(1D, {share}))"
-    weighted = rows.selectExpr("*", f"stack(2, 1D, {success}, 0D, 1 - {success}) AS (label, weight)")
+    outcomes = f"stack(2, 1D, {success}, 0D, 1 - {success}) AS (label, weight)"
+    weighted = rows.selectExpr(*features.columns_read(rows), outcomes)
     prior = rows.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 1D AS weight")
     training = Checkpoint(union_all([weighted.where("weight > 0"), prior]), size=F.sum("weight"))
     regression = LogisticRegression(
@@ -69,7 +70,7 @@ def _fit_share(rows: DataFrame, features: Features, share: str, settings: Traini
         maxIter=settings.max_passes,
         probabilityCol="chances",
     )
-    model = Pipeline(stages=[*features.stages(training.rows), regression]).fit(training.rows)
+    model = features.fit(regression, training.rows, "label", "weight")
     if model.stages[-1].summary.totalIterations >= settings.max_passes:
         raise NotConvergedError(f"the model of {share}", settings.max_passes)
     return model

@@ -8,7 +8,9 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from starmart.attendance.linking import link_students
 from starmart.attendance.modules import module_coverage
@@ -17,6 +19,7 @@ from starmart.attendance.teaching import student_main_instructor
 from starmart.dashboard.breakdowns import dashboard_cube
 from starmart.graph import model, network
 from starmart.graph.jobs import GraphStore
+from starmart.models.experience import impute_experience
 from starmart.models.features import Features
 from starmart.models.outcomes import train_diploma_model
 from starmart.models.recommendations import recommend_modules
@@ -27,7 +30,7 @@ from starmart.operators.neighbours import Bipartite, Neighbours
 from starmart.operators.similarity import overlapping_pairs
 from starmart.sources.datasets import load
 from starmart.streaming import check_ins
-from starmart.warehouse.columns import END, START, measured
+from starmart.warehouse.columns import BIRTH, END, EXPERIENCE, HAS_DIPLOMA, START, measured
 from tests import brute_force
 from tests.support import bag, executed_plan
 
@@ -123,6 +126,58 @@ def test_the_diploma_model_has_no_more_weights_than_it_saw_values(spark, awkward
     assert train_diploma_model(rows, "2024-01-01", str(tmp_path)).stages[-1].numFeatures <= 4 + values
 
 
+@pytest.fixture
+def ended(spark):
+    """One ended subscription per student, with two values in each of the six categories."""
+    categories = ("track_name", "product_schedule", "industry", "country", "hackerspace", "instructor_full_name")
+    return spark.range(STUDENTS, numPartitions=2).selectExpr(
+        "id AS row_no",
+        *(f"string(getbit(id, {bit})) AS {name}" for bit, name in enumerate(categories)),
+        f"double(id % 7) AS {EXPERIENCE}",
+        f"int(id % 3 = 0) AS {HAS_DIPLOMA}",
+        f"TIMESTAMP_NTZ '1990-01-01' AS {BIRTH}",
+        f"TIMESTAMP_NTZ '2023-01-01' AS {START}",
+        f"TIMESTAMP_NTZ '2023-06-01' AS {END}",
+    )
+
+
+@pytest.fixture
+def hashings(spark):
+    """Counts the values that reach any hasher when the optimized plans run."""
+    count, transform = spark.sparkContext.accumulator(0), FeatureHasher._transform
+
+    @F.udf("string")
+    def counted(value):
+        count.add(int(value is not None))
+        return value
+
+    def counting(hasher, rows):
+        return transform(hasher, rows.withColumns({name: counted(name) for name in hasher.getInputCols()}))
+
+    with mock.patch.object(FeatureHasher, "_transform", counting):
+        yield count
+
+
+def test_used_buckets_are_found_by_hashing_each_value_once(ended, hashings):
+    Features((), ("industry", "country")).stages(ended)
+    assert hashings.value == 2 * 2
+
+
+def test_the_diploma_model_hashes_each_training_row_once(ended, hashings, tmp_path):
+    train_diploma_model(ended, "2024-01-01", str(tmp_path))
+    assert hashings.value == 6 * (2 + STUDENTS)
+
+
+def test_the_experience_model_hashes_each_training_row_once(ended, hashings):
+    impute_experience(ended, "2024-01-01")
+    assert hashings.value == 2 * (2 + STUDENTS)
+
+
+def test_the_diploma_model_computes_no_column_that_it_does_not_use(ended, tmp_path):
+    rows = ended.withColumn("student", F.raise_error("an unused column was computed").cast("string"))
+    assert train_diploma_model(rows, "2024-01-01", str(tmp_path)).stages[-1].summary.totalIterations > 0
+
+
 def test_a_sweep_of_labels_shuffles_about_one_row_per_vertex(spark):
     links = [pair for first in range(0, STUDENTS, 20) for pair in combinations(range(first, first + 20), 2)]
     with Neighbours.undirected(spark.createDataFrame(links)) as graph, writes(path_part="step_") as sweeps:
