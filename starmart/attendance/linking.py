link_students: shuffle fewer and narrower rows for the evidence

Symptom: link_students shuffled 731 MB to link 0.09 GB of input.
Evidence: 253 MB fed two name joins that sent every single word of every name, 143 MB moved attendance twice under a text key to count it, and each later step carried both names along.
Fix: Names meet in one join on pairs of words, and on a single word only where that is somebody's whole name. Courses and pupils travel as numbers. Lessons are counted after one shuffle, unless a pupil has enough of them to need spreading over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1081 -> 940 s, shuffle 8.32 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.14 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 390 -> 338 MB; at 6 GB of input CPU 4930 -> 3788 s, shuffle 52.67 -> 28.46 GB, spill 8.09 -> 0.35 GB, read 14.11 -> 13.47 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 1089 -> 916 s, shuffle 7.59 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.07 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 322 -> 295 MB.

@@ -10,12 +10,14 @@ from starmart.functions.dates import day_of
 from starmart.operators.intervals import count_distinct_in_ranges
 from starmart.operators.joins import lookup, lookup_id
 from starmart.operators.ordering import number_rows
-from starmart.plans.checkpoints import materialize
+from starmart.operators.projection import union_all
+from starmart.plans.checkpoints import Checkpoint, materialize
 from starmart.plans.partitions import lookup_table, tasks_for
 from starmart.plans.stages import concurrently
 from starmart.warehouse.columns import END, ROW_NO, START
 
 _COURSE = ("name", "teacher", "first_day", "last_day")
+_PUPIL = ("student_id", "teacher_no")
 
 
 def name_key(column: str) -> Column:
@@ -40,7 +42,8 @@ def link_students(rows: DataFrame, students: DataFrame, sessions: DataFrame, att
 
     def courses() -> DataFrame:
         described = (name_key("student"), name_key("instructor_full_name"), day_of(START), day_of(END))
-        return materialize(rows.select(ROW_NO, *described).toDF(ROW_NO, *_COURSE))
+        keyed = rows.select(ROW_NO, *described).toDF(ROW_NO, *_COURSE)
+        return materialize(keyed.withColumn("row_id", F.monotonically_increasing_id()))
 
     def lessons() -> tuple[DataFrame, DataFrame]:
         """The teachers with a number each, and attendance with that number in place of the name."""
@@ -57,9 +60,16 @@ def link_students(rows: DataFrame, students: DataFrame, sessions: DataFrame, att
     namesakes = names.groupBy(F.col("other").alias("name")).agg(
         F.expr("struct(0L AS evidence, true AS equal, count(*) AS ids, min(student_id) AS id) AS by_name")
     )
-    staffed = materialize(lookup(rows.select(*_COURSE).dropna().distinct(), teachers, ["teacher"], "inner"))
+    # A course goes by the id of its first row, so only the rows that repeat one have to look that up.
+    different = rows.dropna(subset=list(_COURSE)).groupBy(*_COURSE).agg(
+        F.min("row_id").alias("course_id"), F.expr("count(*) > 1 AS repeated")
+    )
+    staffed = materialize(lookup(different, teachers, ["teacher"], "inner"))
+    enrolled = lookup(rows, staffed.where("repeated").select(*_COURSE, "course_id"), _COURSE).selectExpr(
+        ROW_NO, "name", "coalesce(course_id, row_id) AS course_id"
+    )
     confirmed = _best_by_evidence(staffed, taught, names)
-    judged = lookup(lookup(rows, confirmed, _COURSE), namesakes, ["name"])
+    judged = lookup_id(lookup(enrolled, namesakes, ["name"]), confirmed, "course_id", "left")
     return judged.withColumn("best", F.coalesce("by_evidence", "by_name")).selectExpr(
         ROW_NO,
         "IF(best.ids = 1, best.id, NULL) AS student_id",
@@ -68,62 +78,96 @@ def link_students(rows: DataFrame, students: DataFrame, sessions: DataFrame, att
     )
 
 
-def _pupils(taught: DataFrame, names: DataFrame, tasks: int) -> DataFrame:
+def _lone_words(rows: DataFrame, name: str, others: DataFrame) -> DataFrame:
+    """Each row once for every `word` of its `name` that is a whole name among `others`."""
+    alone = materialize(others.toDF("word").where("NOT contains(word, ' ')").distinct())
+    return lookup(rows.selectExpr("*", f"explode(split({name}, ' ')) AS word"), alone, ["word"], "left_semi")
+
+
+def _spellings(names: DataFrame, courses: DataFrame, tasks: int) -> DataFrame:
+    """Each id's names, and as `short_names` those of their words that are the whole name on some course."""
+    return (
+        union_all([names, _lone_words(names, "other", courses.select("name")).drop("other")])
+        .repartition(tasks, "student_id")
+        .groupBy("student_id")
+        .agg(
+            F.sort_array(F.collect_list("other")).alias("spellings"),
+            F.sort_array(F.collect_list("word")).alias("short_names"),
+        )
+    )
+
+
+def _pupils(taught: DataFrame, spellings: DataFrame, tasks: int) -> DataFrame:
     """Each teacher's pupils under each of their names, with the days of their first and last lesson.
 
     Namesakes who met a teacher only in one and the same session can't be told apart, and a session
-    for the whole school has any number of them. The lowest of their `ids` stands for them all.
+    for the whole school has any number of them. The lowest of their `ids` stands for them all, and
+    `lessons` is the most rows that one of them has in `taught`.
     """
-    spellings = names.repartition(tasks, "student_id").groupBy("student_id")
-    alike = ("teacher_no", "spellings", "since", "until", "session_id", "regular")
+    alike = ("teacher_no", "spellings", "short_names", "since", "until", "only_session", "regular")
     return (
         taught.repartition(tasks, "student_id")
-        .groupBy("student_id", "teacher_no")
+        .groupBy(*_PUPIL)
         .agg(
             F.min("day").alias("since"),
             F.max("day").alias("until"),
-            F.min("session_id").alias("session_id"),
+            F.count("*").alias("lessons"),
+            F.expr("IF(min(session_id) = max(session_id), min(session_id), NULL) AS only_session"),
             F.expr("IF(min(session_id) < max(session_id), student_id, NULL) AS regular"),
         )
-        .join(spellings.agg(F.sort_array(F.collect_list("other")).alias("spellings")), "student_id")
+        .join(spellings, "student_id")
         .groupBy(*alike)
-        .agg(F.min("student_id").alias("student_id"), F.count("*").alias("ids"))
-        .selectExpr("teacher_no", "explode(spellings) AS other", "student_id", "ids", "since", "until")
+        .agg(F.min("student_id").alias("student_id"), F.count("*").alias("ids"), F.max("lessons").alias("lessons"))
+        .selectExpr(*_PUPIL, "explode(spellings) AS other", "short_names", "ids", "since", "until", "lessons")
     )
 
 
 def _best_by_evidence(courses: DataFrame, taught: DataFrame, names: DataFrame) -> DataFrame:
     """Only an instructor's own pupils can have evidence, so names are compared within each instructor."""
     tasks = tasks_for(taught)
-    ours = courses.select("teacher_no", *_COURSE)
-    theirs = materialize(_pupils(taught, names, tasks))
-    related = _contained(ours, theirs).unionByName(_contained(theirs, ours).where("name != other"))
-
-    pupil = F.concat_ws(" ", "student_id", "teacher_no").alias("pupil")
+    pupils = Checkpoint(_pupils(taught, _spellings(names, courses, tasks), tasks), lessons=F.max("lessons"))
     candidates = materialize(
-        related.groupBy(*_COURSE, "teacher_no", "student_id", "ids").agg(F.expr("max(name = other) equal"))
+        _contained(courses, pupils.rows, names)
+        .groupBy("course_id", "first_day", "last_day", *_PUPIL, "ids")
+        .agg(F.expr("max(name = other) equal"))
     )
-    ranges, lessons = candidates.select("*", pupil), taught.select("*", pupil)
+    # A task may hold both the sorted lessons and their daily counts, so it gets half as many.
     return (
-        count_distinct_in_ranges(ranges, lessons, "pupil", "session_id", "evidence", tasks)
+        count_distinct_in_ranges(candidates, taught, _PUPIL, "session_id", "evidence", 2 * tasks, pupils["lessons"])
         .where("evidence > 0")
-        .groupBy(*_COURSE, "evidence", "equal")
+        .groupBy("course_id", "evidence", "equal")
         .agg(F.sum("ids").alias("ids"), F.min("student_id").alias("id"))
-        .groupBy(*_COURSE)
+        .groupBy("course_id")
         .agg(F.expr("max(struct(evidence, equal, ids, id)) AS by_evidence"))
     )
 
 
-def _contained(inner: DataFrame, outer: DataFrame) -> DataFrame:
-    """A teacher's courses and pupils that overlap in time, where the outer name has all words of the inner.
+def _contained(courses: DataFrame, pupils: DataFrame, names: DataFrame) -> DataFrame:
+    """A teacher's courses and pupils that overlap in time, where the longer name has all words of the shorter.
 
-    They meet on the inner name's first two words, so a common given name alone brings no pairs together.
+    They meet on two words, so a common given name alone brings no pairs together. A course that has
+    only "ana" meets its pupils on "ana", and a pupil who has only that meets longer names on "ana +".
     """
-    few, many = (f"split({names.columns[1]}, ' ')" for names in (inner, outer))
-    openings = inner.selectExpr("*", f"array_join(slice({few}, 1, 2), ' ') AS opening")
-    from_word = f"transform(slice({many}, place + 1, size({many})), w -> concat_ws(' ', word, nullif(w, word)))"
-    offers = outer.selectExpr("*", f"posexplode({many}) AS (place, word)")
-    offers = offers.selectExpr(*outer.columns, f"explode({from_word}) AS opening")
+    longer = _lone_words(courses, "name", names.select("other")).where("word != name")
+    ours = union_all(
+        [
+            courses.selectExpr("*", f"explode(IF(contains(name, ' '), {_word_pairs('name')}, array(name))) AS shared"),
+            longer.selectExpr(*courses.columns, "word || ' +' AS shared"),
+        ]
+    )
+    offers = f"IF(contains(other, ' '), {_word_pairs('other')}, array(other || ' +'))"
+    theirs = pupils.selectExpr("*", f"explode({offers} || array_intersect(split(other, ' '), short_names)) AS shared")
     overlap = F.expr("since <= last_day AND until >= first_day")
-    met = lookup(openings, offers, ["teacher_no", "opening"], "inner", overlap)
-    return met.where(f"size(array_except({few}, {many})) = 0").drop("opening")
+    few, many = (f"IF(length(name) {compared} length(other), name, other)" for compared in ("<", ">="))
+    return (
+        lookup(ours, theirs, ["teacher_no", "shared"], "inner", overlap)
+        # Long names share several pairs of words, and the shorter name's first pair is enough.
+        .where(f"startswith(shared, substring_index({few}, ' ', 2))")
+        .where(f"size(array_except(split({few}, ' '), split({many}, ' '))) = 0")
+    )
+
+
+def _word_pairs(name: str) -> str:
+    words = f"split({name}, ' ')"
+    with_later = f"transform(slice({words}, place + 2, size({words})), later -> earlier || ' ' || later)"
+    return f"flatten(transform({words}, (earlier, place) -> {with_later}))"

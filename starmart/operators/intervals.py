@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of, days
 from starmart.operators.joins import lookup
-from starmart.plans.partitions import tasks_for
+from starmart.plans.partitions import rows_per_task, tasks_for
 
 # The events of one key are reduced to daily counts in up to this many tasks.
 _LANES = 64
@@ -46,34 +46,53 @@ def merge_intervals(
 
 
 def count_distinct_in_ranges(
-    ranges: DataFrame, events: DataFrame, key: str, item: str, name: str, tasks: int | None = None
+    ranges: DataFrame,
+    events: DataFrame,
+    key: str | Sequence[str],
+    item: str,
+    name: str,
+    tasks: int | None = None,
+    most_events: int | None = None,
 ) -> DataFrame:
     """Add to each range the number of different items among its key's events in that range.
 
     Ranges run from `first_day` to `last_day` inclusive, and events have a `day`. An item counts on
     the first day it appears in a range, which the day it was last seen before tells. So ranges meet
     daily counts, and never the events themselves. By default `tasks` follows the number of events.
+
+    Spreading a key's events over tasks takes a second shuffle. It is left out if `most_events`, the
+    most that any one key has, is given and is a small part of a task.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     tasks = tasks or tasks_for(events)
-    before = F.lag("day").over(Window.partitionBy(key, "lane", item).orderBy("day"))
-    daily = (
-        events.select(key, item, "day", F.pmod(F.xxhash64(item), F.lit(_LANES)).alias("lane"))
-        .repartition(tasks, key, "lane")
-        .withColumn("seen_before", before)
-        .where("day IS DISTINCT FROM seen_before")
-        .groupBy(key, "lane", "day", "seen_before")
-        .count()
-        .repartition(tasks, key)
-        .groupBy(key, "day", "seen_before")
-        .agg(F.sum("count").alias("count"))
-    )
-    span = [key, "first_day", "last_day"]
+
+    def daily_counts(rows: DataFrame, *groups: str) -> DataFrame:
+        before = F.lag("day").over(Window.partitionBy(*groups, item).orderBy("day"))
+        return (
+            rows.select(*groups, item, "day")
+            .repartition(tasks, *groups)
+            .withColumn("seen_before", before)
+            .where("day IS DISTINCT FROM seen_before")
+            .groupBy(*groups, "day", "seen_before")
+            .count()
+        )
+
+    if most_events is not None and 10 * most_events <= rows_per_task(events.sparkSession):
+        daily = daily_counts(events, *keys)
+    else:
+        daily = (
+            daily_counts(events.withColumn("lane", F.pmod(F.xxhash64(item), F.lit(_LANES))), *keys, "lane")
+            .repartition(tasks, *keys)
+            .groupBy(*keys, "day", "seen_before")
+            .agg(F.sum("count").alias("count"))
+        )
+    span = [*keys, "first_day", "last_day"]
     counts = (
         ranges.select(*span)
         .where("first_day <= last_day")
-        .repartition(tasks, key)
+        .repartition(tasks, *keys)
         .distinct()
-        .join(daily, key)
+        .join(daily, keys)
         .where("day BETWEEN first_day AND last_day")
         .where("seen_before IS NULL OR seen_before < first_day")
         .groupBy(*span)

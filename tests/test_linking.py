@@ -3,7 +3,7 @@
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import datetime
-from itertools import groupby
+from itertools import combinations, groupby, product
 
 from starmart.attendance import linking, queries
 from starmart.warehouse.columns import END, START
@@ -64,3 +64,49 @@ def test_attendance_parts_namesakes_and_confirms_other_spellings(spark):
         spark.createDataFrame([(2, 10), (2, 10), (3, 10), (4, 10)], ["student_id", "session_id"]),
     )
     assert sorted(linked.collect()) == [(0, 2, 1, 1), (1, None, 2, 0), (2, 3, 1, 1), (3, None, 0, None)]
+
+
+def test_names_of_any_length_are_confirmed_only_if_one_holds_the_other(spark):
+    names = [" ".join(part) for size in range(1, 5) for part in combinations(["an", "ana", "bo", "cy"], size)]
+    pairs = list(enumerate(product(names, names)))
+    year = datetime(2024, 1, 1), datetime(2024, 12, 31)
+    # Every pair of names has a teacher and a session of its own.
+    linked = linking.link_students(
+        spark.createDataFrame(
+            [(n, written, "t" * (n + 1), *year) for n, (written, _) in pairs],
+            ["row_no", "student", "instructor_full_name", START, END],
+        ),
+        spark.createDataFrame([(n, listed) for n, (_, listed) in pairs], ["student_id", "student_name"]),
+        spark.createDataFrame(
+            [(n, "2024-05-05", "t" * (n + 1)) for n, _ in pairs], ["session_id", "session_date", "instructor"]
+        ),
+        spark.createDataFrame([(n, n) for n, _ in pairs], ["student_id", "session_id"]),
+    )
+    assert sorted(linked.collect()) == [
+        (n, n, 1, 1) if words(a) <= words(b) or words(b) <= words(a) else (n, None, len(names), 0)
+        for n, (a, b) in pairs
+    ]
+
+
+def test_repeated_rows_and_ids_and_gaps_are_each_linked_on_their_own(spark):
+    first, last = datetime(2024, 1, 1), datetime(2024, 12, 31)
+    written = [
+        *[(1, "Ana Ruiz", "Kim", first, last)] * 2,
+        (2, "Ruiz, Ana", "KIM", first, last),
+        (2, "Bo", "Kim", first, last),
+        (3, "Ana Ruiz", None, first, last),
+        (4, "Ana Ruiz", "Kim", None, last),
+        (5, "Ana Ruiz", "Kim", last, first),
+        (6, None, "Kim", first, last),
+        (None, "Li", "Kim", first, last),
+    ]
+    people = [(1, "Ana Ruiz"), (1, "Ana Ruiz"), (2, "Bo Li"), (2, "Bo"), (None, "Ana Ruiz"), (3, None), (4, "")]
+    sessions = [(10, "2024-05-05", "Kim"), (10, "2024-05-06", "Kim"), (11, None, "Kim"), (None, "2024-05-05", "Kim")]
+    linked = linking.link_students(
+        spark.createDataFrame(written, ["row_no", "student", "instructor_full_name", START, END]),
+        spark.createDataFrame(people, ["student_id", "student_name"]),
+        spark.createDataFrame(sessions, ["session_id", "session_date", "instructor"]),
+        spark.createDataFrame(list(product([1, 1, 2, 3, None], [10, 11, None])), ["student_id", "session_id"]),
+    )
+    confirmed = [(1, 1, 1, 1), (1, 1, 1, 1), (2, 1, 1, 1), (2, 2, 1, 1), (None, 2, 1, 1)]
+    assert bag(linked) == Counter([*confirmed, (3, 1, 1, 0), (4, 1, 1, 0), (5, 1, 1, 0), (6, None, 0, None)])

@@ -134,6 +134,27 @@ def test_items_in_a_range_count_once_however_often_they_recur(spark):
     )
 
 
+@pytest.mark.parametrize("most_events, spread", [(400, False), (10**9, True), (None, True)])
+def test_the_events_of_a_key_are_spread_unless_they_are_known_to_be_few(spark, most_events, spread):
+    rng = random.Random(0)
+    keys = [(1, 1), (1, 2), (2, 1), (1, None)]
+    events = [(*rng.choice(keys), rng.randrange(25), day(rng.randrange(200))) for _ in range(400)]
+    ranges = [(*rng.choice(keys), day(rng.randrange(200)), day(rng.randrange(200))) for _ in range(60)]
+    counted = count_distinct_in_ranges(
+        spark.createDataFrame(ranges, "a INT, b INT, first_day DATE, last_day DATE"),
+        spark.createDataFrame(events, "a INT, b INT, item INT, day DATE"),
+        ["a", "b"],
+        "item",
+        "items",
+        most_events=most_events,
+    )
+    assert ("lane" in executed_plan(counted)) == spread
+    assert bag(counted) == Counter(
+        (a, b, first, last, len({item for *key, item, at in events if b and key == [a, b] and first <= at <= last}))
+        for a, b, first, last in ranges
+    )
+
+
 def test_a_sample_has_exact_quotas_is_repeatable_and_ignores_position(spark):
     sizes = {"lone": 1, None: 21, "even": 40, "hot": 300_000}
     rows = spark.range(sum(sizes.values())).selectExpr(

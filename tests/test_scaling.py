@@ -225,6 +225,27 @@ def test_namesakes_at_one_session_are_not_paired_with_every_course(spark):
     assert max(sizes) <= 200
 
 
+def test_linking_shuffles_each_name_and_each_lesson_once_to_weigh_the_evidence(spark, lists):
+    # The names are made up for the test, with letters in place of digits.
+    def lettered(column: str) -> str:
+        return f"translate({column}, '0123456789', 'abcdefghij')"
+
+    students = lists[0].selectExpr("student_id", f"'Ann ' || {lettered('student_name')} AS student_name")
+    sessions = lists[1].selectExpr("session_id", f"{lettered('instructor')} AS instructor", "'2024-02-01' session_date")
+    rows = students.join(sessions, F.expr("student_id = session_id")).selectExpr(
+        "student_id AS row_no",
+        "student_name AS student",
+        "instructor AS instructor_full_name",
+        f"TIMESTAMP_NTZ '2024-01-01' AS {START}",
+        f"TIMESTAMP_NTZ '2024-03-01' AS {END}",
+    )
+    with writes(lambda table: shuffled(table) if "equal" in table.columns else 0) as for_candidates:
+        linked = link_students(rows, students, sessions, lists[2])
+    assert 0 < sum(for_candidates) <= 3 * STUDENTS
+    assert "lane" not in executed_plan(linked)
+    assert bag(linked) == Counter((n, n, 1, CLASS_SIZE) for n in range(STUDENTS))
+
+
 def tasks_by(plan: str, *keys: str) -> int:
     """The most partitions of any shuffle by exactly these keys."""
     listed = "".join(rf"{key}#\d+L?, " for key in keys)
