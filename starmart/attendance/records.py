@@ -61,9 +61,17 @@ def attended_with(students: DataFrame, details: DataFrame, attendance: DataFrame
     return lookup_id(pairs, lookup_table(details), "session_id")
 
 
-def with_modules(check_ins: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each check-in to a listed session, once per module of that session, null included."""
-    return lookup_id(check_ins, lookup_table(sessions.select("session_id", "module_name")), "session_id")
+def module_listing(sessions: DataFrame) -> DataFrame:
+    """The different modules of each session, null included."""
+    return lookup_table(sessions.select("session_id", "module_name"))
+
+
+def with_modules(check_ins: DataFrame, sessions: DataFrame, prepared: bool = False) -> DataFrame:
+    """Each check-in to a listed session, once per module of that session, null included.
+
+    `prepared` says that `sessions` is a `module_listing` already.
+    """
+    return lookup_id(check_ins, sessions if prepared else module_listing(sessions), "session_id")
 
 
 def name_links(students: DataFrame) -> DataFrame:

@@ -71,22 +71,34 @@ def match_endpoints(rows: DataFrame, **listings: DataFrame) -> DataFrame:
     return rows
 
 
-def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+def key_extent(keys: DataFrame) -> list[Column]:
+    """Aggregates for the bytes that `keys` take in a broadcast, and for both ends of their first column."""
+    lead = F.col(keys.columns[0])
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in keys.dtypes if kind == "string"]
+    row_bytes = F.expr(" + ".join([str(_BYTES_PER_KEY_COLUMN * len(keys.columns)), *texts]))
+    return [F.zeroifnull(F.sum(row_bytes)), F.min(lead), F.max(lead)]
+
+
+def rows_with_keys(stored: DataFrame, keys: DataFrame, extent: Sequence = (), exact: bool = True) -> DataFrame:
     """The rows of a large table that agree with a row of `keys` on its columns, null matching null.
 
     `keys` is read twice, so it should be cheap to read. Unless it is too large to broadcast, the
     table is only scanned and never shuffled. The range of the first column, a number or a text, goes
     into that scan, so a table that is clustered by it skips the files outside.
+
+    A caller that has the values of `key_extent` saves one read by giving them as `extent`. If the
+    result needn't be `exact`, the rows that only a shuffle could rule out stay in it.
     """
     lead = F.col(keys.columns[0])
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in keys.dtypes if kind == "string"]
-    row_bytes = F.expr(" + ".join([str(_BYTES_PER_KEY_COLUMN * len(keys.columns)), *texts]))
-    size, lowest, highest = keys.agg(F.zeroifnull(F.sum(row_bytes)), F.min(lead), F.max(lead)).first()
-    wanted = F.broadcast(keys) if size <= _BROADCAST_BYTES else keys.distinct()
-    return lookup(stored.where(lead.between(lowest, highest) | lead.isNull()), wanted, keys.columns, "left_semi")
+    size, lowest, highest = extent or keys.agg(*key_extent(keys)).first()
+    in_range = stored.where(lead.between(lowest, highest) | lead.isNull())
+    if size <= _BROADCAST_BYTES:
+        return lookup(in_range, F.broadcast(keys), keys.columns, "left_semi")
+    return lookup(in_range, keys.distinct(), keys.columns, "left_semi") if exact else in_range
 
 
-def absent_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def absent_rows(incoming: DataFrame, stored: DataFrame, extent: Sequence = ()) -> DataFrame:
     """The rows of `incoming` that `stored` lacks, compared on the incoming columns. Repeats stay."""
     columns = incoming.columns
-    return lookup(incoming, rows_with_keys(stored.select(*columns), incoming), columns, "left_anti")
+    possible = rows_with_keys(stored.select(*columns), incoming, extent, exact=False)
+    return lookup(incoming, possible, columns, "left_anti")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.attendance.records import CHECK_IN, IDS, complete, listed, parse, with_modules
+from starmart.attendance.records import CHECK_IN, IDS, complete, listed, module_listing, parse, with_modules
 from starmart.functions.dates import day_of
 from starmart.operators.intervals import merge_intervals
 from starmart.operators.joins import match_endpoints
 from starmart.plans.checkpoints import materialize
+from starmart.plans.partitions import hashed
 from starmart.sources.versions import KeyedTable
 from starmart.streaming.job import EventHistory, StreamJob
 
@@ -68,7 +69,8 @@ class DailyModuleAttendance(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, sessions: DataFrame):
         super().__init__(spark, folder)
-        self._sessions = materialize(sessions.select("session_id", "module_name"))
+        modules = materialize(module_listing(sessions))
+        self._modules = hashed(modules, modules.count())
         self._history = check_in_history(spark, folder)
         schema = "check_in_day DATE, module_name STRING, check_ins BIGINT, unique_students BIGINT"
         self._counts = KeyedTable(spark, f"{folder}/counts", schema, ["check_in_day", "module_name"])
@@ -76,7 +78,7 @@ class DailyModuleAttendance(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         new = self._history.add(check_ins_of(batch), version)
         counts = (
-            with_modules(self._history.on_days(self._history.days_of(new)), self._sessions)
+            with_modules(self._history.on_days(self._history.days_of(new)), self._modules, prepared=True)
             .groupBy(day_of("checked_in_at").alias("check_in_day"), "module_name")
             .agg(F.count("*").alias("check_ins"), F.count_distinct("student_id").alias("unique_students"))
         )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import day_of
-from starmart.operators.joins import absent_rows
-from starmart.plans.checkpoints import materialize, scratch_scope
+from starmart.operators.joins import absent_rows, key_extent
+from starmart.plans.checkpoints import scratch_scope
 from starmart.sources.versions import AppendTable
 
 
@@ -78,11 +78,14 @@ class EventHistory:
         return self._table.read(before).where(wanted).drop("day", "period")
 
     def add(self, events: DataFrame, version: int) -> DataFrame:
-        """Store the events that no earlier version has, once each, and return them."""
+        """Store the events that no earlier version has, once each, and return them.
+
+        `events` is read twice, so it should be cheap to read.
+        """
         new = events.distinct()
         if self._table.next_version():
-            new = materialize(new)
-            new = absent_rows(new, self.on_days(self.days_of(new), before=version))
+            days, *extent = events.agg(F.collect_set(self._day), *key_extent(events)).first()
+            new = absent_rows(new, self.on_days(set(days), before=version), extent)
         dated = new.withColumns({"day": self._day, "period": F.floor(self._day / self._DAYS_PER_PARTITION)})
         return self._table.append(dated.sortWithinPartitions("period", "day"), version).drop("day", "period")
 

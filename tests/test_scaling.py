@@ -246,6 +246,23 @@ def test_linking_shuffles_each_name_and_each_lesson_once_to_weigh_the_evidence(s
     assert bag(linked) == Counter((n, n, 1, CLASS_SIZE) for n in range(STUDENTS))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["large batch", "small batch"])
+def test_daily_counts_neither_copy_a_batch_nor_list_the_modules_again(
+    spark, lists, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("starmart.operators.joins._BROADCAST_BYTES", broadcast_bytes)
+    raw = lists[2].selectExpr("string(student_id)", "string(session_id)", "checked_in_at")
+    job = check_ins.DailyModuleAttendance(spark, str(tmp_path), lists[1])
+    job.apply(raw.where("bigint(session_id) % 2 = 0"), version=1)
+    with writes(lambda rows: executed_plan(rows).partition("\n+- == Initial Plan")[0]) as plans:
+        job.apply(raw, version=2)
+    assert len(plans) == 2
+    storing, counting = plans
+    assert ("LeftSemi" in storing) == bool(broadcast_bytes)
+    assert tasks_by(counting, "session_id", "module_name") == 0
+    assert {row[2:] for row in job.result().collect()} == {(CLASS_SIZE**2, CLASS_SIZE)}
+
+
 def tasks_by(plan: str, *keys: str) -> int:
     """The most partitions of any shuffle by exactly these keys."""
     listed = "".join(rf"{key}#\d+L?, " for key in keys)

@@ -25,7 +25,7 @@ from starmart.streaming.rosters import RosterTotals
 from starmart.streaming.updates import CountryKpis, SubscriptionState
 from starmart.warehouse.columns import COLUMNS, PROGRESS
 from tests.brute_force import parse_roster
-from tests.support import assert_matches_sql, assert_same_table, duckdb_over, rows_of, stopping_at_write
+from tests.support import assert_matches_sql, assert_same_table, bag, duckdb_over, rows_of, stopping_at_write
 
 
 @pytest.fixture
@@ -76,6 +76,22 @@ def test_daily_module_attendance(spark, awkward_data, tmp_path, check_ins):
     assert_matches_sql(counts, definition("daily_module_attendance"), awkward_data)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["large batches", "small batches"])
+def test_daily_counts_survive_empty_incomplete_and_resent_batches(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("starmart.operators.joins._BROADCAST_BYTES", broadcast_bytes)
+    monday, tuesday = datetime(2025, 3, 3, 9), datetime(2025, 3, 4, 9)
+    # The check-ins, unreadable ids included, are made up for the test.
+    first = [("1", "10", monday), ("1", "10", monday), ("2", "99", monday), ("2", "10", tuesday)]
+    incomplete = [(None, "10", monday), ("1", "x", monday), ("1", "10", None)]
+    late = [(" 1 ", "10.0", monday), ("1", "10", monday.replace(hour=10)), ("3", "10", monday), ("3", "10", monday)]
+    modules = [(10, "SQL"), (10, "SQL"), (10, None), (None, "Web")]
+    job = DailyModuleAttendance(spark, str(tmp_path), spark.createDataFrame(modules, ["session_id", "module_name"]))
+    for version, batch in enumerate([first, [], incomplete, first, late + incomplete], start=1):
+        job.apply(spark.createDataFrame([(*row, None) for row in batch], ATTENDANCE_SCHEMA), version)
+    counts = [(monday.date(), 3, 2), (tuesday.date(), 1, 1)]
+    assert bag(job.result()) == {(day, module, *both): 1 for day, *both in counts for module in ("SQL", None)}
+
+
 def test_study_spells(spark, awkward_data, tmp_path, check_ins):
     spells = stop_and_resume(StudySpells(spark, str(tmp_path)), check_ins, "spells")
     assert_matches_sql(spells, definition("study_spells"), awkward_data)
