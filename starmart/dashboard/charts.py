@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.dashboard.measures import cells_by, outcomes_by, outcomes_of_cells
 from starmart.functions.dates import day_of
 from starmart.operators.projection import union_all
-from starmart.plans.checkpoints import materialize, scratch_scope
+from starmart.plans.checkpoints import scratch_scope
 from starmart.plans.stages import stage
 from starmart.sources.datasets import store
 from starmart.warehouse.columns import HAS_DIPLOMA, START
@@ -60,12 +60,12 @@ def chart_tables(flat: DataFrame) -> DataFrame:
         "country": F.col("country"),
         "gender": F.col("student_gender"),
     }
-    cells = materialize(cells_by(flat, *(value.alias(name) for name, value in categories.items())))
-    charts = {name: cells.groupBy(F.col(name).alias("category")) for name in categories}
-    return union_all(
-        groups.agg(*outcomes_of_cells()).select(F.lit(name).alias("chart"), "*")
-        for name, groups in {**charts, "total": cells.groupBy()}.items()
-    )
+    cells = cells_by(flat, *(value.alias(name) for name, value in categories.items()))
+    amounts = [name for name in cells.columns if name not in categories]
+    charted = cells.selectExpr("*", "string(NULL) AS total").unpivot(amounts, None, "chart", "category")
+    # A blank cell that counts for nothing keeps the total when there are no rows.
+    blank = flat.sparkSession.range(1, numPartitions=1).selectExpr("'total' AS chart")
+    return union_all([charted, blank]).groupBy("chart", "category").agg(*outcomes_of_cells())
 
 
 def store_charts(flat: DataFrame, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from starmart.operators.fanout import Matches, numbered_matches
 from starmart.operators.joins import join_dimension, lookup_key, lookup_roles
 from starmart.operators.ordering import number_rows
 from starmart.operators.projection import project_if_present, project_rename
+from starmart.plans.checkpoints import materialize
 from starmart.plans.stages import concurrently
 from starmart.sources.tables import Table
 from starmart.warehouse.columns import (
@@ -106,8 +107,10 @@ def build_star(rows: DataFrame, fill: Callable[[DataFrame], DataFrame], whole_ke
     """
 
     def teaching() -> tuple[DataFrame, DataFrame]:
-        staff = dim_instructor(rows)
-        return staff, dim_course_offering(rows, staff, whole_keys)
+        # Both dimensions follow from who teaches what, so one pass over the rows serves the two.
+        classes = materialize(distinct_first_seen(rows, [*OFFERING, *INSTRUCTOR], ROW_NO))
+        staff = dim_instructor(classes)
+        return staff, dim_course_offering(classes, staff, whole_keys)
 
     def after_filling() -> list[DataFrame]:
         filled = fill(rows)

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from contextlib import contextmanager
+from datetime import datetime
 from itertools import combinations
 from unittest import mock
 
@@ -17,6 +18,7 @@ from starmart.attendance.modules import module_coverage
 from starmart.attendance.participation import students_per_session, top_students, unique_students_per_module
 from starmart.attendance.teaching import student_main_instructor
 from starmart.dashboard.breakdowns import dashboard_cube
+from starmart.dashboard.charts import chart_tables
 from starmart.graph import model, network
 from starmart.graph.jobs import GraphStore
 from starmart.models.experience import impute_experience
@@ -28,9 +30,11 @@ from starmart.operators.communities import label_communities
 from starmart.operators.constraints import foreign_key_violations
 from starmart.operators.neighbours import Bipartite, Neighbours
 from starmart.operators.similarity import overlapping_pairs
+from starmart.plans.checkpoints import materialize
 from starmart.sources.datasets import load
 from starmart.streaming import check_ins
-from starmart.warehouse.columns import BIRTH, END, EXPERIENCE, HAS_DIPLOMA, START, measured
+from starmart.warehouse.columns import BIRTH, END, EXPERIENCE, HAS_DIPLOMA, PROGRESS, START, measured
+from starmart.warehouse.star import build_star, dim_course_offering, dim_instructor
 from tests import brute_force
 from tests.support import bag, executed_plan
 
@@ -263,6 +267,42 @@ def test_daily_counts_neither_copy_a_batch_nor_list_the_modules_again(
     assert {row[2:] for row in job.result().collect()} == {(CLASS_SIZE**2, CLASS_SIZE)}
 
 
+@pytest.mark.parametrize("whole_keys", [False, True])
+def test_instructors_and_offerings_come_from_one_pass_over_the_extract(spark, awkward_data, whole_keys):
+    extract = measured(load(spark, awkward_data, "raw_subscriptions"))
+    unstaffed = extract.withColumns(dict.fromkeys(["group_name", "instructor_email"], F.lit(None).cast("string")))
+    repeated = extract.union(extract).union(unstaffed)
+    rows = materialize(repeated.withColumn("row_no", F.monotonically_increasing_id()))
+
+    def reads_instructors(table) -> bool:
+        is_teaching = {"instructor_email", "track_name"} & set(table.columns)
+        return bool(is_teaching and set(table.inputFiles()) & set(rows.inputFiles()))
+
+    with writes(reads_instructors) as passes:
+        star = build_star(rows, lambda unfilled: unfilled, whole_keys)
+    assert sum(passes) == 1
+    assert bag(star.dim_instructor) == bag(dim_instructor(rows))
+    assert bag(star.dim_course_offering) == bag(dim_course_offering(rows, star.dim_instructor, whole_keys))
+
+
+def test_all_charts_share_one_aggregation_and_keep_null_categories_and_an_empty_total(spark):
+    flat = spark.createDataFrame(
+        [*[(1, datetime(2024, 1, 5), "TN", "F", 1.0)] * 2, (0, None, None, "F", 0.25)],
+        f"{HAS_DIPLOMA} INT, {START} TIMESTAMP_NTZ, country STRING, student_gender STRING, {PROGRESS} DOUBLE",
+    )
+    charts = chart_tables(flat)
+    assert executed_plan(charts).partition("Initial Plan")[0].count("Exchange") == 2
+    graduates, others, everybody = (2, 1.0, 1.0), (1, 0.25, 0.0), (3, 0.75, 2 / 3)
+    assert bag(charts) == Counter(
+        [
+            *((*bar, *graduates) for bar in [("diploma", "1"), ("month", "2024-01"), ("country", "TN")]),
+            *((*bar, *others) for bar in [("diploma", "0"), ("month", None), ("country", None)]),
+            *((*bar, *everybody) for bar in [("gender", "F"), ("total", None)]),
+        ]
+    )
+    assert chart_tables(flat.limit(0)).collect() == [("total", None, 0, None, None)]
+
+
 def tasks_by(plan: str, *keys: str) -> int:
     """The most partitions of any shuffle by exactly these keys."""
     listed = "".join(rf"{key}#\d+L?, " for key in keys)
